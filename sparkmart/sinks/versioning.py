@@ -1,0 +1,80 @@
+"""Stored type 2 tables: snapshots, histories of full extracts and histories fed edit by edit."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkmart.operators.history import build_history, history_from_extracts
+from sparkmart.operators.ranking import latest_per_key
+from sparkmart.operators.snapshots import Strategy, advance_snapshot, first_versions
+from sparkmart.sinks.incremental import delete_insert, once_per_run, stored_rows
+from sparkmart.sinks.spec import Partitioning
+from sparkmart.sinks.table import Table
+
+_OPEN = frozenset({"true"})
+
+
+@once_per_run
+def take_snapshot(
+    table: Table,
+    source: DataFrame,
+    key: Sequence[str],
+    strategy: Strategy,
+    *,
+    close_missing_at: datetime | None = None,
+    run: int | None = None,
+) -> None:
+    """Compare the source, which has one row per key, with the open versions and record changes.
+
+    Only the open versions are read and rewritten; newly closed ones are appended to the rest.
+    """
+    open_versions = _open_versions(table)
+    if open_versions is None:
+        versions = first_versions(source, key, strategy)
+    else:
+        versions = advance_snapshot(open_versions, source, key, strategy, close_missing_at)
+    table.commit([table.stage(versions)], _OPEN, run)
+
+
+def apply_extracts(
+    table: Table,
+    extracts: DataFrame,
+    key: Sequence[str],
+    taken_at: str,
+    *,
+    close_missing: bool = False,
+) -> None:
+    """Continue a history with all full extracts taken after the last one that it holds."""
+    applied = table.version.last_run
+    if applied is not None:
+        extracts = extracts.where(F.col(taken_at) > F.timestamp_micros(F.lit(applied)))
+    newest = extracts.agg(F.unix_micros(F.max(taken_at))).first()[0]
+    if newest is None and table.exists:
+        return
+    versions = history_from_extracts(extracts, key, taken_at, close_missing, _open_versions(table))
+    table.commit([table.stage(versions)], _OPEN, newest)
+
+
+def fit_in_edits(
+    table: Table, batch: DataFrame, key: Sequence[str], changed_at: str, loaded_at: str
+) -> None:
+    """Add edits, in any order, to a history that has one version per edit.
+
+    A late edit shortens the version before it, and of several deliveries of one edit the last
+    loaded counts. Only the keys in the batch are reworked, and a batch may be applied twice.
+    """
+    deliveries = batch.withColumnRenamed(changed_at, "valid_from")
+    if table.exists:
+        deliveries = deliveries.unionByName(stored_rows(table, batch, key)[deliveries.columns])
+    edits = latest_per_key(deliveries, [*key, "valid_from"], [loaded_at])
+    delete_insert(table, build_history(edits, key, "valid_from").drop("version_no"), key)
+
+
+def _open_versions(table: Table) -> DataFrame | None:
+    if table.spec.partitioning != Partitioning.by_open_versions():
+        raise ValueError(f"{table.spec.name} must be declared with Partitioning.by_open_versions()")
+    return table.read(_OPEN) if table.exists else None
