@@ -219,7 +219,8 @@ class Table:
             order = [partitioning.column, *order] if partitioning else order
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         if partitioning and partitioning.gather_by:
-            return rows.hint("rebalance", *map(F.expr, partitioning.gather_by))
+            groups = {f"_group_{n}": F.expr(text) for n, text in enumerate(partitioning.gather_by)}
+            return rows.withColumns(groups).hint("rebalance", *groups).drop(*groups)
         return rows
 
     def _folder(self, write: Write) -> str:
