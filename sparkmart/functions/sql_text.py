@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 
 def identifier(*parts: str) -> str:
@@ -18,3 +18,11 @@ def string_literal(text: str) -> str:
 def column_definitions(columns: Mapping[str, str]) -> str:
     """The DDL form of a mapping from column name to type."""
     return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns.items())
+
+
+def cast_list(columns: Mapping[str, str], present: Collection[str]) -> list[str]:
+    """A select list with exactly these columns and types; those not ``present`` are null."""
+    return [
+        f"CAST({identifier(name) if name in present else 'NULL'} AS {kind}) AS {identifier(name)}"
+        for name, kind in columns.items()
+    ]

@@ -16,9 +16,14 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The same instant in UTC. A datetime without a zone means UTC."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def epoch_micros(moment: datetime) -> int:
-    """Microseconds since 1970. A datetime without a zone means UTC."""
-    return micros((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - EPOCH)
+    """Microseconds since 1970."""
+    return micros(as_utc(moment) - EPOCH)
 
 
 def from_epoch_micros(value: int) -> datetime:

@@ -10,6 +10,7 @@ from sparkmart.functions.utc import utc_date
 from sparkmart.models.lookups import PRODUCT_CATEGORIES
 from sparkmart.models.model import Layer, Model, documented
 from sparkmart.models.staging import (
+    EDIT_ORDER,
     PERSONAL_DATA,
     STG_CONTACTS,
     STG_DEALS,
@@ -150,7 +151,7 @@ DIM_DATE = Model(
 def dim_funnel(funnels: DataFrame) -> DataFrame:
     """A version of a funnel for each change of its name or active flag."""
     tracked = ["pipeline_name", "is_active"]
-    history = build_history(STG_FUNNELS.edits(funnels), ["pipeline_id"], "updated_at", tracked)
+    history = build_history(funnels, ["pipeline_id"], EDIT_ORDER, tracked)
     key = surrogate_key("pipeline_id", F.unix_micros("valid_from")).alias("pipeline_key")
     return history.select(key, "pipeline_id", *tracked, "valid_from", "valid_to", "is_current")
 

@@ -64,6 +64,11 @@ def counted_deals(deals: DataFrame, min_deal_amount: float = MIN_DEAL_AMOUNT) ->
     return STG_DEALS.latest(deals).where(is_counted(min_deal_amount))
 
 
+def null_count(*keys: str) -> Column:
+    """How many of a fact's foreign keys are unresolved. It falls when a late parent arrives."""
+    return sum(F.col(key).isNull().cast("int") for key in keys)
+
+
 def with_deal_keys(deals: DataFrame, patients: DataFrame, stages: DataFrame) -> DataFrame:
     """Add the three keys of the deal fact. That of an unknown patient or stage is null."""
     stage_keys = stages.select("pipeline_stage_id", "pipeline_stage_key")

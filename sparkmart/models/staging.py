@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkmart.functions.casts import plain_decimal, tidy_code
+from sparkmart.functions.utc import instant
 from sparkmart.models.model import Layer, Model, documented
-from sparkmart.operators.joins import with_keys
-from sparkmart.operators.ranking import latest_per_key
+from sparkmart.operators.ranking import latest_of_flagged_keys, latest_per_key
 from sparkmart.quality.checks import Tables, not_null, primary_key
 from sparkmart.sinks.spec import TableSpec
 from sparkmart.sinks.warehouse import Warehouse
-from sparkmart.sources.registry import Run, Sources
+from sparkmart.sources.registry import Sources
 
 # What makes a row the latest of its id. Load order is not edit order, so it only breaks ties.
 EDIT_ORDER = ("updated_at", "loaded_at")
@@ -25,9 +26,9 @@ PERSONAL_DATA = ("first_name", "last_name", "email")
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class StagingView(Model):
-    """A ``select`` list over one raw source. ``order_by`` tells which row of an id is latest."""
+    """Named SQL expressions over one raw source. ``order_by`` tells which row of an id is latest."""
 
-    select: Sequence[str]
+    columns: Mapping[str, str]
     order_by: Sequence[str]
 
     @property
@@ -40,23 +41,27 @@ class StagingView(Model):
         return latest_per_key(rows, self.spec.key, self.order_by)
 
     def current(self, sources: Sources) -> DataFrame:
-        """The current state of every record."""
-        return self.latest(self.compute(sources))
+        """The current state of every record. Raw rows are ranked first, so few need to be cast."""
+        key, order = ([self.columns[n] for n in names] for names in (self.spec.key, self.order_by))
+        return self.transform(latest_per_key(sources.read(self.source), key, order))
 
     def edits(self, rows: DataFrame) -> DataFrame:
         """Of some of the view's rows, the last delivery of each id and time of change."""
         return latest_per_key(rows, [*self.spec.key, self.order_by[0]], LOAD_ORDER)
 
-    def log_of_changed(self, run: Run) -> DataFrame:
-        """All rows seen so far of the records that the run's batch names."""
-        seen = self.compute(run.seen)
-        if run.batch.since is None:
-            return seen
-        return with_keys(seen, self.compute(run.batch), self.spec.key)
+    def changed_in(self, batch: Sources, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the current state of the records that a batch of loads names.
 
-    def changed_in(self, run: Run) -> DataFrame:
-        """The latest state of the records that the run's batch names. It may be an earlier load."""
-        return self.latest(self.log_of_changed(run))
+        That state may come from an earlier load, but it is no older than the batch's oldest row.
+        All that is older is dropped before the shuffle.
+        """
+        if batch.since is None:
+            return self.current(batch).select(*columns)
+        edited_at = F.unix_micros(self.order_by[0])
+        oldest = self.compute(batch).agg(F.min(edited_at)).first()[0]
+        recent = self.compute(batch.loaded_between(None, batch.until)).where(edited_at >= oldest)
+        is_new = F.col("loaded_at") >= instant(batch.since)
+        return latest_of_flagged_keys(recent, self.spec.key, self.order_by, is_new, columns)
 
     def is_published(self, warehouse: Warehouse) -> bool:
         """Whether the catalog has the view."""
@@ -70,34 +75,41 @@ class StagingView(Model):
         raw = warehouse.relation(TableSpec(source.name, schema="raw"))
         raw.define_external_table(source.columns, source.file_format, path, source.options)
         rows = self.compute(sources)
-        query = f"SELECT {', '.join(self.select)} FROM {raw.sql_name}"
+        query = f"SELECT {', '.join(_select_list(self.columns))} FROM {raw.sql_name}"
         warehouse.relation(self.spec).define_view(self.spec, rows.columns, query)
         return rows
 
 
+def _select_list(columns: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in columns.items()]
+
+
 def _view(
     name: str,
     source: str,
-    key: str,
     order_by: Sequence[str],
-    select: Sequence[str],
+    names: Sequence[str],
+    derived: Mapping[str, str] | None = None,
     filled: Sequence[str] = (),
     personal_data: Sequence[str] = (),
 ) -> StagingView:
+    """Declare a view. The first of its ``names`` is the id; those not ``derived`` are as raw."""
+    expressions = {"loaded_at": "_loaded_at", **(derived or {})}
+    columns = {column: expressions.get(column, column) for column in names}
     spec = documented(
         name,
         f"One row per row of {source}, so an id comes again with each edit or re-delivery.",
-        [key],
+        names[:1],
         schema="staging",
         personal_data=personal_data,
-        checks=[*primary_key(key), *map(not_null, filled)],
+        checks=[*primary_key(names[0]), *map(not_null, filled)],
     )
     return StagingView(
         spec=spec,
         layer=Layer.STAGING,
         inputs=[source],
-        transform=lambda raw: raw.selectExpr(*select),
-        select=select,
+        transform=lambda raw: raw.selectExpr(*_select_list(columns)),
+        columns=columns,
         order_by=order_by,
     )
 
@@ -105,19 +117,19 @@ def _view(
 STG_CONTACTS = _view(
     "stg_contacts",
     "raw_contacts",
-    "contact_id",
     EDIT_ORDER,
     [
-        "id AS contact_id",
+        "contact_id",
         "first_name",
         "last_name",
         "email",
-        f"{tidy_code('country_code')} AS country_code",
+        "country_code",
         "pipeline_stage_id",
-        "_loaded_at AS loaded_at",
+        "loaded_at",
         "created_at",
         "updated_at",
     ],
+    derived={"contact_id": "id", "country_code": tidy_code("country_code")},
     filled=["email", "country_code"],
     personal_data=PERSONAL_DATA,
 )
@@ -125,26 +137,29 @@ STG_CONTACTS = _view(
 STG_DEALS = _view(
     "stg_deals",
     "raw_deals",
-    "deal_id",
     EDIT_ORDER,
     [
         "deal_id",
         "deal_name",
         "contact_id",
-        "stage_id AS pipeline_stage_id",
-        f"{plain_decimal('amount')} AS amount",
-        f"{plain_decimal('amount', fallback='0')} AS amount_or_zero",
+        "pipeline_stage_id",
+        "amount",
+        "amount_or_zero",
         "close_date",
-        "_loaded_at AS loaded_at",
+        "loaded_at",
         "created_at",
         "updated_at",
     ],
+    derived={
+        "pipeline_stage_id": "stage_id",
+        "amount": plain_decimal("amount"),
+        "amount_or_zero": plain_decimal("amount", fallback="0"),
+    },
 )
 
 STG_PRESCRIPTIONS = _view(
     "stg_prescriptions",
     "raw_prescriptions",
-    "prescription_id",
     LOAD_ORDER,
     [
         "prescription_id",
@@ -157,7 +172,7 @@ STG_PRESCRIPTIONS = _view(
         "dosage_amount",
         "notes",
         "created_at",
-        "_loaded_at AS loaded_at",
+        "loaded_at",
     ],
     personal_data=["notes"],
 )
@@ -165,47 +180,38 @@ STG_PRESCRIPTIONS = _view(
 STG_OWNERS = _view(
     "stg_owners",
     "raw_owners",
-    "owner_id",
     LOAD_ORDER,
-    ["owner_id", "first_name", "last_name", "email", "specialty", "_loaded_at AS loaded_at"],
+    ["owner_id", "first_name", "last_name", "email", "specialty", "loaded_at"],
     personal_data=PERSONAL_DATA,
 )
 
 STG_PRODUCTS = _view(
     "stg_products",
     "raw_products",
-    "product_id",
     LOAD_ORDER,
-    [
-        "product_id",
-        "product_name",
-        f"{tidy_code('category_code')} AS category_code",
-        "price",
-        "created_at",
-        "_loaded_at AS loaded_at",
-    ],
+    ["product_id", "product_name", "category_code", "price", "created_at", "loaded_at"],
+    derived={"category_code": tidy_code("category_code")},
 )
 
 STG_STAGES = _view(
     "stg_stages",
     "raw_stages",
-    "pipeline_stage_id",
     LOAD_ORDER,
     [
-        "stage_id AS pipeline_stage_id",
+        "pipeline_stage_id",
         "stage_name",
         "pipeline_id",
         "sort_order",
         "probability",
         "is_closed",
-        "_loaded_at AS loaded_at",
+        "loaded_at",
     ],
+    derived={"pipeline_stage_id": "stage_id"},
 )
 
 STG_TICKETS = _view(
     "stg_tickets",
     "raw_tickets",
-    "ticket_id",
     EDIT_ORDER,
     [
         "ticket_id",
@@ -217,7 +223,7 @@ STG_TICKETS = _view(
         "created_at",
         "resolved_at",
         "updated_at",
-        "_loaded_at AS loaded_at",
+        "loaded_at",
     ],
     personal_data=["subject"],
 )
@@ -225,9 +231,8 @@ STG_TICKETS = _view(
 STG_FUNNELS = _view(
     "stg_funnels",
     "raw_funnels",
-    "pipeline_id",
     EDIT_ORDER,
-    ["pipeline_id", "pipeline_name", "is_active", "updated_at", "_loaded_at AS loaded_at"],
+    ["pipeline_id", "pipeline_name", "is_active", "updated_at", "loaded_at"],
 )
 
 

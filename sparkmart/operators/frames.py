@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkmart.functions.sql_text import identifier
+from sparkmart.functions.sql_text import cast_list
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,13 +56,9 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str)
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns and types; those that ``rows`` lacks are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *[
-            (F.col(identifier(name)) if name in present else F.lit(None)).cast(kind).alias(name)
-            for name, kind in columns.items()
-        ]
-    )
+    if rows.dtypes == list(columns.items()):
+        return rows
+    return rows.selectExpr(*cast_list(columns, rows.columns))
 
 
 def all_columns_except(rows: DataFrame, excluded: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Type 2 history from a change log, and point-in-time queries on it.
 
 A version is valid in the half-open interval ``[valid_from, valid_to)``; ``valid_to`` is null while
-it is open. The builders take *edits*: at most one row per key and time of change.
+it is open. A change log is ordered by ``order_by``: first the time of the edit, and then whatever
+tells which of several deliveries of one edit counts.
 """
 
 from __future__ import annotations
@@ -13,44 +14,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import instant
-from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.sequences import Sequences, next_row, previous_row, row_number
 from sparkmart.operators.skew import DEFAULT_SPLITTING, Splitting
 
 
-def change_points(
-    edits: DataFrame,
-    key: Sequence[str],
-    changed_at: str,
-    tracked: Sequence[str] | None = None,
-    splitting: Splitting = DEFAULT_SPLITTING,
-) -> Sequences:
-    """Each key's first edit and those that alter a ``tracked`` column, two nulls being equal.
-
-    Without tracked columns, every edit counts.
-    """
-    ordered = Sequences.of(edits, key, [changed_at], splitting=splitting)
-    if tracked is None:
-        return ordered
-    compared = ordered.with_columns(_before=previous_row(*tracked))
+def change_points(edits: Sequences, tracked: Sequence[str]) -> Sequences:
+    """Each key's first edit and those that alter a ``tracked`` column, two nulls being equal."""
+    compared = edits.with_columns(_before=previous_row(*tracked))
     return compared.where(~F.struct(*tracked).eqNullSafe(F.col("_before")))
 
 
 def build_history(
-    edits: DataFrame,
+    log: DataFrame,
     key: Sequence[str],
-    changed_at: str,
+    order_by: Sequence[str],
     tracked: Sequence[str] | None = None,
+    only: DataFrame | None = None,
     splitting: Splitting = DEFAULT_SPLITTING,
 ) -> DataFrame:
-    """One row per version, opened by each of the ``change_points``.
+    """One row per version, of all keys or of those that occur in ``only``.
 
-    ``changed_at`` becomes ``valid_from``; ``version_no``, ``valid_to`` and ``is_current`` are
-    added. A return to earlier values is a new version.
+    Each of the ``change_points`` opens one, or without ``tracked`` columns every edit. A return to
+    earlier values is a new version. The time of the edit becomes ``valid_from``; ``version_no``,
+    ``valid_to`` and ``is_current`` are added.
     """
-    versions = change_points(edits, key, changed_at, tracked, splitting).with_columns(
-        version_no=row_number(), _next=next_row(changed_at)
-    )
+    changed_at, edits = order_by[0], Sequences.of_log(log, key, order_by, only, splitting)
+    openers = edits if tracked is None else change_points(edits, tracked)
+    versions = openers.with_columns(version_no=row_number(), _next=next_row(changed_at))
     return (
         versions.rows.withColumn("valid_to", F.col("_next")[changed_at])
         .withColumn("is_current", F.col("valid_to").isNull())
@@ -81,8 +71,7 @@ def history_from_extracts(
     events = sightings.drop("_extract").withColumn("_present", F.lit(True))
     if close_missing:
         events = events.unionByName(_departures(sightings, key), allowMissingColumns=True)
-    edits = latest_per_key(events, [*key, "valid_from"], ["_present"])
-    history = build_history(edits, key, "valid_from", ["_present", *attributes])
+    history = build_history(events, key, ["valid_from", "_present"], ["_present", *attributes])
     return history.where("_present").select(
         *key, *attributes, "valid_from", "valid_to", "is_current"
     )
@@ -104,7 +93,7 @@ def version_at(
     """Like ``as_of`` on a history with one version per edit, but straight from a raw change log.
 
     One aggregation finds the last edit up to the instant and the first after it, so no history is
-    built. The first of the ``order_by`` columns is the time of the edit.
+    built.
     """
     changed_at = F.col(order_by[0])
     has_begun = changed_at <= instant(moment)

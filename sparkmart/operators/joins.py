@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.frames import all_of
 from sparkmart.operators.sequences import Sequences, last_known
-from sparkmart.operators.skew import DEFAULT_SPLITTING, Splitting, hot_keys, key_hash
+from sparkmart.operators.skew import DEFAULT_SPLITTING, HotKeys, Splitting
 
 
 @dataclass(frozen=True)
@@ -44,19 +43,24 @@ def lookup_join(
     """Left-join dimensions that may be too large to broadcast, each on the column it is listed by.
 
     Facts with a hot value, null included, are salted by their ``row_id`` in proportion to their
-    number, and only the matching dimension rows are repeated. Finding the hot values takes one
-    small job per dimension.
+    number, and only the matching dimension rows are repeated. One probe finds the hot values of
+    all columns.
     """
+    for column, dimension in dimensions.items():
+        if dimension.schema[column].dataType != facts.schema[column].dataType:
+            raise TypeError(f"{column} must have the same type in facts and dimension")
+    hashes = {column: F.xxhash64(F.lit(column), column) for column in dimensions}
+    values = facts.select(*row_id, F.explode(F.array(*hashes.values())).alias("_value"))
+    hot = HotKeys.find(values, F.col("_value"), row_id, splitting)
     joined = facts
     for column, dimension in dimensions.items():
-        hot = hot_keys(facts, [column], row_id, splitting).select("_key_hash", "_pieces").collect()
-        if not hot:
+        if hot:
+            salts = hot.salts(hashes[column])
+            salted = joined.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
+            repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            joined = salted.join(repeated, [column, "_salt"], "left").drop("_salt")
+        else:
             joined = joined.join(dimension, column, "left")
-            continue
-        salts = _salt_count(column, dict(hot))
-        salted = joined.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
-        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(repeated, [column, "_salt"], "left").drop("_salt")
     return joined
 
 
@@ -73,21 +77,6 @@ def resolve_keys(
     return resolved.fillna(unknown_key, [lookup.surrogate_key for lookup in lookups])
 
 
-def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``. Null matches null."""
-    return _match_keys(rows, other, key, "left_semi", F.lit(True))
-
-
-def without_keys(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], among: Column | None = None
-) -> DataFrame:
-    """The rows whose key does not occur in ``other``. Null matches null.
-
-    Rows that do not satisfy ``among`` stay in any case.
-    """
-    return _match_keys(rows, other, key, "left_anti", F.lit(True) if among is None else among)
-
-
 def asof_join(
     events: DataFrame,
     versions: DataFrame,
@@ -125,24 +114,3 @@ def asof_join(
     if "valid_to" in attributes:
         match = F.when(match["valid_to"].isNull() | (match["valid_to"] > F.col("_at")), match)
     return matched.select(*events.columns, *[match[name].alias(name) for name in attributes])
-
-
-def _salt_count(column: str, pieces: Mapping[int, int]) -> Column:
-    """Over how many salts a value is spread. Map lookups are linear, so the hottest come first."""
-    hottest_first = sorted(pieces, key=pieces.get, reverse=True)
-    counts = F.map_from_arrays(F.lit(hottest_first), F.lit([pieces[h] for h in hottest_first]))
-    value = key_hash([column])
-    return F.when(value.isin(hottest_first), F.element_at(counts, value)).otherwise(1)
-
-
-def _match_keys(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, among: Column
-) -> DataFrame:
-    """A semi or anti join against distinct keys.
-
-    The null-safe comparison gives the distinct keys a shuffle of their own. Adaptive execution
-    needs that to split a skewed partition of ``rows``, which it cannot do next to an aggregate.
-    """
-    keys = other.select(*[F.col(name).alias(f"_other_{name}") for name in key]).distinct()
-    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key)
-    return rows.join(keys, same_key & among, how)

@@ -1,9 +1,9 @@
 """Keeping the first few rows of each group.
 
-Everything here is a rank followed by a filter on it. Spark plans that as a ``WindowGroupLimit``
-on both sides of the shuffle: each task passes on only its own winners, so a key that holds a
-third of the rows reaches its reducer as one row per task. Unlike ``max_by`` over a struct, this
-form also lets unused columns be pruned from the scan.
+Spark plans a rank that is followed by a filter on it as a ``WindowGroupLimit`` on both sides of the
+shuffle. Each task passes on only its own winners, so a key that holds a third of the rows reaches
+its reducer as one row per task. Unlike ``max_by`` over a struct, this form also lets unused columns
+be pruned from the scan.
 """
 
 from __future__ import annotations
@@ -24,6 +24,18 @@ def earliest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str
     return _first_per_key(rows, key, [F.asc(name) for name in order_by])
 
 
+def latest_of_flagged_keys(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], flag: Column, kept: Sequence[str]
+) -> DataFrame:
+    """The ``kept`` columns of the latest row of each key that has any row with ``flag`` true.
+
+    One aggregation finds both the keys and their rows, so no join is needed.
+    """
+    latest = F.max_by(F.struct(*kept), F.struct(*order_by)).alias("_latest")
+    per_key = rows.groupBy(*key).agg(latest, F.bool_or(flag).alias("_is_flagged"))
+    return per_key.where("_is_flagged").select("_latest.*")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], measure: str, places: int, rank_column: str
 ) -> DataFrame:

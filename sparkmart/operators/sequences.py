@@ -1,9 +1,8 @@
 """Window functions along the ordered rows of each key, for keys of any size.
 
-A plain window sends all rows of a key to one task. Here a hot key is cut into consecutive slices
-that are windowed on their own. Each slice is also reduced to one summary row, and a second window
-over those few rows tells every slice what it inherits from its neighbours. Without hot keys the
-plan is just the plain window.
+A plain window sends all rows of a key to one task, so only ordinary keys get it. A hot key is cut
+into consecutive slices that are windowed on their own. Each slice is also reduced to one summary
+row, and a second window over those few rows tells every slice what it inherits from the others.
 """
 
 from __future__ import annotations
@@ -14,7 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparkmart.operators.skew import DEFAULT_SPLITTING, Splitting, hot_keys, key_hash
+from sparkmart.operators.matching import with_keys
+from sparkmart.operators.ranking import latest_per_key
+from sparkmart.operators.skew import DEFAULT_SPLITTING, HotKeys, Splitting
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -90,17 +91,18 @@ def key_total(value: Column) -> SequenceFunction:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by ``key`` and ordered by ``order_by``, which should have no ties within a key.
+    """Rows grouped by ``key`` and ordered by ``order_by``, without ties within a key.
 
+    ``whole`` holds the rows of ordinary keys and ``sliced`` those of hot ones, if there are any.
     Chained calls share one shuffle::
 
         Sequences.of(edits, ["id"], ["updated_at"]).with_columns(before=previous_row("stage")).rows
     """
 
-    sliced: DataFrame
     key: Sequence[str]
     order_by: Sequence[Column | str]
-    hot_hashes: Sequence[int]
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -111,54 +113,85 @@ class Sequences:
         row_id: Sequence[str] | None = None,
         splitting: Splitting = DEFAULT_SPLITTING,
     ) -> Sequences:
-        """Probe ``rows`` for hot keys (one small job) and assign their rows to slices.
+        """Probe ``rows`` for hot keys and assign their rows to slices.
 
         ``row_id`` identifies a row and defaults to the key and order columns.
         """
-        position = _position(order_by)
-        probe = hot_keys(rows, key, row_id or [*key, *order_by], splitting, position)
-        hot = probe.toArrow()
-        if not hot.num_rows:
-            return cls(rows, key, order_by, ())
-        cuts = rows.sparkSession.createDataFrame(hot, probe.schema)
-        with_cuts = rows.withColumn("_key_hash", key_hash(key)).join(
-            F.broadcast(cuts), "_key_hash", "left"
-        )
-        sliced = _count_cuts_up_to(with_cuts, position, max(hot["_pieces"].to_pylist()))
-        return cls(sliced.drop(*probe.columns), key, order_by, hot["_key_hash"].to_pylist())
+        key_hash, position = F.xxhash64(*key), _position(order_by)
+        hot = HotKeys.find(rows, key_hash, row_id or [*key, *order_by], splitting, position)
+        if not hot:
+            return cls(key, order_by, rows)
+        is_hot = hot.contains(key_hash)
+        sliced = hot.with_slice(rows.where(is_hot), key_hash, position)
+        return cls(key, order_by, rows.where(~is_hot), sliced.repartition(*key, "_slice"))
+
+    @classmethod
+    def of_log(
+        cls,
+        log: DataFrame,
+        key: Sequence[str],
+        order_by: Sequence[str],
+        only: DataFrame | None = None,
+        splitting: Splitting = DEFAULT_SPLITTING,
+    ) -> Sequences:
+        """The edits in a change log, of all keys or of those that occur in ``only``.
+
+        The first of the ``order_by`` columns is the time of the edit. Of several deliveries of one
+        edit, the greatest in the other columns stays. Ordinary keys shed their repeats within the
+        one shuffle. Hot keys shed them before they are sliced, as no cut separates exact copies.
+        """
+        timeline = order_by[:1]
+        edit, key_hash, position = [*key, *timeline], F.xxhash64(*key), _position(timeline)
+        hot = HotKeys.find(log, key_hash, [F.monotonically_increasing_id()], splitting, position)
+        is_hot = hot.contains(key_hash)
+        ordinary, busy = log.where(~is_hot), log.where(is_hot)
+        if only is not None:
+            ordinary = with_keys(ordinary, only, key)
+            busy = with_keys(busy, F.broadcast(only.where(is_hot).select(*key).distinct()), key)
+        whole = latest_per_key(ordinary.repartition(*key), edit, order_by)
+        if not hot:
+            return cls(key, timeline, whole)
+        sliced = hot.with_slice(latest_per_key(busy, edit, order_by), key_hash, position)
+        return cls(key, timeline, whole, sliced.repartition(*key, "_slice"))
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns added so far."""
-        return self.sliced.drop("_slice")
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop("_slice"))
 
     def where(self, condition: Column) -> Sequences:
         """Keep some rows; later functions see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def with_columns(self, **functions: SequenceFunction) -> Sequences:
         """Add one column per named function."""
-        partition = [*self.key, "_slice"] if self.hot_hashes else self.key
-        window = Window.partitionBy(*partition).orderBy(*self.order_by)
-        rows = self.sliced.withColumns({name: f.within(window) for name, f in functions.items()})
-        if self.hot_hashes:
-            inherited = F.col("_inherited")
-            combined = {n: f.combine(F.col(n), inherited[n]) for n, f in functions.items()}
-            same_slice = F.struct(*partition) == F.col("_heir")
-            rows = (
-                rows.join(F.broadcast(self._inheritance(functions)), same_slice, "left")
-                .withColumns(combined)
-                .drop("_heir", "_inherited")
-            )
-        return replace(self, sliced=rows)
+        whole = self._within(self.whole, self.key, functions)
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        piece, inherited = [*self.key, "_slice"], F.col("_inherited")
+        same_slice = F.struct(*piece) == F.col("_heir")
+        sliced = (
+            self._within(self.sliced, piece, functions)
+            .join(F.broadcast(self._inheritance(functions)), same_slice, "left")
+            .withColumns({n: f.combine(F.col(n), inherited[n]) for n, f in functions.items()})
+            .drop("_heir", "_inherited")
+        )
+        return replace(self, whole=whole, sliced=sliced)
+
+    def _within(
+        self, rows: DataFrame, group: Sequence[str], functions: dict[str, SequenceFunction]
+    ) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*self.order_by)
+        return rows.withColumns({name: f.within(window) for name, f in functions.items()})
 
     def _inheritance(self, functions: dict[str, SequenceFunction]) -> DataFrame:
         """What each slice of a hot key takes over: at most twice ``max_pieces`` rows."""
         position = _position(self.order_by)
-        summaries = (
-            self.sliced.where(key_hash(self.key).isin(*self.hot_hashes))
-            .groupBy(*self.key, "_slice")
-            .agg(*[f.summary(position).alias(name) for name, f in functions.items()])
+        summaries = self.sliced.groupBy(*self.key, "_slice").agg(
+            *[f.summary(position).alias(name) for name, f in functions.items()]
         )
         slices = Window.partitionBy(*self.key).orderBy("_slice")
         inherited = [f.inherited(F.col(name), slices).alias(name) for name, f in functions.items()]
@@ -171,13 +204,3 @@ def _position(order_by: Sequence[Column | str]) -> Column:
     """A struct that compares like the ascending, nulls-first order of the columns."""
     columns = [F.col(column) if isinstance(column, str) else column for column in order_by]
     return F.struct(*[column.alias(f"_{index}") for index, column in enumerate(columns)])
-
-
-def _count_cuts_up_to(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Add ``_slice``, the number of ``_cuts`` at or before the position, by binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return rows

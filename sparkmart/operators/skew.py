@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task.
+"""Finding the keys that are too large for one task, and dividing their rows.
 
 The answer only decides how work is divided. Every row is processed either way, so a key that is
 missed or flagged by chance costs time and never changes a result.
@@ -6,7 +6,8 @@ missed or flagged by chance costs time and never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,42 +31,72 @@ class Splitting:
 DEFAULT_SPLITTING = Splitting()
 
 
-def key_hash(key: Sequence[str]) -> Column:
-    """One number that stands for a key of any type and width, null included."""
-    return F.xxhash64(*key)
-
-
-def hot_keys(
-    rows: DataFrame,
-    key: Sequence[str],
-    row_id: Sequence[str],
-    splitting: Splitting,
-    position: Column | None = None,
-) -> DataFrame:
-    """One row per hot key, with its ``_key_hash`` and the number of ``_pieces`` it needs.
-
-    One row in ``rows_per_piece`` is drawn as a marker, by the hash of its ``row_id``, and a key
-    needs as many pieces as it has markers. ``_cuts`` lists their ``position`` values in order.
+@dataclass(frozen=True)
+class HotKeys:
+    """Hot keys by their 64-bit hash, which stands for a key of any type and width, null included.
 
-    The draw is a deterministic filter on ``row_id``. Catalyst pushes it below a deduplication on
-    those columns, so the probe is one narrow scan rather than a second run of the plan.
+    ``pieces`` says how many each needs. ``cuts`` lists per ``_key_hash`` the ``_cuts`` between them.
     """
-    draw = F.xxhash64(*row_id)
-    markers = (
-        rows.where(F.pmod(draw, F.lit(splitting.rows_per_piece)) == 0)
-        .select(
+
+    pieces: Mapping[int, int]
+    cuts: DataFrame
+
+    @classmethod
+    def find(
+        cls,
+        rows: DataFrame,
+        key_hash: Column,
+        row_id: Sequence[Column | str],
+        splitting: Splitting,
+        position: Column | None = None,
+    ) -> HotKeys:
+        """Draw one row in ``rows_per_piece`` as a marker; a key needs one piece per marker.
+
+        The draw is a filter on the hash of ``row_id``. Catalyst pushes it below a deduplication on
+        those columns, so the probe is one narrow scan rather than a second run of the plan.
+        """
+        draw = F.xxhash64(*row_id)
+        markers = rows.where(F.pmod(draw, F.lit(splitting.rows_per_piece)) == 0).select(
             draw.alias("_draw"),
-            key_hash(key).alias("_key_hash"),
+            key_hash.alias("_key_hash"),
             (draw if position is None else position).alias("_position"),
         )
-        .orderBy("_draw")
-        .limit(splitting.max_pieces)
-    )
-    return (
-        markers.groupBy("_key_hash")
-        .agg(
-            F.count("*").cast("int").alias("_pieces"),
-            F.sort_array(F.collect_list("_position")).alias("_cuts"),
+        # Packed into full partitions, the markers are thinned out before they meet in one task.
+        bounded = markers.repartition("_draw").orderBy("_draw").limit(splitting.max_pieces)
+        probe = (
+            bounded.groupBy("_key_hash")
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+            .where(F.size("_cuts") >= splitting.min_pieces)
         )
-        .where(F.col("_pieces") >= splitting.min_pieces)
-    )
+        hot = probe.toArrow()
+        pieces = dict(zip(hot["_key_hash"].to_pylist(), map(len, hot["_cuts"]), strict=True))
+        cuts = rows.sparkSession.createDataFrame(hot, probe.schema) if pieces else probe.limit(0)
+        return cls(pieces, cuts)
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def contains(self, key_hash: Column) -> Column:
+        """Whether a row's key is hot."""
+        return key_hash.isin(*self.pieces)
+
+    def salts(self, key_hash: Column) -> Column:
+        """Over how many salts a key is spread: 1, or for a hot key its pieces up to a power of two.
+
+        The rounding leaves a handful of set lookups, however many keys are hot.
+        """
+        by_salts = defaultdict(list)
+        for hot_hash, pieces in self.pieces.items():
+            by_salts[1 << (pieces - 1).bit_length()].append(hot_hash)
+        spread = [F.when(key_hash.isin(hashes), salts) for salts, hashes in by_salts.items()]
+        return F.coalesce(*spread, F.lit(1))
+
+    def with_slice(self, rows: DataFrame, key_hash: Column, position: Column) -> DataFrame:
+        """Add to rows of hot keys ``_slice``: the cuts up to their position, by binary search."""
+        hashed = rows.withColumns({"_key_hash": key_hash, "_slice": F.lit(0)})
+        sliced = hashed.join(F.broadcast(self.cuts), "_key_hash")
+        for bit in reversed(range(max(self.pieces.values()).bit_length())):
+            further = F.col("_slice") + (1 << bit)
+            found = F.when(F.get("_cuts", further - 1) <= position, further)
+            sliced = sliced.withColumn("_slice", found.otherwise(F.col("_slice")))
+        return sliced.drop(*self.cuts.columns)

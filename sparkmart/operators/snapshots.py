@@ -27,6 +27,10 @@ class ByTimestamp:
         """When the version that a source row would open begins."""
         return F.col(self.updated_at)
 
+    def edited_at(self) -> Column:
+        """How recent the state in a source row is."""
+        return F.col(self.updated_at)
+
     def supersedes(self, new: Column, old: Column, columns: Sequence[str]) -> Column:
         """Whether the candidate version ``new`` replaces the open version ``old``."""
         return new["source_updated_at"] > old["source_updated_at"]
@@ -36,19 +40,27 @@ class ByTimestamp:
 class ByColumns:
     """A record has changed if one of the ``checked`` columns (by default, any column) differs.
 
-    Versions start at ``run_at``. This is for sources without a trustworthy update time.
+    Versions start at ``run_at``, so this suits sources whose update time does not show every
+    change. If ``updated_at`` at least orders the states, name it. A state older than one seen
+    before is then ignored, and a run needs only the new loads instead of the whole source.
     """
 
     run_at: datetime
     checked: Sequence[str] | None = None
+    updated_at: str | None = None
 
     def starts_at(self) -> Column:
         """When the version that a source row would open begins."""
         return instant(self.run_at)
 
+    def edited_at(self) -> Column:
+        """How recent the state in a source row is."""
+        return F.col(self.updated_at) if self.updated_at else instant(self.run_at)
+
     def supersedes(self, new: Column, old: Column, columns: Sequence[str]) -> Column:
         """Whether the candidate version ``new`` replaces the open version ``old``."""
-        return any_of(~new[name].eqNullSafe(old[name]) for name in self.checked or columns)
+        differs = any_of(~new[name].eqNullSafe(old[name]) for name in self.checked or columns)
+        return differs & (new["source_updated_at"] >= old["source_updated_at"])
 
 
 Strategy = ByTimestamp | ByColumns
@@ -61,7 +73,7 @@ def first_versions(source: DataFrame, key: Sequence[str], strategy: Strategy) ->
         {
             "valid_from": start,
             "valid_to": F.lit(None).cast("timestamp_ltz"),
-            "source_updated_at": start,
+            "source_updated_at": strategy.edited_at(),
             "version_id": version_id(key, start),
         }
     )
@@ -90,7 +102,9 @@ def advance_snapshot(
     closes_at = F.when(opens, new["valid_from"])
     if close_missing_at:
         closes_at = closes_at.when(new.isNull(), instant(close_missing_at))
-    outcome = F.array(old.withField("valid_to", closes_at), F.when(opens, new))
+    confirmed_at = F.greatest(old["source_updated_at"], F.when(~opens, new["source_updated_at"]))
+    continued = old.withField("valid_to", closes_at).withField("source_updated_at", confirmed_at)
+    outcome = F.array(continued, F.when(opens, new))
     return (
         pairs.select(F.explode(outcome).alias("_version"))
         .where(F.col("_version").isNotNull())

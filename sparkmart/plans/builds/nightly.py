@@ -10,29 +10,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.utc import epoch_micros, from_epoch_micros, instant
+from sparkmart.functions.utc import epoch_micros, instant
 from sparkmart.models.dimensions import DIM_PATIENT, DIM_STAGE
 from sparkmart.models.facts import (
     DEAL_COLUMNS,
     FCT_DEAL,
     MIN_DEAL_AMOUNT,
     is_counted,
+    null_count,
     with_deal_keys,
 )
 from sparkmart.models.marts import MRT_COUNTRY_SUMMARY
 from sparkmart.models.model import merged_by_id
 from sparkmart.models.staging import EDIT_ORDER, STG_DEALS
 from sparkmart.operators.frames import literal_frame, union_all
-from sparkmart.operators.joins import with_keys, without_keys
 from sparkmart.plans.history.snapshots import SNAP_PATIENTS, snapshot_patients
-from sparkmart.plans.schedule import JULY, NEW_YEAR, OCTOBER
+from sparkmart.plans.schedule import JULY, NEW_YEAR, OCTOBER, loaded_until
 from sparkmart.session import in_parallel
-from sparkmart.sinks.incremental import delete_insert, merge_newest
+from sparkmart.sinks.incremental import merge
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.table import Table
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
-from sparkmart.sources.freshness import StaleSourceError, check_freshness, require_fresh
+from sparkmart.sources.freshness import StaleSourceError, require_recent_loads
 from sparkmart.sources.registry import Sources
 
 logger = logging.getLogger(__name__)
@@ -68,8 +68,7 @@ class NightlyRun:
     def execute(self) -> DataFrame:
         """Returns the mart as this run published it. Stale sources raise before any change."""
         with self.warehouse.audit.record(self.run_at.isoformat(), "nightly_run") as entry:
-            limits = {n: self.sources.table(n).freshness for n in ("raw_contacts", "raw_deals")}
-            require_fresh(check_freshness(self._seen, limits, self.run_at))
+            require_recent_loads(self.sources, ["raw_contacts", "raw_deals"], self.run_at)
             patients, deal_states, _ = in_parallel(
                 self.sources.spark, self._merge_patients, self._merge_deal_states, self._snapshot
             )
@@ -78,7 +77,7 @@ class NightlyRun:
         return mart
 
     @property
-    def _number(self) -> int:
+    def _mark(self) -> int:
         return epoch_micros(self.run_at)
 
     @property
@@ -86,58 +85,53 @@ class NightlyRun:
         return self.sources.loaded_between(None, self.run_at)
 
     def _new_to(self, table: Table) -> Sources:
-        last_run = table.version.last_run
-        since = None if last_run is None else from_epoch_micros(last_run)
-        return self.sources.loaded_between(since, self.run_at)
+        return self.sources.loaded_between(loaded_until(table), self.run_at)
 
     def _merge_patients(self) -> DataFrame:
         table = self.warehouse.table(PATIENTS)
         batch = DIM_PATIENT.compute(self._new_to(table))
         if table.version.last_run is None:
-            table.replace(batch, run=self._number)
+            table.replace(batch, run=self._mark)
         else:
             # The batch was loaded after all stored rows, so it rightly wins ties.
-            merge_newest(table, batch, ["updated_at"], run=self._number)
+            merge(table, batch, order_by=None, newer_by=["updated_at"], run=self._mark)
         return table.read()
 
     def _merge_deal_states(self) -> DataFrame:
         table = self.warehouse.table(DEAL_STATES)
-        batch = STG_DEALS.compute(self._new_to(table)).drop("amount_or_zero")
-        merge_newest(table, batch, EDIT_ORDER, run=self._number)
+        batch = STG_DEALS.current(self._new_to(table)).drop("amount_or_zero")
+        merge(table, batch, order_by=None, newer_by=EDIT_ORDER, run=self._mark)
         return table.read()
 
     def _snapshot(self) -> None:
         table = self.warehouse.table(SNAP_PATIENTS)
-        snapshot_patients(table, self._new_to(table), self._number)
+        snapshot_patients(table, self._new_to(table), self._mark)
 
     def _merge_deals(self, states: DataFrame, patients: DataFrame) -> DataFrame:
         """Rework the edited deals, and those whose missing patient or stage has now arrived."""
         table = self.warehouse.table(DEALS)
-
-        def facts_of(deals: DataFrame) -> DataFrame:
-            counted = deals.where(is_counted(self.min_deal_amount))
-            return with_deal_keys(counted, patients, DIM_STAGE.compute(self._seen))
-
+        stages, counts = DIM_STAGE.compute(self._seen), is_counted(self.min_deal_amount)
         if table.version.last_run is None:
-            table.replace(facts_of(states).select(*DEAL_COLUMNS), run=self._number)
-        elif not table.has_run(self._number):
-            is_edited = F.col("loaded_at") >= instant(self._new_to(table).since)
-            edited = states.where(is_edited)
-            unresolved = table.read().where("patient_key IS NULL OR pipeline_stage_key IS NULL")
-            waiting = with_keys(states.where(~is_edited), unresolved, ["deal_id"])
-            reworked = facts_of(edited.unionByName(waiting))
-            keys = ["deal_id", *DEALS.foreign_keys]
-            changed = without_keys(reworked, unresolved, keys, among=~is_edited)
-            rows = changed.select(*DEAL_COLUMNS)
-            delete_insert(table, rows, also_delete=edited, run=self._number)
+            facts = with_deal_keys(states.where(counts), patients, stages)
+            table.replace(facts.select(*DEAL_COLUMNS), run=self._mark)
+        elif not table.has_run(self._mark):
+            is_edited = F.col("loaded_at") >= instant(loaded_until(table))
+            lacking = null_count(*DEALS.foreign_keys)
+            unresolved = table.read().where(lacking > 0).select("deal_id", lacking.alias("_lacked"))
+            waiting = states.where(~is_edited).join(unresolved, "deal_id")
+            candidates = states.where(is_edited).unionByName(waiting, allowMissingColumns=True)
+            resolved = with_deal_keys(candidates, patients, stages)
+            changed = resolved.where(is_edited | (lacking < F.col("_lacked"))).select(*DEAL_COLUMNS)
+            drops_out = ~counts.eqNullSafe(True)
+            merge(table, changed, order_by=None, delete_where=drops_out, run=self._mark)
         return table.read()
 
     def _replace_mart(self, patients: DataFrame, deals: DataFrame) -> DataFrame:
         table = self.warehouse.table(MRT_COUNTRY_SUMMARY.spec)
-        if not table.has_run(self._number):
+        if not table.has_run(self._mark):
             parents = {DIM_PATIENT.name: patients, FCT_DEAL.name: deals}
-            table.replace(MRT_COUNTRY_SUMMARY.compute(self._seen, parents), run=self._number)
-        return table.read_run(self._number)
+            table.replace(MRT_COUNTRY_SUMMARY.compute(self._seen, parents), run=self._mark)
+        return table.read_run(self._mark)
 
 
 def warehouse_nightly_run(

@@ -50,7 +50,7 @@ DEAL_DAILY = documented(
     "fct_deal_daily",
     "One row per deal and day, in the state in which the day left it.",
     ["deal_id", "snapshot_date"],
-    partitioning=Partitioning.by_column("snapshot_date"),
+    partitioning=Partitioning.by_column("snapshot_date", gather=False),
 )
 TICKET_BACKLOG = documented(
     "ticket_backlog_daily", "One row per day, with the tickets open at its end.", ["backlog_date"]
@@ -114,7 +114,9 @@ def fct_deal_daily(
     key = surrogate_key(*DEAL_DAILY.key).alias("fct_deal_key")
     for first_day, last_day in day_ranges:
         states = daily_states(log, ["deal_id"], EDIT_ORDER, first_day, last_day)
-        rows = states.select(key, *DEAL_DAILY.key, "stage_id", "amount", "close_date")
+        # The writer needs the rows in order of day; they are half as wide before they get a key.
+        by_day = states.sortWithinPartitions("snapshot_date")
+        rows = by_day.select(key, *DEAL_DAILY.key, "stage_id", "amount", "close_date")
         rebuild_days(table, rows, first_day, last_day)
     return table.read()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +15,7 @@ from sparkmart.models.staging import (
     with_stage_id,
 )
 from sparkmart.operators.snapshots import ByColumns, ByTimestamp
-from sparkmart.plans.schedule import (
-    APRIL,
-    JULY,
-    NEW_YEAR,
-    OCTOBER,
-    SNAPSHOT_CUTOFFS,
-    Cutoffs,
-    pending_runs,
-)
+from sparkmart.plans.schedule import APRIL, JULY, NEW_YEAR, OCTOBER, SNAPSHOT_RUNS, Schedule
 from sparkmart.sinks.spec import Partitioning, TableSpec
 from sparkmart.sinks.table import Table
 from sparkmart.sinks.versioning import apply_extracts, take_snapshot
@@ -32,6 +23,8 @@ from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
 from sparkmart.sources.registry import Sources
 
+QUARTERLY = Schedule((APRIL, JULY, OCTOBER, NEW_YEAR))
+
 
 def _snapshot(name: str, record: str, key: str, personal_data: Sequence[str] = ()) -> TableSpec:
     return documented(
@@ -62,12 +55,12 @@ def snap_patients(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = SNAPSHOT_CUTOFFS,
+    schedule: Schedule = SNAPSHOT_RUNS,
 ) -> DataFrame:
     """Open a version of each patient whose ``updated_at`` has moved on since the last run."""
     table = (warehouse or Warehouse.scratch(spark)).table(SNAP_PATIENTS)
-    for run in pending_runs(spark, source_dir, table, cutoffs):
-        snapshot_patients(table, run.batch, run.number)
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_contacts"):
+        snapshot_patients(table, run.batch, run.mark)
     return table.read()
 
 
@@ -75,16 +68,16 @@ def snap_deals_check(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    run_times: Sequence[datetime] = (APRIL, JULY, OCTOBER, NEW_YEAR),
+    schedule: Schedule = QUARTERLY,
     checked: Sequence[str] = ("stage_id", "close_date"),
 ) -> DataFrame:
     """Open a version, dated by the run, of each deal in which a ``checked`` column has changed."""
     table = (warehouse or Warehouse.scratch(spark)).table(SNAP_DEALS)
     columns = ["deal_id", "stage_id", "close_date", "amount"]
-    for run in pending_runs(spark, source_dir, table, run_times):
-        deals = with_stage_id(STG_DEALS.changed_in(run)).select(*columns)
-        strategy = ByColumns(run.seen.until, checked)
-        take_snapshot(table, deals, ["deal_id"], strategy, run=run.number)
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
+        deals = with_stage_id(STG_DEALS.current(run.batch)).select(*columns, "updated_at")
+        strategy = ByColumns(run.batch.until, checked, updated_at="updated_at")
+        take_snapshot(table, deals, ["deal_id"], strategy, run=run.mark)
     return table.read().select(*columns, "valid_from", "valid_to")
 
 

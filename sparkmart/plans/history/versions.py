@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sparkmart.functions.keys import row_hash, surrogate_key
 from sparkmart.functions.utc import SECONDS_PER_DAY, instant, micros_between
 from sparkmart.models.model import documented, merged_by_id
-from sparkmart.models.staging import STG_CONTACTS, STG_DEALS, deal_log
+from sparkmart.models.staging import EDIT_ORDER, STG_CONTACTS, deal_log
 from sparkmart.operators.history import build_history, change_points, versions_per_key
-from sparkmart.operators.sequences import next_row
-from sparkmart.plans.schedule import LOAD_CUTOFFS, SNAPSHOT_CUTOFFS, Cutoffs, pending_runs
+from sparkmart.operators.sequences import Sequences, next_row
+from sparkmart.plans.schedule import LOAD_RUNS, SNAPSHOT_RUNS, Schedule
 from sparkmart.sinks.incremental import delete_insert
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
@@ -33,10 +33,13 @@ DEAL_HISTORY = documented(
 )
 
 
-def contact_history(log: DataFrame) -> DataFrame:
-    """The versions in staged contact rows. Their keys come from source values alone."""
+def contact_history(log: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The versions in staged contact rows, of all contacts or of those that occur in ``only``.
+
+    Their keys come from source values alone.
+    """
     tracked = TRACKED_IN_CONTACTS
-    history = build_history(STG_CONTACTS.edits(log), ["contact_id"], "updated_at", tracked)
+    history = build_history(log, ["contact_id"], EDIT_ORDER, tracked, only)
     return history.select(
         surrogate_key("contact_id", *tracked, F.unix_micros("valid_from")).alias("contact_scd_key"),
         "contact_id",
@@ -50,21 +53,18 @@ def scd2_contact_merge(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
-    full_refresh: bool = False,
+    schedule: Schedule = LOAD_RUNS,
 ) -> DataFrame:
-    """Maintain the contact history, whose version keys are the same after a ``full_refresh``.
+    """Maintain the contact history, whose version keys are the same after a full refresh.
 
     A run reworks only contacts with new rows, but from all their raw rows: a late edit can turn an
     edit that changed nothing, and so left no version, into a change.
     """
     table = (warehouse or Warehouse.scratch(spark)).table(CONTACT_HISTORY)
-    if full_refresh:
-        seen = crm_sources(spark, source_dir).loaded_between(None, cutoffs[-1])
-        table.replace(contact_history(STG_CONTACTS.compute(seen)), run=len(cutoffs))
-    for run in pending_runs(spark, source_dir, table, cutoffs):
-        versions = contact_history(STG_CONTACTS.log_of_changed(run))
-        delete_insert(table, versions, ["contact_id"], run=run.number)
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_contacts"):
+        named = STG_CONTACTS.compute(run.batch)
+        versions = contact_history(STG_CONTACTS.compute(run.seen), named if table.exists else None)
+        delete_insert(table, versions, ["contact_id"], deleting=named, run=run.mark)
     return table.read()
 
 
@@ -72,8 +72,8 @@ def scd2_deal_history(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build every version of every deal in one pass over the change log."""
-    edits = STG_DEALS.edits(deal_log(crm_sources(spark, source_dir)))
-    history = build_history(edits, ["deal_id"], "updated_at", TRACKED_IN_DEALS)
+    log = deal_log(crm_sources(spark, source_dir))
+    history = build_history(log, ["deal_id"], EDIT_ORDER, TRACKED_IN_DEALS)
     versions = history.select(
         "deal_id", F.col("version_no").cast("int"), *TRACKED_IN_DEALS, *VALIDITY
     )
@@ -81,7 +81,7 @@ def scd2_deal_history(
 
 
 def scd2_version_counts(
-    spark: SparkSession, source_dir: str, cutoffs: Cutoffs = SNAPSHOT_CUTOFFS
+    spark: SparkSession, source_dir: str, schedule: Schedule = SNAPSHOT_RUNS
 ) -> DataFrame:
     """Compare per contact how many versions a periodic snapshot and the full history record.
 
@@ -89,13 +89,12 @@ def scd2_version_counts(
     is counted without being built.
     """
     log = STG_CONTACTS.compute(crm_sources(spark, source_dir))
-    seen = [F.col("loaded_at") < instant(cutoff) if cutoff else F.lit(True) for cutoff in cutoffs]
+    seen = [F.col("loaded_at") < instant(at) if at else F.lit(True) for at in schedule.cutoffs]
     newest = F.array(*[F.max(F.when(is_seen, F.col("updated_at"))) for is_seen in seen])
     in_snapshot = log.groupBy("contact_id").agg(
         F.size(F.array_distinct(F.array_compact(newest))).cast("bigint").alias("snapshot_versions")
     )
-    edits = STG_CONTACTS.edits(log)
-    changes = change_points(edits, ["contact_id"], "updated_at", TRACKED_IN_CONTACTS)
+    changes = change_points(Sequences.of_log(log, ["contact_id"], EDIT_ORDER), TRACKED_IN_CONTACTS)
     in_history = versions_per_key(changes.rows, ["contact_id"], "history_versions")
     return in_snapshot.join(in_history, "contact_id").withColumn(
         "difference", F.col("history_versions") - F.col("snapshot_versions")
@@ -104,10 +103,9 @@ def scd2_version_counts(
 
 def deal_stage_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the moves of deals between stages, and the mean days spent before each move."""
-    edits = STG_DEALS.edits(deal_log(crm_sources(spark, source_dir)))
-    staged = edits.where(F.col("stage_id").isNotNull())
+    edits = Sequences.of_log(deal_log(crm_sources(spark, source_dir)), ["deal_id"], EDIT_ORDER)
     moves = (
-        change_points(staged, ["deal_id"], "updated_at", ["stage_id"])
+        change_points(edits.where(F.col("stage_id").isNotNull()), ["stage_id"])
         .with_columns(next_stay=next_row("stage_id", "updated_at"))
         .rows.where(F.col("next_stay").isNotNull())
     )

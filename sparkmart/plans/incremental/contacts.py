@@ -15,12 +15,13 @@ from sparkmart.models.model import merged_by_id
 from sparkmart.models.staging import STG_CONTACTS
 from sparkmart.operators.frames import labelled, union_all
 from sparkmart.operators.schema_change import OnSchemaChange, SchemaChangeError
-from sparkmart.plans.schedule import LOAD_CUTOFFS, OCTOBER, Cutoffs, pending_runs
+from sparkmart.plans.schedule import LOAD_RUNS, OCTOBER, Schedule
 from sparkmart.session import in_parallel
 from sparkmart.sinks.incremental import after_high_water_mark, merge
 from sparkmart.sinks.spec import TableSpec
 from sparkmart.sinks.table import Table
 from sparkmart.sinks.warehouse import Warehouse
+from sparkmart.sources.crm import crm_sources
 
 logger = logging.getLogger(__name__)
 
@@ -36,19 +37,19 @@ def inc_contact_merge(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
 ) -> DataFrame:
     """Merge the contact edits made after the newest one in the table.
 
     This is the cheapest strategy, but an edit that loads after a newer one is never picked up.
     """
     table = (warehouse or Warehouse.scratch(spark)).table(CONTACTS)
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_contacts"):
         taken = after_high_water_mark(STG_CONTACTS.compute(run.seen), table, "updated_at")
         batch = STG_CONTACTS.latest(taken).select(
             surrogate_key("contact_id").alias("contact_key"), *BASIC, run.stamp("run_no")
         )
-        merge(table, batch, order_by=None, run=run.number)
+        merge(table, batch, order_by=None, run=run.mark)
     return table.read()
 
 
@@ -118,6 +119,7 @@ def _merge_across_release(
     policy: OnSchemaChange,
 ) -> None:
     """One run with the first column list up to ``changed_at``, and one with the second after it."""
-    for run in pending_runs(table.spark, source_dir, table, (changed_at, None)):
-        batch = STG_CONTACTS.changed_in(run).select(*columns[run.number - 1])
-        merge(table, batch, order_by=None, on_schema_change=policy, run=run.number)
+    sources, (before, after) = crm_sources(table.spark, source_dir), columns
+    for run in Schedule((changed_at, None)).pending(table, sources, "raw_contacts"):
+        batch = STG_CONTACTS.changed_in(run.batch, before if run.cutoff else after)
+        merge(table, batch, order_by=None, on_schema_change=policy, run=run.mark)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection
 from contextlib import nullcontext
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 from sparkmart.functions.keys import surrogate_key
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import EDIT_ORDER, STG_DEALS, deal_log
-from sparkmart.operators.diff import compare_by_key, table_diff
-from sparkmart.plans.schedule import LOAD_CUTOFFS, Cutoffs, pending_runs
+from sparkmart.operators.diff import table_diff
+from sparkmart.plans.schedule import LOAD_RUNS, Schedule, loaded_until
 from sparkmart.session import in_parallel
-from sparkmart.sinks.incremental import (
-    after_high_water_mark,
-    append,
-    merge,
-    merge_newest,
-    stored_rows,
-)
+from sparkmart.sinks.incremental import after_high_water_mark, append, merge
 from sparkmart.sinks.table import Table
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
@@ -49,7 +43,7 @@ def inc_deal_append(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
     retried: Collection[int] = (2,),
 ) -> DataFrame:
     """Append each load of deal rows once. The table records its runs, so a repeat adds nothing.
@@ -58,11 +52,11 @@ def inc_deal_append(
     """
     table = (warehouse or Warehouse.scratch(spark)).table(DEAL_ARCHIVE)
     columns = ["deal_id", "contact_id", "stage_id", "amount", "updated_at", "loaded_at"]
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
         batch = deal_log(run.batch).select(*columns, run.stamp("run_no"))
-        append(table, batch, run=run.number)
+        append(table, batch, run=run.mark)
         if run.number in retried:
-            append(table, batch, run=run.number)
+            append(table, batch, run=run.mark)
     return table.read()
 
 
@@ -70,18 +64,18 @@ def inc_deal_start_date(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
     start_date: date = START_DATE,
 ) -> DataFrame:
     """Store all deals at first, then reprocess only those that close on or after ``start_date``."""
     table = (warehouse or Warehouse.scratch(spark)).table(CLOSING_DEALS)
     columns = ["deal_id", "deal_name", "amount", "close_date", "updated_at"]
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
         deals = STG_DEALS.current(run.seen)
         if table.exists:
             deals = deals.where(F.col("close_date") >= start_date)
         batch = deals.select(surrogate_key("deal_id").alias("deal_key"), *columns)
-        merge(table, batch, order_by=None, run=run.number)
+        merge(table, batch, order_by=None, run=run.mark)
     return table.read()
 
 
@@ -89,16 +83,16 @@ def inc_deal_lookback(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
     lookback_days: float = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Merge the edits since a few days before the newest one stored, to catch most late rows."""
     table = (warehouse or Warehouse.scratch(spark)).table(LOOKBACK_DEALS)
     lookback = timedelta(days=lookback_days)
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
         taken = after_high_water_mark(deal_log(run.seen), table, "updated_at", lookback)
         batch = taken.select("deal_id", "stage_id", "amount", "close_date", *EDIT_ORDER)
-        merge(table, batch, EDIT_ORDER, run=run.number)
+        merge(table, batch, EDIT_ORDER, run=run.mark)
     return table.read()
 
 
@@ -106,14 +100,14 @@ def inc_delta_audit(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
 ) -> DataFrame:
     """Merge each load of deals and log how many were inserted, updated or left alone."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table(AUDITED_DEALS)
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
         with warehouse.audit.record(str(run.number), table.spec.name) as entry:
-            entry.counts = _merge_and_count(table, _deals_as_typed(run.batch), run.number)
+            entry.counts = _merge_and_count(table, _deals_as_typed(run.batch), run.mark)
             entry.row_count = entry.counts["target_rows"]
     return (
         warehouse.audit.read()
@@ -129,7 +123,7 @@ def inc_full_refresh_repair(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
     lift_protection: bool = True,
 ) -> DataFrame:
     """Maintain deals by high-water mark, then rebuild them and list the late rows this repaired.
@@ -137,15 +131,15 @@ def inc_full_refresh_repair(
     The table is protected against a full refresh. Without ``lift_protection`` the refusal stands.
     """
     table = (warehouse or Warehouse.scratch(spark)).table(PROTECTED_DEALS)
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
         taken = after_high_water_mark(_deals_as_typed(run.seen), table, "updated_at")
-        merge(table, taken, EDIT_ORDER, run=run.number)
+        merge(table, taken, EDIT_ORDER, run=run.mark)
     table.set_protected(True)
 
     before = table.read()
-    seen = crm_sources(spark, source_dir).loaded_between(None, cutoffs[-1])
+    seen = crm_sources(spark, source_dir).loaded_between(None, loaded_until(table))
     with table.unprotected() if lift_protection else nullcontext():
-        table.replace(STG_DEALS.latest(_deals_as_typed(seen)), run=len(cutoffs))
+        table.replace(STG_DEALS.latest(_deals_as_typed(seen)), run=table.version.last_run)
     change = F.col("change")
     return table_diff(before, table.read(), ["deal_id"], AUDITED_COLUMNS).select(
         "deal_id",
@@ -164,19 +158,10 @@ def _deals_as_typed(sources: Sources) -> DataFrame:
 
 
 def _merge_and_count(table: Table, batch: DataFrame, run: int) -> dict[str, int]:
-    """Merge a batch, and count its effect from what the table held before and holds after."""
-    before = stored_rows(table, batch) if table.exists else batch.where(F.lit(False))
-    merge_newest(table, batch, EDIT_ORDER, run=run)
-    compared = compare_by_key(before, stored_rows(table, batch), ["deal_id"], AUDITED_COLUMNS)
-    changes, rows_read, target_rows = in_parallel(
-        table.spark, compared.groupBy("change").count().collect, batch.count, table.read().count
-    )
-    keys = Counter(dict(changes))
-    return {
-        "rows_read": rows_read,
-        "inserted": keys["added"],
-        "updated": keys["changed"],
-        "unchanged": keys["unchanged"],
-        "untouched": target_rows - keys.total(),
-        "target_rows": target_rows,
-    }
+    """Merge a batch. Untouched deals may lie in partitions that the merge does not even read."""
+    options = {"newer_by": EDIT_ORDER, "audited": AUDITED_COLUMNS, "run": run}
+    merging = partial(merge, table, batch, EDIT_ORDER, **options)
+    actions, rows_read = in_parallel(table.spark, merging, batch.count)
+    target_rows = table.read().count()
+    untouched = target_rows - sum(actions.values())
+    return {"rows_read": rows_read, **actions, "untouched": untouched, "target_rows": target_rows}

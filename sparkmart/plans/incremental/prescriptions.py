@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.utc import epoch_micros, from_epoch_micros, utc_date
+from sparkmart.functions.utc import from_epoch_micros, utc_date
 from sparkmart.models.dimensions import DIM_DOCTOR, DIM_PATIENT
-from sparkmart.models.facts import with_prescription_keys
+from sparkmart.models.facts import null_count, with_prescription_keys
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import LOAD_ORDER, STG_PRESCRIPTIONS
-from sparkmart.operators.joins import with_keys, without_keys
-from sparkmart.plans.schedule import LOAD_CUTOFFS, Cutoffs, pending_runs
+from sparkmart.plans.schedule import LOAD_RUNS, Schedule, loaded_until
 from sparkmart.sinks.incremental import merge, merge_by_partition, rebuild_days
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.table import Table
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
-from sparkmart.sources.registry import Run, runs
+from sparkmart.sources.registry import Sources
 
 PRESCRIPTION_FACT = merged_by_id(
     "inc_prescription",
@@ -46,7 +44,7 @@ def inc_prescription_fact(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
 ) -> DataFrame:
     """Merge new loads into the prescription fact, which then equals a full build.
 
@@ -59,39 +57,36 @@ def inc_prescription_fact(
     is_waiting = (F.col("contact_id").isNotNull() & F.col("patient_key").isNull()) | (
         F.col("owner_id").isNotNull() & F.col("doctor_key").isNull()
     )
-
-    def resolve(rows: DataFrame, run: Run) -> DataFrame:
-        patients, doctors = DIM_PATIENT.compute(run.seen), DIM_DOCTOR.compute(run.seen)
-        return with_prescription_keys(STG_PRESCRIPTIONS.latest(rows), patients, doctors)
-
-    for run in pending_runs(spark, source_dir, table, cutoffs):
-        loaded = STG_PRESCRIPTIONS.compute(run.batch)
-        loaded = loaded.select(*ids, *measures, "loaded_at", run.stamp("source_run"))
+    watched = ["raw_prescriptions", "raw_contacts", "raw_owners"]
+    for run in schedule.pending(table, crm_sources(spark, source_dir), *watched):
+        rows = STG_PRESCRIPTIONS.compute(run.batch).select(
+            *ids, *measures, "loaded_at", run.stamp("source_run"), F.lit(-1).alias("_lacked")
+        )
         if table.exists:
-            waiting = table.read().where(is_waiting)
-            resolved = resolve(loaded.unionByName(waiting[loaded.columns]), run)
-            batch = without_keys(resolved, waiting, ["prescription_id", "loaded_at", *keys])
-        else:
-            batch = resolve(loaded, run)
-        merge(table, batch, order_by=None, run=run.number)
-    return table.read().select("prescription_key", "prescription_id", *keys, *measures, "source_run")
+            waiting = table.read().where(is_waiting).withColumn("_lacked", null_count(*keys))
+            rows = rows.unionByName(waiting[rows.columns])
+        patients, doctors = DIM_PATIENT.compute(run.seen), DIM_DOCTOR.compute(run.seen)
+        resolved = with_prescription_keys(STG_PRESCRIPTIONS.latest(rows), patients, doctors)
+        new_or_repaired = resolved.where(null_count(*keys) != F.col("_lacked")).drop("_lacked")
+        merge(table, new_or_repaired, order_by=None, run=run.mark)
+    return table.read()[["prescription_key", "prescription_id", *keys, *measures, "source_run"]]
 
 
 def inc_partition_overwrite(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
 ) -> DataFrame:
     """Rewrite the months that new prescription rows enter, and those that corrected ones leave."""
     table = (warehouse or Warehouse.scratch(spark)).table(MONTHLY_PRESCRIPTIONS)
     month = F.trunc("prescription_date", "month").alias("month")
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_prescriptions"):
         batch = STG_PRESCRIPTIONS.compute(run.batch).select(
             "prescription_id", month, "prescription_date", "quantity", "dosage_amount", "loaded_at"
         )
         stamp = {"partition_run": F.lit(run.number)}
-        merge_by_partition(table, batch, LOAD_ORDER, stamp=stamp, run=run.number)
+        merge_by_partition(table, batch, LOAD_ORDER, stamp=stamp, run=run.mark)
     return table.read().drop("loaded_at")
 
 
@@ -99,7 +94,7 @@ def inc_microbatch_backfill(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
     begin: date = date(2024, 1, 1),
     end: date = date(2024, 12, 31),
     lookback_days: int = 3,
@@ -110,29 +105,29 @@ def inc_microbatch_backfill(
     A run builds the days up to its cutoff, starting ``lookback_days`` before the previous cutoff.
     The ``backfill`` range, a first and a last day, is then rebuilt as one more run.
     """
+    sources = crm_sources(spark, source_dir)
     table = (warehouse or Warehouse.scratch(spark)).table(DAILY_PRESCRIPTIONS)
-    for run in pending_runs(spark, source_dir, table, cutoffs):
-        since, until = run.batch.since, run.batch.until
-        first = _utc_day(epoch_micros(since)) - timedelta(days=lookback_days) if since else begin
-        last = _utc_day(epoch_micros(until) - 1) if until else end
-        _build_days(table, run, max(first, begin), min(last, end), recorded_as=run.number)
+    for run in schedule.pending(table, sources, "raw_prescriptions"):
+        since = run.batch.since
+        first = since.date() - timedelta(days=lookback_days) if since else begin
+        last = (run.cutoff - timedelta(microseconds=1)).date() if run.cutoff else end
+        _build_days(table, run.seen, max(first, begin), min(last, end), run.mark)
     if backfill:
-        latest = runs(crm_sources(spark, source_dir), cutoffs)[-1]
-        _build_days(table, replace(latest, number=latest.number + 1), *backfill, recorded_as=None)
+        _build_days(table, sources.loaded_between(None, loaded_until(table)), *backfill, mark=None)
     return table.read()
 
 
-def _build_days(
-    table: Table, run: Run, first_day: date, last_day: date, recorded_as: int | None
-) -> None:
-    """Rebuild a range of days. Only ids with a row in it are ranked, but by all of their rows."""
-    log = STG_PRESCRIPTIONS.compute(run.seen).withColumn("event_date", utc_date("created_at"))
-    in_range = log.where(F.col("event_date").between(first_day, last_day))
-    rows = STG_PRESCRIPTIONS.latest(with_keys(log, in_range, ["prescription_id"])).select(
-        "event_date", "prescription_id", "quantity", "dosage_amount", run.stamp("run_no")
-    )
-    rebuild_days(table, rows, first_day, last_day, run=recorded_as)
-
+def _build_days(table: Table, seen: Sources, first: date, last: date, mark: int | None) -> None:
+    """Rebuild a range of days as the table's next run.
 
-def _utc_day(micros: int) -> date:
-    return from_epoch_micros(micros).date()
+    Only a later load can correct a row, so all loaded before the range's first row is left unread.
+    """
+    event_date = utc_date("created_at").alias("event_date")
+    in_range = STG_PRESCRIPTIONS.compute(seen).where(event_date.between(first, last))
+    first_load = in_range.agg(F.unix_micros(F.min("loaded_at"))).first()[0]
+    since = seen.until if first_load is None else from_epoch_micros(first_load)
+    run_no = F.lit(table.version.runs + 1).alias("run_no")
+    rows = STG_PRESCRIPTIONS.current(seen.loaded_between(since, seen.until)).select(
+        event_date, "prescription_id", "quantity", "dosage_amount", run_no
+    )
+    rebuild_days(table, rows, first, last, run=mark)

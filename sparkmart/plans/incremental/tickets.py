@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sparkmart.functions.utc import instant, utc_date, utc_month
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import EDIT_ORDER, STG_TICKETS
-from sparkmart.plans.schedule import LOAD_CUTOFFS, Cutoffs, pending_runs
-from sparkmart.sinks.incremental import delete_insert, merge, merge_newest
+from sparkmart.plans.schedule import LOAD_RUNS, Schedule
+from sparkmart.sinks.incremental import delete_insert, merge_newest
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.totals import refresh_totals
 from sparkmart.sinks.warehouse import Warehouse
+from sparkmart.sources.crm import crm_sources
 
 TICKET_BATCHES = documented(
     "inc_ticket_last_batch",
@@ -37,15 +38,15 @@ def inc_ticket_delete_insert(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
 ) -> DataFrame:
     """Replace all stored rows of each ticket that a load names with that load's rows for it."""
     table = (warehouse or Warehouse.scratch(spark)).table(TICKET_BATCHES)
-    for run in pending_runs(spark, source_dir, table, cutoffs):
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_tickets"):
         batch = STG_TICKETS.compute(run.batch).select(
             "ticket_id", "stage_id", "priority", "resolved_at", *EDIT_ORDER, run.stamp("run_no")
         )
-        delete_insert(table, batch, ["ticket_id"], run=run.number)
+        delete_insert(table, batch, ["ticket_id"], run=run.mark)
     return table.read()
 
 
@@ -53,7 +54,7 @@ def inc_ticket_bounded_merge(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
     months_searched: int = 1,
 ) -> DataFrame:
     """Merge edited tickets, looking for matches only among the recently created ones.
@@ -63,14 +64,16 @@ def inc_ticket_bounded_merge(
     """
     table = (warehouse or Warehouse.scratch(spark)).table(RECENT_TICKETS)
     month = utc_month("created_at").alias("created_month")
-    columns = ["stage_id", "created_at", "resolved_at", "updated_at", month]
-    for run in pending_runs(spark, source_dir, table, cutoffs):
-        batch = STG_TICKETS.changed_in(run).select("ticket_id", run.stamp("run_no"), *columns)
+    columns = ["stage_id", "created_at", "resolved_at", "updated_at"]
+    for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_tickets"):
+        changed = STG_TICKETS.changed_in(run.batch, ["ticket_id", *columns])
+        batch = changed.select("ticket_id", run.stamp("run_no"), *columns, month)
         recent = None
         if run.batch.since:
             limit = F.add_months(utc_month(instant(run.batch.since)), -months_searched)
             recent = F.col("created_month") >= limit
-        merge(table, batch, order_by=None, match_where=recent, run=run.number)
+        named = STG_TICKETS.compute(run.batch)
+        delete_insert(table, batch, deleting=named, match_where=recent, run=run.mark)
     return table.read().drop("created_month")
 
 
@@ -78,15 +81,15 @@ def fct_daily_ticket_volume(
     spark: SparkSession,
     source_dir: str,
     warehouse: Warehouse | None = None,
-    cutoffs: Cutoffs = LOAD_CUTOFFS,
+    schedule: Schedule = LOAD_RUNS,
 ) -> DataFrame:
     """Count tickets per day of creation. Late rows update old days, and repeats count once."""
     warehouse = warehouse or Warehouse.scratch(spark)
     tickets, volume = warehouse.table(TICKET_DAYS), warehouse.table(DAILY_TICKET_VOLUME)
     ticket_date = utc_date("created_at").alias("ticket_date")
-    for run in pending_runs(spark, source_dir, tickets, cutoffs):
+    for run in schedule.pending(tickets, crm_sources(spark, source_dir), "raw_tickets"):
         batch = STG_TICKETS.compute(run.batch).select("ticket_id", ticket_date, *EDIT_ORDER)
-        merge_newest(tickets, batch, EDIT_ORDER, run=run.number)
+        merge_newest(tickets, batch, EDIT_ORDER, run=run.mark)
         refresh_totals(volume, tickets, "ticket_count")
     # Does nothing, unless an earlier call stopped between its last merge and the refresh.
     refresh_totals(volume, tickets, "ticket_count")

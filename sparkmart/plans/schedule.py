@@ -1,32 +1,96 @@
-"""Default run times. Jobs never read the wall clock, so that a rerun gives the same result."""
+"""Which loads each run of an incremental job takes.
+
+A table remembers the cutoff of its last run, so a job continues where it stopped, in any process.
+Jobs never read the wall clock, so that a rerun gives the same result.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from sparkmart.functions.utc import EPOCH, as_utc, epoch_micros, from_epoch_micros
 from sparkmart.sinks.table import Table
-from sparkmart.sources.crm import crm_sources
-from sparkmart.sources.registry import Run, runs
-
-Cutoffs = Sequence[datetime | None]
+from sparkmart.sources.registry import Sources
 
 APRIL = datetime(2024, 4, 1, tzinfo=UTC)
 JULY = datetime(2024, 7, 1, tzinfo=UTC)
 OCTOBER = datetime(2024, 10, 1, tzinfo=UTC)
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
-LOAD_CUTOFFS: Cutoffs = (JULY, OCTOBER, None)
-SNAPSHOT_CUTOFFS: Cutoffs = (APRIL, JULY, OCTOBER, None)
 
+@dataclass(frozen=True)
+class Run:
+    """A table's ``number``-th run. ``batch`` holds the rows that no earlier run saw."""
+
+    number: int
+    cutoff: datetime | None
+    batch: Sources
+
+    @property
+    def seen(self) -> Sources:
+        """All rows loaded before the run."""
+        return self.batch.loaded_between(None, self.batch.until)
 
-def pending_runs(spark: SparkSession, source_dir: str, table: Table, cutoffs: Cutoffs) -> list[Run]:
-    """The runs of a schedule that the table does not hold yet.
+    @property
+    def mark(self) -> int:
+        """What the table records of the run: how far it has read."""
+        return epoch_micros(self.batch.until)
 
-    To carry on with a table, call its job again with further cutoffs appended. An open last cutoff
-    ends a schedule, since nothing records how far it got.
+    def stamp(self, name: str) -> Column:
+        """The run's number as a column, to mark the rows that it writes."""
+        return F.lit(self.number).alias(name)
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """One run per ascending cutoff, each seeing the rows loaded before it.
+
+    A last cutoff of ``None`` takes all that has arrived, which suits a job that starts after the
+    loader has finished. With ``full_refresh``, the table is rebuilt by one run at the last cutoff.
     """
-    scheduled = runs(crm_sources(spark, source_dir), cutoffs)
-    return [run for run in scheduled if not table.has_run(run.number)]
+
+    cutoffs: Sequence[datetime | None] = (None,)
+    full_refresh: bool = False
+
+    def __post_init__(self) -> None:
+        if not self.cutoffs or None in self.cutoffs[:-1] or self._dated != sorted(self._dated):
+            raise ValueError("a schedule needs ascending cutoffs, and only the last may be open")
+
+    def pending(self, table: Table, sources: Sources, *watched: str) -> list[Run]:
+        """The runs that the table lacks. An open cutoff follows the ``watched`` sources."""
+        if self.full_refresh:
+            table.start_over()
+        runs, since = [], loaded_until(table)
+        for cutoff in self.cutoffs[-1:] if self.full_refresh else self.cutoffs:
+            if cutoff is None:
+                newest = sources.loaded_between(since, None).newest_load(watched)
+                until = max([newest or EPOCH, *self._dated]) + timedelta(microseconds=1)
+            else:
+                until = as_utc(cutoff)
+            if since is None or until > since:
+                number = table.version.runs + len(runs) + 1
+                runs.append(Run(number, cutoff and until, sources.loaded_between(since, until)))
+                since = until
+        if not runs:
+            table.register()
+        return runs
+
+    @property
+    def _dated(self) -> list[datetime]:
+        return [as_utc(cutoff) for cutoff in self.cutoffs if cutoff]
+
+
+def loaded_until(table: Table) -> datetime | None:
+    """The load time before which a table holds all rows; ``None`` before its first run."""
+    mark = table.version.last_run
+    return None if mark is None else from_epoch_micros(mark)
+
+
+# The jobs' defaults, which catch up on the CRM's first 15 months in a few large steps.
+LOAD_RUNS = Schedule((JULY, OCTOBER, None))
+SNAPSHOT_RUNS = Schedule((APRIL, JULY, OCTOBER, None))

@@ -1,36 +1,43 @@
 """Incremental strategies: changing a stored table by one batch.
 
-Each strategy reads and rewrites only the partitions that the batch affects, and commits once. Give
-it a ``run`` number that grows from run to run, and repeating the run changes nothing.
+Each strategy rewrites only the partitions that the batch affects, with one write and one commit.
+Give it a ``run`` mark that grows from run to run, and repeating the run changes nothing. A batch
+may be evaluated more than once, so it must be deterministic.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, timedelta
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import micros
 from sparkmart.operators.frames import conform
-from sparkmart.operators.joins import with_keys, without_keys
+from sparkmart.operators.matching import with_keys, without_keys
 from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.schema_change import OnSchemaChange, reconcile_columns
+from sparkmart.operators.upsert import ACTION, upsert
 from sparkmart.sinks.table import Table
 
+# A table with no more partitions than this is rewritten without a job to find the affected ones.
+_FEW_PARTITIONS = 2
+_COUNTED_ACTIONS = ("inserted", "updated", "unchanged")
 
-def once_per_run(strategy: Callable[..., None]) -> Callable[..., None]:
+
+def once_per_run[T](strategy: Callable[..., T]) -> Callable[..., T | None]:
     """Skip a run that the table already holds. Its view is renewed in case that step was lost."""
 
     @wraps(strategy)
-    def guarded(table: Table, *args: Any, run: int | None = None, **options: Any) -> None:
+    def guarded(table: Table, *args: Any, run: int | None = None, **options: Any) -> T | None:
         if table.has_run(run):
             table.register()
-        else:
-            strategy(table, *args, run=run, **options)
+            return None
+        return strategy(table, *args, run=run, **options)
 
     return guarded
 
@@ -51,17 +58,30 @@ def after_high_water_mark(
     return source.where(F.col(column) >= F.timestamp_micros(F.lit(mark - micros(lookback))))
 
 
-def stored_rows(table: Table, keys: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """The table's rows whose key, by default its declared one, occurs in ``keys``."""
-    key = key or table.spec.key
-    candidates = table.partitions_of(keys) if _key_decides_partition(table, key) else None
+def partitions_holding(
+    table: Table, keys: DataFrame, key: Sequence[str], among: Column | None = None
+) -> set[str]:
+    """The stored partitions in which rows with these keys, and that satisfy ``among``, can lie."""
+    stored = table.partitions
+    if not stored or table.spec.partitioning is None:
+        return stored
+    if not _key_decides_partition(table, key):
+        searched = table.read() if among is None else table.read().where(among)
+        return table.partitions_of(with_keys(searched, keys, key))
+    return stored if len(stored) <= _FEW_PARTITIONS else stored & table.partitions_of(keys)
+
+
+def stored_rows(table: Table, keys: DataFrame) -> DataFrame:
+    """The table's rows whose key occurs in ``keys``."""
+    key = table.spec.key
+    candidates = partitions_holding(table, keys, key) if _key_decides_partition(table, key) else None
     return with_keys(table.read(candidates), keys, key)
 
 
 @once_per_run
 def append(table: Table, batch: DataFrame, *, run: int | None = None) -> None:
     """Add rows. Stored files are neither read nor rewritten."""
-    table.commit([table.stage(conform(batch, _columns_after(table, batch)))], run=run)
+    table.commit(table.stage(conform(batch, _columns_after(table, batch))), run=run)
 
 
 @once_per_run
@@ -70,15 +90,24 @@ def delete_insert(
     batch: DataFrame,
     key: Sequence[str] | None = None,
     *,
-    also_delete: DataFrame | None = None,
+    deleting: DataFrame | None = None,
+    match_where: Column | None = None,
     run: int | None = None,
 ) -> None:
-    """Delete all stored rows of the keys in the batch and in ``also_delete``; insert the batch.
+    """Delete all stored rows of the batch's keys and insert the batch, which is not deduplicated.
+
+    ``deleting`` lists the keys instead, where the batch is costly to compute or lacks some.
 
-    The batch is not deduplicated, so a key may have any number of rows.
+    Only stored rows that satisfy ``match_where`` are deleted. That saves reading the rest, at the
+    price of a further row for a key that is stored outside it.
     """
+    key, keys = key or table.spec.key, batch if deleting is None else deleting
+    _require_key(table, key)
     rows = conform(batch, _columns_after(table, batch))
-    _swap_keys(table, rows, key or table.spec.key, run, also_delete=also_delete)
+    touched = partitions_holding(table, keys, key, match_where)
+    if touched:
+        rows = rows.unionByName(without_keys(table.read(touched), keys, key, match_where))
+    table.commit(table.stage(rows), touched, run)
 
 
 @once_per_run
@@ -87,30 +116,48 @@ def merge(
     batch: DataFrame,
     order_by: Sequence[str] | None,
     *,
-    match_where: Column | None = None,
+    newer_by: Sequence[str] = (),
+    delete_where: Column | None = None,
     on_schema_change: OnSchemaChange = OnSchemaChange.FAIL,
+    audited: Sequence[str] = (),
     run: int | None = None,
-) -> None:
+) -> dict[str, int]:
     """Upsert: each key's latest batch row, by ``order_by``, replaces the stored one or is added.
 
-    Passing ``None`` as the order vouches that the batch has each key once. Stored columns that the
-    batch lacks keep their values.
+    Passing ``None`` as the order vouches that the batch has each key once. A stored row that is
+    greater in ``newer_by`` stays, and stored columns that the batch lacks keep their values. A key
+    whose resulting row satisfies ``delete_where`` is removed.
 
-    Only stored rows that satisfy ``match_where`` can be matched. That saves reading the rest, at
-    the price of a second row for a key that is stored outside it.
+    With ``audited`` columns, returns how many keys were inserted, updated in those columns, and
+    unchanged. They are counted during the write.
     """
-    key = table.spec.key
+    key, partitioning = table.spec.key, table.spec.partitioning
+    _require_key(table, key)
     columns = _columns_after(table, batch, on_schema_change)
     rows = batch if order_by is None else latest_per_key(batch, key, order_by)
-    retained = [name for name in columns if name not in batch.columns]
-    if retained:
-        matched = stored_rows(table, batch)
-        matched = matched if match_where is None else matched.where(match_where)
-        rows = rows.join(matched.select(*key, *retained), list(key), "left")
-    _swap_keys(table, conform(rows, columns), key, run, among=match_where)
+    rows = rows.drop(*[name for name in batch.columns if name not in columns])
+    # When a column is dropped or retyped, no live file may keep its old values.
+    keeps_columns = table.version.columns.items() <= columns.items()
+    touched = partitions_holding(table, batch, key) if keeps_columns else table.partitions
+    stored = conform(table.read(touched) if touched else rows.limit(0), columns)
+
+    # Id ranges fall into small, even groups, so the merge's shuffle can also arrange the files.
+    gathered = bool(partitioning and partitioning.writers > 1 and not table.spec.cluster_by)
+    gathered = gathered and _key_decides_partition(table, key)
+    if gathered:
+        stored, rows = (partitioning.with_groups(side, key) for side in (stored, rows))
+    merged = upsert(stored, rows, key, newer_by, audited, partitioning.groups if gathered else ())
+
+    observation = Observation()
+    if audited:
+        counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in _COUNTED_ACTIONS]
+        merged = merged.observe(observation, *counts)
+    if delete_where is not None:
+        merged = merged.where(~delete_where.eqNullSafe(True))
+    table.commit(table.stage(merged.drop(ACTION), gathered), touched, run)
+    return observation.get if audited else {}
 
 
-@once_per_run
 def merge_newest(
     table: Table, batch: DataFrame, order_by: Sequence[str], *, run: int | None = None
 ) -> None:
@@ -118,12 +165,7 @@ def merge_newest(
 
     If ``order_by`` leaves no ties, batches may come in any order and any number of times.
     """
-    key = table.spec.key
-    contenders = conform(batch, _columns_after(table, batch)).withColumn("_is_new", F.lit(True))
-    if table.exists:
-        contenders = contenders.unionByName(stored_rows(table, batch), allowMissingColumns=True)
-    winners = latest_per_key(contenders, key, [*order_by, "_is_new"])
-    _swap_keys(table, winners.where("_is_new").drop("_is_new"), key, run)
+    merge(table, batch, order_by, newer_by=order_by, run=run)
 
 
 @once_per_run
@@ -132,7 +174,7 @@ def overwrite_partitions(
 ) -> None:
     """Replace whole the partitions that the rows fall in, and empty any others in ``clear``."""
     write = table.stage(conform(rows, _columns_after(table, rows)))
-    table.commit([write], {*write.partitions, *clear}, run)
+    table.commit(write, {*write.partitions, *clear}, run)
 
 
 @once_per_run
@@ -168,6 +210,14 @@ def rebuild_days(
     overwrite_partitions(table, in_range, clear=[day.isoformat() for day in days], run=run)
 
 
+def compact(table: Table, max_writes: int = 32) -> None:
+    """Rewrite the partitions that appends have scattered over more than ``max_writes`` folders."""
+    writes = Counter(partition for write in table.version.writes for partition in write.partitions)
+    scattered = {partition for partition, count in writes.items() if count > max_writes}
+    if scattered:
+        table.commit(table.stage(table.read(scattered)), scattered)
+
+
 def _columns_after(
     table: Table, batch: DataFrame, policy: OnSchemaChange = OnSchemaChange.FAIL
 ) -> dict[str, str]:
@@ -179,36 +229,6 @@ def _key_decides_partition(table: Table, key: Sequence[str]) -> bool:
     return table.spec.partitioning is None or table.spec.partitioning.source in key
 
 
-def _swap_keys(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    run: int | None,
-    also_delete: DataFrame | None = None,
-    among: Column | None = None,
-) -> None:
-    """Write the new rows, then the stored rows that survive next to them, and commit both.
-
-    The keys to delete are read back from the first write. The batch is thus computed once, and
-    Spark knows its true size when it chooses between a broadcast and a shuffle.
-    """
-    incoming = table.stage(rows)
-    if not table.exists:
-        table.commit([incoming], run=run)
-        return
-    keys = table.read_staged(incoming).select(*key)
-    if also_delete is not None:
-        keys = keys.union(also_delete.select(*key))
-    if not table.version.columns.items() <= incoming.columns.items():
-        # A column was dropped or retyped, and no live file may keep its old values.
-        touched = table.partitions
-    elif not _key_decides_partition(table, key):
-        searched = table.read() if among is None else table.read().where(among)
-        touched = table.partitions_of(with_keys(searched, keys, key))
-    else:
-        touched = set(incoming.partitions) if also_delete is None else table.partitions_of(keys)
-    writes = [incoming]
-    if touched & table.partitions:
-        survivors = without_keys(table.read(touched), keys, key, among)
-        writes.append(table.stage(conform(survivors, incoming.columns)))
-    table.commit(writes, touched, run)
+def _require_key(table: Table, key: Sequence[str]) -> None:
+    if not key:
+        raise ValueError(f"{table.spec.name} has no key to match rows by")

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from sparkmart.functions.sql_text import identifier
 from sparkmart.quality.checks import Check
 from sparkmart.quality.contract import Contract
 
-_WRITERS_PER_ID_RANGE = 8
+WRITER = "_writer"
 
 
 @dataclass(frozen=True)
@@ -17,36 +20,51 @@ class Partitioning:
     """How a table is divided into folders, which are the unit of every incremental rewrite.
 
     The folders are named by ``column``, which the SQL ``expression`` computes from the table's
-    column ``source``. Rows are gathered by the ``gather_by`` expressions before they are written,
-    so that tasks do not each leave a small file in every folder.
+    column ``source``. The rows of a folder are gathered in ``writers`` groups before they are
+    written, so that tasks do not each leave a small file in every folder. With 0 they stay where
+    they are.
     """
 
     column: str
     source: str
     expression: str
-    gather_by: Sequence[str]
+    writers: int
 
     @classmethod
-    def by_column(cls, name: str) -> Partitioning:
-        """One folder per value of a date, integer or boolean column. Filters on it skip folders."""
-        return cls(name, name, identifier(name), [identifier(name)])
+    def by_column(cls, name: str, gather: bool = True) -> Partitioning:
+        """One folder per value of a date, integer or boolean column. Filters on it skip folders.
+
+        Switch ``gather`` off where every task has a file's worth of rows for each of its folders.
+        """
+        return cls(name, name, identifier(name), writers=int(gather))
 
     @classmethod
-    def by_id_range(cls, name: str, width: int = 2**24, folders: int = 1024) -> Partitioning:
+    def by_id_range(cls, name: str, width: int = 2**24, folders: int = 1021) -> Partitioning:
         """One folder per ``width`` consecutive ids, starting over after ``folders`` of them.
 
         A row never changes its folder, so a merge knows from its batch alone what to rewrite.
         Where ids are handed out in sequence and edits favour recent records, that is a small part
-        of the table. Ids without such an order degrade to plain hash buckets.
+        of the table; choose ``width`` so that the ids in use do not wrap around. Other ids degrade
+        to hash buckets, which a prime number of folders keeps even.
         """
-        expression = f"pmod({identifier(name)} DIV {width}, {folders})"
-        writer = f"pmod(hash({identifier(name)}), {_WRITERS_PER_ID_RANGE})"
-        return cls("id_range", name, expression, ["id_range", writer])
+        return cls("id_range", name, f"pmod({identifier(name)} DIV {width}, {folders})", writers=64)
 
     @classmethod
     def by_open_versions(cls) -> Partitioning:
         """Open versions apart from closed ones, which then need never be read or rewritten."""
-        return cls("is_open", "valid_to", "valid_to IS NULL", [])
+        return cls("is_open", "valid_to", "valid_to IS NULL", writers=0)
+
+    @property
+    def groups(self) -> list[str]:
+        """The columns that ``with_groups`` sets."""
+        return [self.column, WRITER] if self.writers > 1 else [self.column]
+
+    def with_groups(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows with their folder and, by the hash of their key, their group within it."""
+        labels = {self.column: F.expr(self.expression)}
+        if self.writers > 1:
+            labels[WRITER] = F.pmod(F.hash(*(key or rows.columns)), F.lit(self.writers))
+        return rows.withColumns(labels)
 
 
 @dataclass(frozen=True)

@@ -22,12 +22,11 @@ from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sparkmart.functions.sql_text import column_definitions, identifier, string_literal
+from sparkmart.functions.sql_text import cast_list, column_definitions, identifier, string_literal
 from sparkmart.sinks.catalog import Relation
 from sparkmart.sinks.files import Folder
-from sparkmart.sinks.spec import TableSpec
+from sparkmart.sinks.spec import WRITER, TableSpec
 
 # Spark's folder name for a null partition value; also the one partition of an undivided table.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -62,13 +61,17 @@ class Write:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state. Number 0 stands for a table that does not exist yet."""
+    """One published state. Number 0 stands for a table that does not exist yet.
+
+    ``last_run`` is the mark of the newest of the ``runs`` that the table holds.
+    """
 
     number: int = 0
     previous: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     writes: Sequence[Write] = ()
     last_run: int | None = None
+    runs: int = 0
     protected: bool = False
 
 
@@ -86,8 +89,8 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        """Whether anything was ever published, even without rows."""
-        return self.version.number > 0
+        """Whether anything is published, even without rows."""
+        return bool(self.version.columns)
 
     @property
     def partitions(self) -> set[str]:
@@ -95,7 +98,7 @@ class Table:
         return {partition for write in self.version.writes for partition in write.partitions}
 
     def has_run(self, run: int | None) -> bool:
-        """Whether the run with this number, or a later one, is already in the table."""
+        """Whether the run with this mark, or a later one, is already in the table."""
         last_run = self.version.last_run
         return run is not None and last_run is not None and run <= last_run
 
@@ -134,34 +137,45 @@ class Table:
         values = rows.selectExpr(_partition_text(self.spec.partitioning.expression)).distinct()
         return {value for (value,) in values.collect()}
 
-    def stage(self, rows: DataFrame) -> Write:
-        """Check the contract, then write rows where no reader sees them."""
+    def stage(self, rows: DataFrame, gathered: bool = False) -> Write:
+        """Check the contract, then write rows where no reader sees them.
+
+        Rows that are already ``gathered`` by the groups of an id range bring those columns along.
+        """
+        partitioning = self.spec.partitioning
+        content = rows.drop(*partitioning.groups) if gathered else rows
         if self.spec.contract:
-            self.spec.contract.enforce(rows)
-        write = Write(f"w{uuid.uuid4().hex}", dict(rows.dtypes))
-        folder, partitioning = self._folder(write), self.spec.partitioning
+            self.spec.contract.enforce(content)
+        write = Write(f"w{uuid.uuid4().hex}", dict(content.dtypes))
+        folder, arranged = self._folder(write), rows if gathered else self._arrange(rows)
         if partitioning is None:
-            self._arrange(rows).write.parquet(folder)
+            arranged.write.parquet(folder)
             return write
-        self._arrange(rows).write.partitionBy(partitioning.column).parquet(folder)
+        arranged.drop(WRITER).write.partitionBy(partitioning.column).parquet(folder)
         names = [name.partition("=") for name in Folder(self.spark, folder).names()]
         values = sorted(unquote(value) for name, _, value in names if name == partitioning.column)
         return Write(write.id, write.columns, values, partitioning.column, partitioning.expression)
 
-    def commit(
-        self, writes: Sequence[Write], replacing: Collection[str] = (), run: int | None = None
-    ) -> None:
-        """Show staged writes, retire the ``replacing`` partitions and record the run, all at once.
+    def commit(self, write: Write, replacing: Collection[str] = (), run: int | None = None) -> None:
+        """Show a staged write, retire the ``replacing`` partitions and record the run, all at once.
 
-        The table takes on the columns of the first write.
+        The table takes on the columns of the write.
         """
-        kept = [write.without(replacing) for write in self.version.writes]
-        self._switch_to([*writes, *kept], self.version.last_run if run is None else run)
+        kept = [earlier.without(replacing) for earlier in self.version.writes]
+        self._switch_to(write, replace(self.version, writes=kept), run)
 
     def commit_whole(self, write: Write, run: int | None = None) -> None:
         """Show a staged write in place of everything, the record of earlier runs included."""
         self._require_unprotected()
-        self._switch_to([write], run)
+        self._switch_to(write, Version(), run)
+
+    def start_over(self) -> None:
+        """Treat the table as missing, so that the next commit of any strategy is a full refresh.
+
+        Readers keep the stored rows until then. Refused while the table is protected.
+        """
+        self._require_unprotected()
+        self.version = Version(self.version.number)
 
     def replace(self, rows: DataFrame, run: int | None = None) -> None:
         """Full refresh; ``run`` is the last run that the rows cover. Refused while protected."""
@@ -214,13 +228,12 @@ class Table:
         """Distribute rows for writing. ``rebalance`` splits large groups and joins small ones."""
         partitioning, order = self.spec.partitioning, list(self.spec.cluster_by)
         if partitioning:
-            rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
+            rows = partitioning.with_groups(rows, self.spec.key)
         if order:
             order = [partitioning.column, *order] if partitioning else order
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        if partitioning and partitioning.gather_by:
-            groups = {f"_group_{n}": F.expr(text) for n, text in enumerate(partitioning.gather_by)}
-            return rows.withColumns(groups).hint("rebalance", *groups).drop(*groups)
+        if partitioning and partitioning.writers:
+            return rows.hint("rebalance", *partitioning.groups)
         return rows
 
     def _folder(self, write: Write) -> str:
@@ -237,10 +250,7 @@ class Table:
         return reader.parquet(*paths).selectExpr(*map(identifier, columns))
 
     def _select_list(self, written: Collection[str]) -> str:
-        return ", ".join(
-            f"CAST({identifier(name) if name in written else 'NULL'} AS {kind}) {identifier(name)}"
-            for name, kind in self.version.columns.items()
-        )
+        return ", ".join(cast_list(self.version.columns, written))
 
     def _files_clause(self, writes: Sequence[Write]) -> str:
         pattern = f"{self._data}/_write={{{','.join(write.id for write in writes)}}}"
@@ -263,11 +273,12 @@ class Table:
         self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
         self.version = version
 
-    def _switch_to(self, writes: Sequence[Write], last_run: int | None) -> None:
-        live = [write for write in writes if write.partitions]
+    def _switch_to(self, write: Write, base: Version, run: int | None) -> None:
+        live = [part for part in (write, *base.writes) if part.partitions]
         self._require_declared_partitioning(live)
-        changes = {"columns": writes[0].columns, "writes": live, "last_run": last_run}
-        self._save(replace(self.version, previous=self.version.number, **changes))
+        if run is not None:
+            base = replace(base, last_run=run, runs=base.runs + 1)
+        self._save(replace(base, previous=self.version.number, columns=write.columns, writes=live))
         self.register()
 
     def _require_built(self) -> None:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.frames import any_of, conform
-from sparkmart.sinks.incremental import delete_insert, stored_rows
+from sparkmart.sinks.incremental import merge
 from sparkmart.sinks.table import Table
 
 
@@ -33,17 +33,18 @@ def refresh_totals(
         return rows.where(where).select(*group, F.lit(1).cast("bigint").alias(count), *sums)
 
     if totals.version.last_run is None:
-        totals.replace(_add_up(contributions(details.read()), group), run=version)
+        totals.replace(_add_up(contributions(details.read()), group, F.lit(True)), run=version)
         return
     retired, added = map(contributions, details.changes_since(totals.version.last_run))
     taken_back = retired.withColumns({name: -F.col(name) for name in measures})
-    net = _add_up(added.unionByName(taken_back), group)
-    changes = totals.read_staged(totals.stage(net.where(any_of(net[m] != 0 for m in measures))))
-    merged = _add_up(stored_rows(totals, changes).unionByName(changes), group)
-    delete_insert(totals, merged.where(F.col(count) > 0), also_delete=changes, run=version)
+    changes = added.unionByName(taken_back).withColumn("_is_change", F.lit(True))
+    differs = any_of(F.sum(F.when(F.col("_is_change"), F.col(name))) != 0 for name in measures)
+    changed = _add_up(totals.read().unionByName(changes, allowMissingColumns=True), group, differs)
+    merge(totals, changed, order_by=None, delete_where=F.col(count) == 0, run=version)
 
 
-def _add_up(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Sum all other columns per group, keeping their types."""
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in rows.columns if c not in group]
-    return conform(rows.groupBy(*group).agg(*sums), dict(rows.dtypes))
+def _add_up(rows: DataFrame, group: Sequence[str], having: Column) -> DataFrame:
+    """Sum the measures, keeping their types, of the groups for which an aggregate is true."""
+    columns = dict(rows.drop("_is_change").dtypes)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns if name not in group]
+    return conform(rows.groupBy(*group).agg(*sums, having.alias("_keep")).where("_keep"), columns)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.history import build_history, history_from_extracts
-from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.snapshots import Strategy, advance_snapshot, first_versions
-from sparkmart.sinks.incremental import delete_insert, once_per_run, stored_rows
+from sparkmart.sinks.incremental import delete_insert, once_per_run, partitions_holding
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.table import Table
 
@@ -37,7 +36,7 @@ def take_snapshot(
         versions = first_versions(source, key, strategy)
     else:
         versions = advance_snapshot(open_versions, source, key, strategy, close_missing_at)
-    table.commit([table.stage(versions)], _OPEN, run)
+    table.commit(table.stage(versions), _OPEN, run)
 
 
 def apply_extracts(
@@ -56,7 +55,7 @@ def apply_extracts(
     if newest is None and table.exists:
         return
     versions = history_from_extracts(extracts, key, taken_at, close_missing, _open_versions(table))
-    table.commit([table.stage(versions)], _OPEN, newest)
+    table.commit(table.stage(versions), _OPEN, newest)
 
 
 def fit_in_edits(
@@ -69,9 +68,11 @@ def fit_in_edits(
     """
     deliveries = batch.withColumnRenamed(changed_at, "valid_from")
     if table.exists:
-        deliveries = deliveries.unionByName(stored_rows(table, batch, key)[deliveries.columns])
-    edits = latest_per_key(deliveries, [*key, "valid_from"], [loaded_at])
-    delete_insert(table, build_history(edits, key, "valid_from").drop("version_no"), key)
+        neighbours = table.read(partitions_holding(table, batch, key))
+        deliveries = deliveries.unionByName(neighbours[deliveries.columns])
+    named = batch if table.exists else None
+    history = build_history(deliveries, key, ["valid_from", loaded_at], only=named)
+    delete_insert(table, history.drop("version_no"), key, deleting=batch)
 
 
 def _open_versions(table: Table) -> DataFrame | None:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,11 @@ def check_freshness(
 
     def newest_load(name: str, limit: FreshnessLimits) -> DataFrame:
         newest = F.max(sources.table(name).loaded_at)
-        whole_seconds = F.unix_seconds(F.timestamp_micros(micros_between(newest, instant(checked_at))))
+        elapsed = micros_between(newest, instant(checked_at))
         return sources.read(name).agg(
             F.lit(name).alias("source_table"),
             newest.alias("max_loaded_at"),
-            whole_seconds.alias("age_seconds"),
+            F.unix_seconds(F.timestamp_micros(elapsed)).alias("age_seconds"),
             F.lit(limit.warn_after_hours).alias("warn_after_hours"),
             F.lit(limit.error_after_hours).alias("error_after_hours"),
         )
@@ -61,3 +61,11 @@ def require_fresh(report: DataFrame) -> None:
     stale = report.where(F.col("status") == "error").select("source_table").collect()
     if stale:
         raise StaleSourceError(f"stale sources: {', '.join(sorted(name for (name,) in stale))}")
+
+
+def require_recent_loads(sources: Sources, names: Sequence[str], checked_at: datetime) -> None:
+    """The same gate for a scheduled run, which reads only the loads within the error limits."""
+    limits = {name: sources.table(name).freshness for name in names}
+    window = timedelta(hours=max(limit.error_after_hours for limit in limits.values()))
+    recent = sources.loaded_between(checked_at - window, checked_at)
+    require_fresh(check_freshness(recent, limits, checked_at))

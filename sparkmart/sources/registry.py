@@ -1,15 +1,19 @@
-"""Declared source tables, and the slices of them that scheduled runs see."""
+"""Declared source tables, read whole or by load time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.utc import epoch_micros, instant
+from sparkmart.functions.utc import as_utc, from_epoch_micros, instant
+from sparkmart.operators.frames import union_all
+
+# The UTC day of the load time. A Parquet source may have it as a partition or a further column.
+LOAD_DATE = "load_date"
 
 
 class UndeclaredSourceError(LookupError):
@@ -68,40 +72,38 @@ class Sources:
         return f"{self.folder}/{name}.{self.table(name).file_format}"
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a source. The load window reaches the scan as a pushed filter."""
+        """The rows of a source, within the load window.
+
+        Spark uses no file statistics of timestamps that are stored without a zone. So the window is
+        also applied to ``load_date``, which skips the other days' files of a source that has it.
+        """
         table = self.table(name)
+        is_dated = bool(table.loaded_at) and table.file_format == "parquet"
+        columns = f"{table.columns}, {LOAD_DATE} date" if is_dated else table.columns
         reader = self.spark.read.format(table.file_format).options(**table.options)
-        rows = reader.schema(table.columns).load(self.path(name))
+        rows = reader.schema(columns).load(self.path(name))
         if table.loaded_at and self.since:
             rows = rows.where(F.col(table.loaded_at) >= instant(self.since))
         if table.loaded_at and self.until:
             rows = rows.where(F.col(table.loaded_at) < instant(self.until))
-        return rows
+        return self._on_load_days(rows).drop(LOAD_DATE) if is_dated else rows
 
     def loaded_between(self, since: datetime | None, until: datetime | None) -> Sources:
         """The same sources with another load window; ``None`` leaves that side open."""
-        return replace(self, since=since, until=until)
-
-
-@dataclass(frozen=True)
-class Run:
-    """One scheduled run. ``seen`` is all loaded before it, ``batch`` what no earlier run saw."""
-
-    number: int
-    seen: Sources
-    batch: Sources
-
-    def stamp(self, name: str) -> Column:
-        """The run's number as a column, to mark the rows that it writes."""
-        return F.lit(self.number).alias(name)
-
-
-def runs(sources: Sources, cutoffs: Sequence[datetime | None]) -> list[Run]:
-    """One run per ascending cutoff, numbered from 1. A last cutoff of ``None`` sees all rows."""
-    bounded = [epoch_micros(cutoff) for cutoff in cutoffs if cutoff is not None]
-    if None in cutoffs[:-1] or bounded != sorted(bounded):
-        raise ValueError("cutoffs must ascend, and only the last one may be open")
-    return [
-        Run(number, sources.loaded_between(None, until), sources.loaded_between(since, until))
-        for number, (since, until) in enumerate(zip([None, *cutoffs], cutoffs), start=1)
-    ]
+        return replace(self, since=since and as_utc(since), until=until and as_utc(until))
+
+    def newest_load(self, names: Iterable[str]) -> datetime | None:
+        """The greatest load time in the named sources, if they have rows within the window."""
+        loads = union_all(
+            self.read(name).select(F.col(self.table(name).loaded_at).alias("loaded_at"))
+            for name in names
+        )
+        newest = loads.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        return None if newest is None else from_epoch_micros(newest)
+
+    def _on_load_days(self, rows: DataFrame) -> DataFrame:
+        if self.since:
+            rows = rows.where(f"{LOAD_DATE} IS NULL OR {LOAD_DATE} >= DATE '{self.since.date()}'")
+        if self.until:
+            rows = rows.where(f"{LOAD_DATE} IS NULL OR {LOAD_DATE} <= DATE '{self.until.date()}'")
+        return rows

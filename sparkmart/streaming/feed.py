@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sparkmart.operators.frames import cached
 from sparkmart.sinks.catalog import Relation
 
 
@@ -41,9 +40,4 @@ class Feed:
         self, stream: DataFrame, apply: Callable[[DataFrame], None], target: Relation
     ) -> StreamingQuery:
         """Start a query that hands each batch to ``apply``, which must tolerate a replay."""
-
-        def process(batch: DataFrame, _: int) -> None:
-            with cached(batch):
-                apply(batch)
-
-        return self.start(stream.writeStream.foreachBatch(process), target)
+        return self.start(stream.writeStream.foreachBatch(lambda batch, _: apply(batch)), target)

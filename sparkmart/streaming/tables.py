@@ -24,10 +24,10 @@ from sparkmart.models.staging import (
     StagingView,
     with_stage_id,
 )
-from sparkmart.operators.frames import cached
-from sparkmart.operators.joins import without_keys
+from sparkmart.operators.frames import cached, union_all
+from sparkmart.operators.matching import without_keys
 from sparkmart.operators.ranking import earliest_per_key
-from sparkmart.sinks.incremental import append, merge_newest, stored_rows
+from sparkmart.sinks.incremental import append, compact, merge, merge_newest, stored_rows
 from sparkmart.sinks.totals import refresh_totals
 from sparkmart.sinks.versioning import fit_in_edits
 from sparkmart.sinks.warehouse import Warehouse
@@ -90,7 +90,7 @@ def total_daily_revenue(feed: Feed, products: DataFrame, warehouse: Warehouse) -
     def apply(batch: DataFrame) -> None:
         priced = priced_prescriptions(batch, products)
         sales = priced.select("prescription_id", "prescription_date", "revenue", *LOAD_ORDER)
-        merge_newest(details, sales, LOAD_ORDER)
+        merge(details, sales, order_by=None, newer_by=LOAD_ORDER)
         dated = "prescription_date IS NOT NULL"
         refresh_totals(totals, details, "prescription_count", ["revenue"], where=dated)
 
@@ -113,12 +113,13 @@ def route_ticket_edits(
 
     def apply(batch: DataFrame) -> None:
         unseen = earliest_per_key(batch, edit, LOAD_ORDER)
-        for table in (timely, late):
-            if table.exists:
-                unseen = without_keys(unseen, stored_rows(table, batch), edit)
+        known = [stored_rows(table, batch) for table in (timely, late) if table.exists]
+        if known:
+            unseen = without_keys(unseen, union_all(known), edit)
         with cached(unseen):
-            append(timely, unseen.where(~is_late))
-            append(late, unseen.where(is_late))
+            for table, belongs in ((timely, ~is_late), (late, is_late)):
+                append(table, unseen.where(belongs))
+                compact(table)
 
     tickets = _staged(STG_TICKETS, feed, warehouse)
     edits = tickets.select(*edit, "stage_id", "owner_id", "loaded_at")
