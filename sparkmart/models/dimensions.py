@@ -22,6 +22,7 @@ from sparkmart.models.staging import (
 from sparkmart.operators.history import build_history
 from sparkmart.operators.periods import date_series
 from sparkmart.quality.checks import not_null, one_current_row, primary_key
+from sparkmart.sources.registry import Sources
 
 
 def dim_patient(contacts: DataFrame) -> DataFrame:
@@ -68,6 +69,19 @@ DIM_DOCTOR = Model(
 )
 
 
+def key_maps(sources: Sources) -> dict[str, DataFrame]:
+    """Stand-ins for the two large dimensions where only their ids and keys are needed.
+
+    Those are the same in every state of a record, so distinct ids replace the ranking of all rows.
+    """
+    contacts = STG_CONTACTS.compute(sources).select("contact_id").distinct()
+    owners = STG_OWNERS.compute(sources).select(F.col("owner_id").alias("doctor_id")).distinct()
+    return {
+        DIM_PATIENT.name: contacts.withColumn("patient_key", surrogate_key("contact_id")),
+        DIM_DOCTOR.name: owners.withColumn("doctor_key", surrogate_key("doctor_id")),
+    }
+
+
 def dim_stage(stages: DataFrame) -> DataFrame:
     """Every stage. Their source lists each once, so nothing is deduplicated."""
     key = surrogate_key("pipeline_stage_id").alias("pipeline_stage_key")

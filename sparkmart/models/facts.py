@@ -59,9 +59,9 @@ def is_counted(min_deal_amount: float = MIN_DEAL_AMOUNT) -> Column:
     return F.col("amount") >= min_deal_amount
 
 
-def counted_deals(deals: DataFrame, min_deal_amount: float = MIN_DEAL_AMOUNT) -> DataFrame:
+def counted_deals(sources: Sources, min_deal_amount: float = MIN_DEAL_AMOUNT) -> DataFrame:
     """The deals whose latest state is counted, whatever their older states say."""
-    return STG_DEALS.latest(deals).where(is_counted(min_deal_amount))
+    return STG_DEALS.current(sources).where(is_counted(min_deal_amount))
 
 
 def null_count(*keys: str) -> Column:
@@ -86,7 +86,7 @@ def fct_deal(
     min_deal_amount: float = MIN_DEAL_AMOUNT,
 ) -> DataFrame:
     """The counted deals with their keys."""
-    counted = counted_deals(deals, min_deal_amount)
+    counted = STG_DEALS.latest(deals).where(is_counted(min_deal_amount))
     return with_deal_keys(counted, patients, stages).select(*DEAL_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.models.facts import counted_deals
+from sparkmart.models.facts import FCT_CS_TICKET, FCT_DEAL, FCT_PRESCRIPTION, counted_deals
 from sparkmart.models.staging import (
     STG_CONTACTS,
     STG_DEALS,
@@ -130,29 +130,35 @@ def dq_orphan_tolerance(
 
 
 def dq_row_counts(
-    spark: SparkSession, source_dir: str, floor: int = 500, expected_minimum: int = 1000
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    floor: int = 500,
+    expected_minimum: int = 1000,
 ) -> DataFrame:
     """Hold the size of three facts against a floor, a range and the ids in their source.
 
-    Resolving keys neither adds nor drops rows, so a fact is counted before that step.
+    A fact that the warehouse does not store is counted as it would be built, but without resolving
+    its keys, which neither adds nor drops rows.
     """
     sources = crm_sources(spark, source_dir)
     facts = {
-        "fct_deal": (STG_DEALS, counted_deals),
-        "fct_prescription": (STG_PRESCRIPTIONS, STG_PRESCRIPTIONS.latest),
-        "fct_cs_ticket": (STG_TICKETS, STG_TICKETS.latest),
+        FCT_DEAL: (STG_DEALS, counted_deals(sources)),
+        FCT_PRESCRIPTION: (STG_PRESCRIPTIONS, STG_PRESCRIPTIONS.current(sources)),
+        FCT_CS_TICKET: (STG_TICKETS, STG_TICKETS.current(sources)),
     }
     sizes = []
-    for name, (view, fact_rows) in facts.items():
-        log = view.compute(sources)
-        per_id = log.groupBy(*view.spec.key).agg(F.count("*").alias("deliveries"))
-        in_fact = fact_rows(log).select(F.lit(True).alias("in_fact"))
+    for model, (view, rows) in facts.items():
+        if warehouse and model.is_published(warehouse):
+            rows = warehouse.table(model.spec).read()
+        per_id = view.compute(sources).groupBy(*view.spec.key).agg(F.count("*").alias("deliveries"))
+        in_fact = rows.select(F.lit(True).alias("in_fact"))
         counts = per_id.unionByName(in_fact, allowMissingColumns=True).agg(
             F.count("in_fact").alias("row_count"),
             F.count("deliveries").alias("source_ids"),
             F.coalesce(F.sum("deliveries"), F.lit(0)).alias("source_rows"),
         )
-        sizes.append(labelled(counts, model=name))
+        sizes.append(labelled(counts, model=model.name))
     tests = F.array(
         _bounds("at_least_n_rows", F.lit(floor), F.lit(None)),
         _bounds("row_count_between", F.lit(expected_minimum), F.col("source_rows")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import instant
 from sparkmart.models.model import documented
-from sparkmart.models.staging import STG_DEALS, deal_log
+from sparkmart.models.staging import STG_DEALS, with_stage_id
 from sparkmart.plans.schedule import NEW_YEAR
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
@@ -35,7 +35,7 @@ def dev_time_window(
     in place of the time window.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    deals = STG_DEALS.latest(deal_log(crm_sources(spark, source_dir))).select(
+    deals = with_stage_id(STG_DEALS.current(crm_sources(spark, source_dir))).select(
         "deal_id", "contact_id", "stage_id", "amount", "created_at", "updated_at"
     )
     if target == PRODUCTION:

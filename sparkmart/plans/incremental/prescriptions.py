@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import from_epoch_micros, utc_date
-from sparkmart.models.dimensions import DIM_DOCTOR, DIM_PATIENT
+from sparkmart.models.dimensions import key_maps
 from sparkmart.models.facts import null_count, with_prescription_keys
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import LOAD_ORDER, STG_PRESCRIPTIONS
@@ -57,17 +57,17 @@ def inc_prescription_fact(
     is_waiting = (F.col("contact_id").isNotNull() & F.col("patient_key").isNull()) | (
         F.col("owner_id").isNotNull() & F.col("doctor_key").isNull()
     )
+    lacking = null_count(*keys)
     watched = ["raw_prescriptions", "raw_contacts", "raw_owners"]
     for run in schedule.pending(table, crm_sources(spark, source_dir), *watched):
-        rows = STG_PRESCRIPTIONS.compute(run.batch).select(
-            *ids, *measures, "loaded_at", run.stamp("source_run"), F.lit(-1).alias("_lacked")
-        )
+        loaded = STG_PRESCRIPTIONS.compute(run.batch).withColumn("_lacked", F.lit(None).cast("int"))
+        rows = loaded.select(*ids, *measures, "loaded_at", run.stamp("source_run"), "_lacked")
         if table.exists:
-            waiting = table.read().where(is_waiting).withColumn("_lacked", null_count(*keys))
+            waiting = table.read().where(is_waiting).withColumn("_lacked", lacking)
             rows = rows.unionByName(waiting[rows.columns])
-        patients, doctors = DIM_PATIENT.compute(run.seen), DIM_DOCTOR.compute(run.seen)
+        patients, doctors = key_maps(run.seen).values()
         resolved = with_prescription_keys(STG_PRESCRIPTIONS.latest(rows), patients, doctors)
-        new_or_repaired = resolved.where(null_count(*keys) != F.col("_lacked")).drop("_lacked")
+        new_or_repaired = resolved.where(~lacking.eqNullSafe(F.col("_lacked"))).drop("_lacked")
         merge(table, new_or_repaired, order_by=None, run=run.mark)
     return table.read()[["prescription_key", "prescription_id", *keys, *measures, "source_run"]]
 

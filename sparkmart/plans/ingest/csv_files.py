@@ -70,6 +70,7 @@ def prescription_csv_load(
     lines = crm_sources(spark, source_dir).read("prescription_csv")
     evidence = ["file_name", "line", "reject_reason"]
     is_valid = F.col("reject_reason").isNull()
-    with cached(parse_lines(lines, "line", PRESCRIPTION_FIELDS, ["prescription_id"])) as parsed:
-        warehouse.publish(REJECTED_LINES, parsed.where(~is_valid).select("line_id", *evidence))
-        return warehouse.publish(BRANCH_PRESCRIPTIONS, parsed.where(is_valid).drop(*evidence))
+    parsed = parse_lines(lines, "line", PRESCRIPTION_FIELDS, ["prescription_id"])
+    with cached(parsed.withColumn("line", F.when(~is_valid, F.col("line")))) as rows:
+        warehouse.publish(REJECTED_LINES, rows.where(~is_valid).select("line_id", *evidence))
+        return warehouse.publish(BRANCH_PRESCRIPTIONS, rows.where(is_valid).drop(*evidence))

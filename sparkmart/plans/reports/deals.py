@@ -12,7 +12,7 @@ from sparkmart.functions.money import join_cents, safe_divide, split_cents, sum_
 from sparkmart.models.dimensions import DIM_FUNNEL
 from sparkmart.models.facts import counted_deals
 from sparkmart.models.marts import deal_totals
-from sparkmart.models.staging import STG_DEALS, STG_STAGES, deal_log, with_stage_id
+from sparkmart.models.staging import STG_DEALS, STG_STAGES, with_stage_id
 from sparkmart.operators.diff import table_diff
 from sparkmart.operators.frames import all_columns_except
 from sparkmart.operators.history import current_versions
@@ -75,8 +75,8 @@ def deal_table_diff(
 ) -> DataFrame:
     """List the counted deals that were added, removed or changed by the loads since a cutoff."""
     sources = crm_sources(spark, source_dir)
-    old = counted_deals(deal_log(sources.loaded_between(None, old_cutoff)))
-    new = counted_deals(deal_log(sources))
+    old = with_stage_id(counted_deals(sources.loaded_between(None, old_cutoff)))
+    new = with_stage_id(counted_deals(sources))
     compared = ["amount", "close_date", "contact_id", "deal_name", "stage_id"]
     return table_diff(old, new, ["deal_id"], compared).select(
         "deal_id",
@@ -91,7 +91,7 @@ def deals_by_current_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deals per funnel under its current name. Its old versions do not multiply them."""
     sources = crm_sources(spark, source_dir)
     per_funnel = (
-        deal_totals(counted_deals(STG_DEALS.compute(sources)), "pipeline_stage_id")
+        deal_totals(counted_deals(sources), "pipeline_stage_id")
         .join(STG_STAGES.compute(sources), "pipeline_stage_id")
         .groupBy("pipeline_id")
         .agg(
@@ -109,8 +109,7 @@ def deals_by_current_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patient_running_deal_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     """The running total and share of deal amount along each contact's deals, undated ones last."""
-    deals = counted_deals(STG_DEALS.compute(crm_sources(spark, source_dir)))
-    owned = deals.where(F.col("contact_id").isNotNull())
+    owned = counted_deals(crm_sources(spark, source_dir)).where(F.col("contact_id").isNotNull())
     order = [F.col("created_at").isNull(), "created_at", "deal_id"]
     cents, rest = split_cents(F.col("amount"))
     along = Sequences.of(owned, ["contact_id"], order, row_id=["deal_id"]).with_columns(
@@ -135,4 +134,4 @@ def patient_running_deal_amount(spark: SparkSession, source_dir: str) -> DataFra
 
 def _deals_with_stage_name(sources: Sources) -> DataFrame:
     stages = with_stage_id(STG_STAGES.compute(sources)).select("stage_id", "stage_name")
-    return STG_DEALS.latest(deal_log(sources)).join(stages, "stage_id", "left")
+    return with_stage_id(STG_DEALS.current(sources)).join(stages, "stage_id", "left")

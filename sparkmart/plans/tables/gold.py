@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.models import marts
-from sparkmart.models.dimensions import DIM_PATIENT
+from sparkmart.models.dimensions import DIM_PATIENT, key_maps
 from sparkmart.models.facts import MIN_DEAL_AMOUNT, counted_deals
 from sparkmart.models.lookups import COUNTRY_CODES
 from sparkmart.models.model import Model
-from sparkmart.models.staging import STG_DEALS, STG_PRESCRIPTIONS, STG_STAGES
+from sparkmart.models.staging import STG_PRESCRIPTIONS, STG_STAGES
 from sparkmart.quality.suite import summarize
 from sparkmart.sinks.audited import store_results
 from sparkmart.sinks.warehouse import Warehouse
@@ -28,7 +28,7 @@ def mrt_deals_funnel(
 ) -> DataFrame:
     """The number, total and mean amount of deals at each funnel step."""
     sources = crm_sources(spark, source_dir)
-    deals = counted_deals(STG_DEALS.compute(sources), min_deal_amount)
+    deals = counted_deals(sources, min_deal_amount)
     rows = marts.mrt_deals_funnel(STG_STAGES.compute(sources), deals, on="pipeline_stage_id")
     return _publish_and_test(marts.MRT_DEALS_FUNNEL, rows, warehouse)
 
@@ -52,7 +52,7 @@ def mrt_country_summary(
 ) -> DataFrame:
     """Contacts, deals and deal amount for every country of the lookup."""
     sources = crm_sources(spark, source_dir)
-    deals = counted_deals(STG_DEALS.compute(sources), min_deal_amount)
+    deals = counted_deals(sources, min_deal_amount)
     rows = marts.mrt_country_summary(
         COUNTRY_CODES.compute(sources), DIM_PATIENT.compute(sources), deals, on="contact_id"
     )
@@ -71,8 +71,8 @@ def mrt_monthly_prescription_volume(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Prescriptions, patients served, packs and confirmed doses per month."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return marts.MRT_MONTHLY_PRESCRIPTION_VOLUME.publish(crm_sources(spark, source_dir), warehouse)
+    sources, warehouse = crm_sources(spark, source_dir), warehouse or Warehouse.scratch(spark)
+    return marts.MRT_MONTHLY_PRESCRIPTION_VOLUME.publish(sources, warehouse, key_maps(sources))
 
 
 def _publish_and_test(mart: Model, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:

@@ -7,10 +7,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.models import dimensions, facts
-from sparkmart.models.model import Model
+from sparkmart.models.model import Layer, Model
 from sparkmart.sinks.audited import publish_or_raise
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
+from sparkmart.sources.registry import Sources
 
 
 def dim_patient(
@@ -97,12 +98,19 @@ def _build(
     """Publish a model, and the staging view that is its first input."""
     sources, warehouse = crm_sources(spark, source_dir), warehouse or Warehouse.scratch(spark)
     view = model.parents[0]
-    staged = {view.name: view.publish(sources, warehouse)}
-    return model.publish(sources, warehouse, staged, **settings)
+    parents = {view.name: view.publish(sources, warehouse), **_key_maps_for(model, sources)}
+    return model.publish(sources, warehouse, parents, **settings)
 
 
 def _build_tested(
     model: Model, spark: SparkSession, source_dir: str, warehouse: Warehouse | None
 ) -> DataFrame:
-    table = (warehouse or Warehouse.scratch(spark)).table(model.spec)
-    return publish_or_raise(table, model.compute(crm_sources(spark, source_dir)))
+    sources, warehouse = crm_sources(spark, source_dir), warehouse or Warehouse.scratch(spark)
+    rows = model.compute(sources, _key_maps_for(model, sources))
+    return publish_or_raise(warehouse.table(model.spec), rows)
+
+
+def _key_maps_for(model: Model, sources: Sources) -> dict[str, DataFrame]:
+    """Facts take nothing but keys from the patient and doctor dimensions."""
+    is_fact = any(parent.layer == Layer.SILVER for parent in model.parents)
+    return dimensions.key_maps(sources) if is_fact else {}

@@ -68,8 +68,9 @@ class Contract:
     def _structural(self, rows: DataFrame) -> list[tuple[str, str, None]]:
         produced = dict(rows.dtypes)
         declared = {c.name: DataType.fromDDL(c.data_type).simpleString() for c in self.columns}
+        retyped = [name for name, kind in declared.items() if produced.get(name, kind) != kind]
         return [
             *[(name, "missing", None) for name in declared if name not in produced],
             *[(name, "extra", None) for name in produced if name not in declared],
-            *[(n, "wrong_type", None) for n, kind in declared.items() if produced.get(n, kind) != kind],
+            *[(name, "wrong_type", None) for name in retyped],
         ]

@@ -70,11 +70,12 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str], period: str) ->
         return F.struct(nulls.alias("nulls"), F.hll_sketch_agg(hashed, _HLL_BITS).alias("sketch"))
 
     def estimate(name: str) -> Column:
+        merged = F.hll_union_agg(F.col(name)["sketch"])
         return F.struct(
             F.lit(name).alias("column_name"),
             F.sum("_rows").alias("row_count"),
             F.sum(F.col(name)["nulls"]).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])).alias("distinct_estimate"),
+            F.hll_sketch_estimate(merged).alias("distinct_estimate"),
         )
 
     per_period = rows.groupBy(period).agg(
@@ -159,7 +160,8 @@ def late_arrivals(
         micros_between(changed_at, F.min(loaded_at)).alias("_delay")
     )
     late = {days: F.col("_delay") > micros(timedelta(days=days)) for days in lookbacks}
-    per_record = delays.groupBy(*key).agg(
+    # Edits in time for every lookback need no record of their own, so few rows are shuffled again.
+    per_record = delays.groupBy(*[F.when(late[min(late)], F.col(name)) for name in key]).agg(
         F.count("*").alias("_edits"),
         *[F.count_if(is_late).alias(f"_late_{days}") for days, is_late in late.items()],
     )

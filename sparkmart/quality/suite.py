@@ -114,14 +114,13 @@ def summarize(suites: Sequence[Suite], failures: DataFrame | None = None) -> Dat
         for suite in suites
         for c in suite.checks
     ]
-    counts = failures.groupBy(*_TEST_KEY).agg(F.sum("failures").alias("failures"))
-    status = _status(*map(F.col, ("failures", "blocks", "warn_above", "error_above")))
-    return (
-        literal_frame(failures.sparkSession, declared, _DECLARATION)
-        .join(counts, _TEST_KEY, "left")
-        .fillna(0, ["failures"])
-        .select(*_TEST_KEY, "failures", status.alias("status"))
+    # The declarations join the one aggregation, so that tests without failures get a row too.
+    entries = literal_frame(failures.sparkSession, declared, _DECLARATION).unionByName(
+        failures.select(*_TEST_KEY, "failures"), allowMissingColumns=True
     )
+    total = F.coalesce(F.sum("failures"), F.lit(0))
+    status = _status(total, *map(F.max, ("blocks", "warn_above", "error_above")))
+    return entries.groupBy(*_TEST_KEY).agg(total.alias("failures"), status.alias("status"))
 
 
 def _status(failures: Column, blocks: Column, warn_above: Column, error_above: Column) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructField, StructType
 
 from sparkmart.functions.casts import PLAIN_DECIMAL
 
-# A field and its comma. Possessive quantifiers keep long fields off the regex engine's stack.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+# A field and its comma; group 2 is its content. Possessive quantifiers keep long fields off the
+# regex engine's stack.
+_FIELD = r'("?)((?<=")(?:[^"]++|"")*+|[^,"]*+)\1,'
 _INTEGER = "[+-]?[0-9]+"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # How each type is written. The cast that follows checks the range and the calendar.
@@ -39,36 +40,36 @@ def parse_lines(
     fields = StructType.fromDDL(columns).fields
     text = F.col(line)
     records = lines.where((text != "") & ~text.startswith(f"{fields[0].name},"))
-    raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    # Computing through a generator keeps later filters from repeating the regular expressions.
-    split = records.withColumn("_raw", F.explode(F.array(raw)))
-    texts = {f"_{f.name}": _unquote(F.get("_raw", index)) for index, f in enumerate(fields)}
-    values = {f.name: _typed(F.col(f"_{f.name}"), f) for f in fields}
+    # Splitting through a generator keeps later filters from repeating the regular expressions.
+    split = records.withColumn("_texts", F.explode(F.array(_split(text))))
+    texts = {field.name: F.get("_texts", index) for index, field in enumerate(fields)}
 
-    reason = F.when(F.array_join("_raw", ",") != text, "misplaced or open quote").when(
-        F.size("_raw") != len(fields), f"not {len(fields)} fields"
+    reason = F.when(F.col("_texts").isNull(), "misplaced or open quote").when(
+        F.size("_texts") != len(fields), f"not {len(fields)} fields"
     )
     for name in required:
-        reason = reason.when(F.col(f"_{name}").isNull(), f"{name} is missing")
+        reason = reason.when(texts[name] == "", f"{name} is missing")
     for field in fields:
-        unreadable = F.col(f"_{field.name}").isNotNull() & F.col(field.name).isNull()
+        unreadable = F.col(field.name).isNull() & (texts[field.name] != "")
         reason = reason.when(unreadable, f"{field.name} is no {field.dataType.simpleString()}")
-    parsed = F.struct(*values, reason.alias("reject_reason"))
     return (
-        split.withColumns(texts)
-        .withColumns(values)
-        .select(*lines.columns, F.inline(F.array(parsed)))
+        split.withColumns({field.name: _typed(texts[field.name], field) for field in fields})
+        .withColumn("reject_reason", reason)
+        .drop("_texts")
     )
 
 
-def _unquote(raw: Column) -> Column:
-    inside = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~raw.isin("", '""'), F.when(raw.startswith('"'), inside).otherwise(raw))
+def _split(line: Column) -> Column:
+    """The contents of a line's fields, or null if its quotes are wrong. Most lines have none."""
+    terminated = F.concat(line, F.lit(","))
+    contents = F.regexp_extract_all(terminated, F.lit(_FIELD), 2)
+    well_quoted = terminated.rlike(rf"\A(?:{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, contents)
 
 
 def _typed(text: Column, field: StructField) -> Column:
     kind = field.dataType.simpleString()
     if kind == "string":
-        return text
+        return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
     zoned = F.concat(text, F.lit("Z")) if kind == "timestamp" else text
     return F.when(text.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), zoned.try_cast(field.dataType))

@@ -1,4 +1,7 @@
-"""Append-only ingestion: raw rows are stored once each, exactly as they came."""
+"""Append-only ingestion: raw rows are stored once each, exactly as they came.
+
+Bronze tables are laid out like raw ones, so ``bronze_folder`` can serve as any job's source folder.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.sinks.spec import TableSpec
 from sparkmart.sinks.warehouse import Warehouse
-from sparkmart.sources.registry import SourceTable
+from sparkmart.sources.registry import LOAD_DATE, SourceTable
 from sparkmart.streaming.feed import Feed
 
+_SCHEMA = "bronze"
+
 
 def ingest(source: SourceTable, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Append arriving rows to the source's bronze table, adding only their ``load_date``.
@@ -18,21 +23,26 @@ def ingest(source: SourceTable, feed: Feed, warehouse: Warehouse) -> StreamingQu
     Spark's file sink logs the files of each finished batch, so a restart neither loses nor repeats
     rows. Files hold rows that arrived together, so their statistics let date filters skip most.
     """
-    target = warehouse.relation(_bronze(source))
+    target = warehouse.relation(TableSpec(source.name, schema=_SCHEMA))
     rows = feed.read(warehouse.spark, _as_delivered(source))
-    dated = rows.withColumn("load_date", F.col(source.loaded_at).cast("date"))
-    writer = dated.writeStream.format("parquet").option("path", f"{target.location}/data")
+    dated = rows.withColumn(LOAD_DATE, F.col(source.loaded_at).cast("date"))
+    writer = dated.writeStream.format("parquet").option("path", _path(source, warehouse))
     return feed.start(writer, target)
 
 
 def read_bronze(source: SourceTable, warehouse: Warehouse) -> DataFrame:
     """The rows of all finished batches."""
-    reader = warehouse.spark.read.schema(f"{_as_delivered(source)}, load_date date")
-    return reader.parquet(f"{warehouse.relation(_bronze(source)).location}/data")
+    reader = warehouse.spark.read.schema(f"{_as_delivered(source)}, {LOAD_DATE} date")
+    return reader.parquet(_path(source, warehouse))
+
+
+def bronze_folder(warehouse: Warehouse) -> str:
+    """The folder that holds the warehouse's bronze tables."""
+    return f"{warehouse.root}/{warehouse.prefix}{_SCHEMA}"
 
 
-def _bronze(source: SourceTable) -> TableSpec:
-    return TableSpec(source.name, schema="bronze")
+def _path(source: SourceTable, warehouse: Warehouse) -> str:
+    return f"{bronze_folder(warehouse)}/{source.name}.parquet"
 
 
 def _as_delivered(source: SourceTable) -> str:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkmart.sinks.catalog import Relation
+from sparkmart.sources.registry import Sources
 
 
 @dataclass(frozen=True)
@@ -19,10 +20,16 @@ class Feed:
     progress is kept next to the table that it fills, so starting it again resumes.
     """
 
-    folder: str
+    folder: str | None = None
     max_files_per_batch: int | None = None
     interval: str | None = None
 
+    def of(self, sources: Sources, name: str) -> Feed:
+        """This feed, following the named source's own files unless it has a folder."""
+        parent, _, entry = sources.path(name).rpartition("/")
+        # As a pattern, the path may also name a single file, which a stream otherwise refuses.
+        return replace(self, folder=self.folder or f"{parent}/{{{entry}}}")
+
     def read(self, spark: SparkSession, columns: str) -> DataFrame:
         """The arriving rows, oldest file first, with the columns declared as DDL."""
         reader = spark.readStream.schema(columns)
@@ -41,3 +48,6 @@ class Feed:
     ) -> StreamingQuery:
         """Start a query that hands each batch to ``apply``, which must tolerate a replay."""
         return self.start(stream.writeStream.foreachBatch(lambda batch, _: apply(batch)), target)
+
+
+AVAILABLE_FILES = Feed()

@@ -100,9 +100,7 @@ def total_daily_revenue(feed: Feed, products: DataFrame, warehouse: Warehouse) -
     return feed.for_each_batch(prescriptions, apply, totals.relation)
 
 
-def route_ticket_edits(
-    feed: Feed, warehouse: Warehouse, lookback: timedelta = timedelta(days=3)
-) -> StreamingQuery:
+def route_ticket_edits(feed: Feed, warehouse: Warehouse, lookback: timedelta) -> StreamingQuery:
     """Store the first delivery of each ticket edit, apart from the rest if it missed the lookback.
 
     Files must arrive in load order. Repeats are recognised however much later they come.
