@@ -78,7 +78,7 @@ class Model:
         return warehouse.table(self.spec).exists
 
     def suite(self, rows: DataFrame, tables: Tables | None = None) -> Suite:
-        """Its declared tests. Staging only warns by default, as raw data is expected to be dirty."""
+        """Its declared tests. Staging only warns by default, as raw data is bound to be dirty."""
         severity = Severity.WARN if self.layer == Layer.STAGING else Severity.ERROR
         return Suite(self.name, rows, self.spec.checks, tables or {}, severity)
 

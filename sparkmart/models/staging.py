@@ -26,7 +26,7 @@ PERSONAL_DATA = ("first_name", "last_name", "email")
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class StagingView(Model):
-    """Named SQL expressions over one raw source. ``order_by`` tells which row of an id is latest."""
+    """Named SQL expressions over one raw source. ``order_by`` tells an id's latest row."""
 
     columns: Mapping[str, str]
     order_by: Sequence[str]

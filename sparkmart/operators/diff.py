@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.functions.money import safe_divide
 from sparkmart.operators.frames import all_of, any_of
 
 
@@ -52,3 +53,32 @@ def table_diff(
 ) -> DataFrame:
     """The added, removed and changed rows of ``compare_by_key``."""
     return compare_by_key(old, new, key, compared).where(F.col("change") != "unchanged")
+
+
+def column_agreement(
+    old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """Per compared column, in how many rows two versions agree. One join and one aggregation.
+
+    A key of both sides counts as equal, differing, filled (null before) or emptied (null now);
+    the other keys as added or removed. ``match_rate`` is the equal share of the common keys.
+    """
+    change = F.col("change")
+    in_both = change.isin("changed", "unchanged")
+
+    def agreement(name: str) -> Column:
+        before, after = F.col("old")[name], F.col("new")[name]
+        equal_rows = F.count_if(in_both & before.eqNullSafe(after))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            equal_rows.alias("equal_rows"),
+            F.count_if(before != after).alias("differing_rows"),
+            F.count_if(in_both & before.isNull() & after.isNotNull()).alias("filled_rows"),
+            F.count_if(in_both & before.isNotNull() & after.isNull()).alias("emptied_rows"),
+            F.count_if(change == "added").alias("added_rows"),
+            F.count_if(change == "removed").alias("removed_rows"),
+            safe_divide(equal_rows, F.count_if(in_both)).alias("match_rate"),
+        )
+
+    counts = F.array(*map(agreement, compared)).alias("_counts")
+    return compare_by_key(old, new, key, compared).agg(counts).select(F.inline("_counts"))

@@ -35,7 +35,7 @@ DEFAULT_SPLITTING = Splitting()
 class HotKeys:
     """Hot keys by their 64-bit hash, which stands for a key of any type and width, null included.
 
-    ``pieces`` says how many each needs. ``cuts`` lists per ``_key_hash`` the ``_cuts`` between them.
+    ``pieces`` says how many each needs, and ``cuts`` at which positions they begin.
     """
 
     pieces: Mapping[int, int]

@@ -34,7 +34,8 @@ def upsert(
     if shuffle_by:
         contenders = contenders.repartition(*shuffle_by)
     best_first = Window.partitionBy(*shuffle_by, *key).orderBy(*map(F.desc, [*newer_by, "_is_new"]))
-    is_new, values, loser = F.col("_is_new"), F.struct(*(compared or batch.columns)), F.col("_loser")
+    is_new, loser = F.col("_is_new"), F.col("_loser")
+    values = F.struct(*(compared or batch.columns))
     retained = {
         name: F.when(is_new, F.lead(name).over(best_first)).otherwise(F.col(name))
         for name in stored.columns

@@ -1,4 +1,4 @@
-"""Tests of keys and completeness: duplicates, orphans, nulls, row counts and current versions.
+"""Tests of keys and completeness: duplicates, orphans, nulls, row counts and histories.
 
 Where a job lists failures, no rows means that it passes.
 """
@@ -21,6 +21,7 @@ from sparkmart.models.staging import (
     with_stage_id,
 )
 from sparkmart.operators.frames import labelled, union_all
+from sparkmart.plans.history.snapshots import SNAP_DOCTORS, snap_doctors_roster
 from sparkmart.quality.checks import (
     Severity,
     no_nulls_in_columns,
@@ -29,7 +30,7 @@ from sparkmart.quality.checks import (
     one_current_row,
     within_bounds,
 )
-from sparkmart.quality.finders import duplicates, orphan_share, orphans_by_column
+from sparkmart.quality.finders import duplicates, interval_faults, orphan_share, orphans_by_column
 from sparkmart.quality.suite import count_failures, failing_rows
 from sparkmart.sinks.audited import store_failures
 from sparkmart.sinks.warehouse import Warehouse
@@ -167,6 +168,20 @@ def dq_row_counts(
     return union_all(sizes).select("model", F.inline(tests))
 
 
+def dq_scd2_intervals(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """List the periods in which the doctors' history has no version of a doctor, or two.
+
+    A point-in-time join loses or doubles the facts of those periods. Gaps come from rosters that
+    left a doctor out. The history is built first if it does not exist.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.table(SNAP_DOCTORS)
+    history = table.read() if table.exists else snap_doctors_roster(spark, source_dir, warehouse)
+    return store_failures(warehouse, "doctor_intervals", interval_faults(history, ["doctor_id"]))
+
+
 def audit_current_rows(history: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
     """List the contacts of a history with several current versions, or one without an e-mail."""
     single = one_current_row("contact_id")

@@ -5,12 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkmart.functions.money import safe_divide
 from sparkmart.functions.utc import utc_month
-from sparkmart.models.staging import STG_CONTACTS
+from sparkmart.models.facts import MEDICATION_TYPES, TICKET_PRIORITIES
+from sparkmart.models.staging import STG_CONTACTS, STG_DEALS, STG_PRESCRIPTIONS, STG_TICKETS
 from sparkmart.operators.frames import labelled, union_all
+from sparkmart.plans.audits.rules import EMAIL_PATTERN
 from sparkmart.plans.schedule import NEW_YEAR
+from sparkmart.quality.checks import accepted_values, matches_pattern, not_null
 from sparkmart.quality.profile import distinct_estimates, dominant_values, scorecard
+from sparkmart.quality.suite import count_failures
 from sparkmart.sources.crm import crm_sources
 
 IDENTIFYING_COLUMNS = {
@@ -23,6 +29,15 @@ COLUMNS_PRONE_TO_DEFAULTS = {
     "raw_deals": ["contact_id", "created_at"],
     "raw_prescriptions": ["owner_id", "product_id"],
 }
+MONITORED_TESTS = {
+    STG_CONTACTS: [not_null("email"), matches_pattern("email", EMAIL_PATTERN)],
+    STG_DEALS: [not_null("amount")],
+    STG_PRESCRIPTIONS: [
+        not_null("dosage_amount"),
+        accepted_values("medication_type", MEDICATION_TYPES),
+    ],
+    STG_TICKETS: [accepted_values("priority", TICKET_PRIORITIES)],
+}
 
 
 def quality_scorecard(
@@ -51,3 +66,17 @@ def quality_dominant_values(spark: SparkSession, source_dir: str, share: float =
         labelled(dominant_values(sources.read(name), columns, share), source_table=name)
         for name, columns in COLUMNS_PRONE_TO_DEFAULTS.items()
     )
+
+
+def quality_failure_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow the share of delivered rows that fail each monitored test, month by month.
+
+    A test that always finds some dirt says little. A jump in its rate shows when a source broke.
+    """
+    sources = crm_sources(spark, source_dir)
+    trends = []
+    for view, tests in MONITORED_TESTS.items():
+        rows = view.compute(sources).withColumn("load_month", utc_month("loaded_at"))
+        trends.append(labelled(count_failures(rows, tests, by=["load_month"]), model=view.name))
+    rate = safe_divide(F.col("failures"), F.col("total_rows"))
+    return union_all(trends).drop("status").withColumn("failure_rate", rate)

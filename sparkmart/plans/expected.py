@@ -16,3 +16,8 @@ def expected_sql(name: str) -> str:
     """The statement in ``<name>.sql``, for DuckDB with each raw table as a view of its name."""
     (path,) = _FOLDER.glob(f"*/{name}.sql")
     return with_current_records(path.read_text())
+
+
+def stated_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*/*.sql"))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.money import join_cents, safe_divide, split_cents, sum_amount
 from sparkmart.models.dimensions import DIM_FUNNEL
-from sparkmart.models.facts import counted_deals
+from sparkmart.models.facts import counted_deals, is_counted
 from sparkmart.models.marts import deal_totals
-from sparkmart.models.staging import STG_DEALS, STG_STAGES, with_stage_id
-from sparkmart.operators.diff import table_diff
+from sparkmart.models.staging import STG_DEALS, STG_STAGES, deal_log, with_stage_id
+from sparkmart.operators.diff import column_agreement, table_diff
 from sparkmart.operators.frames import all_columns_except
 from sparkmart.operators.history import current_versions
+from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.sequences import (
     Sequences,
     key_total,
@@ -34,6 +35,7 @@ DEAL_CLASSES = (
     ("mid-market-closed", ["closed-won"], 10_000),
     ("enterprise-pipeline", ["proposal", "demo"], 50_000),
 )
+COMPARED_COLUMNS = ("amount", "close_date", "contact_id", "deal_name", "stage_id")
 REFILL_CAMPAIGN = """
     (deal_name LIKE 'Refill%' OR deal_name LIKE '%bundle%')
     AND stage_name NOT IN ('closed-lost', 'lapsed')
@@ -77,8 +79,7 @@ def deal_table_diff(
     sources = crm_sources(spark, source_dir)
     old = with_stage_id(counted_deals(sources.loaded_between(None, old_cutoff)))
     new = with_stage_id(counted_deals(sources))
-    compared = ["amount", "close_date", "contact_id", "deal_name", "stage_id"]
-    return table_diff(old, new, ["deal_id"], compared).select(
+    return table_diff(old, new, ["deal_id"], COMPARED_COLUMNS).select(
         "deal_id",
         "change",
         "changed_columns",
@@ -87,6 +88,24 @@ def deal_table_diff(
     )
 
 
+def deal_migration_audit(
+    spark: SparkSession, source_dir: str, legacy_table: str | None = None
+) -> DataFrame:
+    """Show column by column how far the counted deals agree with the table that they replace.
+
+    Without the name of a ``legacy_table``, the old side is what a loader leaves that overwrites
+    each deal with its last delivery. That shows how much late, older states would have spoilt.
+    """
+    sources = crm_sources(spark, source_dir)
+    if legacy_table:
+        old = spark.table(legacy_table)
+    else:
+        last_loaded = latest_per_key(deal_log(sources), ["deal_id"], ["loaded_at", "updated_at"])
+        old = last_loaded.where(is_counted())
+    new = with_stage_id(counted_deals(sources))
+    return column_agreement(old, new, ["deal_id"], COMPARED_COLUMNS)
+
+
 def deals_by_current_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deals per funnel under its current name. Its old versions do not multiply them."""
     sources = crm_sources(spark, source_dir)

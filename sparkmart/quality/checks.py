@@ -1,7 +1,7 @@
 """Declarable data tests. Each describes its failures; no failures means that it passes.
 
-Only the not-null tests and ``pair_equal`` object to nulls. A test of your own is a function that
-returns a ``RowCheck`` or a ``TableCheck``, like those below.
+Nulls pass unless a test says otherwise. A test of your own is a function that returns a
+``RowCheck`` or a ``TableCheck``, like those below.
 """
 
 from __future__ import annotations
@@ -18,7 +18,13 @@ from pyspark.sql.types import DataType
 
 from sparkmart.functions.utc import instant
 from sparkmart.operators.frames import any_of, literal_frame, union_all
-from sparkmart.quality.finders import duplicates, orphans, violating_groups
+from sparkmart.quality.finders import (
+    duplicates,
+    interval_faults,
+    orphan_share,
+    orphans,
+    violating_groups,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -162,6 +168,16 @@ def relationships(
     return TableCheck(test="relationships", column=column, find=find, weight="row_count")
 
 
+def mostly_resolved(column: str, to: str, max_pct: float, field: str | None = None) -> TableCheck:
+    """Fails once if over ``max_pct`` percent of the values are null or missing from ``to``."""
+
+    def find(rows: DataFrame, tables: Tables) -> DataFrame:
+        share = orphan_share(rows, column, tables[to], field or column, max_pct)
+        return share.where(F.col("status") != "pass").drop("status")
+
+    return TableCheck(test="mostly_resolved", column=column, find=find)
+
+
 def one_current_row(*key: str, current: str = "is_current") -> TableCheck:
     """Fails for each key of a history with more than one version that is ``current``."""
     return TableCheck(
@@ -171,6 +187,16 @@ def one_current_row(*key: str, current: str = "is_current") -> TableCheck:
     )
 
 
+def sound_intervals(*key: str, allow_gaps: bool = False) -> TableCheck:
+    """Fails for each version of a history that is empty, overlaps the next or leaves a gap."""
+
+    def find(rows: DataFrame, _: Tables) -> DataFrame:
+        faults = interval_faults(rows, key)
+        return faults.where(F.col("fault") != "gap") if allow_gaps else faults
+
+    return TableCheck(test="sound_intervals", column=",".join(key), find=find)
+
+
 def group_rule(
     test: str, group: Sequence[str], measures: Mapping[str, str], rule: str
 ) -> TableCheck:

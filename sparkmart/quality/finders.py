@@ -1,4 +1,4 @@
-"""Faults that only show across rows: duplicates, orphans and groups that break a rule."""
+"""Faults that only show across rows: duplicates, orphans, broken rules and broken histories."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.money import safe_divide
 from sparkmart.operators.frames import labelled, union_all
+from sparkmart.operators.sequences import Sequences, next_row
 
 
 def violating_groups(
@@ -66,6 +67,30 @@ def orphan_share(
     )
 
 
+def interval_faults(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Where a version does not hand over cleanly to its key's next one.
+
+    The ``fault`` from ``starts_at`` to ``ends_at`` is an ``empty`` version, a ``gap`` in which no
+    version is valid, or an ``overlap`` in which two are; one between open versions has no end.
+    """
+    begins, ends, following = F.col("valid_from"), F.col("valid_to"), F.col("_next.valid_from")
+
+    def fault(name: str, starts_at: Column, ends_at: Column) -> Column:
+        period = [starts_at.alias("starts_at"), ends_at.alias("ends_at")]
+        return F.struct(F.lit(name).alias("fault"), *period)
+
+    overlap = fault("overlap", following, F.least(ends, "_next.valid_to"))
+    found = (
+        F.when(ends <= begins, fault("empty", begins, ends))
+        .when(ends < following, fault("gap", ends, following))
+        .when(following.isNotNull() & ~ends.eqNullSafe(following), overlap)
+    )
+    validity = ["valid_from", "valid_to"]
+    versions = Sequences.of(history, key, validity).with_columns(_next=next_row(*validity)).rows
+    judged = versions.select(*key, found.alias("_fault"))
+    return judged.where(F.col("_fault").isNotNull()).select(*key, "_fault.*")
+
+
 def _references(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Each referenced value once. Counting before the join makes a hot value a single row."""
     known = parent.select(F.col(field).alias(column)).distinct().withColumn("_matched", F.lit(True))

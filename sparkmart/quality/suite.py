@@ -38,18 +38,19 @@ def failing_values(rows: DataFrame, checks: Sequence[RowCheck], record_id: str)
 
 
 def count_failures(
-    rows: DataFrame, checks: Sequence[RowCheck], default_severity: Severity = Severity.ERROR
+    rows: DataFrame, checks: Sequence[RowCheck], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per test its ``failures``, the ``total_rows`` and a ``status``, from one aggregation."""
+    """Per test and group its ``failures``, ``total_rows`` and ``status``, from one aggregation."""
 
     def result(check: RowCheck) -> Column:
         failures = F.count_if(check.fails())
-        blocks = F.lit((check.severity or default_severity) == Severity.ERROR)
+        blocks = F.lit(check.severity != Severity.WARN)
         status = _status(failures, blocks, F.lit(check.warn_above), F.lit(check.error_above))
         counts = [failures.alias("failures"), F.count("*").alias("total_rows")]
         return F.struct(*_label(check), *counts, status.alias("status"))
 
-    return rows.agg(F.array(*map(result, checks)).alias("results")).select(F.inline("results"))
+    results = rows.groupBy(*by).agg(F.array(*map(result, checks)).alias("_results"))
+    return results.select(*by, F.inline("_results"))
 
 
 @dataclass(frozen=True)

@@ -74,8 +74,8 @@ def partitions_holding(
 def stored_rows(table: Table, keys: DataFrame) -> DataFrame:
     """The table's rows whose key occurs in ``keys``."""
     key = table.spec.key
-    candidates = partitions_holding(table, keys, key) if _key_decides_partition(table, key) else None
-    return with_keys(table.read(candidates), keys, key)
+    searched = partitions_holding(table, keys, key) if _key_decides_partition(table, key) else None
+    return with_keys(table.read(searched), keys, key)
 
 
 @once_per_run
