@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from sparkmart.operators.skew import Splitting
 from sparkmart.sources.crm import CRM_TABLES
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes a key with a few dozen rows hot.
+FINE_SPLITTING = Splitting(rows_per_piece=10, min_pieces=3)
+
 
 def at(text: str) -> datetime:
     """A UTC instant from ISO text."""
@@ -37,9 +44,9 @@ def run_sql(source_dir: str | Path, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, source_dir: str | Path, query: str) -> None:
+def assert_matches_sql(result: pa.Table, source_dir: str | Path, query: str) -> None:
     """Compare names, types and rows. Doubles may differ by the order in which they were added."""
-    found, expected = _without_zones(frame.toArrow()), run_sql(source_dir, query)
+    found, expected = _without_zones(result), run_sql(source_dir, query)
     assert _columns(found) == _columns(expected)
     assert found.num_rows == expected.num_rows
     for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected), strict=True):
@@ -53,6 +60,25 @@ def final_plan(frame: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def files_under(location: str | Path, pattern: str = "*.parquet") -> set[Path]:
+    """The files below a local folder, which may be given as a URI."""
+    folder = Path(str(location).removeprefix("file:"))
+    return {path for path in folder.rglob(pattern) if path.is_file()}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
