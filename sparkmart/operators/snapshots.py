@@ -89,22 +89,28 @@ def advance_snapshot(
     """What becomes of the open versions after one run: those kept, those closed and the new ones.
 
     ``source`` has one row per key, and keys are not null. Both sides of the one join are therefore
-    unique, and versions that were closed earlier play no part. A key that the source lacks stays
-    open, unless ``close_missing_at`` is given.
+    unique, and versions that were closed earlier play no part.
+
+    A key that the source lacks stays open, unless ``close_missing_at`` is given. Keys that appear
+    are then dated by it too, so that one that returns does not overlap its closed version.
     """
-    candidates = first_versions(source, key, strategy)
+    # Most candidates open nothing, so ids are only worked out after the join.
+    candidates = first_versions(source, key, strategy).withColumn("version_id", F.lit(""))
     version = F.struct(*candidates.columns)
     pairs = open_versions.select(*key, version.alias("_old")).join(
         candidates.select(*key, version.alias("_new")), list(key), "full"
     )
     old, new = F.col("_old"), F.col("_new")
     opens = new.isNotNull() & (old.isNull() | strategy.supersedes(new, old, source.columns))
-    closes_at = F.when(opens, new["valid_from"])
-    if close_missing_at:
-        closes_at = closes_at.when(new.isNull(), instant(close_missing_at))
+    noticed_at = instant(close_missing_at) if close_missing_at else F.lit(None)
+    not_before = F.coalesce(old["valid_from"] + F.expr("INTERVAL 1 MICROSECOND"), noticed_at)
+    starts_at = F.greatest(new["valid_from"], not_before)
+    closes_at = F.when(opens, starts_at).when(new.isNull(), noticed_at)
     confirmed_at = F.greatest(old["source_updated_at"], F.when(~opens, new["source_updated_at"]))
     continued = old.withField("valid_to", closes_at).withField("source_updated_at", confirmed_at)
-    outcome = F.array(continued, F.when(opens, new))
+    opened = new.withField("valid_from", starts_at)
+    opened = opened.withField("version_id", version_id(key, starts_at))
+    outcome = F.array(continued, F.when(opens, opened))
     return (
         pairs.select(F.explode(outcome).alias("_version"))
         .where(F.col("_version").isNotNull())

@@ -1,7 +1,8 @@
 WITH times(source_table, column_name, record_id, value) AS (
     SELECT 'raw_contacts', 'created_at', contact_id, created_at FROM contacts
     UNION ALL SELECT 'raw_deals', 'created_at', deal_id, created_at FROM deals
-    UNION ALL SELECT 'raw_prescriptions', 'created_at', prescription_id, created_at FROM prescriptions
+    UNION ALL SELECT 'raw_prescriptions', 'created_at', prescription_id, created_at
+    FROM prescriptions
     UNION ALL
     SELECT 'raw_prescriptions', 'prescription_date', prescription_id, prescription_date::TIMESTAMP
     FROM prescriptions

@@ -18,7 +18,8 @@ counted AS (
 results(model, column_name, test, failures) AS (
     SELECT model, column_name, 'not_null', coalesce(max(n) FILTER (id IS NULL), 0)
     FROM counted GROUP BY ALL
-    UNION ALL SELECT model, column_name, 'unique', count(id) FILTER (n > 1) FROM counted GROUP BY ALL
+    UNION ALL SELECT model, column_name, 'unique', count(id) FILTER (n > 1)
+    FROM counted GROUP BY ALL
     UNION ALL SELECT 'stg_contacts', 'email', 'not_null', count(*) - count(email) FROM raw_contacts
     UNION ALL
     SELECT 'stg_contacts', 'country_code', 'not_null', count(*) - count(country_code)

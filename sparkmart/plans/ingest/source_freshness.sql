@@ -8,7 +8,7 @@ WITH loads(source_table, max_loaded_at, warn_after_hours, error_after_hours) AS
 ),
 judged AS (
     SELECT source_table, max_loaded_at,
-        floor(date_diff('microsecond', max_loaded_at, TIMESTAMP '2025-01-01 06:00:00') / 1e6)::BIGINT
+        floor(date_diff('microsecond', max_loaded_at, TIMESTAMP '2025-01-01 06:00') / 1e6)::BIGINT
             AS age_seconds,
         warn_after_hours, error_after_hours,
         CASE WHEN age_seconds <= warn_after_hours * 3600 THEN 'pass'

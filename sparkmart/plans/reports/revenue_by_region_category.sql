@@ -1,4 +1,6 @@
-WITH regions AS (SELECT coalesce(region, 'Other') AS region FROM country_codes UNION SELECT 'Other'),
+WITH regions AS (
+    SELECT coalesce(region, 'Other') AS region FROM country_codes UNION SELECT 'Other'
+),
 labels AS (
     SELECT coalesce(category_label, 'Other') AS label FROM product_categories UNION SELECT 'Other'
 ),

@@ -51,7 +51,7 @@ def orphans_by_column(child: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
 def orphan_share(
     child: DataFrame, column: str, parent: DataFrame, field: str, max_pct: float
 ) -> DataFrame:
-    """One row that warns if over ``max_pct`` percent of the references are null or unmatched."""
+    """One row that warns if over ``max_pct`` percent of the values are null or unmatched."""
     checked, unresolved = F.col("checked_rows"), F.col("orphan_rows")
     limit = Fraction(str(max_pct)) / 100
     over_limit = unresolved * limit.denominator > checked * limit.numerator

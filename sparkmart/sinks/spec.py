@@ -13,6 +13,8 @@ from sparkmart.quality.checks import Check
 from sparkmart.quality.contract import Contract
 
 WRITER = "_writer"
+# Values of these types come back unchanged from a folder name. The text 01 would come back as 1.
+_PARTITION_TYPES = ("date", "boolean", "tinyint", "smallint", "int", "bigint")
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,10 @@ class Partitioning:
         labels = {self.column: F.expr(self.expression)}
         if self.writers > 1:
             labels[WRITER] = F.pmod(F.hash(*(key or rows.columns)), F.lit(self.writers))
-        return rows.withColumns(labels)
+        grouped = rows.withColumns(labels)
+        if dict(grouped.dtypes)[self.column] not in _PARTITION_TYPES:
+            raise TypeError(f"{self.column} must be a date, integer or boolean to name folders")
+        return grouped
 
 
 @dataclass(frozen=True)

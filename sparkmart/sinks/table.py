@@ -50,6 +50,12 @@ class Write:
     partition_column: str | None = None
     partition_expression: str | None = None
 
+    @property
+    def subfolders(self) -> list[str]:
+        """Where its partitions lie, relative to its own folder."""
+        column = self.partition_column
+        return [f"/{column}={value}" if column else "" for value in self.partitions]
+
     def only(self, partitions: Collection[str]) -> Write:
         """The part that lies in the given partitions."""
         return replace(self, partitions=[p for p in self.partitions if p in partitions])
@@ -240,12 +246,7 @@ class Table:
         return f"{self._data}/_write={write.id}"
 
     def _scan(self, writes: Iterable[Write], columns: dict[str, str]) -> DataFrame:
-        partitioning = self.spec.partitioning
-        paths = [
-            self._folder(write) + (f"/{partitioning.column}={value}" if partitioning else "")
-            for write in writes
-            for value in write.partitions
-        ]
+        paths = [self._folder(write) + part for write in writes for part in write.subfolders]
         reader = self.spark.read.schema(column_definitions(columns)).option("basePath", self._data)
         return reader.parquet(*paths).selectExpr(*map(identifier, columns))
 
@@ -255,9 +256,9 @@ class Table:
     def _files_clause(self, writes: Sequence[Write]) -> str:
         pattern = f"{self._data}/_write={{{','.join(write.id for write in writes)}}}"
         files = f"parquet.{identifier(pattern)} WITH (basePath = {string_literal(self._data)})"
-        if self.spec.partitioning is None:
+        if writes[0].partition_column is None:
             return files
-        partition = _partition_text(identifier(self.spec.partitioning.column))
+        partition = _partition_text(identifier(writes[0].partition_column))
         live = [string_literal(f"{w.id}/{value}") for w in writes for value in w.partitions]
         return f"{files} WHERE concat(_write, '/', {partition}) IN ({', '.join(live)})"
 

@@ -27,7 +27,8 @@ def test_version_ids_differ_by_a_microsecond_but_not_by_time_zone(spark, frame):
     starts = [(1, at("2024-01-01")), (1, at("2024-01-01 00:00:00.000001"))]
 
     def ids():
-        return rows_of(frame("id int, since timestamp", *starts).select(version_id(["id"], "since")))
+        versions = frame("id int, since timestamp", *starts)
+        return rows_of(versions.select(version_id(["id"], "since")))
 
     here = ids()
     with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):

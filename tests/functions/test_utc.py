@@ -18,5 +18,6 @@ def test_calendar_parts_are_those_of_utc(spark, text):
 
 
 def test_a_datetime_without_zone_means_utc():
-    same = [datetime(2024, 1, 1), at("2024-01-01"), datetime.fromisoformat("2024-01-01T09:00+09:00")]
-    assert {utc.from_epoch_micros(utc.epoch_micros(moment)) for moment in same} == {at("2024-01-01")}
+    in_tokyo = datetime.fromisoformat("2024-01-01T09:00+09:00")
+    for moment in (datetime(2024, 1, 1), at("2024-01-01"), in_tokyo):
+        assert utc.from_epoch_micros(utc.epoch_micros(moment)) == at("2024-01-01")

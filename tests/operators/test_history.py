@@ -18,7 +18,7 @@ def day(number):
 
 
 def random_log():
-    """Key 0 holds a third of the rows. Edits are delivered again, with other values or as copies."""
+    """Key 0 holds a third of the rows. Edits come again, with other values or as copies."""
     rng = random.Random(5)
     rows = [
         (rng.choice([0, *rng.sample(range(1, 60), 2)]), day(rng.randrange(200)), loaded, stage)

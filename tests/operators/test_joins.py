@@ -69,12 +69,10 @@ def test_unmatched_facts_stay(frame, unknown_key):
 @pytest.mark.parametrize("splitting", [DEFAULT_SPLITTING, FINE_SPLITTING])
 def test_asof_join_matches_a_search_through_all_versions(frame, splitting):
     rng = random.Random(4)
-    starts = {(rng.choice([0, None, rng.randrange(30)]), 4 * rng.randrange(100)) for _ in range(300)}
-    versions = [(k, s, s + rng.choice([2, 4]), rng.choice([None, "x"])) for k, s in in_order(starts)]
-    events = [
-        (n, rng.choice([0, None, rng.randrange(35)]), rng.choice([None, *rng.sample(range(400), 9)]))
-        for n in range(600)
-    ]
+    keys, times = [0, None] * 30 + [*range(35)], [None] * 40 + [*range(400)]
+    starts = in_order({(rng.choice(keys[:-5]), 4 * rng.randrange(100)) for _ in range(300)})
+    versions = [(key, at, at + rng.choice([2, 4]), rng.choice([None, "x"])) for key, at in starts]
+    events = [(n, rng.choice(keys), rng.choice(times)) for n in range(600)]
 
     def valid(key, time):
         if key is not None and time is not None:

@@ -24,8 +24,8 @@ def test_each_task_sends_only_its_own_winners_to_the_shuffle(spark):
 
 
 def test_a_flagged_key_yields_its_latest_row_even_if_that_is_not_flagged(frame):
-    is_new = F.col("loaded") > 5
-    found = ranking.latest_of_flagged_keys(frame(LOG, *ROWS), ["id"], ["edited"], is_new, ["edited"])
+    log, is_new = frame(LOG, *ROWS), F.col("loaded") > 5
+    found = ranking.latest_of_flagged_keys(log, ["id"], ["edited"], is_new, ["edited"])
     assert rows_of(found) == [(2,)]
 
 

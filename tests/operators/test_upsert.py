@@ -9,7 +9,8 @@ COLUMNS = "id int, edited int, value string"
 
 def test_every_key_gets_its_winner_and_its_action(frame):
     stored = frame(COLUMNS, *[(key, 5, "old") for key in (None, 1, 2, 3, 4)])
-    batch = frame(COLUMNS, (None, 6, None), (1, 5, "tie"), (2, 4, "late"), (3, 5, "old"), (5, 1, ""))
+    rows = [(None, 6, None), (1, 5, "tie"), (2, 4, "late"), (3, 5, "old"), (5, 1, "")]
+    batch = frame(COLUMNS, *rows)
     assert rows_of(upsert(stored, batch, ["id"], newer_by=["edited"])) == [
         (None, 6, None, "updated"),
         (1, 5, "tie", "updated"),

@@ -1,0 +1,95 @@
+import pytest
+
+from sparkmart import Partitioning, TableSpec
+from sparkmart.operators.history import history_from_extracts
+from sparkmart.operators.snapshots import ByColumns, ByTimestamp
+from sparkmart.sinks.versioning import apply_extracts, fit_in_edits, take_snapshot
+from tests.support import at, rows_of, visible_rows
+
+SOURCE = "id int, stage string, edited timestamp"
+VERSION = ["id", "valid_from", "valid_to", "stage"]
+
+
+def day(number):
+    return at(f"2024-01-{number:02}")
+
+
+@pytest.fixture
+def table(warehouse):
+    return warehouse.table(TableSpec("history", partitioning=Partitioning.by_open_versions()))
+
+
+def test_only_a_later_timestamp_opens_a_version_whatever_the_values(table, frame):
+    for stage, edited in [("a", 2), ("same time", 2), ("older", 1), ("a", 3)]:
+        take_snapshot(table, frame(SOURCE, (1, stage, day(edited))), ["id"], ByTimestamp("edited"))
+    assert rows_of(table.read(), *VERSION) == [(1, day(2), day(3), "a"), (1, day(3), None, "a")]
+    assert table.read().select("version_id").distinct().count() == 2
+
+
+def test_only_a_checked_column_opens_a_version_and_null_counts_as_a_value(table, frame):
+    for run, stage in enumerate(["a", "a", None, None], start=1):
+        strategy = ByColumns(day(10 + run), ["stage"])
+        take_snapshot(table, frame(SOURCE, (1, stage, day(run))), ["id"], strategy)
+    assert rows_of(table.read(), *VERSION) == [(1, day(11), day(13), "a"), (1, day(13), None, None)]
+
+
+def test_a_state_older_than_one_that_left_no_version_is_still_ignored(table, frame):
+    for run, (stage, edited) in enumerate([("a", 1), ("a", 5), ("late", 3), ("b", 5)], start=1):
+        strategy = ByColumns(day(10 + run), ["stage"], updated_at="edited")
+        take_snapshot(table, frame(SOURCE, (1, stage, day(edited))), ["id"], strategy)
+    assert rows_of(table.read(), *VERSION) == [(1, day(11), day(14), "a"), (1, day(14), None, "b")]
+
+
+def test_missing_keys_close_only_on_request_and_closed_files_are_never_rewritten(table, frame):
+    strategy = ByTimestamp("edited")
+    take_snapshot(table, frame(SOURCE, (1, "a", day(1))), ["id"], strategy)
+    take_snapshot(table, frame(SOURCE), ["id"], strategy)
+    assert rows_of(table.read(), "valid_to") == [(None,)]
+    take_snapshot(table, frame(SOURCE), ["id"], strategy, close_missing_at=day(4))
+    closed_files = set(table.read().inputFiles())
+    take_snapshot(table, frame(SOURCE, (2, "b", day(5))), ["id"], strategy)
+    assert rows_of(table.read(), *VERSION) == [(1, day(1), day(4), "a"), (2, day(5), None, "b")]
+    assert closed_files < set(table.read().inputFiles())
+
+
+def test_a_key_that_returns_unedited_does_not_overlap_its_closed_version(table, frame):
+    source, strategy = frame(SOURCE, (1, "a", day(1))), ByTimestamp("edited")
+    for run_day, rows in [(2, source), (3, frame(SOURCE)), (4, source), (5, source)]:
+        take_snapshot(table, rows, ["id"], strategy, close_missing_at=day(run_day))
+    assert rows_of(table.read(), *VERSION) == [(1, day(1), day(3), "a"), (1, day(4), None, "a")]
+
+
+def test_a_snapshot_needs_its_open_versions_apart(warehouse, frame):
+    with pytest.raises(ValueError, match="by_open_versions"):
+        take_snapshot(warehouse.table(TableSpec("t")), frame(SOURCE), ["id"], ByTimestamp("edited"))
+
+
+def test_extracts_applied_in_steps_equal_all_at_once(table, frame):
+    listed = {1: "aaba", 2: "a-a-", 3: "--aa", 4: "aa--"}
+    rows = [
+        (key, stage, day(number))
+        for key, stages in listed.items()
+        for number, stage in enumerate(stages, start=1)
+        if stage != "-"
+    ]
+    extracts = frame(SOURCE, *rows)
+    for last in (2, 3, 3, 4):
+        arrived = extracts.where(extracts.edited <= day(last))
+        apply_extracts(table, arrived, ["id"], "edited", close_missing=True)
+    at_once = history_from_extracts(extracts, ["id"], "edited", close_missing=True)
+    assert visible_rows(table) == rows_of(at_once)
+    assert table.version.number == 3
+
+
+def test_a_late_edit_shortens_the_version_before_it(warehouse, frame):
+    table, columns = warehouse.table(TableSpec("history")), f"{SOURCE}, loaded int"
+    first = frame(columns, (1, "a", day(1), 1), (1, "c", day(3), 5), (2, "x", day(1), 1))
+    late = frame(columns, (1, "b", day(2), 6), (1, "superseded", day(3), 4))
+    for batch in (first, late, late):
+        fit_in_edits(table, batch, ["id"], "edited", "loaded")
+    assert rows_of(table.read(), *VERSION) == [
+        (1, day(1), day(2), "a"),
+        (1, day(2), day(3), "b"),
+        (1, day(3), None, "c"),
+        (2, day(1), None, "x"),
+    ]

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.operators.skew import Splitting
+from sparkmart.sinks.table import Table
 from sparkmart.sources.crm import CRM_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,6 +32,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def visible_rows(table: Table) -> list[tuple]:
+    """What readers see of a table. A new handle and the catalog must agree on it."""
+    rows = rows_of(Table(table.spec, table.relation).read())
+    assert rows_of(table.spark.table(table.relation.sql_name)) == rows
+    return rows
+
+
 def in_order(rows: Any) -> list[tuple]:
     """Rows in the order that ``rows_of`` gives."""
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
