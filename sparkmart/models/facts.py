@@ -64,9 +64,10 @@ def counted_deals(sources: Sources, min_deal_amount: float = MIN_DEAL_AMOUNT) ->
     return STG_DEALS.current(sources).where(is_counted(min_deal_amount))
 
 
-def null_count(*keys: str) -> Column:
-    """How many of a fact's foreign keys are unresolved. It falls when a late parent arrives."""
-    return sum(F.col(key).isNull().cast("int") for key in keys)
+def awaited_parents(**ids: str) -> Column:
+    """How many of the named keys are null although their id is set. It falls as parents arrive."""
+    waits = [F.isnull(key) & F.isnotnull(business_id) for key, business_id in ids.items()]
+    return sum(is_awaited.cast("int") for is_awaited in waits)
 
 
 def with_deal_keys(deals: DataFrame, patients: DataFrame, stages: DataFrame) -> DataFrame:
@@ -165,32 +166,31 @@ FCT_PRESCRIPTION = Model(
 )
 
 
-def priced_prescriptions(prescriptions: DataFrame, products: DataFrame) -> DataFrame:
-    """Each prescription with its product's key and latest price, and the exact ``revenue``."""
+def with_revenue(prescriptions: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product's key and latest price from staged rows, and the exact ``revenue``."""
     prices = STG_PRODUCTS.latest(products).select(
         "product_id",
         surrogate_key("product_id").alias("product_key"),
         "price",
         to_money(F.col("price")).alias("unit_price"),
     )
-    return (
-        STG_PRESCRIPTIONS.latest(prescriptions)
-        .join(prices, "product_id", "left")
-        .withColumn("revenue", to_money(F.col("quantity") * F.col("unit_price")))
-    )
+    revenue = to_money(F.col("quantity") * F.col("unit_price"))
+    return prescriptions.join(prices, "product_id", "left").withColumn("revenue", revenue)
 
 
 def prescription_revenue(sources: Sources) -> DataFrame:
-    """``priced_prescriptions`` straight from the raw tables."""
-    return priced_prescriptions(STG_PRESCRIPTIONS.compute(sources), STG_PRODUCTS.compute(sources))
+    """The current prescriptions ``with_revenue``."""
+    return with_revenue(STG_PRESCRIPTIONS.current(sources), STG_PRODUCTS.compute(sources))
 
 
 def fct_revenue(
     prescriptions: DataFrame, products: DataFrame, patients: DataFrame, doctors: DataFrame
 ) -> DataFrame:
     """Revenue per prescription. No key is null, so inner joins in reports lose no revenue."""
-    priced = priced_prescriptions(prescriptions, products).fillna(UNKNOWN_MEMBER, ["product_key"])
-    return with_prescription_keys(priced, patients, doctors, UNKNOWN_MEMBER).select(
+    current = STG_PRESCRIPTIONS.latest(prescriptions)
+    keyed = with_prescription_keys(current, patients, doctors, UNKNOWN_MEMBER)
+    priced = with_revenue(keyed, products).fillna(UNKNOWN_MEMBER, ["product_key"])
+    return priced.select(
         "prescription_id",
         "patient_key",
         "doctor_key",
@@ -226,13 +226,11 @@ FCT_REVENUE = Model(
 )
 
 
-def ticket_outcomes(tickets: DataFrame, stages: DataFrame) -> DataFrame:
-    """Each ticket's latest state, with ``is_closed`` from its stage and its ``sla_days``."""
-    return (
-        STG_TICKETS.latest(tickets)
-        .join(with_stage_id(stages).select("stage_id", "is_closed"), "stage_id", "left")
-        .withColumn("sla_days", F.datediff(utc_date("resolved_at"), utc_date("created_at")))
-    )
+def with_outcome(tickets: DataFrame, stages: DataFrame) -> DataFrame:
+    """Add to tickets ``is_closed`` from their stage, and their ``sla_days``."""
+    flags = with_stage_id(stages).select("stage_id", "is_closed")
+    sla_days = F.datediff(utc_date("resolved_at"), utc_date("created_at"))
+    return tickets.join(flags, "stage_id", "left").withColumn("sla_days", sla_days)
 
 
 def fct_cs_ticket(tickets: DataFrame, doctors: DataFrame, stages: DataFrame) -> DataFrame:
@@ -241,7 +239,8 @@ def fct_cs_ticket(tickets: DataFrame, doctors: DataFrame, stages: DataFrame) ->
     days = F.col("sla_days")
     bucket = F.when(days <= SAME_DAY_LIMIT, same_day).when(days <= ON_TIME_LIMIT, on_time)
     owners = KeyLookup(doctors, "owner_id", "doctor_key", dimension_id="doctor_id")
-    return resolve_keys(ticket_outcomes(tickets, stages), ["ticket_id"], [owners]).select(
+    owned = resolve_keys(STG_TICKETS.latest(tickets), ["ticket_id"], [owners])
+    return with_outcome(owned, stages).select(
         "ticket_id",
         F.col("doctor_key").alias("owner_key"),
         "priority",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.money import safe_divide, sum_amount
 from sparkmart.functions.utc import utc_month
 from sparkmart.models.dimensions import DIM_PATIENT, DIM_STAGE
-from sparkmart.models.facts import FCT_DEAL, FCT_PRESCRIPTION, ON_TIME_LIMIT, ticket_outcomes
+from sparkmart.models.facts import FCT_DEAL, FCT_PRESCRIPTION, ON_TIME_LIMIT, with_outcome
 from sparkmart.models.lookups import COUNTRY_CODES
 from sparkmart.models.model import Layer, Model, documented
 from sparkmart.models.staging import PERSONAL_DATA, STG_PRESCRIPTIONS, STG_TICKETS
@@ -117,7 +117,7 @@ MRT_COUNTRY_SUMMARY = Model(
 def mrt_cs_tickets(tickets: DataFrame, stages: DataFrame) -> DataFrame:
     """Support load and punctuality per month of creation and owner."""
     return (
-        ticket_outcomes(tickets, stages)
+        with_outcome(STG_TICKETS.latest(tickets), stages)
         .groupBy(utc_month("created_at").alias("month"), "owner_id")
         .agg(
             F.count("*").alias("ticket_count"),

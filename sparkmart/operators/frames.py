@@ -37,6 +37,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Narrow rows as a broadcast constant if there are few enough, and otherwise as they are.
+
+    Spark learns the size of an aggregate only after it has shuffled the other side of the join.
+    """
+    first = rows.limit(max_rows + 1).toArrow()
+    if first.num_rows > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(first, rows.schema))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import instant
+from sparkmart.operators.frames import broadcast_if_small
 from sparkmart.operators.sequences import Sequences, next_row, previous_row, row_number
 from sparkmart.operators.skew import DEFAULT_SPLITTING, Splitting
 
@@ -125,11 +126,9 @@ def _departures(sightings: DataFrame, key: Sequence[str]) -> DataFrame:
     Carried-over versions have a null ``_extract``, which sorts before the first real one.
     """
     times = sightings.select(F.col("_extract").alias("_time")).distinct()
-    schedule = (
-        Sequences.of(times.withColumn("_series", F.lit(0)), ["_series"], ["_time"])
-        .with_columns(_next=next_row("_time"))
-        .rows.where(F.col("_next").isNotNull())
-    )
-    return sightings.join(schedule, F.col("_extract").eqNullSafe(F.col("_time"))).select(
-        *key, F.col("_next._time").alias("valid_from"), F.lit(False).alias("_present")
-    )
+    in_order = Sequences.of(times.withColumn("_series", F.lit(0)), ["_series"], ["_time"])
+    followed = in_order.with_columns(_next=next_row("_time")).rows.where(F.isnotnull("_next"))
+    schedule = followed.select("_time", F.col("_next._time").alias("_next_time"))
+    timed = sightings.join(broadcast_if_small(schedule), F.equal_null("_extract", "_time"))
+    departure = [F.col("_next_time").alias("valid_from"), F.lit(False).alias("_present")]
+    return timed.select(*key, *departure)

@@ -33,14 +33,14 @@ def name_columns(values: Sequence[str]) -> dict[str, str]:
 
 
 def pivot_counts(
-    rows: DataFrame, group: Sequence[str], column: str, legend: Mapping[str, str]
+    counts: DataFrame, group: Sequence[str], column: str, legend: Mapping[str, str], count: str
 ) -> DataFrame:
-    """One row per group, with the number of its rows for each value of the legend."""
+    """One row per group, with the sum of ``count`` for each value of the legend, or else 0."""
     if not legend:
-        return rows.select(*group).distinct()
+        return counts.select(*group).distinct()
     values = F.lit(list(legend.values()))
-    numbered = rows.withColumn("_value_no", F.array_position(values, F.col(column)))
-    wide = numbered.groupBy(*group).pivot("_value_no", list(range(1, len(legend) + 1))).count()
+    numbered = counts.withColumn("_value_no", F.array_position(values, F.col(column)))
+    wide = numbered.groupBy(*group).pivot("_value_no", list(range(1, len(legend) + 1))).sum(count)
     return wide.toDF(*group, *legend).fillna(0, list(legend))
 
 

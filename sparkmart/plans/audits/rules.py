@@ -17,7 +17,7 @@ from sparkmart.models.facts import (
     MEDICATION_TYPES,
     TICKET_PRIORITIES,
     prescription_revenue,
-    ticket_outcomes,
+    with_outcome,
 )
 from sparkmart.models.staging import (
     STG_CONTACTS,
@@ -109,7 +109,7 @@ def dq_ticket_rules(
 ) -> DataFrame:
     """List the tickets resolved too early or implausibly late, or closed without a resolution."""
     sources = crm_sources(spark, source_dir)
-    tickets = ticket_outcomes(STG_TICKETS.compute(sources), STG_STAGES.compute(sources))
+    tickets = with_outcome(STG_TICKETS.current(sources), STG_STAGES.compute(sources))
     rules = [
         checks.expression_is_true("resolved_after_created", "resolved_at > created_at"),
         checks.values_between("sla_days", 0, MAX_SLA_DAYS).named("sla_days_in_range"),

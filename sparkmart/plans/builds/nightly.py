@@ -16,14 +16,14 @@ from sparkmart.models.facts import (
     DEAL_COLUMNS,
     FCT_DEAL,
     MIN_DEAL_AMOUNT,
+    awaited_parents,
     is_counted,
-    null_count,
     with_deal_keys,
 )
 from sparkmart.models.marts import MRT_COUNTRY_SUMMARY
-from sparkmart.models.model import merged_by_id
-from sparkmart.models.staging import EDIT_ORDER, STG_DEALS
-from sparkmart.operators.frames import literal_frame, union_all
+from sparkmart.models.model import documented
+from sparkmart.models.staging import STG_DEALS
+from sparkmart.operators.frames import cached, literal_frame, union_all
 from sparkmart.plans.history.snapshots import SNAP_PATIENTS, snapshot_patients
 from sparkmart.plans.schedule import JULY, NEW_YEAR, OCTOBER, loaded_until
 from sparkmart.session import in_parallel
@@ -41,11 +41,14 @@ PATIENTS = replace(
     DIM_PATIENT.spec, key=["contact_id"], partitioning=Partitioning.by_id_range("contact_id")
 )
 DEALS = replace(FCT_DEAL.spec, partitioning=Partitioning.by_id_range("deal_id"))
-DEAL_STATES = merged_by_id(
-    "int_deal_state",
-    "One row per deal, counted or not, so that a late old state cannot revive a dropped deal.",
-    "deal_id",
+PARKED_DEALS = documented(
+    "int_deal_parked",
+    "One row per deal that waits for its patient or stage, or that is not counted and must not be"
+    " revived by a late, older state.",
+    ["deal_id"],
 )
+# A batch was loaded after the stored rows and so rightly wins ties; no load time need be stored.
+_EDITED = ("updated_at",)
 _REPORT = (
     "run_at timestamp_ltz, country_code string, contact_count bigint, deal_count bigint,"
     " total_deal_amount double"
@@ -69,10 +72,7 @@ class NightlyRun:
         """Returns the mart as this run published it. Stale sources raise before any change."""
         with self.warehouse.audit.record(self.run_at.isoformat(), "nightly_run") as entry:
             require_recent_loads(self.sources, ["raw_contacts", "raw_deals"], self.run_at)
-            patients, deal_states, _ = in_parallel(
-                self.sources.spark, self._merge_patients, self._merge_deal_states, self._snapshot
-            )
-            mart = self._replace_mart(patients, self._merge_deals(deal_states, patients))
+            mart, _ = in_parallel(self.sources.spark, self._refresh_star, self._snapshot)
             entry.row_count = mart.count()
         return mart
 
@@ -87,44 +87,48 @@ class NightlyRun:
     def _new_to(self, table: Table) -> Sources:
         return self.sources.loaded_between(loaded_until(table), self.run_at)
 
+    def _refresh_star(self) -> DataFrame:
+        patients = self._merge_patients()
+        return self._replace_mart(patients, self._merge_deals(patients))
+
     def _merge_patients(self) -> DataFrame:
         table = self.warehouse.table(PATIENTS)
-        batch = DIM_PATIENT.compute(self._new_to(table))
         if table.version.last_run is None:
-            table.replace(batch, run=self._mark)
-        else:
-            # The batch was loaded after all stored rows, so it rightly wins ties.
-            merge(table, batch, order_by=None, newer_by=["updated_at"], run=self._mark)
-        return table.read()
-
-    def _merge_deal_states(self) -> DataFrame:
-        table = self.warehouse.table(DEAL_STATES)
-        batch = STG_DEALS.current(self._new_to(table)).drop("amount_or_zero")
-        merge(table, batch, order_by=None, newer_by=EDIT_ORDER, run=self._mark)
+            table.start_over()
+        batch = DIM_PATIENT.compute(self._new_to(table))
+        merge(table, batch, order_by=None, newer_by=_EDITED, run=self._mark)
         return table.read()
 
     def _snapshot(self) -> None:
         table = self.warehouse.table(SNAP_PATIENTS)
         snapshot_patients(table, self._new_to(table), self._mark)
 
-    def _merge_deals(self, states: DataFrame, patients: DataFrame) -> DataFrame:
-        """Rework the edited deals, and those whose missing patient or stage has now arrived."""
-        table = self.warehouse.table(DEALS)
-        stages, counts = DIM_STAGE.compute(self._seen), is_counted(self.min_deal_amount)
-        if table.version.last_run is None:
-            facts = with_deal_keys(states.where(counts), patients, stages)
-            table.replace(facts.select(*DEAL_COLUMNS), run=self._mark)
-        elif not table.has_run(self._mark):
-            is_edited = F.col("loaded_at") >= instant(loaded_until(table))
-            lacking = null_count(*DEALS.foreign_keys)
-            unresolved = table.read().where(lacking > 0).select("deal_id", lacking.alias("_lacked"))
-            waiting = states.where(~is_edited).join(unresolved, "deal_id")
-            candidates = states.where(is_edited).unionByName(waiting, allowMissingColumns=True)
-            resolved = with_deal_keys(candidates, patients, stages)
-            changed = resolved.where(is_edited | (lacking < F.col("_lacked"))).select(*DEAL_COLUMNS)
-            drops_out = ~counts.eqNullSafe(True)
-            merge(table, changed, order_by=None, delete_where=drops_out, run=self._mark)
-        return table.read()
+    def _merge_deals(self, patients: DataFrame) -> DataFrame:
+        """Merge the edited deals, and the parked ones whose patient or stage has now arrived.
+
+        The parked deals are stored last and decide what is new. If a run stops just before, the
+        next one merges the same loads into the fact again, which is harmless.
+        """
+        fact, parked = self.warehouse.table(DEALS), self.warehouse.table(PARKED_DEALS)
+        if not fact.has_run(parked.version.last_run):
+            # The fact is new, was rolled back or comes from a full build.
+            fact.start_over()
+            parked.start_over()
+        if parked.has_run(self._mark):
+            return fact.read()
+        log = STG_DEALS.compute(self._new_to(parked)).drop("amount_or_zero")
+        log = log.withColumn("awaited", F.lit(None).cast("int"))
+        if parked.exists:
+            log = log.unionByName(parked.read())
+        deals = with_deal_keys(STG_DEALS.latest(log), patients, DIM_STAGE.compute(self._seen))
+        awaited = awaited_parents(patient_key="contact_id", pipeline_stage_key="pipeline_stage_id")
+        drops_out = ~is_counted(self.min_deal_amount).eqNullSafe(True)
+        with cached(deals):
+            changed = deals.where(~awaited.eqNullSafe(F.col("awaited"))).select(*DEAL_COLUMNS)
+            merge(fact, changed, None, newer_by=_EDITED, delete_where=drops_out, run=self._mark)
+            to_park = deals.where(drops_out | (awaited > 0)).withColumn("awaited", awaited)
+            parked.replace(to_park[log.columns].hint("rebalance", "deal_id"), run=self._mark)
+        return fact.read()
 
     def _replace_mart(self, patients: DataFrame, deals: DataFrame) -> DataFrame:
         table = self.warehouse.table(MRT_COUNTRY_SUMMARY.spec)

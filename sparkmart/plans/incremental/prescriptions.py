@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import from_epoch_micros, utc_date
 from sparkmart.models.dimensions import key_maps
-from sparkmart.models.facts import null_count, with_prescription_keys
+from sparkmart.models.facts import awaited_parents, with_prescription_keys
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import LOAD_ORDER, STG_PRESCRIPTIONS
 from sparkmart.plans.schedule import LOAD_RUNS, Schedule, loaded_until
@@ -54,20 +54,17 @@ def inc_prescription_fact(
     ids = ["prescription_id", "contact_id", "owner_id"]
     keys = ["patient_key", "doctor_key"]
     measures = ["prescription_date", "dosage_amount", "quantity"]
-    is_waiting = (F.col("contact_id").isNotNull() & F.col("patient_key").isNull()) | (
-        F.col("owner_id").isNotNull() & F.col("doctor_key").isNull()
-    )
-    lacking = null_count(*keys)
+    awaited = awaited_parents(patient_key="contact_id", doctor_key="owner_id")
     watched = ["raw_prescriptions", "raw_contacts", "raw_owners"]
     for run in schedule.pending(table, crm_sources(spark, source_dir), *watched):
-        loaded = STG_PRESCRIPTIONS.compute(run.batch).withColumn("_lacked", F.lit(None).cast("int"))
-        rows = loaded.select(*ids, *measures, "loaded_at", run.stamp("source_run"), "_lacked")
+        loaded = STG_PRESCRIPTIONS.compute(run.batch).withColumn("awaited", F.lit(None).cast("int"))
+        rows = loaded.select(*ids, *measures, "loaded_at", run.stamp("source_run"), "awaited")
         if table.exists:
-            waiting = table.read().where(is_waiting).withColumn("_lacked", lacking)
+            waiting = table.read().where(awaited > 0).withColumn("awaited", awaited)
             rows = rows.unionByName(waiting[rows.columns])
         patients, doctors = key_maps(run.seen).values()
         resolved = with_prescription_keys(STG_PRESCRIPTIONS.latest(rows), patients, doctors)
-        new_or_repaired = resolved.where(~lacking.eqNullSafe(F.col("_lacked"))).drop("_lacked")
+        new_or_repaired = resolved.where(~awaited.eqNullSafe(F.col("awaited"))).drop("awaited")
         merge(table, new_or_repaired, order_by=None, run=run.mark)
     return table.read()[["prescription_key", "prescription_id", *keys, *measures, "source_run"]]
 

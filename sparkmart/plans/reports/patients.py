@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkmart.models.facts import MEDICATION_TYPES
 from sparkmart.models.model import documented
 from sparkmart.models.staging import STG_CONTACTS, STG_DEALS, STG_PRESCRIPTIONS
-from sparkmart.operators.frames import labelled, literal_frame, union_all
+from sparkmart.operators.frames import cached, labelled, literal_frame, union_all
 from sparkmart.operators.pivot import discover_values, name_columns, pivot_counts, unpivot_counts
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
@@ -86,12 +86,13 @@ def pivot_discovered_values(
     A legend table and the column comments say what each column counts. Returns the cells as rows.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    group, column = ["owner_id"], "medication_type"
+    group, column, count = ["owner_id"], "medication_type", "prescription_count"
     rows = STG_PRESCRIPTIONS.current(crm_sources(spark, source_dir)).dropna(subset=[*group, column])
-    legend = name_columns(discover_values(rows, column))
-    docs = {name: f"Prescriptions of type {value!r}." for name, value in legend.items()}
-    spec = replace(MEDICATION_MIX, column_docs={**MEDICATION_MIX.column_docs, **docs})
-    wide = warehouse.publish(spec, pivot_counts(rows, group, column, legend))
+    with cached(rows.groupBy(*group, column).agg(F.count("*").alias(count))) as counts:
+        legend = name_columns(discover_values(counts, column))
+        docs = {name: f"Prescriptions of type {value!r}." for name, value in legend.items()}
+        spec = replace(MEDICATION_MIX, column_docs={**MEDICATION_MIX.column_docs, **docs})
+        wide = warehouse.publish(spec, pivot_counts(counts, group, column, legend, count))
     entries = literal_frame(spark, legend.items(), f"column_name string, {column} string")
     warehouse.publish(MEDICATION_LEGEND, entries)
-    return unpivot_counts(wide, group, column, legend, "prescription_count")
+    return unpivot_counts(wide, group, column, legend, count)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.money import safe_divide, sum_money, to_money
 from sparkmart.models.dimensions import DIM_PRODUCT
-from sparkmart.models.facts import prescription_revenue
+from sparkmart.models.facts import prescription_revenue, with_revenue
 from sparkmart.models.lookups import COUNTRY_CODES, PRODUCT_CATEGORIES
-from sparkmart.models.staging import STG_CONTACTS, STG_PRODUCTS
+from sparkmart.models.staging import STG_CONTACTS, STG_PRESCRIPTIONS, STG_PRODUCTS
 from sparkmart.operators.frames import literal_frame
 from sparkmart.operators.joins import lookup_join
 from sparkmart.operators.periods import date_spine
@@ -100,6 +100,7 @@ def _totals(sales: DataFrame, *group: str) -> DataFrame:
 
 def _regional_sales(sources: Sources) -> DataFrame:
     """Priced prescriptions with their patient's ``region``, or null where it is not known."""
-    homes = STG_CONTACTS.current(sources).select("contact_id", "country_code")
-    sales = lookup_join(prescription_revenue(sources), ["prescription_id"], {"contact_id": homes})
+    homes = {"contact_id": STG_CONTACTS.current(sources).select("contact_id", "country_code")}
+    located = lookup_join(STG_PRESCRIPTIONS.current(sources), ["prescription_id"], homes)
+    sales = with_revenue(located, STG_PRODUCTS.compute(sources))
     return sales.join(COUNTRY_CODES.compute(sources), "country_code", "left")

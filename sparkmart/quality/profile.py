@@ -16,7 +16,6 @@ from sparkmart.operators.periods import date_series
 
 # 2**15 registers give a relative standard error of about 0.6 percent.
 _HLL_BITS = 15
-# Per-task sketches are merged in this many groups first, so that no task receives them all.
 _SKETCH_MERGE_GROUPS = 256
 
 
@@ -78,8 +77,10 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str], period: str) ->
             F.hll_sketch_estimate(merged).alias("distinct_estimate"),
         )
 
-    per_period = rows.groupBy(period).agg(
-        F.count("*").alias("_rows"), *[sketch(name).alias(name) for name in columns]
+    per_period = (
+        rows.withColumn("_group", _merge_group())
+        .groupBy(period, "_group")
+        .agg(F.count("*").alias("_rows"), *[sketch(name).alias(name) for name in columns])
     )
     total_even_if_empty = literal_frame(rows.sparkSession, [(0,)], "_rows bigint")
     return (
@@ -108,7 +109,7 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     cells, as_seconds = _cells(rows, columns, F.unix_seconds)
     return (
         cells.where(F.col("value").isNotNull())
-        .withColumn("_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        .withColumn("_group", _merge_group())
         .groupBy("column_name", "_group")
         .agg(
             F.count("*").alias("non_null_rows"),
@@ -182,6 +183,11 @@ def late_arrivals(
     )
 
 
+def _merge_group() -> Column:
+    """The tasks' sketches are merged in groups first, so that no task receives them all."""
+    return F.spark_partition_id() % _SKETCH_MERGE_GROUPS
+
+
 def _cells(
     rows: DataFrame, columns: Sequence[str], time_as_number: Callable[[str], Column]
 ) -> tuple[DataFrame, Column]:

@@ -141,9 +141,7 @@ def merge(
     touched = partitions_holding(table, batch, key) if keeps_columns else table.partitions
     stored = conform(table.read(touched) if touched else rows.limit(0), columns)
 
-    # Id ranges fall into small, even groups, so the merge's shuffle can also arrange the files.
-    gathered = bool(partitioning and partitioning.writers > 1 and not table.spec.cluster_by)
-    gathered = gathered and _key_decides_partition(table, key)
+    gathered = _merge_can_arrange_files(table)
     if gathered:
         stored, rows = (partitioning.with_groups(side, key) for side in (stored, rows))
     merged = upsert(stored, rows, key, newer_by, audited, partitioning.groups if gathered else ())
@@ -229,6 +227,13 @@ def _key_decides_partition(table: Table, key: Sequence[str]) -> bool:
     return table.spec.partitioning is None or table.spec.partitioning.source in key
 
 
+def _merge_can_arrange_files(table: Table) -> bool:
+    """Id ranges fall into small, even groups, by which one shuffle serves both merge and write."""
+    spec = table.spec
+    is_by_id_range = spec.partitioning is not None and spec.partitioning.writers > 1
+    return is_by_id_range and not spec.cluster_by and _key_decides_partition(table, spec.key)
+
+
 def _require_key(table: Table, key: Sequence[str]) -> None:
     if not key:
         raise ValueError(f"{table.spec.name} has no key to match rows by")

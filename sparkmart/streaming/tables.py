@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.functions.utc import micros, micros_between
-from sparkmart.models.facts import priced_prescriptions
+from sparkmart.models.facts import with_revenue
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import (
     EDIT_ORDER,
@@ -88,7 +88,7 @@ def total_daily_revenue(feed: Feed, products: DataFrame, warehouse: Warehouse) -
     details, totals = warehouse.table(LIVE_PRESCRIPTIONS), warehouse.table(LIVE_DAILY_REVENUE)
 
     def apply(batch: DataFrame) -> None:
-        priced = priced_prescriptions(batch, products)
+        priced = with_revenue(STG_PRESCRIPTIONS.latest(batch), products)
         sales = priced.select("prescription_id", "prescription_date", "revenue", *LOAD_ORDER)
         merge(details, sales, order_by=None, newer_by=LOAD_ORDER)
         dated = "prescription_date IS NOT NULL"

@@ -1,8 +1,8 @@
 import pytest
 
-from sparkmart.operators.frames import all_columns_except, cached, conform
+from sparkmart.operators.frames import all_columns_except, broadcast_if_small, cached, conform
 from sparkmart.operators.matching import with_keys, without_keys
-from tests.support import rows_of
+from tests.support import NO_BROADCAST, configured, final_plan, rows_of
 
 
 def test_conform_orders_casts_fills_and_drops(frame):
@@ -25,6 +25,14 @@ def test_the_cache_is_released_after_an_error(spark):
     assert not rows.is_cached
 
 
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(9, False), (10, True)])
+def test_only_rows_within_the_bound_are_broadcast(spark, max_rows, is_broadcast):
+    with configured(spark, NO_BROADCAST):
+        joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
+        assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+        assert joined.count() == 10
+
+
 def test_matching_treats_null_as_a_key_and_never_multiplies_rows(frame):
     rows = frame("id int, n int", (1, 1), (1, 2), (None, 3), (2, 4))
     keys = frame("id int", (1,), (1,), (None,))

@@ -9,7 +9,7 @@ VALUES = ["tablet", "Tablet", " tablet", "", "a.b`c", "é" * 500]
 def test_values_that_look_alike_survive_the_trip_through_a_wide_table(frame):
     rows = frame("owner int, kind string", *[(1, value) for value in VALUES], (2, ""), (2, ""))
     legend = name_columns(discover_values(rows, "kind"))
-    wide = pivot_counts(rows, ["owner"], "kind", legend)
+    wide = pivot_counts(rows.selectExpr("*", "1 AS n"), ["owner"], "kind", legend, "n")
     assert len({name.lower() for name in wide.columns}) == 1 + len(VALUES)
     expected = [(1, v, 1) for v in VALUES] + [(2, v, 0 if v else 2) for v in VALUES]
     assert rows_of(unpivot_counts(wide, ["owner"], "kind", legend, "n")) == in_order(expected)

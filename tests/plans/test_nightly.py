@@ -7,6 +7,7 @@ from sparkmart.models.facts import FCT_DEAL
 from sparkmart.models.marts import MRT_COUNTRY_SUMMARY
 from sparkmart.plans.builds import nightly
 from sparkmart.plans.history.snapshots import SNAP_PATIENTS
+from sparkmart.sinks.table import Table
 from sparkmart.sources.crm import crm_sources
 from tests.raw_tables import contact, deal, write_raw_tables
 from tests.support import at, rows_of
@@ -63,10 +64,16 @@ def test_nights_equal_a_full_build_and_repeated_or_stale_ones_change_nothing(
     assert rows_of(stopped, "run_id") == [(AFTER_A_PAUSE.isoformat(),)]
 
 
-def test_a_night_that_stops_between_two_tables_is_caught_up_by_the_next(run, monkeypatch):
+@pytest.mark.parametrize("lost", [nightly.DEALS, nightly.PARKED_DEALS], ids=lambda spec: spec.name)
+def test_a_night_that_stops_between_two_tables_is_caught_up_by_the_next(run, monkeypatch, lost):
+    def stage_all_but_one(table, *arguments, stage=Table.stage):
+        if table.spec is lost:
+            raise InterruptedError("planted")
+        return stage(table, *arguments)
+
     run(FIRST)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(nightly, "with_deal_keys", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "stage", stage_all_but_one)
         run(SECOND)
     assert run(THIRD) == [(THIRD, 2, 1, 5.0)]
 
