@@ -72,7 +72,9 @@ class StagingView(Model):
     ) -> DataFrame:
         """Define the view in the catalog, over the whole source. No data is stored."""
         source, path = sources.table(self.source), sources.path(self.source)
-        raw = warehouse.relation(TableSpec(source.name, schema="raw"))
+        raw = warehouse.relation(TableSpec(source.name, schema="raw")).for_files(
+            source.columns, source.file_format, repr(source.options)
+        )
         raw.define_external_table(source.columns, source.file_format, path, source.options)
         rows = self.compute(sources)
         query = f"SELECT {', '.join(_select_list(self.columns))} FROM {raw.sql_name}"

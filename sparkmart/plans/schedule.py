@@ -50,8 +50,9 @@ class Run:
 class Schedule:
     """One run per ascending cutoff, each seeing the rows loaded before it.
 
-    A last cutoff of ``None`` takes all that has arrived, which suits a job that starts after the
-    loader has finished. With ``full_refresh``, the table is rebuilt by one run at the last cutoff.
+    The loader must be done with all loads before a cutoff, as no later run looks at them. A last
+    cutoff of ``None`` takes all that has arrived, which suits a job that starts after the loader.
+    With ``full_refresh``, the table is rebuilt by one run at the last cutoff.
     """
 
     cutoffs: Sequence[datetime | None] = (None,)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from sparkmart.functions.sql_text import identifier, string_literal
+from sparkmart.functions.sql_text import cast_list, column_definitions, identifier, string_literal
 from sparkmart.sinks.files import Folder
 from sparkmart.sinks.spec import TableSpec
 
@@ -31,37 +32,92 @@ class Relation:
         """Where its files are kept."""
         return f"{self.root}/{self.schema}/{self.name}"
 
+    def for_files(self, *layout: str) -> Relation:
+        """The name of a table behind a view. Each layout has its own, so none is ever altered."""
+        return replace(self, name=f"{self.name}__files_{zlib.crc32(repr(layout).encode()):08x}")
+
     def define_view(self, spec: TableSpec, columns: Iterable[str], query: str) -> None:
         """Create or replace, in one step, a view that carries the descriptions and tags."""
         docs = spec.column_docs
         described = ", ".join(identifier(name) + _comment(docs.get(name)) for name in columns)
-        tags = ", ".join(f"{k} = {string_literal(v)}" for k, v in spec.properties().items())
-        properties = f" TBLPROPERTIES ({tags})" if tags else ""
+        properties = _clause("TBLPROPERTIES", _assignments(spec.properties()))
         self._create_schema()
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.sql_name} ({described})"
             f"{_comment(spec.description)}{properties} AS {query}"
         )
 
+    def define_view_of_folders(
+        self,
+        spec: TableSpec,
+        columns: Mapping[str, str],
+        path: str,
+        folders: Sequence[Mapping[str, str | None]],
+    ) -> None:
+        """Point the view at some Parquet partitions below ``path``, each given by its values.
+
+        They are added to an external table with the declared columns, so no file is listed or
+        opened. Readers notice nothing until the view is replaced.
+        """
+        if not folders:
+            nulls = ", ".join(cast_list(columns, present=()))
+            self.define_view(spec, columns, f"SELECT {nulls} WHERE false")
+            return
+        levels = list(folders[0])
+        layout = column_definitions({**dict.fromkeys(levels, "string"), **columns})
+        files = self.for_files(layout, *levels)
+        files.define_external_table(layout, "parquet", path, partitioned_by=levels)
+        partitions = "".join(_clause("PARTITION", _assignments(values)) for values in folders)
+        self.spark.sql(f"ALTER TABLE {files.sql_name} ADD IF NOT EXISTS{partitions}")
+
+        # The first condition is implied by the second, but a metastore can evaluate it.
+        top = {values[levels[0]] for values in folders}
+        subpath = ", ".join(f"CAST({identifier(level)} AS STRING)" for level in levels)
+        shown = ["/".join(filter(None, values.values())) for values in folders]
+        query = (
+            f"SELECT {', '.join(map(identifier, columns))} FROM {files.sql_name}"
+            f" WHERE {identifier(levels[0])}{_clause('IN', map(string_literal, sorted(top)))}"
+            f" AND concat_ws('/', {subpath}){_clause('IN', map(string_literal, shown))}"
+        )
+        self.define_view(spec, columns, query)
+
     def define_external_table(
-        self, columns: str, file_format: str, path: str, options: dict[str, str] | None = None
+        self,
+        columns: str,
+        file_format: str,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        partitioned_by: Sequence[str] = (),
     ) -> None:
         """Name files that lie at ``path``, with declared columns. The files are not touched."""
         location = string_literal(Folder(self.spark, path).uri)
         if self.spark.catalog.tableExists(self.sql_name):
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {location}")
             return
-        settings = ", ".join(f"{k} {string_literal(v)}" for k, v in (options or {}).items())
         self._create_schema()
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} ({columns}) USING {file_format}"
-            f"{f' OPTIONS ({settings})' if settings else ''} LOCATION {location}"
+            f"{_clause('OPTIONS', _assignments(options or {}))}"
+            f"{_clause('PARTITIONED BY', map(identifier, partitioned_by))} LOCATION {location}"
         )
 
     def _create_schema(self) -> None:
-        location = string_literal(f"{self.root}/{self.schema}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(self.schema)} LOCATION {location}")
+        name, location = identifier(self.schema), string_literal(f"{self.root}/{self.schema}")
+        if not self.spark.catalog.databaseExists(name):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
 
 
 def _comment(text: str | None) -> str:
     return f" COMMENT {string_literal(text)}" if text else ""
+
+
+def _clause(keyword: str, items: Iterable[str]) -> str:
+    listed = ", ".join(items)
+    return f" {keyword} ({listed})" if listed else ""
+
+
+def _assignments(values: Mapping[str, str | None]) -> list[str]:
+    return [
+        f"{identifier(name)} = {'NULL' if value is None else string_literal(value)}"
+        for name, value in values.items()
+    ]

@@ -24,6 +24,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)
 
+    def is_single_file(self) -> bool:
+        """Whether the path turns out to be a file."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def make(self) -> None:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._path)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -23,7 +22,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from sparkmart.functions.sql_text import cast_list, column_definitions, identifier, string_literal
+from sparkmart.functions.sql_text import column_definitions, identifier
 from sparkmart.sinks.catalog import Relation
 from sparkmart.sinks.files import Folder
 from sparkmart.sinks.spec import WRITER, TableSpec
@@ -56,6 +55,13 @@ class Write:
         column = self.partition_column
         return [f"/{column}={value}" if column else "" for value in self.partitions]
 
+    @property
+    def folder_values(self) -> list[dict[str, str | None]]:
+        """Its partitions as the catalog names them."""
+        column = self.partition_column
+        values = [None if value == NULL_PARTITION else value for value in self.partitions]
+        return [{"_write": self.id} | ({column: value} if column else {}) for value in values]
+
     def only(self, partitions: Collection[str]) -> Write:
         """The part that lies in the given partitions."""
         return replace(self, partitions=[p for p in self.partitions if p in partitions])
@@ -140,8 +146,8 @@ class Table:
         """The partitions in which the rows belong; one value is collected per folder."""
         if self.spec.partitioning is None:
             return {NULL_PARTITION}
-        values = rows.selectExpr(_partition_text(self.spec.partitioning.expression)).distinct()
-        return {value for (value,) in values.collect()}
+        values = rows.selectExpr(f"CAST({self.spec.partitioning.expression} AS STRING)").distinct()
+        return {value or NULL_PARTITION for (value,) in values.collect()}
 
     def stage(self, rows: DataFrame, gathered: bool = False) -> Write:
         """Check the contract, then write rows where no reader sees them.
@@ -214,15 +220,8 @@ class Table:
 
     def register(self) -> None:
         """Point the table's view in the catalog at the current version."""
-        by_columns = defaultdict(list)
-        for write in self.version.writes:
-            by_columns[tuple(write.columns)].append(write)
-        queries = [
-            f"SELECT {self._select_list(columns)} FROM {self._files_clause(writes)}"
-            for columns, writes in by_columns.items()
-        ]
-        query = " UNION ALL ".join(queries) or f"SELECT {self._select_list(())} WHERE false"
-        self.relation.define_view(self.spec, self.version.columns, query)
+        folders = [values for write in self.version.writes for values in write.folder_values]
+        self.relation.define_view_of_folders(self.spec, self.version.columns, self._data, folders)
 
     def unused_folders(self) -> list[str]:
         """Folders that neither this nor the previous version needs, for a retention job."""
@@ -250,18 +249,6 @@ class Table:
         reader = self.spark.read.schema(column_definitions(columns)).option("basePath", self._data)
         return reader.parquet(*paths).selectExpr(*map(identifier, columns))
 
-    def _select_list(self, written: Collection[str]) -> str:
-        return ", ".join(cast_list(self.version.columns, written))
-
-    def _files_clause(self, writes: Sequence[Write]) -> str:
-        pattern = f"{self._data}/_write={{{','.join(write.id for write in writes)}}}"
-        files = f"parquet.{identifier(pattern)} WITH (basePath = {string_literal(self._data)})"
-        if writes[0].partition_column is None:
-            return files
-        partition = _partition_text(identifier(writes[0].partition_column))
-        live = [string_literal(f"{w.id}/{value}") for w in writes for value in w.partitions]
-        return f"{files} WHERE concat(_write, '/', {partition}) IN ({', '.join(live)})"
-
     def _load(self, number: int) -> Version:
         if number == 0:
             return Version()
@@ -296,10 +283,6 @@ class Table:
             raise PartitioningChangedError(f"{self.spec.name} needs a full refresh")
 
 
-def _partition_text(expression: str) -> str:
-    return f"coalesce(CAST({expression} AS STRING), {string_literal(NULL_PARTITION)})"
-
-
 def _minus(writes: Iterable[Write], others: Iterable[Write]) -> list[Write]:
     shared = {write.id: set(write.partitions) for write in others}
     return [write.without(shared.get(write.id, ())) for write in writes]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkmart.sinks.catalog import Relation
+from sparkmart.sinks.files import Folder
 from sparkmart.sources.registry import Sources
 
 
@@ -26,9 +27,12 @@ class Feed:
 
     def of(self, sources: Sources, name: str) -> Feed:
         """This feed, following the named source's own files unless it has a folder."""
-        parent, _, entry = sources.path(name).rpartition("/")
-        # As a pattern, the path may also name a single file, which a stream otherwise refuses.
-        return replace(self, folder=self.folder or f"{parent}/{{{entry}}}")
+        path = self.folder or sources.path(name)
+        if Folder(sources.spark, path).is_single_file():
+            # A stream refuses a single file, but not a pattern that matches only it.
+            parent, _, file = path.rpartition("/")
+            path = f"{parent}/{{{file}}}"
+        return replace(self, folder=path)
 
     def read(self, spark: SparkSession, columns: str) -> DataFrame:
         """The arriving rows, oldest file first, with the columns declared as DDL."""
