@@ -7,23 +7,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.frames import all_of
+from sparkmart.operators.frames import all_of, conform
+from sparkmart.operators.skew import HotKeys, Splitting
 
 
 def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return _match(rows, other, key, "left_semi", F.lit(True))
+    return _match(rows, other, key, "left_semi")
 
 
 def without_keys(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], among: Column | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    among: Column | None = None,
+    splitting: Splitting | None = None,
 ) -> DataFrame:
-    """The rows whose key does not occur in ``other``, and all that do not satisfy ``among``."""
-    return _match(rows, other, key, "left_anti", F.lit(True) if among is None else among)
+    """The rows whose key does not occur in ``other``, and all that do not satisfy ``among``.
+
+    Pass a ``splitting`` if a key may have many rows. Those of hot keys are then not shuffled.
+    """
+    key_hash = F.xxhash64(*key)
+    hot = splitting and HotKeys.find(rows, key_hash, None, splitting)
+    if not hot:
+        return _match(rows, other, key, "left_anti", among)
+    is_hot, few = hot.contains(key_hash), hot_keys_in(other, hot, rows.select(*key))
+    ordinary = _match(rows.where(~is_hot), other, key, "left_anti", among)
+    return ordinary.union(_match(rows.where(is_hot), few, key, "left_anti", among))
+
+
+def hot_keys_in(other: DataFrame, hot: HotKeys, probed: DataFrame) -> DataFrame:
+    """The hot keys that occur in ``other``, to be broadcast; the probe's bound holds for them.
+
+    They take the types of the ``probed`` key columns, on which the hashes depend.
+    """
+    keys = conform(other, dict(probed.dtypes))
+    return F.broadcast(keys.where(hot.contains(F.xxhash64(*keys.columns))).distinct())
 
 
 def _match(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, among: Column
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, among: Column | None = None
 ) -> DataFrame:
     """A semi or anti join against distinct keys.
 
@@ -32,4 +55,4 @@ def _match(
     """
     keys = other.select(*[F.col(name).alias(f"_other_{name}") for name in key]).distinct()
     same_key = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key)
-    return rows.join(keys, same_key & among, how)
+    return rows.join(keys, same_key if among is None else same_key & among, how)

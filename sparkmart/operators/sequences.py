@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparkmart.operators.matching import with_keys
+from sparkmart.operators.matching import hot_keys_in, with_keys
 from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.skew import DEFAULT_SPLITTING, HotKeys, Splitting
 
@@ -142,15 +142,16 @@ class Sequences:
         """
         timeline = order_by[:1]
         edit, key_hash, position = [*key, *timeline], F.xxhash64(*key), _position(timeline)
-        hot = HotKeys.find(log, key_hash, [F.monotonically_increasing_id()], splitting, position)
-        is_hot = hot.contains(key_hash)
-        ordinary, busy = log.where(~is_hot), log.where(is_hot)
+        hot = HotKeys.find(log, key_hash, None, splitting, position)
+        ordinary = log.where(~hot.contains(key_hash))
         if only is not None:
             ordinary = with_keys(ordinary, only, key)
-            busy = with_keys(busy, F.broadcast(only.where(is_hot).select(*key).distinct()), key)
         whole = latest_per_key(ordinary.repartition(*key), edit, order_by)
         if not hot:
             return cls(key, timeline, whole)
+        busy = log.where(hot.contains(key_hash))
+        if only is not None:
+            busy = with_keys(busy, hot_keys_in(only, hot, log.select(*key)), key)
         sliced = hot.with_slice(latest_per_key(busy, edit, order_by), key_hash, position)
         return cls(key, timeline, whole, sliced.repartition(*key, "_slice"))
 

@@ -46,16 +46,17 @@ class HotKeys:
         cls,
         rows: DataFrame,
         key_hash: Column,
-        row_id: Sequence[Column | str],
+        row_id: Sequence[str] | None,
         splitting: Splitting,
         position: Column | None = None,
     ) -> HotKeys:
         """Draw one row in ``rows_per_piece`` as a marker; a key needs one piece per marker.
 
         The draw is a filter on the hash of ``row_id``. Catalyst pushes it below a deduplication on
-        those columns, so the probe is one narrow scan rather than a second run of the plan.
+        those columns, so the probe is one narrow scan rather than a second run of the plan. Rows
+        that may be exact copies have no id, and are drawn by their place in the input.
         """
-        draw = F.xxhash64(*row_id)
+        draw = F.xxhash64(*(row_id or [F.monotonically_increasing_id()]))
         markers = rows.where(F.pmod(draw, F.lit(splitting.rows_per_piece)) == 0).select(
             draw.alias("_draw"),
             key_hash.alias("_key_hash"),

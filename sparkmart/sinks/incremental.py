@@ -21,6 +21,7 @@ from sparkmart.operators.frames import conform
 from sparkmart.operators.matching import with_keys, without_keys
 from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.schema_change import OnSchemaChange, reconcile_columns
+from sparkmart.operators.skew import DEFAULT_SPLITTING
 from sparkmart.operators.upsert import ACTION, upsert
 from sparkmart.sinks.table import Table
 
@@ -106,7 +107,9 @@ def delete_insert(
     rows = conform(batch, _columns_after(table, batch))
     touched = partitions_holding(table, keys, key, match_where)
     if touched:
-        rows = rows.unionByName(without_keys(table.read(touched), keys, key, match_where))
+        splitting = None if set(key) == set(table.spec.key) else DEFAULT_SPLITTING
+        survivors = without_keys(table.read(touched), keys, key, match_where, splitting)
+        rows = rows.unionByName(survivors)
     table.commit(table.stage(rows), touched, run)
 
 

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
+        # Few rows pass through many plans, so the optimising compiler would not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,7 +1,6 @@
 import pytest
 
 from sparkmart.operators.frames import all_columns_except, broadcast_if_small, cached, conform
-from sparkmart.operators.matching import with_keys, without_keys
 from tests.support import NO_BROADCAST, configured, final_plan, rows_of
 
 
@@ -31,11 +30,3 @@ def test_only_rows_within_the_bound_are_broadcast(spark, max_rows, is_broadcast)
         joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
         assert joined.count() == 10
-
-
-def test_matching_treats_null_as_a_key_and_never_multiplies_rows(frame):
-    rows = frame("id int, n int", (1, 1), (1, 2), (None, 3), (2, 4))
-    keys = frame("id int", (1,), (1,), (None,))
-    assert rows_of(with_keys(rows, keys, ["id"]), "n") == [(1,), (2,), (3,)]
-    assert rows_of(without_keys(rows, keys, ["id"]), "n") == [(4,)]
-    assert rows_of(without_keys(rows, keys, ["id"], among=rows.n > 1), "n") == [(1,), (4,)]

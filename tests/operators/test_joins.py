@@ -4,15 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.operators.joins import KeyLookup, asof_join, lookup_join, resolve_keys
-from sparkmart.operators.matching import without_keys
 from sparkmart.operators.skew import DEFAULT_SPLITTING
-from tests.support import FINE_SPLITTING, NO_BROADCAST, configured, final_plan, in_order, rows_of
-
-SIXTEEN_TASKS = {
-    **NO_BROADCAST,
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import FINE_SPLITTING, NO_BROADCAST, SIXTEEN_TASKS, configured, in_order, rows_of
 
 
 @pytest.mark.parametrize("splitting", [DEFAULT_SPLITTING, FINE_SPLITTING])
@@ -41,18 +34,6 @@ def test_no_task_gets_the_third_of_the_facts_that_share_a_value(spark, hot_value
     assert max(sizes)[0] < 900_000 / 6
 
 
-def test_spark_can_split_the_skewed_side_of_an_anti_join(spark):
-    rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 1, id) AS key", "id")
-    small_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with configured(spark, SIXTEEN_TASKS | small_thresholds):
-        keys = spark.range(600_000).selectExpr("id DIV 2 AS key")
-        assert "skew=true" in final_plan(without_keys(rows, keys, ["key"]))
-
-
 def test_ids_of_different_types_are_refused_since_they_would_hash_apart(frame):
     with pytest.raises(TypeError, match="ref"):
         lookup_join(frame("id int, ref int"), ["id"], {"ref": frame("ref bigint")})

@@ -18,6 +18,11 @@ from sparkmart.sinks.table import Table
 from sparkmart.sources.crm import CRM_TABLES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SIXTEEN_TASKS = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 # Makes a key with a few dozen rows hot.
 FINE_SPLITTING = Splitting(rows_per_piece=10, min_pieces=3)
 
