@@ -1,4 +1,4 @@
-"""List, describe and run the warehouse jobs."""
+"""List, describe and run the warehouse jobs, and look at the tables that they build."""
 
 from __future__ import annotations
 
@@ -28,6 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "list":
         print(_overview(jobs))
         return 0
+    if options.command == "show":
+        warehouse = Warehouse(get_session(options.local), options.warehouse, options.schema)
+        preview(warehouse.read(options.table), options.rows)
+        return 0
     if options.job not in jobs:
         parser.error(f"there is no job {options.job}; see 'list'")
     job = jobs[options.job]
@@ -42,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.warehouse:
         settings["warehouse"] = Warehouse(spark, options.warehouse, options.schema)
     result = job(spark, options.source, **settings)
-    preview(result, options.show)
+    preview(result, options.rows)
     return int(bool(options.fail_on) and not result.where(options.fail_on).isEmpty())
 
 
@@ -51,17 +55,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     commands.add_parser("describe", help="explain a job and its parameters").add_argument("job")
-    add = commands.add_parser("run", help="run a job and print its first rows").add_argument
+
+    shared = argparse.ArgumentParser(add_help=False)
+    add = shared.add_argument
+    add("--schema", default="analytics", help="schema of the tables that name none of their own")
+    add("--rows", type=int, default=20, help="how many rows to print")
+    add("--local", type=int, metavar="CORES", help="run on this machine")
+
+    add = commands.add_parser("show", parents=[shared], help="print a stored table").add_argument
+    add("table", help="its name, or schema.name")
+    add("--warehouse", required=True, metavar="DIR", help="folder of the tables")
+
+    add = commands.add_parser("run", parents=[shared], help="run a job").add_argument
     add("job")
     add("--source", required=True, metavar="DIR", help="folder of the raw tables")
     add("--warehouse", metavar="DIR", help="folder for tables; without it, a new scratch folder")
-    add("--schema", default="analytics", help="schema of the tables that name none of their own")
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="as text or as JSON")
     add("--until", type=datetime.fromisoformat, help="take only loads before this UTC time")
     add("--full-refresh", action="store_true", help="rebuild an incremental table from scratch")
     add("--fail-on", metavar="SQL", help="exit with 1 if a result row satisfies this condition")
-    add("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-    add("--local", type=int, metavar="CORES", help="run on this machine")
     return parser
 
 

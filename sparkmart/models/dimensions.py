@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.keys import surrogate_key
 from sparkmart.functions.utc import utc_date
+from sparkmart.models.glossary import NAME_AND_EMAIL
 from sparkmart.models.lookups import PRODUCT_CATEGORIES
 from sparkmart.models.model import Layer, Model, documented
 from sparkmart.models.staging import (
     EDIT_ORDER,
-    PERSONAL_DATA,
     STG_CONTACTS,
     STG_DEALS,
     STG_FUNNELS,
@@ -36,7 +36,6 @@ DIM_PATIENT = Model(
         "dim_patient",
         "One row per patient, in their latest state.",
         ["patient_key"],
-        personal_data=PERSONAL_DATA,
         checks=[*primary_key("patient_key"), *primary_key("contact_id"), not_null("email")],
     ),
     Layer.SILVER,
@@ -50,7 +49,7 @@ def dim_doctor(owners: DataFrame) -> DataFrame:
     return STG_OWNERS.latest(owners).select(
         surrogate_key("owner_id").alias("doctor_key"),
         F.col("owner_id").alias("doctor_id"),
-        *PERSONAL_DATA,
+        *NAME_AND_EMAIL,
         "loaded_at",
     )
 
@@ -60,7 +59,6 @@ DIM_DOCTOR = Model(
         "dim_doctor",
         "One row per doctor who was ever on a roster.",
         ["doctor_key"],
-        personal_data=PERSONAL_DATA,
         checks=[*primary_key("doctor_key"), *primary_key("doctor_id")],
     ),
     Layer.SILVER,

@@ -150,7 +150,6 @@ FCT_PRESCRIPTION = Model(
         "One row per prescription, as last corrected.",
         ["prescription_key"],
         foreign_keys={"patient_key": "dim_patient", "doctor_key": "dim_doctor"},
-        personal_data=["notes"],
         checks=[
             *primary_key("prescription_key"),
             *foreign_key("patient_key", "dim_patient"),

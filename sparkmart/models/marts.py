@@ -13,9 +13,10 @@ from sparkmart.functions.money import safe_divide, sum_amount
 from sparkmart.functions.utc import utc_month
 from sparkmart.models.dimensions import DIM_PATIENT, DIM_STAGE
 from sparkmart.models.facts import FCT_DEAL, FCT_PRESCRIPTION, ON_TIME_LIMIT, with_outcome
+from sparkmart.models.glossary import NAME_AND_EMAIL
 from sparkmart.models.lookups import COUNTRY_CODES
 from sparkmart.models.model import Layer, Model, documented
-from sparkmart.models.staging import PERSONAL_DATA, STG_PRESCRIPTIONS, STG_TICKETS
+from sparkmart.models.staging import STG_PRESCRIPTIONS, STG_TICKETS
 from sparkmart.quality.checks import Severity, not_null, primary_key, unique
 
 FUNNEL_STEP = ("stage_name", "sort_order", "probability", "is_closed")
@@ -65,7 +66,7 @@ def mrt_patient_prescriptions(
     totals = prescriptions.groupBy(on).agg(F.count("*"), F.sum("quantity")).toDF(on, *measures)
     return (
         patients.join(totals, on, "left")
-        .select("patient_key", "contact_id", *PERSONAL_DATA, "country_code", *measures)
+        .select("patient_key", "contact_id", *NAME_AND_EMAIL, "country_code", *measures)
         .fillna(0, measures)
     )
 
@@ -76,7 +77,6 @@ MRT_PATIENT_PRESCRIPTIONS = Model(
         "One row per patient, also without prescriptions.",
         ["patient_key"],
         alias="mrt_patient_prescription",
-        personal_data=PERSONAL_DATA,
         checks=primary_key("patient_key"),
     ),
     Layer.GOLD,

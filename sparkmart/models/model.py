@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from sparkmart.models.glossary import COLUMN_DOCS
+from sparkmart.models.glossary import COLUMN_DOCS, PERSONAL_DATA
 from sparkmart.quality.checks import Severity, Tables
 from sparkmart.quality.suite import Suite
 from sparkmart.sinks.spec import Partitioning, TableSpec
@@ -84,8 +84,10 @@ class Model:
 
 
 def documented(name: str, description: str, key: Sequence[str] = (), **options: Any) -> TableSpec:
-    """Declare a table whose columns are described by the glossary."""
-    return TableSpec(name, description, key, column_docs=COLUMN_DOCS, **options)
+    """Declare a table whose columns are described and tagged by the glossary."""
+    return TableSpec(
+        name, description, key, column_docs=COLUMN_DOCS, personal_data=PERSONAL_DATA, **options
+    )
 
 
 def merged_by_id(name: str, description: str, id_column: str, *further_key: str) -> TableSpec:

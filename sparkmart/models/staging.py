@@ -21,7 +21,6 @@ from sparkmart.sources.registry import Sources
 # What makes a row the latest of its id. Load order is not edit order, so it only breaks ties.
 EDIT_ORDER = ("updated_at", "loaded_at")
 LOAD_ORDER = ("loaded_at",)
-PERSONAL_DATA = ("first_name", "last_name", "email")
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -93,7 +92,6 @@ def _view(
     names: Sequence[str],
     derived: Mapping[str, str] | None = None,
     filled: Sequence[str] = (),
-    personal_data: Sequence[str] = (),
 ) -> StagingView:
     """Declare a view. The first of its ``names`` is the id; those not ``derived`` are as raw."""
     expressions = {"loaded_at": "_loaded_at", **(derived or {})}
@@ -103,7 +101,6 @@ def _view(
         f"One row per row of {source}, so an id comes again with each edit or re-delivery.",
         names[:1],
         schema="staging",
-        personal_data=personal_data,
         checks=[*primary_key(names[0]), *map(not_null, filled)],
     )
     return StagingView(
@@ -133,7 +130,6 @@ STG_CONTACTS = _view(
     ],
     derived={"contact_id": "id", "country_code": tidy_code("country_code")},
     filled=["email", "country_code"],
-    personal_data=PERSONAL_DATA,
 )
 
 STG_DEALS = _view(
@@ -176,7 +172,6 @@ STG_PRESCRIPTIONS = _view(
         "created_at",
         "loaded_at",
     ],
-    personal_data=["notes"],
 )
 
 STG_OWNERS = _view(
@@ -184,7 +179,6 @@ STG_OWNERS = _view(
     "raw_owners",
     LOAD_ORDER,
     ["owner_id", "first_name", "last_name", "email", "specialty", "loaded_at"],
-    personal_data=PERSONAL_DATA,
 )
 
 STG_PRODUCTS = _view(
@@ -227,7 +221,6 @@ STG_TICKETS = _view(
         "updated_at",
         "loaded_at",
     ],
-    personal_data=["subject"],
 )
 
 STG_FUNNELS = _view(

@@ -104,7 +104,6 @@ def shared_contacts(contract: Contract | None = None) -> TableSpec:
         "shared_contacts",
         "One row per contact, for readers outside the warehouse team.",
         ["contact_id"],
-        personal_data=["email"],
         contract=contract,
     )
 

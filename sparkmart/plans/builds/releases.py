@@ -16,7 +16,6 @@ AUDITED_PRESCRIPTIONS = documented(
     "audited_prescriptions",
     "One row per prescription. Only versions that passed their tests are ever visible.",
     ["prescription_id"],
-    personal_data=["notes"],
     checks=[at_least_n_rows(1), unique("prescription_id")],
 )
 _REPORT = (

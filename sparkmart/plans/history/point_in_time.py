@@ -44,7 +44,6 @@ DEALS_WITH_PATIENT = documented(
     "fct_deal_patient_asof",
     "One row per deal, with its patient as they stood when the deal was created.",
     ["deal_id"],
-    personal_data=["email"],
 )
 DEAL_DAILY = documented(
     "fct_deal_daily",
@@ -104,12 +103,15 @@ def fct_deal_daily(
     source_dir: str,
     warehouse: Warehouse | None = None,
     day_ranges: Sequence[Sequence[date]] = DECEMBER_RUNS,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Record every deal's state at the end of each day, with one run per first and last day.
 
-    A run replaces its own days and leaves all others as they are.
+    A run replaces its own days and leaves all others as they are, unless it is a ``full_refresh``.
     """
     table = (warehouse or Warehouse.scratch(spark)).table(DEAL_DAILY)
+    if full_refresh:
+        table.start_over()
     log = deal_log(crm_sources(spark, source_dir))
     key = surrogate_key(*DEAL_DAILY.key).alias("fct_deal_key")
     for first_day, last_day in day_ranges:

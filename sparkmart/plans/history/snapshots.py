@@ -7,13 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmart.models.model import documented
-from sparkmart.models.staging import (
-    PERSONAL_DATA,
-    STG_CONTACTS,
-    STG_DEALS,
-    STG_OWNERS,
-    with_stage_id,
-)
+from sparkmart.models.staging import STG_CONTACTS, STG_DEALS, STG_OWNERS, with_stage_id
 from sparkmart.operators.snapshots import ByColumns, ByTimestamp
 from sparkmart.plans.schedule import APRIL, JULY, NEW_YEAR, OCTOBER, SNAPSHOT_RUNS, Schedule
 from sparkmart.sinks.spec import Partitioning, TableSpec
@@ -26,20 +20,19 @@ from sparkmart.sources.registry import Sources
 QUARTERLY = Schedule((APRIL, JULY, OCTOBER, NEW_YEAR))
 
 
-def _snapshot(name: str, record: str, key: str, personal_data: Sequence[str] = ()) -> TableSpec:
+def _snapshot(name: str, record: str, key: str) -> TableSpec:
     return documented(
         name,
         f"One row per version of a {record} that a snapshot run saw.",
         [key, "valid_from"],
         schema="snapshots",
         partitioning=Partitioning.by_open_versions(),
-        personal_data=personal_data,
     )
 
 
-SNAP_PATIENTS = _snapshot("snap_patients", "patient", "contact_id", PERSONAL_DATA)
+SNAP_PATIENTS = _snapshot("snap_patients", "patient", "contact_id")
 SNAP_DEALS = _snapshot("snap_deals", "deal", "deal_id")
-SNAP_DOCTORS = _snapshot("snap_doctors", "doctor", "doctor_id", PERSONAL_DATA)
+SNAP_DOCTORS = _snapshot("snap_doctors", "doctor", "doctor_id")
 
 
 def snapshot_patients(table: Table, new_loads: Sources, run: int) -> None:
@@ -82,13 +75,18 @@ def snap_deals_check(
 
 
 def snap_doctors_roster(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Version doctors from full rosters, closing the version of anyone who drops off one.
 
     All rosters that the stored history lacks are applied in one pass, be it one or a hundred.
     """
     table = (warehouse or Warehouse.scratch(spark)).table(SNAP_DOCTORS)
+    if full_refresh:
+        table.start_over()
     rosters = STG_OWNERS.compute(crm_sources(spark, source_dir))
     doctors = rosters.withColumnRenamed("owner_id", "doctor_id")
     apply_extracts(table, doctors, ["doctor_id"], "loaded_at", close_missing=True)

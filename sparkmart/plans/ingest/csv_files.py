@@ -21,14 +21,12 @@ BRANCH_PRESCRIPTIONS = documented(
     "branch_prescriptions",
     "One row per accepted line of the branch pharmacies' files.",
     ["line_id"],
-    personal_data=["notes"],
 )
 REJECTED_LINES = documented(
     "branch_prescriptions_rejected",
     "One row per line that does not fit the declared schema, with the reason.",
     ["line_id"],
     schema=QUALITY_SCHEMA,
-    personal_data=["line"],
 )
 
 

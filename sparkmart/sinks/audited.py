@@ -29,8 +29,13 @@ class Verdict:
 
 
 def failures_spec(name: str) -> TableSpec:
-    """The table that holds the failing rows of a test or suite."""
-    return TableSpec(f"{name}_failures", f"What failed {name} last.", schema=QUALITY_SCHEMA)
+    """The table that holds the failing rows of a test or suite. They may quote personal data."""
+    return TableSpec(
+        f"{name}_failures",
+        f"What failed {name} last.",
+        schema=QUALITY_SCHEMA,
+        personal_data=["record", "value", "email_clean"],
+    )
 
 
 def results_spec(name: str) -> TableSpec:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -36,11 +36,11 @@ class Relation:
         """The name of a table behind a view. Each layout has its own, so none is ever altered."""
         return replace(self, name=f"{self.name}__files_{zlib.crc32(repr(layout).encode()):08x}")
 
-    def define_view(self, spec: TableSpec, columns: Iterable[str], query: str) -> None:
+    def define_view(self, spec: TableSpec, columns: Collection[str], query: str) -> None:
         """Create or replace, in one step, a view that carries the descriptions and tags."""
         docs = spec.column_docs
         described = ", ".join(identifier(name) + _comment(docs.get(name)) for name in columns)
-        properties = _clause("TBLPROPERTIES", _assignments(spec.properties()))
+        properties = _clause("TBLPROPERTIES", _assignments(spec.properties(columns)))
         self._create_schema()
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.sql_name} ({described})"

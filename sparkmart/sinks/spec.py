@@ -100,13 +100,13 @@ class TableSpec:
         """The name in the catalog and on disk, without schema."""
         return (self.alias or self.name).strip()
 
-    def properties(self) -> dict[str, str]:
-        """Keys and personal-data tags as table properties."""
+    def properties(self, columns: Iterable[str]) -> dict[str, str]:
+        """The keys, and which of the table's ``columns`` are personal data, as table properties."""
         references = [f"{column}->{table}" for column, table in self.foreign_keys.items()]
         listed = {
             "primary_key": self.key,
             "foreign_keys": references,
-            "personal_data": self.personal_data,
+            "personal_data": [name for name in columns if name in self.personal_data],
             "clustered_by": self.cluster_by,
         }
         return {name: ",".join(values) for name, values in listed.items() if values}

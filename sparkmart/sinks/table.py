@@ -96,8 +96,7 @@ class Table:
         self.spark = relation.spark
         self._data = f"{relation.location}/data"
         self._versions = Folder(self.spark, f"{relation.location}/versions")
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        self.version = self._load(max((int(n.removesuffix(".json")) for n in names), default=0))
+        self.version = self._load_newest()
 
     @property
     def exists(self) -> bool:
@@ -202,12 +201,13 @@ class Table:
 
     @contextmanager
     def unprotected(self) -> Iterator[None]:
-        """Lift the protection for one deliberate full refresh."""
+        """Lift the protection for one deliberate full refresh, by this handle or by a job."""
         was_protected = self.version.protected
         self.set_protected(False)
         try:
             yield
         finally:
+            self.version = self._load_newest()
             self.set_protected(was_protected)
 
     def rollback(self) -> bool:
@@ -249,6 +249,10 @@ class Table:
         reader = self.spark.read.schema(column_definitions(columns)).option("basePath", self._data)
         return reader.parquet(*paths).selectExpr(*map(identifier, columns))
 
+    def _load_newest(self) -> Version:
+        names = [name for name in self._versions.names() if name.endswith(".json")]
+        return self._load(max((int(name.removesuffix(".json")) for name in names), default=0))
+
     def _load(self, number: int) -> Version:
         if number == 0:
             return Version()

@@ -29,7 +29,8 @@ def take_snapshot(
 ) -> None:
     """Compare the source, which has one row per key, with the open versions and record changes.
 
-    Only the open versions are read and rewritten; newly closed ones are appended to the rest.
+    Only the open versions are read and rewritten; newly closed ones are appended to the rest. A
+    new table is protected against a full refresh, which would lose the states of earlier runs.
     """
     open_versions = _open_versions(table)
     if open_versions is None:
@@ -37,6 +38,8 @@ def take_snapshot(
     else:
         versions = advance_snapshot(open_versions, source, key, strategy, close_missing_at)
     table.commit(table.stage(versions), _OPEN, run)
+    if open_versions is None:
+        table.set_protected(True)
 
 
 def apply_extracts(
@@ -53,6 +56,7 @@ def apply_extracts(
         extracts = extracts.where(F.col(taken_at) > F.timestamp_micros(F.lit(applied)))
     newest = extracts.agg(F.unix_micros(F.max(taken_at))).first()[0]
     if newest is None and table.exists:
+        table.register()
         return
     versions = history_from_extracts(extracts, key, taken_at, close_missing, _open_versions(table))
     table.commit(table.stage(versions), _OPEN, newest)

@@ -50,6 +50,11 @@ class Warehouse:
         """A handle on a table, whether or not it exists yet."""
         return Table(spec, self.relation(spec))
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of the table stored as ``name`` or ``schema.name``. No catalog is needed."""
+        schema, _, stored_name = name.rpartition(".")
+        return self.table(TableSpec(stored_name, schema=schema)).read()
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table whole and read it back."""
         table = self.table(spec)

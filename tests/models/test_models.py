@@ -31,8 +31,10 @@ def sources_with(spark, tmp_path):
 def test_every_model_states_its_grain_and_describes_all_its_columns(spark, empty_dir, name):
     spec, rows = MODELS[name].spec, MODELS[name].compute(crm_sources(spark, empty_dir))
     assert spec.description.startswith("One row per")
-    assert spec.key and {*spec.key, *spec.foreign_keys, *spec.personal_data} <= set(rows.columns)
+    assert spec.key and {*spec.key, *spec.foreign_keys} <= set(rows.columns)
     assert set(rows.columns) <= set(spec.column_docs)
+    tagged = set(spec.properties(rows.columns).get("personal_data", "").split(",")) - {""}
+    assert {"email", "notes"} & set(rows.columns) <= tagged <= set(rows.columns)
 
 
 def test_the_project_declares_its_tests_layer_by_layer():

@@ -9,6 +9,7 @@ import pytest
 from sparkmart import Warehouse
 from sparkmart.plans.catalog import all_jobs
 from sparkmart.plans.expected import expected_sql
+from sparkmart.plans.history.snapshots import SNAP_PATIENTS, snap_patients
 from sparkmart.plans.history.versions import scd2_contact_merge
 from sparkmart.plans.incremental.contacts import inc_contact_merge
 from sparkmart.plans.incremental.deals import inc_deal_append, inc_full_refresh_repair
@@ -79,6 +80,17 @@ def test_a_protected_table_refuses_every_unintended_refresh(spark, empty_dir, wa
         inc_full_refresh_repair(spark, empty_dir, warehouse, FULL_REFRESH)
 
 
+def test_a_snapshot_loses_its_history_only_on_purpose(spark, tmp_path, warehouse):
+    contacts = [contact(1, "2024-06-01"), contact(1, "2024-08-01")]
+    folder = write_raw_tables(tmp_path, raw_contacts=contacts)
+    assert snap_patients(spark, folder, warehouse, Schedule([JULY, None])).count() == 2
+    with pytest.raises(ProtectedTableError):
+        snap_patients(spark, folder, warehouse, FULL_REFRESH)
+    with warehouse.table(SNAP_PATIENTS).unprotected():
+        assert snap_patients(spark, folder, warehouse, FULL_REFRESH).count() == 1
+    assert warehouse.table(SNAP_PATIENTS).version.protected
+
+
 @pytest.mark.parametrize("cutoffs", [[], [OCTOBER, JULY], [None, JULY]])
 def test_cutoffs_must_ascend(cutoffs):
     with pytest.raises(ValueError, match="ascending"):

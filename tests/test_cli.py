@@ -27,10 +27,13 @@ def test_a_description_names_the_parameters(capsys):
     assert "min_deal_amount: float = 0" in capsys.readouterr().out
 
 
-def test_parameters_reach_the_job_and_tables_reach_the_warehouse(spark, run, tmp_path):
+def test_parameters_reach_the_job_and_tables_reach_the_warehouse(spark, run, tmp_path, capsys):
     target = ["--warehouse", str(tmp_path / "out"), "--schema", "cli_facts"]
     assert run("fct_deal", *target, "--set", "min_deal_amount=1.5") == 0
     assert rows_of(spark.table("cli_facts.fct_deal"), "deal_id") == [(2,)]
+    printed = capsys.readouterr().out
+    cli.main(["show", "cli_facts.fct_deal", *target[:2]])
+    assert capsys.readouterr().out == printed
 
 
 def test_an_incremental_job_is_continued_by_the_next_call(spark, run, tmp_path):
