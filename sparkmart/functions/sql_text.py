@@ -1,8 +1,8 @@
-"""Quoting for the few statements that have no DataFrame form, such as ``CREATE VIEW``."""
+"""Text for the few statements that have no DataFrame form, such as ``CREATE VIEW``."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 
 def identifier(*parts: str) -> str:
@@ -26,3 +26,11 @@ def cast_list(columns: Mapping[str, str], present: Collection[str]) -> list[str]
         f"CAST({identifier(name) if name in present else 'NULL'} AS {kind}) AS {identifier(name)}"
         for name, kind in columns.items()
     ]
+
+
+def latest_per_key_query(query: str, key: Sequence[str], order_by: Sequence[str]) -> str:
+    """A query for the row with the greatest ``order_by`` values of each key of another."""
+    group = ", ".join(map(identifier, key))
+    order = ", ".join(f"{identifier(name)} DESC" for name in order_by)
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
+    return f"SELECT * FROM (SELECT *, {place} AS _place FROM ({query})) WHERE _place = 1"

@@ -60,12 +60,12 @@ def inc_prescription_fact(
         loaded = STG_PRESCRIPTIONS.compute(run.batch).withColumn("awaited", F.lit(None).cast("int"))
         rows = loaded.select(*ids, *measures, "loaded_at", run.stamp("source_run"), "awaited")
         if table.exists:
-            waiting = table.read().where(awaited > 0).withColumn("awaited", awaited)
+            waiting = table.read_all_layers().where(awaited > 0).withColumn("awaited", awaited)
             rows = rows.unionByName(waiting[rows.columns])
         patients, doctors = key_maps(run.seen).values()
         resolved = with_prescription_keys(STG_PRESCRIPTIONS.latest(rows), patients, doctors)
         new_or_repaired = resolved.where(~awaited.eqNullSafe(F.col("awaited"))).drop("awaited")
-        merge(table, new_or_repaired, order_by=None, run=run.mark)
+        merge(table, new_or_repaired, order_by=None, newer_by=LOAD_ORDER, run=run.mark)
     return table.read()[["prescription_key", "prescription_id", *keys, *measures, "source_run"]]
 
 

@@ -47,22 +47,16 @@ class Relation:
             f"{_comment(spec.description)}{properties} AS {query}"
         )
 
-    def define_view_of_folders(
-        self,
-        spec: TableSpec,
-        columns: Mapping[str, str],
-        path: str,
-        folders: Sequence[Mapping[str, str | None]],
-    ) -> None:
-        """Point the view at some Parquet partitions below ``path``, each given by its values.
+    def query_folders(
+        self, columns: Mapping[str, str], path: str, folders: Sequence[Mapping[str, str | None]]
+    ) -> str:
+        """A query for some Parquet partitions below ``path``, each given by its values.
 
         They are added to an external table with the declared columns, so no file is listed or
         opened. Readers notice nothing until the view is replaced.
         """
         if not folders:
-            nulls = ", ".join(cast_list(columns, present=()))
-            self.define_view(spec, columns, f"SELECT {nulls} WHERE false")
-            return
+            return f"SELECT {', '.join(cast_list(columns, present=()))} WHERE false"
         levels = list(folders[0])
         layout = column_definitions({**dict.fromkeys(levels, "string"), **columns})
         files = self.for_files(layout, *levels)
@@ -74,12 +68,11 @@ class Relation:
         top = {values[levels[0]] for values in folders}
         subpath = ", ".join(f"CAST({identifier(level)} AS STRING)" for level in levels)
         shown = ["/".join(filter(None, values.values())) for values in folders]
-        query = (
-            f"SELECT {', '.join(map(identifier, columns))} FROM {files.sql_name}"
+        return (
+            f"SELECT * FROM {files.sql_name}"
             f" WHERE {identifier(levels[0])}{_clause('IN', map(string_literal, sorted(top)))}"
             f" AND concat_ws('/', {subpath}){_clause('IN', map(string_literal, shown))}"
         )
-        self.define_view(spec, columns, query)
 
     def define_external_table(
         self,

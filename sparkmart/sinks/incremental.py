@@ -1,14 +1,14 @@
 """Incremental strategies: changing a stored table by one batch.
 
-Each strategy rewrites only the partitions that the batch affects, with one write and one commit.
+Each strategy rewrites at most the partitions that the batch affects, and shows it in one commit.
 Give it a ``run`` mark that grows from run to run, and repeating the run changes nothing. A batch
 may be evaluated more than once, so it must be deterministic.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import wraps
 from typing import Any
@@ -25,7 +25,7 @@ from sparkmart.operators.skew import DEFAULT_SPLITTING
 from sparkmart.operators.upsert import ACTION, upsert
 from sparkmart.sinks.table import Table
 
-# A table with no more partitions than this is rewritten without a job to find the affected ones.
+# A table with no more partitions than this is small enough to be simply rewritten.
 _FEW_PARTITIONS = 2
 _COUNTED_ACTIONS = ("inserted", "updated", "unchanged")
 
@@ -51,7 +51,8 @@ def after_high_water_mark(
     With a ``lookback``, those at or after the mark minus that span. The mark is fetched first so
     that it reaches the source scan as a constant, which a subquery would not.
     """
-    mark = table.read().agg(F.unix_micros(F.max(column))).first()[0] if table.exists else None
+    newest = F.unix_micros(F.max(column))
+    mark = table.read_all_layers().agg(newest).first()[0] if table.exists else None
     if mark is None:
         return source
     if lookback is None:
@@ -133,17 +134,24 @@ def merge(
 
     With ``audited`` columns, returns how many keys were inserted, updated in those columns, and
     unchanged. They are counted during the write.
+
+    Where the table allows layers, a merge that needs nothing from the stored rows only adds one.
     """
     key, partitioning = table.spec.key, table.spec.partitioning
     _require_key(table, key)
     columns = _columns_after(table, batch, on_schema_change)
     rows = batch if order_by is None else latest_per_key(batch, key, order_by)
     rows = rows.drop(*[name for name in batch.columns if name not in columns])
+    if delete_where is None and not audited and _can_add_layer(table, rows, newer_by):
+        table.compact(table.spec.max_layers - 1)
+        layer = replace(table.stage(conform(rows, columns)), key=key, newer_by=newer_by)
+        table.commit(layer, run=run)
+        return {}
+
     # When a column is dropped or retyped, no live file may keep its old values.
     keeps_columns = table.version.columns.items() <= columns.items()
     touched = partitions_holding(table, batch, key) if keeps_columns else table.partitions
     stored = conform(table.read(touched) if touched else rows.limit(0), columns)
-
     gathered = _merge_can_arrange_files(table)
     if gathered:
         stored, rows = (partitioning.with_groups(side, key) for side in (stored, rows))
@@ -211,14 +219,6 @@ def rebuild_days(
     overwrite_partitions(table, in_range, clear=[day.isoformat() for day in days], run=run)
 
 
-def compact(table: Table, max_writes: int = 32) -> None:
-    """Rewrite the partitions that appends have scattered over more than ``max_writes`` folders."""
-    writes = Counter(partition for write in table.version.writes for partition in write.partitions)
-    scattered = {partition for partition, count in writes.items() if count > max_writes}
-    if scattered:
-        table.commit(table.stage(table.read(scattered)), scattered)
-
-
 def _columns_after(
     table: Table, batch: DataFrame, policy: OnSchemaChange = OnSchemaChange.FAIL
 ) -> dict[str, str]:
@@ -230,6 +230,16 @@ def _key_decides_partition(table: Table, key: Sequence[str]) -> bool:
     return table.spec.partitioning is None or table.spec.partitioning.source in key
 
 
+def _can_add_layer(table: Table, rows: DataFrame, newer_by: Sequence[str]) -> bool:
+    return (
+        table.spec.max_layers > 1
+        and len(table.partitions) > _FEW_PARTITIONS
+        and _key_decides_partition(table, table.spec.key)
+        and dict(rows.dtypes) == table.version.columns
+        and all(list(w.newer_by) == list(newer_by) for w in table.version.writes if w.key)
+    )
+
+
 def _merge_can_arrange_files(table: Table) -> bool:
     """Id ranges fall into small, even groups, by which one shuffle serves both merge and write."""
     spec = table.spec

@@ -45,9 +45,9 @@ class Partitioning:
         """One folder per ``width`` consecutive ids, starting over after ``folders`` of them.
 
         A row never changes its folder, so a merge knows from its batch alone what to rewrite.
-        Where ids are handed out in sequence and edits favour recent records, that is a small part
-        of the table; choose ``width`` so that the ids in use do not wrap around. Other ids degrade
-        to hash buckets, which a prime number of folders keeps even.
+        Where ids are handed out in sequence, the ranges of records that are no longer edited are
+        left alone; choose ``width`` so that the ids in use do not wrap around. Other ids degrade to
+        hash buckets, which a prime number of folders keeps even.
         """
         return cls("id_range", name, f"pmod({identifier(name)} DIV {width}, {folders})", writers=64)
 
@@ -80,6 +80,9 @@ class TableSpec:
     target schema and ``alias`` the stored name. ``cluster_by`` gives each file a narrow range of
     those columns, so that filters skip files by their statistics. ``foreign_keys`` maps columns to
     the tables they point to; like ``personal_data`` it is recorded, not enforced.
+
+    With ``max_layers`` above 1, merges into a large table write only their batch, until a partition
+    has that many layers and is rewritten. Merges get cheaper, and each read pays for a shuffle.
     """
 
     name: str
@@ -89,6 +92,7 @@ class TableSpec:
     alias: str | None = None
     partitioning: Partitioning | None = None
     cluster_by: Sequence[str] = ()
+    max_layers: int = 1
     column_docs: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     personal_data: Sequence[str] = ()

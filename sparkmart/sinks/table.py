@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -22,7 +23,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from sparkmart.functions.sql_text import column_definitions, identifier
+from sparkmart.functions.sql_text import column_definitions, identifier, latest_per_key_query
+from sparkmart.operators.matching import with_keys
+from sparkmart.operators.ranking import latest_per_key
 from sparkmart.sinks.catalog import Relation
 from sparkmart.sinks.files import Folder
 from sparkmart.sinks.spec import WRITER, TableSpec
@@ -41,13 +44,19 @@ class PartitioningChangedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """The outcome of one Spark write: its layout, and those of its partitions that are in use."""
+    """The outcome of one Spark write: its layout, and those of its partitions that are in use.
+
+    A write with a ``key`` is a layer. Its rows hide the older rows of their keys, unless those are
+    greater in ``newer_by``. Ids sort by age.
+    """
 
     id: str
     columns: dict[str, str]
     partitions: Sequence[str] = (NULL_PARTITION,)
     partition_column: str | None = None
     partition_expression: str | None = None
+    key: Sequence[str] = ()
+    newer_by: Sequence[str] = ()
 
     @property
     def subfolders(self) -> list[str]:
@@ -115,12 +124,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows, or only those of some partitions."""
-        self._require_built()
-        writes = self.version.writes
-        if partitions is not None:
-            self._require_declared_partitioning(writes)
-            writes = [write.only(partitions) for write in writes]
-        return self._scan(writes, self.version.columns)
+        return self._rows(self._writes_in(partitions), self.version.columns)
+
+    def read_all_layers(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, but with the rows that layers hide. This never needs a shuffle."""
+        return self._scan(self._writes_in(partitions), self.version.columns)
 
     def read_run(self, run: int) -> DataFrame:
         """The table as an earlier run left it, for as long as its files are retained."""
@@ -129,17 +137,23 @@ class Table:
             if not version.previous:
                 raise LookupError(f"{self.spec.name} has no version from run {run}")
             version = self._load(version.previous)
-        return self._scan(version.writes, version.columns)
+        return self._rows(version.writes, version.columns)
 
     def read_staged(self, write: Write) -> DataFrame:
         """The rows of one write, published or not."""
         return self._scan([write], write.columns)
 
     def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the folders retired since a version, and of those added."""
+        """Rows that were in a version, and what stands in their place now. Some are in both."""
         then, now = self._load(number).writes, self.version.writes
-        columns = self.version.columns
-        return self._scan(_minus(then, now), columns), self._scan(_minus(now, then), columns)
+        retired, added, columns = _minus(then, now), _minus(now, then), self.version.columns
+        layer = _any_layer(then) or _any_layer(now)
+        if layer is None:
+            return self._scan(retired, columns), self._scan(added, columns)
+        named = self._scan([*retired, *added], columns)
+        changed = {partition for write in (*retired, *added) for partition in write.partitions}
+        before, after = (self._rows([w.only(changed) for w in ws], columns) for ws in (then, now))
+        return with_keys(before, named, layer.key), with_keys(after, named, layer.key)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows belong; one value is collected per folder."""
@@ -157,7 +171,7 @@ class Table:
         content = rows.drop(*partitioning.groups) if gathered else rows
         if self.spec.contract:
             self.spec.contract.enforce(content)
-        write = Write(f"w{uuid.uuid4().hex}", dict(content.dtypes))
+        write = Write(f"w{self.version.number:09}_{uuid.uuid4().hex}", dict(content.dtypes))
         folder, arranged = self._folder(write), rows if gathered else self._arrange(rows)
         if partitioning is None:
             arranged.write.parquet(folder)
@@ -193,6 +207,12 @@ class Table:
         self._require_unprotected()
         self.commit_whole(self.stage(rows), run)
 
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite the partitions that appends or layers have spread over too many writes."""
+        crowded = _crowded_partitions(self.version.writes, max_writes)
+        if crowded:
+            self.commit(self.stage(self.read(crowded)), crowded)
+
     def set_protected(self, protected: bool) -> None:
         """Store with an existing table whether replacing it whole is refused."""
         self._require_built()
@@ -221,7 +241,12 @@ class Table:
     def register(self) -> None:
         """Point the table's view in the catalog at the current version."""
         folders = [values for write in self.version.writes for values in write.folder_values]
-        self.relation.define_view_of_folders(self.spec, self.version.columns, self._data, folders)
+        columns, layer = self.version.columns, _any_layer(self.version.writes)
+        rows = self.relation.query_folders(columns, self._data, folders)
+        if layer:
+            rows = latest_per_key_query(rows, layer.key, [*layer.newer_by, "_write"])
+        shown = ", ".join(map(identifier, columns))
+        self.relation.define_view(self.spec, columns, f"SELECT {shown} FROM ({rows})")
 
     def unused_folders(self) -> list[str]:
         """Folders that neither this nor the previous version needs, for a retention job."""
@@ -244,10 +269,24 @@ class Table:
     def _folder(self, write: Write) -> str:
         return f"{self._data}/_write={write.id}"
 
-    def _scan(self, writes: Iterable[Write], columns: dict[str, str]) -> DataFrame:
+    def _writes_in(self, partitions: Collection[str] | None) -> Sequence[Write]:
+        self._require_built()
+        if partitions is None:
+            return self.version.writes
+        self._require_declared_partitioning(self.version.writes)
+        return [write.only(partitions) for write in self.version.writes]
+
+    def _rows(self, writes: Sequence[Write], columns: dict[str, str]) -> DataFrame:
+        layer = _any_layer(writes)
+        if layer is None:
+            return self._scan(writes, columns)
+        rows = self._scan(writes, columns, "_write")
+        return latest_per_key(rows, layer.key, [*layer.newer_by, "_write"]).drop("_write")
+
+    def _scan(self, writes: Iterable[Write], columns: dict[str, str], *also: str) -> DataFrame:
         paths = [self._folder(write) + part for write in writes for part in write.subfolders]
         reader = self.spark.read.schema(column_definitions(columns)).option("basePath", self._data)
-        return reader.parquet(*paths).selectExpr(*map(identifier, columns))
+        return reader.parquet(*paths).selectExpr(*map(identifier, columns), *also)
 
     def _load_newest(self) -> Version:
         names = [name for name in self._versions.names() if name.endswith(".json")]
@@ -287,6 +326,17 @@ class Table:
             raise PartitioningChangedError(f"{self.spec.name} needs a full refresh")
 
 
+def _any_layer(writes: Sequence[Write]) -> Write | None:
+    """One of the layers that share a partition with another write. They all follow one rule."""
+    crowded = _crowded_partitions(writes, max_writes=1)
+    return next((w for w in writes if w.key and crowded.intersection(w.partitions)), None)
+
+
+def _crowded_partitions(writes: Iterable[Write], max_writes: int) -> set[str]:
+    counts = Counter(partition for write in writes for partition in write.partitions)
+    return {partition for partition, count in counts.items() if count > max_writes}
+
+
 def _minus(writes: Iterable[Write], others: Iterable[Write]) -> list[Write]:
     shared = {write.id: set(write.partitions) for write in others}
     return [write.without(shared.get(write.id, ())) for write in writes]

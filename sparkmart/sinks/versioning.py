@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.history import build_history, history_from_extracts
 from sparkmart.operators.snapshots import Strategy, advance_snapshot, first_versions
-from sparkmart.sinks.incremental import delete_insert, once_per_run, partitions_holding
+from sparkmart.sinks.incremental import merge, once_per_run, partitions_holding
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.table import Table
 
@@ -68,15 +68,20 @@ def fit_in_edits(
     """Add edits, in any order, to a history that has one version per edit.
 
     A late edit shortens the version before it, and of several deliveries of one edit the last
-    loaded counts. Only the keys in the batch are reworked, and a batch may be applied twice.
+    loaded counts. Only the keys in the batch are reworked, and only their new and shortened
+    versions are merged. A batch may be applied twice. The table's grain is key and ``valid_from``.
     """
-    deliveries = batch.withColumnRenamed(changed_at, "valid_from")
+    deliveries, order = batch.withColumnRenamed(changed_at, "valid_from"), ["valid_from", loaded_at]
     if table.exists:
-        neighbours = table.read(partitions_holding(table, batch, key))
-        deliveries = deliveries.unionByName(neighbours[deliveries.columns])
-    named = batch if table.exists else None
-    history = build_history(deliveries, key, ["valid_from", loaded_at], only=named)
-    delete_insert(table, history.drop("version_no"), key, deleting=batch)
+        # A hidden row can at worst cause its version to be merged once more.
+        stored = table.read_all_layers(partitions_holding(table, batch, key))
+        neighbours = stored.select(*deliveries.columns, F.struct("valid_to").alias("_stored_end"))
+        log = deliveries.unionByName(neighbours, allowMissingColumns=True)
+        is_as_stored = F.struct("valid_to").eqNullSafe(F.col("_stored_end"))
+        versions = build_history(log, key, order, only=batch).where(~is_as_stored)
+    else:
+        versions = build_history(deliveries, key, order)
+    merge(table, versions.drop("version_no", "_stored_end"), order_by=None)
 
 
 def _open_versions(table: Table) -> DataFrame | None:

@@ -27,7 +27,7 @@ from sparkmart.models.staging import (
 from sparkmart.operators.frames import cached, union_all
 from sparkmart.operators.matching import without_keys
 from sparkmart.operators.ranking import earliest_per_key
-from sparkmart.sinks.incremental import append, compact, merge, merge_newest, stored_rows
+from sparkmart.sinks.incremental import append, merge, merge_newest, stored_rows
 from sparkmart.sinks.totals import refresh_totals
 from sparkmart.sinks.versioning import fit_in_edits
 from sparkmart.sinks.warehouse import Warehouse
@@ -117,7 +117,7 @@ def route_ticket_edits(feed: Feed, warehouse: Warehouse, lookback: timedelta) ->
         with cached(unseen):
             for table, belongs in ((timely, ~is_late), (late, is_late)):
                 append(table, unseen.where(belongs))
-                compact(table)
+                table.compact(table.spec.max_layers)
 
     tickets = _staged(STG_TICKETS, feed, warehouse)
     edits = tickets.select(*edit, "stage_id", "owner_id", "loaded_at")

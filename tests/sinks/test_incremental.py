@@ -79,7 +79,7 @@ def test_compaction_keeps_rows_and_the_record_of_runs(table_with, frame):
     for run in (2, 3):
         incremental.append(table, frame(COLUMNS, (run, 0, TUESDAY)), run=run)
     before = visible_rows(table)
-    incremental.compact(table, max_writes=2)
+    table.compact(max_writes=2)
     assert (rewritten(table), len(table.version.writes)) == (["2024-01-02"], 2)
     assert visible_rows(table) == before
     assert table.has_run(3)

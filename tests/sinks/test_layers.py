@@ -1,0 +1,82 @@
+"""A table that takes merges as layers must read exactly like one that is rewritten each time."""
+
+import random
+from dataclasses import replace
+from datetime import timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from sparkmart import Partitioning, TableSpec
+from sparkmart.operators.history import build_history
+from sparkmart.sinks.incremental import merge, merge_newest
+from sparkmart.sinks.totals import refresh_totals
+from sparkmart.sinks.versioning import fit_in_edits
+from tests.support import at, final_plan, in_order, rows_of, visible_rows
+
+COLUMNS = "id int, edited int, kind int"
+BY_RANGE = Partitioning.by_id_range("id", width=10)
+LAYERED = TableSpec("layered", key=["id"], partitioning=BY_RANGE, max_layers=3)
+FIRST_ROWS = [(key, 5, 0) for key in (None, *range(40))]
+
+
+@pytest.fixture
+def table(warehouse, frame):
+    warehouse.publish(LAYERED, frame(COLUMNS, *FIRST_ROWS))
+    return warehouse.table(LAYERED)
+
+
+def test_a_merge_writes_only_its_batch_and_can_be_rolled_back(table, frame):
+    files = set(table.read().inputFiles())
+    merge(table, frame(COLUMNS, (1, 1, 1), (11, 9, 1)), None)
+    assert table.read_all_layers().count() == len(FIRST_ROWS) + 2
+    assert files < set(table.read().inputFiles())
+    assert [row for row in visible_rows(table) if row not in FIRST_ROWS] == [(1, 1, 1), (11, 9, 1)]
+    assert table.rollback()
+    assert visible_rows(table) == FIRST_ROWS
+
+
+@pytest.mark.parametrize("newer_by", [[], ["edited"]])
+def test_many_merges_match_a_dictionary_and_totals_follow_them(table, warehouse, frame, newer_by):
+    rng, expected = random.Random(6), {row[0]: row for row in FIRST_ROWS}
+    totals = warehouse.table(TableSpec("totals", key=["kind"]))
+    for kind in range(1, 6):
+        batch = [(key, rng.randrange(4, 8), kind) for key in rng.sample([None, *range(50)], 20)]
+        merge(table, frame(COLUMNS, *batch), None, newer_by=newer_by)
+        refresh_totals(totals, table, "count")
+        for row in batch:
+            if not newer_by or row[1] >= expected.get(row[0], row)[1]:
+                expected[row[0]] = row
+        assert sum("0" in write.partitions for write in table.version.writes) <= 3
+    assert visible_rows(table) == in_order(expected.values())
+    assert rows_of(totals.read()) == rows_of(table.read().groupBy("kind").count())
+
+
+def test_other_kinds_of_merge_respect_what_the_layers_hide(table, frame):
+    merge_newest(table, frame(COLUMNS, (1, 9, 1), (2, 9, 1), (3, 1, 1), (31, 1, 1)), ["edited"])
+    merge(table, frame(COLUMNS, (1, 0, 2)), None)
+    merge_newest(table, frame(COLUMNS, (2, 9, 3)), ["edited"])
+    merge(table, frame(COLUMNS, (2, 0, -1)), None, delete_where=F.col("kind") < 0)
+    shown = [row for row in visible_rows(table) if row[0] in (1, 2, 3, 31)]
+    assert shown == [(1, 0, 2), (3, 5, 0), (31, 5, 0)]
+
+
+def test_after_compaction_a_read_is_a_plain_scan_again(table, frame):
+    merge(table, frame(COLUMNS, (1, 1, 1), (99, 1, 1)), None)
+    before = visible_rows(table)
+    table.compact()
+    assert visible_rows(table) == before
+    assert "Exchange" not in final_plan(table.read())
+
+
+def test_a_history_takes_only_new_and_shortened_versions_as_a_layer(warehouse, frame):
+    table = warehouse.table(replace(LAYERED, key=["id", "valid_from"]))
+    days = [at("2024-01-01") + timedelta(days=n) for n in range(20)]
+    columns = "id int, edited timestamp, loaded int"
+    first = frame(columns, *[(key, day, 1) for key in (1, 11, 21) for day in days[::2]])
+    late = frame(columns, (1, days[3], 2))
+    for batch in (first, late):
+        fit_in_edits(table, batch, ["id"], "edited", "loaded")
+    assert table.read_all_layers().count() == 30 + 2
+    rebuilt = build_history(first.union(late), ["id"], ["edited", "loaded"])
+    assert visible_rows(table) == rows_of(rebuilt.drop("version_no"))

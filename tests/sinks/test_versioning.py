@@ -82,7 +82,8 @@ def test_extracts_applied_in_steps_equal_all_at_once(table, frame):
 
 
 def test_a_late_edit_shortens_the_version_before_it(warehouse, frame):
-    table, columns = warehouse.table(TableSpec("history")), f"{SOURCE}, loaded int"
+    table = warehouse.table(TableSpec("history", key=["id", "valid_from"]))
+    columns = f"{SOURCE}, loaded int"
     first = frame(columns, (1, "a", day(1), 1), (1, "c", day(3), 5), (2, "x", day(1), 1))
     late = frame(columns, (1, "b", day(2), 6), (1, "superseded", day(3), 4))
     for batch in (first, late, late):
