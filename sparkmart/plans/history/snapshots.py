@@ -10,9 +10,9 @@ from sparkmart.models.model import documented
 from sparkmart.models.staging import STG_CONTACTS, STG_DEALS, STG_OWNERS, with_stage_id
 from sparkmart.operators.snapshots import ByColumns, ByTimestamp
 from sparkmart.plans.schedule import APRIL, JULY, NEW_YEAR, OCTOBER, SNAPSHOT_RUNS, Schedule
+from sparkmart.sinks.histories import apply_extracts, take_snapshot
 from sparkmart.sinks.spec import Partitioning, TableSpec
 from sparkmart.sinks.table import Table
-from sparkmart.sinks.versioning import apply_extracts, take_snapshot
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
 from sparkmart.sources.registry import Sources

@@ -13,12 +13,11 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -27,12 +26,18 @@ from sparkmart.functions.sql_text import column_definitions, identifier, latest_
 from sparkmart.operators.matching import with_keys
 from sparkmart.operators.ranking import latest_per_key
 from sparkmart.sinks.catalog import Relation
+from sparkmart.sinks.commits import (
+    NULL_PARTITION,
+    Version,
+    VersionFiles,
+    Write,
+    any_layer,
+    crowded_partitions,
+    not_shared,
+)
 from sparkmart.sinks.files import Folder
 from sparkmart.sinks.spec import WRITER, TableSpec
 
-# Spark's folder name for a null partition value; also the one partition of an undivided table.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class ProtectedTableError(RuntimeError):
     """A protected table was about to be replaced whole."""
@@ -42,60 +47,6 @@ class PartitioningChangedError(RuntimeError):
     """A table is declared with another partitioning than it is stored with."""
 
 
-@dataclass(frozen=True)
-class Write:
-    """The outcome of one Spark write: its layout, and those of its partitions that are in use.
-
-    A write with a ``key`` is a layer. Its rows hide the older rows of their keys, unless those are
-    greater in ``newer_by``. Ids sort by age.
-    """
-
-    id: str
-    columns: dict[str, str]
-    partitions: Sequence[str] = (NULL_PARTITION,)
-    partition_column: str | None = None
-    partition_expression: str | None = None
-    key: Sequence[str] = ()
-    newer_by: Sequence[str] = ()
-
-    @property
-    def subfolders(self) -> list[str]:
-        """Where its partitions lie, relative to its own folder."""
-        column = self.partition_column
-        return [f"/{column}={value}" if column else "" for value in self.partitions]
-
-    @property
-    def folder_values(self) -> list[dict[str, str | None]]:
-        """Its partitions as the catalog names them."""
-        column = self.partition_column
-        values = [None if value == NULL_PARTITION else value for value in self.partitions]
-        return [{"_write": self.id} | ({column: value} if column else {}) for value in values]
-
-    def only(self, partitions: Collection[str]) -> Write:
-        """The part that lies in the given partitions."""
-        return replace(self, partitions=[p for p in self.partitions if p in partitions])
-
-    def without(self, partitions: Collection[str]) -> Write:
-        """The part that lies outside the given partitions."""
-        return replace(self, partitions=[p for p in self.partitions if p not in partitions])
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state. Number 0 stands for a table that does not exist yet.
-
-    ``last_run`` is the mark of the newest of the ``runs`` that the table holds.
-    """
-
-    number: int = 0
-    previous: int = 0
-    columns: dict[str, str] = field(default_factory=dict)
-    writes: Sequence[Write] = ()
-    last_run: int | None = None
-    runs: int = 0
-    protected: bool = False
-
-
 class Table:
     """A handle on the newest version of a table. Get one from ``Warehouse.table``."""
 
@@ -104,8 +55,8 @@ class Table:
         self.relation = relation
         self.spark = relation.spark
         self._data = f"{relation.location}/data"
-        self._versions = Folder(self.spark, f"{relation.location}/versions")
-        self.version = self._load_newest()
+        self._versions = VersionFiles(Folder(self.spark, f"{relation.location}/versions"))
+        self.version = self._versions.newest()
 
     @property
     def exists(self) -> bool:
@@ -136,7 +87,7 @@ class Table:
         while version.last_run != run:
             if not version.previous:
                 raise LookupError(f"{self.spec.name} has no version from run {run}")
-            version = self._load(version.previous)
+            version = self._versions.load(version.previous)
         return self._rows(version.writes, version.columns)
 
     def read_staged(self, write: Write) -> DataFrame:
@@ -145,9 +96,9 @@ class Table:
 
     def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
         """Rows that were in a version, and what stands in their place now. Some are in both."""
-        then, now = self._load(number).writes, self.version.writes
-        retired, added, columns = _minus(then, now), _minus(now, then), self.version.columns
-        layer = _any_layer(then) or _any_layer(now)
+        then, now = self._versions.load(number).writes, self.version.writes
+        retired, added, columns = not_shared(then, now), not_shared(now, then), self.version.columns
+        layer = any_layer(then) or any_layer(now)
         if layer is None:
             return self._scan(retired, columns), self._scan(added, columns)
         named = self._scan([*retired, *added], columns)
@@ -209,7 +160,7 @@ class Table:
 
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite the partitions that appends or layers have spread over too many writes."""
-        crowded = _crowded_partitions(self.version.writes, max_writes)
+        crowded = crowded_partitions(self.version.writes, max_writes)
         if crowded:
             self.commit(self.stage(self.read(crowded)), crowded)
 
@@ -227,21 +178,22 @@ class Table:
         try:
             yield
         finally:
-            self.version = self._load_newest()
+            self.version = self._versions.newest()
             self.set_protected(was_protected)
 
     def rollback(self) -> bool:
         """Return to the version published before the current one. False if there is none."""
         if not self.version.previous:
             return False
-        self._save(replace(self._load(self.version.previous), protected=self.version.protected))
+        previous = self._versions.load(self.version.previous)
+        self._save(replace(previous, protected=self.version.protected))
         self.register()
         return True
 
     def register(self) -> None:
         """Point the table's view in the catalog at the current version."""
         folders = [values for write in self.version.writes for values in write.folder_values]
-        columns, layer = self.version.columns, _any_layer(self.version.writes)
+        columns, layer = self.version.columns, any_layer(self.version.writes)
         rows = self.relation.query_folders(columns, self._data, folders)
         if layer:
             rows = latest_per_key_query(rows, layer.key, [*layer.newer_by, "_write"])
@@ -249,10 +201,21 @@ class Table:
         self.relation.define_view(self.spec, columns, f"SELECT {shown} FROM ({rows})")
 
     def unused_folders(self) -> list[str]:
-        """Folders that neither this nor the previous version needs, for a retention job."""
-        needed = (*self.version.writes, *self._load(self.version.previous).writes)
-        present = {f"{self._data}/{name}" for name in Folder(self.spark, self._data).names()}
-        return sorted(present - {self._folder(write) for write in needed})
+        """Folders that neither this nor the previous version needs, for a retention job.
+
+        Ask between two runs, since a write that is still under way is in no version either.
+        """
+        needed = defaultdict(set)
+        for write in (*self.version.writes, *self._versions.load(self.version.previous).writes):
+            needed[self._folder(write)].update(write.subfolders)
+        unused = []
+        for folder in (f"{self._data}/{name}" for name in Folder(self.spark, self._data).names()):
+            if folder in needed:
+                written = {f"/{name}" for name in Folder(self.spark, folder).names() if "=" in name}
+                unused += [folder + subfolder for subfolder in written - needed[folder]]
+            else:
+                unused.append(folder)
+        return sorted(unused)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows for writing. ``rebalance`` splits large groups and joins small ones."""
@@ -277,7 +240,7 @@ class Table:
         return [write.only(partitions) for write in self.version.writes]
 
     def _rows(self, writes: Sequence[Write], columns: dict[str, str]) -> DataFrame:
-        layer = _any_layer(writes)
+        layer = any_layer(writes)
         if layer is None:
             return self._scan(writes, columns)
         rows = self._scan(writes, columns, "_write")
@@ -288,20 +251,9 @@ class Table:
         reader = self.spark.read.schema(column_definitions(columns)).option("basePath", self._data)
         return reader.parquet(*paths).selectExpr(*map(identifier, columns), *also)
 
-    def _load_newest(self) -> Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return self._load(max((int(name.removesuffix(".json")) for name in names), default=0))
-
-    def _load(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        saved = json.loads(self._versions.read_text(f"{number}.json"))
-        return Version(**{**saved, "writes": [Write(**write) for write in saved["writes"]]})
-
     def _save(self, version: Version) -> None:
-        """Fails if another writer has published since this handle was opened."""
         version = replace(version, number=self.version.number + 1)
-        self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
+        self._versions.add(version)
         self.version = version
 
     def _switch_to(self, write: Write, base: Version, run: int | None) -> None:
@@ -324,19 +276,3 @@ class Table:
         declared = self.spec.partitioning and self.spec.partitioning.expression
         if any(write.partition_expression != declared for write in writes):
             raise PartitioningChangedError(f"{self.spec.name} needs a full refresh")
-
-
-def _any_layer(writes: Sequence[Write]) -> Write | None:
-    """One of the layers that share a partition with another write. They all follow one rule."""
-    crowded = _crowded_partitions(writes, max_writes=1)
-    return next((w for w in writes if w.key and crowded.intersection(w.partitions)), None)
-
-
-def _crowded_partitions(writes: Iterable[Write], max_writes: int) -> set[str]:
-    counts = Counter(partition for write in writes for partition in write.partitions)
-    return {partition for partition, count in counts.items() if count > max_writes}
-
-
-def _minus(writes: Iterable[Write], others: Iterable[Write]) -> list[Write]:
-    shared = {write.id: set(write.partitions) for write in others}
-    return [write.without(shared.get(write.id, ())) for write in writes]

@@ -27,9 +27,9 @@ from sparkmart.models.staging import (
 from sparkmart.operators.frames import cached, union_all
 from sparkmart.operators.matching import without_keys
 from sparkmart.operators.ranking import earliest_per_key
+from sparkmart.sinks.histories import fit_in_edits
 from sparkmart.sinks.incremental import append, merge, merge_newest, stored_rows
 from sparkmart.sinks.totals import refresh_totals
-from sparkmart.sinks.versioning import fit_in_edits
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import CRM_TABLES
 from sparkmart.streaming.feed import Feed

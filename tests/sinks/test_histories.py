@@ -3,7 +3,7 @@ import pytest
 from sparkmart import Partitioning, TableSpec
 from sparkmart.operators.history import history_from_extracts
 from sparkmart.operators.snapshots import ByColumns, ByTimestamp
-from sparkmart.sinks.versioning import apply_extracts, fit_in_edits, take_snapshot
+from sparkmart.sinks.histories import apply_extracts, fit_in_edits, take_snapshot
 from tests.support import at, rows_of, visible_rows
 
 SOURCE = "id int, stage string, edited timestamp"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sparkmart import Partitioning, TableSpec
 from sparkmart.operators.history import build_history
+from sparkmart.sinks.histories import fit_in_edits
 from sparkmart.sinks.incremental import merge, merge_newest
 from sparkmart.sinks.totals import refresh_totals
-from sparkmart.sinks.versioning import fit_in_edits
 from tests.support import at, final_plan, in_order, rows_of, visible_rows
 
 COLUMNS = "id int, edited int, kind int"

@@ -1,5 +1,6 @@
 """Readers must see one complete version, whatever happens to a writer."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from sparkmart import Partitioning, TableSpec, Warehouse
-from sparkmart.sinks.incremental import append
+from sparkmart.sinks.incremental import append, overwrite_partitions
 from sparkmart.sinks.table import PartitioningChangedError, ProtectedTableError
 from tests.support import files_under, rows_of, visible_rows
 
@@ -143,3 +144,16 @@ def test_retention_spares_the_current_and_the_previous_version(spark, table):
     assert table.unused_folders() == []
     table.replace(spark.range(4))
     assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == [first.id]
+
+
+def test_retention_also_finds_the_retired_part_of_a_write_that_is_still_in_use(frame, warehouse):
+    table = warehouse.table(TableSpec("parts", partitioning=Partitioning.by_column("part")))
+    table.replace(frame("part int, n int", (1, 0), (2, 0)))
+    (first,) = table.version.writes
+    for n in (1, 2):
+        overwrite_partitions(table, frame("part int, n int", (2, n)))
+    (unused,) = table.unused_folders()
+    assert unused.endswith(f"{first.id}/part=2")
+    shutil.rmtree(unused.removeprefix("file:"))
+    assert table.rollback()
+    assert visible_rows(table) == [(1, 0), (2, 1)]

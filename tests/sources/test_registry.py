@@ -37,6 +37,16 @@ def test_a_source_in_daily_folders_is_read_only_where_the_window_lies(spark, tmp
     assert "load_date" not in rows.columns
 
 
+def test_a_load_date_column_lets_the_scan_skip_the_other_days_files(spark, tmp_path):
+    days = spark.range(3, numPartitions=3).selectExpr("DATE '2024-01-01' + int(id) AS load_date")
+    loads = days.selectExpr("*", "CAST(load_date AS TIMESTAMP_NTZ) AS _loaded_at")
+    loads.write.parquet(str(tmp_path / "raw_deals.parquet"))
+    window = crm_sources(spark, tmp_path).loaded_between(at("2024-01-03"), None).read("raw_deals")
+    assert len(window.collect()) == 1
+    scan = window._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
 def test_other_file_formats_can_be_declared(spark, tmp_path):
     (tmp_path / "codes.csv").write_text("code\n01\n")
     codes = SourceTable("codes", "code string", file_format="csv", options={"header": "true"})
