@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,20 +13,28 @@ from sparkmart.operators.frames import all_of, any_of
 
 
 def compare_by_key(
-    old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]
+    old: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    compared: Sequence[str],
+    match_null_keys: bool = False,
 ) -> DataFrame:
     """One row per key of either side, each of which has a key at most once.
 
     ``change`` is ``added``, ``removed``, ``changed`` or ``unchanged``; two nulls are equal.
     ``changed_columns`` names what differs in a changed row. The structs ``old`` and ``new`` hold
     the ``compared`` columns and are null on the side that lacks the key.
+
+    Set ``match_null_keys`` if key columns may be null. It is off by default, because Spark then
+    shuffles both sides even when they are already divided by the key.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         keys = [F.col(column).alias(f"_{name}_{column}") for column in key]
         return rows.select(*keys, F.struct(*compared).alias(name))
 
-    same_key = all_of(F.col(f"_old_{name}").eqNullSafe(F.col(f"_new_{name}")) for name in key)
+    equal = F.equal_null if match_null_keys else operator.eq
+    same_key = all_of(equal(F.col(f"_old_{name}"), F.col(f"_new_{name}")) for name in key)
     before, after = F.col("old"), F.col("new")
     differs = {name: ~before[name].eqNullSafe(after[name]) for name in compared}
     change = (
@@ -51,7 +60,7 @@ def compare_by_key(
 def table_diff(
     old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
-    """The added, removed and changed rows of ``compare_by_key``."""
+    """The added, removed and changed rows of ``compare_by_key``, for a key without nulls."""
     return compare_by_key(old, new, key, compared).where(F.col("change") != "unchanged")
 
 

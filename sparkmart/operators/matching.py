@@ -1,4 +1,8 @@
-"""Keeping or dropping the rows whose key occurs in another frame. Null matches null."""
+"""Keeping or dropping the rows whose key occurs in another frame. Null matches null.
+
+Spark moves these joins ahead of any ranking or aggregation by the same key. So do not count on such
+a step to have thinned out a hot key.
+"""
 
 from __future__ import annotations
 

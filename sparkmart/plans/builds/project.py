@@ -98,7 +98,7 @@ def warehouse_partial_rebuild(
     released = production.table(MRT_DEALS_FUNNEL.spec).read()
     candidate = rebuilt.get(MRT_DEALS_FUNNEL.name, released)
     measures = ["deal_count", "total_amount"]
-    return compare_by_key(released, candidate, FUNNEL_STEP, measures).select(
+    return compare_by_key(released, candidate, FUNNEL_STEP, measures, match_null_keys=True).select(
         *FUNNEL_STEP,
         *[F.col("old")[name].alias(f"prod_{name}") for name in measures],
         *[F.col("new")[name].alias(f"new_{name}") for name in measures],

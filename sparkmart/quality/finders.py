@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.money import safe_divide
-from sparkmart.operators.frames import labelled, union_all
 from sparkmart.operators.sequences import Sequences, next_row
 
 
@@ -36,15 +36,19 @@ def orphans_by_column(child: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     """Each ``column_name`` and ``missing_id`` with its ``row_count``, from one pass over the child.
 
     ``parents`` gives for each of the child's columns a one-column frame of the ids that exist.
+
+    Both sides meet in one aggregation. Spark would move an anti join ahead of the count, and so
+    send all rows with a hot id to one task.
     """
-    reference = ["column_name", "missing_id"]
-    known = union_all(labelled(ids.toDF("missing_id"), column_name=c) for c, ids in parents.items())
+    columns = list(parents)
+    known = [ids.select(F.lit(n), "*", F.lit(False)) for n, ids in enumerate(parents.values())]
+    used = child.select(F.posexplode(F.array(*columns)), F.lit(True)).dropna()
     return (
-        child.unpivot([], list(parents), *reference)
-        .where(F.col("missing_id").isNotNull())
-        .groupBy(*reference)
-        .agg(F.count("*").alias("row_count"))
-        .join(known.distinct(), reference, "left_anti")
+        reduce(DataFrame.union, known, used.toDF("_column_no", "missing_id", "_in_child"))
+        .groupBy("_column_no", "missing_id")
+        .agg(F.count("*").alias("row_count"), F.bool_and("_in_child").alias("_only_in_child"))
+        .where("_only_in_child")
+        .select(F.get(F.lit(columns), "_column_no").alias("column_name"), "missing_id", "row_count")
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.functions.utc import micros, micros_between
@@ -25,7 +26,6 @@ from sparkmart.models.staging import (
     with_stage_id,
 )
 from sparkmart.operators.frames import cached, union_all
-from sparkmart.operators.matching import without_keys
 from sparkmart.operators.ranking import earliest_per_key
 from sparkmart.sinks.histories import fit_in_edits
 from sparkmart.sinks.incremental import append, merge, merge_newest, stored_rows
@@ -110,10 +110,11 @@ def route_ticket_edits(feed: Feed, warehouse: Warehouse, lookback: timedelta) ->
     is_late = micros_between("updated_at", "loaded_at") > micros(lookback)
 
     def apply(batch: DataFrame) -> None:
-        unseen = earliest_per_key(batch, edit, LOAD_ORDER)
-        known = [stored_rows(table, batch) for table in (timely, late) if table.exists]
-        if known:
-            unseen = without_keys(unseen, union_all(known), edit)
+        stored = [stored_rows(table, batch) for table in (timely, late) if table.exists]
+        known = [rows.withColumn("_is_new", F.lit(False)) for rows in stored]
+        deliveries = union_all([batch.withColumn("_is_new", F.lit(True)), *known])
+        first = earliest_per_key(deliveries, edit, ["_is_new", *LOAD_ORDER])
+        unseen = first.where("_is_new").drop("_is_new")
         with cached(unseen):
             for table, belongs in ((timely, ~is_late), (late, is_late)):
                 append(table, unseen.where(belongs))

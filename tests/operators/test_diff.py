@@ -1,15 +1,16 @@
 import pytest
 
-from sparkmart.operators.diff import column_agreement, table_diff
-from tests.support import rows_of
+from sparkmart.operators.diff import column_agreement, compare_by_key, table_diff
+from sparkmart.operators.ranking import latest_per_key
+from tests.support import final_plan, rows_of
 
 COLUMNS = "id int, name string, size int"
 
 
 @pytest.fixture
 def versions(frame):
-    old = frame(COLUMNS, (None, "same", None), (1, None, 1), (2, "x", 2), (3, "gone", 3))
-    new = frame(COLUMNS, (None, "same", None), (1, "", 9), (2, None, 2), (4, None, None))
+    old = frame(COLUMNS, (0, "same", None), (1, None, 1), (2, "x", 2), (3, "gone", 3))
+    new = frame(COLUMNS, (0, "same", None), (1, "", 9), (2, None, 2), (4, None, None))
     return old, new
 
 
@@ -28,3 +29,14 @@ def test_agreement_puts_every_key_in_one_class_per_column(versions):
         ("name", 1, 0, 1, 1, 1, 1, 1 / 3),
         ("size", 2, 1, 0, 0, 1, 1, 2 / 3),
     ]
+
+
+def test_null_keys_match_on_request(frame):
+    rows = frame(COLUMNS, (None, "same", None))
+    compared = compare_by_key(rows, rows, ["id"], ["name", "size"], match_null_keys=True)
+    assert rows_of(compared, "id", "change") == [(None, "unchanged")]
+
+
+def test_a_diff_reuses_the_shuffles_that_found_the_latest_rows(versions):
+    old, new = (latest_per_key(rows, ["id"], ["size"]) for rows in versions)
+    assert final_plan(table_diff(old, new, ["id"], ["name"])).count("Exchange ") == 2

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.frames import literal_frame
 from sparkmart.quality import checks
-from sparkmart.quality.finders import interval_faults
+from sparkmart.quality.finders import interval_faults, orphans_by_column
 from sparkmart.quality.suite import Suite, summarize
-from tests.support import at, rows_of
+from tests.support import at, final_plan, rows_of
 
 NOW = at("2025-01-01")
 COLUMNS = "id int, parent int, code string, n int, seen timestamp, is_current boolean"
@@ -71,6 +71,15 @@ def test_number_of_failures(failures, case):
     assert failures[case] == CASES[case][1]
 
 
+def test_orphans_are_counted_before_their_only_shuffle(frame):
+    child = frame("a int, b int", (1, 1), (2, 1), (2, None), (2, 5))
+    parents = {"a": frame("id int", (1,), (1,), (7,), (None,)), "b": frame("id int", (5,))}
+    found = orphans_by_column(child, parents)
+    assert rows_of(found) == [("a", 2, 3), ("b", 1, 2)]
+    _, before_the_shuffle = final_plan(found).split("Exchange ")
+    assert "partial_count" in before_the_shuffle
+
+
 def test_every_kind_of_broken_interval_is_found(frame):
     history = frame(
         "id string, valid_from int, valid_to int",
