@@ -144,11 +144,13 @@ def warehouse_nightly_run(
     warehouse: Warehouse | None = None,
     run_times: Sequence[datetime] = (JULY, OCTOBER, NEW_YEAR),
     min_deal_amount: float = MIN_DEAL_AMOUNT,
+    fail_if_stale: bool = False,
 ) -> DataFrame:
     """Check freshness, merge patients and deals, snapshot patients and refresh the country mart.
 
     Returns the mart as each run published it. A run that finds a stale source is logged, changes
-    no table and returns no rows. A scheduler passes just the time of the current run.
+    no table and returns no rows. A scheduler passes just the time of the current run, and sets
+    ``fail_if_stale`` to be alerted.
     """
     sources, warehouse = crm_sources(spark, source_dir), warehouse or Warehouse.scratch(spark)
     reports = [literal_frame(spark, [], _REPORT)]
@@ -156,6 +158,8 @@ def warehouse_nightly_run(
         try:
             mart = NightlyRun(sources, warehouse, run_at, min_deal_amount).execute()
         except StaleSourceError as error:
+            if fail_if_stale:
+                raise
             logger.warning("The run of %s was stopped: %s", run_at, error)
         else:
             reports.append(mart.withColumn("run_at", instant(run_at))[reports[0].columns])

@@ -61,8 +61,7 @@ class Relation:
         layout = column_definitions({**dict.fromkeys(levels, "string"), **columns})
         files = self.for_files(layout, *levels)
         files.define_external_table(layout, "parquet", path, partitioned_by=levels)
-        partitions = "".join(_clause("PARTITION", _assignments(values)) for values in folders)
-        self.spark.sql(f"ALTER TABLE {files.sql_name} ADD IF NOT EXISTS{partitions}")
+        files._add_partitions(folders)
 
         # The first condition is implied by the second, but a metastore can evaluate it.
         top = {values[levels[0]] for values in folders}
@@ -94,6 +93,16 @@ class Relation:
             f"{_clause('PARTITIONED BY', map(identifier, partitioned_by))} LOCATION {location}"
         )
 
+    def _add_partitions(self, folders: Sequence[Mapping[str, str | None]]) -> None:
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()}
+        partitions = "".join(
+            _clause("PARTITION", _assignments(values))
+            for values in folders
+            if "/".join(f"{level}={value}" for level, value in values.items()) not in known
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS{partitions}")
+
     def _create_schema(self) -> None:
         name, location = identifier(self.schema), string_literal(f"{self.root}/{self.schema}")
         if not self.spark.catalog.databaseExists(name):

@@ -226,7 +226,10 @@ class Table:
             order = [partitioning.column, *order] if partitioning else order
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         if partitioning and partitioning.writers:
-            return rows.hint("rebalance", *partitioning.groups)
+            # Many folders keep the tasks busy by themselves; groups would only make small files.
+            has_many_folders = len(self.partitions) >= partitioning.writers
+            groups = [partitioning.column] if has_many_folders else partitioning.groups
+            return rows.hint("rebalance", *groups)
         return rows
 
     def _folder(self, write: Write) -> str:

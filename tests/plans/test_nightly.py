@@ -9,6 +9,7 @@ from sparkmart.plans.builds import nightly
 from sparkmart.plans.history.snapshots import SNAP_PATIENTS
 from sparkmart.sinks.table import Table
 from sparkmart.sources.crm import crm_sources
+from sparkmart.sources.freshness import StaleSourceError
 from tests.raw_tables import contact, deal, write_raw_tables
 from tests.support import at, rows_of
 
@@ -78,6 +79,12 @@ def test_a_night_that_stops_between_two_tables_is_caught_up_by_the_next(run, mon
     assert run(THIRD) == [(THIRD, 2, 1, 5.0)]
 
 
+def test_a_stale_night_can_fail_the_job(run, warehouse):
+    with pytest.raises(StaleSourceError, match="raw_contacts, raw_deals"):
+        run(AFTER_A_PAUSE, fail_if_stale=True)
+    assert not any(versions(warehouse))
+
+
 def test_a_night_takes_over_from_a_full_build(spark, folder, warehouse, run):
     for model in (DIM_PATIENT, FCT_DEAL):
         model.publish(crm_sources(spark, folder).loaded_between(None, FIRST), warehouse)

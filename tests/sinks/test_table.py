@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from sparkmart import Partitioning, TableSpec, Warehouse
 from sparkmart.sinks.incremental import append, overwrite_partitions
 from sparkmart.sinks.table import PartitioningChangedError, ProtectedTableError
-from tests.support import files_under, rows_of, visible_rows
+from tests.support import SIXTEEN_TASKS, configured, files_under, rows_of, visible_rows
 
 NUMBERS = TableSpec("numbers", key=["id"])
 
@@ -129,6 +129,25 @@ def test_text_is_refused_as_a_partition_value_since_folder_names_would_alter_it(
         warehouse.publish(by_code, frame("code string, n int", ("01", 1), ("", 2)))
 
 
+def test_a_partition_with_a_third_of_the_rows_is_written_by_several_tasks(spark, warehouse):
+    table = warehouse.table(TableSpec("parts", partitioning=Partitioning.by_column("part")))
+    rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 20) part", "id")
+    small_files = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    with configured(spark, SIXTEEN_TASKS | small_files):
+        table.replace(rows)
+    assert len(table.read(["0"]).inputFiles()) >= 3
+    assert table.read().count() == 300_000
+
+
+def test_a_small_batch_leaves_one_file_in_each_of_many_folders(spark, warehouse):
+    by_range = replace(Partitioning.by_id_range("id", width=100), writers=8)
+    table = warehouse.table(replace(NUMBERS, partitioning=by_range))
+    table.replace(spark.range(0, 1000, 2))
+    with configured(spark, SIXTEEN_TASKS):
+        append(table, spark.range(1, 1000, 2))
+    assert len(table.read_staged(table.version.writes[0]).inputFiles()) == 10
+
+
 def test_clustered_files_cover_separate_ranges(spark, warehouse):
     table = warehouse.table(TableSpec("clustered", cluster_by=["day"]))
     table.replace(spark.range(200_000).selectExpr("id % 400 AS day", "md5(string(id)) AS filler"))
@@ -155,5 +174,9 @@ def test_retention_also_finds_the_retired_part_of_a_write_that_is_still_in_use(f
     (unused,) = table.unused_folders()
     assert unused.endswith(f"{first.id}/part=2")
     shutil.rmtree(unused.removeprefix("file:"))
+    schema = table.relation.schema
+    (files,) = table.spark.catalog.listTables(schema, "parts__files_*")
+    table.spark.sql(f"REPAIR TABLE {schema}.{files.name} DROP PARTITIONS")
+    assert table.spark.sql(f"SHOW PARTITIONS {schema}.{files.name}").count() == 3
     assert table.rollback()
     assert visible_rows(table) == [(1, 0), (2, 1)]
