@@ -13,6 +13,8 @@ from sparkmart.functions.keys import version_id
 from sparkmart.functions.utc import instant
 from sparkmart.operators.frames import any_of
 
+SNAPSHOT_COLUMNS = ("valid_from", "valid_to", "source_updated_at", "version_id")
+
 
 @dataclass(frozen=True)
 class ByTimestamp:
@@ -67,7 +69,7 @@ Strategy = ByTimestamp | ByColumns
 
 
 def first_versions(source: DataFrame, key: Sequence[str], strategy: Strategy) -> DataFrame:
-    """Every source row as an open version, with the four snapshot columns added."""
+    """Every source row as an open version, with the ``SNAPSHOT_COLUMNS`` added."""
     start = strategy.starts_at()
     return source.withColumns(
         {

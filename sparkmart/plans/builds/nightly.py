@@ -117,6 +117,7 @@ class NightlyRun:
         if parked.has_run(self._mark):
             return fact.read()
         log = STG_DEALS.compute(self._new_to(parked)).drop("amount_or_zero")
+        # Parked rows bring along how many parents they awaited. New rows differ from any number.
         log = log.withColumn("awaited", F.lit(None).cast("int"))
         if parked.exists:
             log = log.unionByName(parked.read())

@@ -57,6 +57,7 @@ def inc_prescription_fact(
     awaited = awaited_parents(patient_key="contact_id", doctor_key="owner_id")
     watched = ["raw_prescriptions", "raw_contacts", "raw_owners"]
     for run in schedule.pending(table, crm_sources(spark, source_dir), *watched):
+        # Stored rows bring along how many parents they awaited. New rows differ from any number.
         loaded = STG_PRESCRIPTIONS.compute(run.batch).withColumn("awaited", F.lit(None).cast("int"))
         rows = loaded.select(*ids, *measures, "loaded_at", run.stamp("source_run"), "awaited")
         if table.exists:

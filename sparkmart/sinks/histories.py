@@ -8,8 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.operators.frames import conform
 from sparkmart.operators.history import build_history, history_from_extracts
-from sparkmart.operators.snapshots import Strategy, advance_snapshot, first_versions
+from sparkmart.operators.schema_change import OnSchemaChange, reconcile_columns
+from sparkmart.operators.snapshots import (
+    SNAPSHOT_COLUMNS,
+    Strategy,
+    advance_snapshot,
+    first_versions,
+)
 from sparkmart.sinks.incremental import merge, once_per_run, partitions_holding
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.table import Table
@@ -25,21 +32,28 @@ def take_snapshot(
     strategy: Strategy,
     *,
     close_missing_at: datetime | None = None,
+    add_columns: bool = False,
     run: int | None = None,
 ) -> None:
     """Compare the source, which has one row per key, with the open versions and record changes.
 
     Only the open versions are read and rewritten; newly closed ones are appended to the rest. A
     new table is protected against a full refresh, which would lose the states of earlier runs.
+
+    Changed columns are refused. With ``add_columns``, new ones are taken on and are null in older
+    versions, and those that the source has lost are null in newer ones.
     """
-    open_versions = _open_versions(table)
-    if open_versions is None:
-        versions = first_versions(source, key, strategy)
-    else:
-        versions = advance_snapshot(open_versions, source, key, strategy, close_missing_at)
-    table.commit(table.stage(versions), _OPEN, run)
+    open_versions, candidates = _open_versions(table), first_versions(source, key, strategy)
     if open_versions is None:
+        table.commit(table.stage(candidates), run=run)
         table.set_protected(True)
+        return
+    policy = OnSchemaChange.APPEND_NEW_COLUMNS if add_columns else OnSchemaChange.FAIL
+    columns = reconcile_columns(table.version.columns, dict(candidates.dtypes), policy)
+    attributes = {name: kind for name, kind in columns.items() if name not in SNAPSHOT_COLUMNS}
+    open_versions, source = conform(open_versions, columns), conform(source, attributes)
+    versions = advance_snapshot(open_versions, source, key, strategy, close_missing_at)
+    table.commit(table.stage(versions), _OPEN, run)
 
 
 def apply_extracts(
@@ -59,6 +73,8 @@ def apply_extracts(
         table.register()
         return
     versions = history_from_extracts(extracts, key, taken_at, close_missing, _open_versions(table))
+    if table.exists:
+        reconcile_columns(table.version.columns, dict(versions.dtypes), OnSchemaChange.FAIL)
     table.commit(table.stage(versions), _OPEN, newest)
 
 

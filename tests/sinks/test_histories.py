@@ -2,6 +2,7 @@ import pytest
 
 from sparkmart import Partitioning, TableSpec
 from sparkmart.operators.history import history_from_extracts
+from sparkmart.operators.schema_change import SchemaChangeError
 from sparkmart.operators.snapshots import ByColumns, ByTimestamp
 from sparkmart.sinks.histories import apply_extracts, fit_in_edits, take_snapshot
 from tests.support import at, rows_of, visible_rows
@@ -59,6 +60,24 @@ def test_a_key_that_returns_unedited_does_not_overlap_its_closed_version(table,
     assert rows_of(table.read(), *VERSION) == [(1, day(1), day(3), "a"), (1, day(4), None, "a")]
 
 
+def test_a_snapshot_never_loses_a_column_and_gains_one_only_on_request(table, frame):
+    strategy = ByTimestamp("edited")
+    take_snapshot(table, frame(SOURCE, (1, "a", day(1))), ["id"], strategy)
+    changed = frame("id int, edited timestamp, size int", (1, day(2), 7))
+    with pytest.raises(SchemaChangeError, match="new column size; missing column stage"):
+        take_snapshot(table, changed, ["id"], strategy)
+    take_snapshot(table, changed, ["id"], strategy, add_columns=True)
+    expected = [(day(1), "a", None), (day(2), None, 7)]
+    assert rows_of(table.read(), "valid_from", "stage", "size") == expected
+    assert len(visible_rows(table)) == 2
+
+
+def test_extracts_that_lack_a_stored_column_are_refused(table, frame):
+    apply_extracts(table, frame(SOURCE, (1, "a", day(1))), ["id"], "edited")
+    with pytest.raises(SchemaChangeError, match="missing column stage"):
+        apply_extracts(table, frame("id int, edited timestamp", (1, day(2))), ["id"], "edited")
+
+
 def test_a_snapshot_needs_its_open_versions_apart(warehouse, frame):
     with pytest.raises(ValueError, match="by_open_versions"):
         take_snapshot(warehouse.table(TableSpec("t")), frame(SOURCE), ["id"], ByTimestamp("edited"))
