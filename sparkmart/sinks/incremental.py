@@ -55,9 +55,8 @@ def after_high_water_mark(
     mark = table.read_all_layers().agg(newest).first()[0] if table.exists else None
     if mark is None:
         return source
-    if lookback is None:
-        return source.where(F.col(column) > F.timestamp_micros(F.lit(mark)))
-    return source.where(F.col(column) >= F.timestamp_micros(F.lit(mark - micros(lookback))))
+    first_taken = mark + 1 if lookback is None else mark - micros(lookback)
+    return source.where(F.col(column) >= F.timestamp_micros(F.lit(first_taken)))
 
 
 def partitions_holding(

@@ -9,11 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.sql_text import string_literal
 from sparkmart.functions.utc import as_utc, from_epoch_micros, instant
 from sparkmart.operators.frames import union_all
 
 # The UTC day of the load time. A Parquet source may have it as a partition or a further column.
 LOAD_DATE = "load_date"
+_MIN_FILES_TO_PROBE = 32
+_MAX_FILES_TO_NAME = 20_000
 
 
 class UndeclaredSourceError(LookupError):
@@ -74,8 +77,8 @@ class Sources:
     def read(self, name: str) -> DataFrame:
         """The rows of a source, within the load window.
 
-        Spark uses no file statistics of timestamps that are stored without a zone. So the window is
-        also applied to ``load_date``, which skips the other days' files of a source that has it.
+        Spark uses no file statistics of timestamps that are stored without a zone. So the files of
+        other loads are skipped by ``load_date``, or else after a scan of just the load times.
         """
         table = self.table(name)
         is_dated = bool(table.loaded_at) and table.file_format == "parquet"
@@ -86,7 +89,10 @@ class Sources:
             rows = rows.where(F.col(table.loaded_at) >= instant(self.since))
         if table.loaded_at and self.until:
             rows = rows.where(F.col(table.loaded_at) < instant(self.until))
-        return self._on_load_days(rows).drop(LOAD_DATE) if is_dated else rows
+        if not is_dated:
+            return rows
+        rows = self._on_load_days(rows).drop(LOAD_DATE)
+        return _from_own_files(rows) if self.since else rows
 
     def loaded_between(self, since: datetime | None, until: datetime | None) -> Sources:
         """The same sources with another load window; ``None`` leaves that side open."""
@@ -107,3 +113,14 @@ class Sources:
         if self.until:
             rows = rows.where(f"{LOAD_DATE} IS NULL OR {LOAD_DATE} <= DATE '{self.until.date()}'")
         return rows
+
+
+def _from_own_files(batch: DataFrame) -> DataFrame:
+    """The same rows, read from only the files that hold them, unless those are too many to name."""
+    if len(batch.inputFiles()) < _MIN_FILES_TO_PROBE:
+        return batch
+    files = batch.select("_metadata.file_path").distinct().take(_MAX_FILES_TO_NAME + 1)
+    if len(files) > _MAX_FILES_TO_NAME:
+        return batch
+    listed = ", ".join(string_literal(path) for (path,) in files)
+    return batch.where(f"_metadata.file_path IN ({listed})" if files else "false")

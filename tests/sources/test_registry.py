@@ -4,7 +4,7 @@ from sparkmart.models.staging import STG_DEALS
 from sparkmart.sources.crm import crm_sources
 from sparkmart.sources.registry import Sources, SourceTable, UndeclaredSourceError
 from tests.raw_tables import deal, write_raw_file, write_raw_tables
-from tests.support import at, rows_of
+from tests.support import at, rows_of, rows_scanned
 
 
 def test_an_undeclared_source_is_refused(spark, empty_dir):
@@ -42,9 +42,19 @@ def test_a_load_date_column_lets_the_scan_skip_the_other_days_files(spark, tmp_p
     loads = days.selectExpr("*", "CAST(load_date AS TIMESTAMP_NTZ) AS _loaded_at")
     loads.write.parquet(str(tmp_path / "raw_deals.parquet"))
     window = crm_sources(spark, tmp_path).loaded_between(at("2024-01-03"), None).read("raw_deals")
-    assert len(window.collect()) == 1
-    scan = window._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 1
+    assert window.count() == rows_scanned(window) == 1
+
+
+def test_without_a_load_date_a_batch_is_still_read_from_its_own_files(spark, tmp_path):
+    folder = tmp_path / "ann's tables"
+    for minute in range(40):
+        path = folder / f"raw_deals.parquet/{minute}.parquet"
+        write_raw_file(path, "raw_deals", [deal(minute, f"2024-01-01 00:{minute:02}")])
+    sources = crm_sources(spark, folder)
+    batch = sources.loaded_between(at("2024-01-01 00:38"), None).read("raw_deals")
+    assert rows_of(batch, "deal_id") == [(38,), (39,)]
+    assert rows_scanned(batch) == 2
+    assert sources.loaded_between(at("2025-01-01"), None).read("raw_deals").count() == 0
 
 
 def test_other_file_formats_can_be_declared(spark, tmp_path):

@@ -73,6 +73,13 @@ def final_plan(frame: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame without shuffles and return how many rows its scan produced."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""
