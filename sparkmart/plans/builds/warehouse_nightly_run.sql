@@ -17,7 +17,8 @@ seen_deals AS (
         OVER (PARTITION BY run_at, deal_id ORDER BY updated_at DESC, loaded_at DESC) = 1
 )
 SELECT run_at, country_code, count(DISTINCT contact_id) AS contact_count,
-    count(amount) AS deal_count, coalesce(sum(amount), 0) AS total_deal_amount
+    count(amount) AS deal_count,
+    coalesce(sum(amount::DECIMAL(18, 4))::DOUBLE, 0) AS total_deal_amount
 FROM (SELECT unnest((SELECT list(run_at) FROM nights)) AS run_at, country_code FROM country_codes)
 LEFT JOIN seen_contacts USING (run_at, country_code)
 LEFT JOIN seen_deals USING (run_at, contact_id)
