@@ -99,10 +99,14 @@ def _settings(job: Job, options: argparse.Namespace) -> dict[str, Any]:
         if name not in hints or name in (*_SUPPLIED, "return"):
             raise ValueError(f"{job.__name__} has no parameter {name}")
         settings[name] = _convert(_parse(text, hints[name]), hints[name])
-    if options.until or options.full_refresh:
-        if "schedule" not in hints:
-            raise ValueError(f"{job.__name__} takes neither --until nor --full-refresh")
+    if "schedule" in hints and (options.until or options.full_refresh):
         settings["schedule"] = Schedule([options.until], options.full_refresh)
+    elif options.until:
+        raise ValueError(f"{job.__name__} does not take --until")
+    elif options.full_refresh:
+        if "full_refresh" not in hints:
+            raise ValueError(f"{job.__name__} does not take --full-refresh")
+        settings["full_refresh"] = True
     if options.warehouse and "warehouse" not in hints:
         raise ValueError(f"{job.__name__} writes no table")
     return settings

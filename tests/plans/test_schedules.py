@@ -9,7 +9,7 @@ import pytest
 from sparkmart import Warehouse
 from sparkmart.plans.catalog import all_jobs
 from sparkmart.plans.expected import expected_sql
-from sparkmart.plans.history.snapshots import SNAP_PATIENTS, snap_patients
+from sparkmart.plans.history.snapshots import SNAP_PATIENTS, snap_doctors_roster, snap_patients
 from sparkmart.plans.history.versions import scd2_contact_merge
 from sparkmart.plans.incremental.contacts import inc_contact_merge
 from sparkmart.plans.incremental.deals import inc_deal_append, inc_full_refresh_repair
@@ -91,6 +91,16 @@ def test_a_snapshot_loses_its_history_only_on_purpose(spark, tmp_path, warehouse
     assert warehouse.table(SNAP_PATIENTS).version.protected
 
 
+def test_a_roster_delivered_out_of_turn_needs_a_full_refresh(spark, tmp_path, warehouse):
+    def deliver(month, specialty, **options):
+        roster = [{"owner_id": 1, "specialty": specialty, "_loaded_at": f"2024-{month}-01"}]
+        write_raw_file(tmp_path / f"raw_owners.parquet/{month}.parquet", "raw_owners", roster)
+        return snap_doctors_roster(spark, str(tmp_path), warehouse, **options).count()
+
+    assert [deliver("02", "skin"), deliver("03", "heart"), deliver("01", "eyes")] == [1, 2, 2]
+    assert deliver("01", "eyes", full_refresh=True) == 3
+
+
 @pytest.mark.parametrize("cutoffs", [[], [OCTOBER, JULY], [None, JULY]])
 def test_cutoffs_must_ascend(cutoffs):
     with pytest.raises(ValueError, match="ascending"):

@@ -44,6 +44,17 @@ def test_an_incremental_job_is_continued_by_the_next_call(spark, run, tmp_path):
     assert rows_of(stored, "deal_id", "run_no") == [(1, 1), (2, 2)]
 
 
+def test_days_accumulate_until_a_full_refresh(spark, run, tmp_path):
+    target = ["--warehouse", str(tmp_path / "out"), "--schema", "cli_days"]
+
+    def stored_days(day, *options):
+        run("fct_deal_daily", *target, "--set", f'day_ranges=[["{day}", "{day}"]]', *options)
+        return spark.table("cli_days.fct_deal_daily").select("snapshot_date").distinct().count()
+
+    assert [stored_days("2024-02-01"), stored_days("2024-02-02")] == [1, 2]
+    assert stored_days("2024-02-03", "--full-refresh") == 1
+
+
 @pytest.mark.parametrize(("hours", "exit_code"), [(23, 1), (24, 0)])
 def test_structured_parameters_and_the_exit_code(run, hours, exit_code):
     limits = f'limits={{"raw_deals": {{"warn_after_hours": 1, "error_after_hours": {hours}}}}}'
@@ -58,7 +69,8 @@ def test_structured_parameters_and_the_exit_code(run, hours, exit_code):
         (["no_such_job"], "there is no job"),
         (["fct_deal", "--set", "minimum=1"], "has no parameter minimum"),
         (["fct_deal", "--set", "min_deal_amount=lots"], "cannot read 'lots' as float"),
-        (["fct_deal", "--full-refresh"], "takes neither"),
+        (["fct_deal", "--full-refresh"], "does not take --full-refresh"),
+        (["fct_deal", "--until", "2024-01-01"], "does not take --until"),
         (["deal_classes", "--warehouse", "anywhere"], "writes no table"),
     ],
 )
