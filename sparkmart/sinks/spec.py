@@ -41,7 +41,7 @@ class Partitioning:
         return cls(name, name, identifier(name), writers=int(gather))
 
     @classmethod
-    def by_id_range(cls, name: str, width: int = 2**24, folders: int = 1021) -> Partitioning:
+    def by_id_range(cls, name: str, width: int = 2**24, folders: int = 127) -> Partitioning:
         """One folder per ``width`` consecutive ids, starting over after ``folders`` of them.
 
         A row never changes its folder, so a merge knows from its batch alone what to rewrite.
@@ -49,7 +49,8 @@ class Partitioning:
         left alone; choose ``width`` so that the ids in use do not wrap around. Other ids degrade to
         hash buckets, which a prime number of folders keeps even.
         """
-        return cls("id_range", name, f"pmod({identifier(name)} DIV {width}, {folders})", writers=64)
+        expression = f"pmod({identifier(name)} DIV {width}, {folders})"
+        return cls("id_range", name, expression, writers=256)
 
     @classmethod
     def by_open_versions(cls) -> Partitioning:

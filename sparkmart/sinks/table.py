@@ -38,6 +38,9 @@ from sparkmart.sinks.commits import (
 from sparkmart.sinks.files import Folder
 from sparkmart.sinks.spec import WRITER, TableSpec
 
+# This many folders keep the tasks busy by themselves; dividing them would only make small files.
+_MANY_FOLDERS = 32
+
 
 class ProtectedTableError(RuntimeError):
     """A protected table was about to be replaced whole."""
@@ -226,8 +229,7 @@ class Table:
             order = [partitioning.column, *order] if partitioning else order
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         if partitioning and partitioning.writers:
-            # Many folders keep the tasks busy by themselves; groups would only make small files.
-            has_many_folders = len(self.partitions) >= partitioning.writers
+            has_many_folders = len(self.partitions) >= _MANY_FOLDERS
             groups = [partitioning.column] if has_many_folders else partitioning.groups
             return rows.hint("rebalance", *groups)
         return rows

@@ -140,12 +140,12 @@ def test_a_partition_with_a_third_of_the_rows_is_written_by_several_tasks(spark,
 
 
 def test_a_small_batch_leaves_one_file_in_each_of_many_folders(spark, warehouse):
-    by_range = replace(Partitioning.by_id_range("id", width=100), writers=8)
+    by_range = Partitioning.by_id_range("id", width=25)
     table = warehouse.table(replace(NUMBERS, partitioning=by_range))
     table.replace(spark.range(0, 1000, 2))
     with configured(spark, SIXTEEN_TASKS):
         append(table, spark.range(1, 1000, 2))
-    assert len(table.read_staged(table.version.writes[0]).inputFiles()) == 10
+    assert len(table.read_staged(table.version.writes[0]).inputFiles()) == 40
 
 
 def test_clustered_files_cover_separate_ranges(spark, warehouse):
