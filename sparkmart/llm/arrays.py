@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -72,7 +74,7 @@ def dense_ranks(*columns: np.ndarray) -> np.ndarray:
     return _ranks(key)
 
 
-def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def sliding(combine: Callable[..., np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
     """Combine each ``width`` consecutive values by doubling; the halves may overlap."""
     covered = 1
     while covered < width:

@@ -8,7 +8,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,17 +19,26 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 6 << 20
 
 
-def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
-) -> DataFrame:
-    """Apply a function that turns the batches of a partition into mappings of columns.
-
-    A task needs some twenty times the bytes of its batch. So where the session sets no limit for
-    Arrow batches, this sets one of 6 MiB.
-    """
+def _limit_batches(rows: DataFrame) -> None:
+    """A task needs some twenty times the bytes of its batch, so set a limit where there is none."""
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
         settings.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
+def with_computed(
+    rows: DataFrame, name: str, kind: str, function: Callable[[pa.Array], pa.Array], source: Column
+) -> DataFrame:
+    """Add or replace a column that a function computes from batches of another."""
+    _limit_batches(rows)
+    return rows.withColumn(name, F.arrow_udf(function, kind)(source))
+
+
+def map_partitions(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
+) -> DataFrame:
+    """Apply a function that turns the batches of a partition into mappings of columns."""
+    _limit_batches(rows)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +78,11 @@ def map_blocks(rows: DataFrame, function: Callable[..., Iterable[Columns]], ddl:
     return map_batches(rows, run, ddl)
 
 
+def definition(rows: DataFrame, name: str) -> str:
+    """The DDL of a column that is passed through, whatever its type."""
+    return f"{name} {rows.schema[name].dataType.simpleString()}"
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a list of Spark columns."""
     return to_arrow_schema(StructType.fromDDL(ddl))
