@@ -1,11 +1,37 @@
-"""Jobs that apply each operator, with its production settings, to a folder of corpus tables."""
+"""Jobs that apply each operator, with its production settings, to a folder of corpus tables.
+
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.llm.decontamination import find_leaks, split_question_and_answer
+from sparkmart.llm.html_extraction import extract_main_text
+from sparkmart.llm.language_id import identify_languages, read_pieces, train_language_models
+from sparkmart.llm.language_model import score_documents
+from sparkmart.llm.packing import pack_best_fit
+from sparkmart.llm.quality_classifier import score_quality, train_quality_model
+from sparkmart.llm.simhash import near_duplicate_groups
 from sparkmart.llm.substring_dedup import remove_repeated_substrings
+from sparkmart.llm.token_pieces import token_pieces
+from sparkmart.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, train_url_model
+
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +39,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark's items, each with a question and an answer."""
+    return split_question_and_answer(read_table(spark, folder, "benchmark"))
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file; the folder defaults to the variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. False for a null id."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % n_folds).eqNullSafe(fold)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that contains a test item, with the item and the evidence."""
+    return find_leaks(read_table(spark, folder, "documents"), read_test_items(spark, folder))
+
+
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what the removal of repeated 200-byte strings takes and leaves."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -24,3 +71,72 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_languages(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The predicted language of every document. A third is held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    pieces = read_pieces(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    models = train_language_models(docs.where(~held_out), pieces)
+    return identify_languages(docs, models).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document. The labels of a third are held out from training."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), in_fold(1, 3)
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = train_quality_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """The language-model score of every document. A seventh is held out from training."""
+    scores = score_documents(read_table(spark, folder, "documents"), ~in_fold(2, 7))
+    return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *scores.columns[2:])
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences, and its checksum."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(summed, SEQUENCE_TOKENS)
+
+
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents, packed into sequences of 4,096 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_dir)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document, and its group of documents linked within two bits."""
+    docs = read_table(spark, folder, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page. The URLs that a rule fits are the model's labelled examples."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = filter_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
