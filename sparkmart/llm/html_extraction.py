@@ -32,6 +32,7 @@ from sparkmart.llm.words import readable, split_words
 from sparkmart.operators.frames import broadcast_if_small
 
 _ROW_BYTES = 256
+_COPIED = 0.6
 
 
 @dataclass(frozen=True)
@@ -149,18 +150,16 @@ def _article(
     scope = _scope(page, sizes * is_own, sizes)
     inside = [n for n in range(scope.first, scope.end) if not is_furniture[n]]
 
-    # Where even the headline is on nearly all pages, they are copies of one article.
-    headlines = [n for n in inside if blocks[n].element.tag == "h1"]
-    if not (scope.is_content and headlines and is_template[headlines].all()):
-        inside = [n for n in inside if not is_template[n]]
-    if scope.is_content:
-        kept = is_prose
-    else:
-        kept = is_own | np.array([block.element.tag == "h1" for block in blocks], bool) & is_prose
+    is_headline = np.array([block.element.tag == "h1" for block in blocks], bool)
+    kept = is_prose if scope.is_content else is_own | is_headline & is_prose & ~is_template
     homes = {blocks[n].element.parent for n in inside if kept[n]}
-    return "\n".join(
-        blocks[n].text for n in inside if kept[n] or _stands_among(blocks[n].element, homes)
-    )
+    story = [n for n in inside if kept[n] or _stands_among(blocks[n].element, homes)]
+
+    # Where the headline and most of the text are on nearly all pages, those are copies.
+    shared = [n for n in story if is_template[n]]
+    if not (is_headline[shared].any() and sizes[shared].sum() > _COPIED * sizes[story].sum()):
+        story = [n for n in story if not is_template[n]]
+    return "\n".join(blocks[n].text for n in story)
 
 
 def _stands_among(element: Element, homes: set[Element | None]) -> bool:
