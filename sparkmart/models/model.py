@@ -90,14 +90,12 @@ def documented(name: str, description: str, key: Sequence[str] = (), **options:
     )
 
 
-def merged_by_id(name: str, description: str, id_column: str, *further_key: str) -> TableSpec:
-    """Declare an incremental table that is divided by ranges of its id.
-
-    CRM records are edited long after their creation, so even a small batch touches most ranges.
-    Layers keep it from rewriting them every time.
-    """
+def merged_by_id(
+    name: str, description: str, id_column: str, *further_key: str, **options: Any
+) -> TableSpec:
+    """Declare an incremental table that is divided by ranges of its id."""
     key, partitioning = [id_column, *further_key], Partitioning.by_id_range(id_column)
-    return documented(name, description, key, partitioning=partitioning, max_layers=16)
+    return documented(name, description, key, partitioning=partitioning, **options)
 
 
 def with_ancestors(models: Iterable[Model]) -> list[Model]:

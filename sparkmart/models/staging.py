@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sparkmart.functions.casts import plain_decimal, tidy_code
 from sparkmart.functions.utc import instant
 from sparkmart.models.model import Layer, Model, documented
+from sparkmart.operators.frames import broadcast_if_small
+from sparkmart.operators.matching import with_keys
 from sparkmart.operators.ranking import latest_of_flagged_keys, latest_per_key
 from sparkmart.quality.checks import Tables, not_null, primary_key
 from sparkmart.sinks.spec import TableSpec
@@ -52,13 +54,17 @@ class StagingView(Model):
         """Some columns of the current state of the records that a batch of loads names.
 
         That state may come from an earlier load, but it is no older than the batch's oldest row.
-        All that is older is dropped before the shuffle.
+        All that is older is dropped before the shuffle, and for a small batch all other records.
         """
         if batch.since is None:
             return self.current(batch).select(*columns)
         edited_at = F.unix_micros(self.order_by[0])
-        oldest = self.compute(batch).agg(F.min(edited_at)).first()[0]
+        named = self.compute(batch).select(*self.spec.key, self.order_by[0])
+        held = broadcast_if_small(named)
+        oldest = held.agg(F.min(edited_at)).first()[0]
         recent = self.compute(batch.loaded_between(None, batch.until)).where(edited_at >= oldest)
+        if held is not named:
+            recent = with_keys(recent, held, self.spec.key)
         is_new = F.col("loaded_at") >= instant(batch.since)
         return latest_of_flagged_keys(recent, self.spec.key, self.order_by, is_new, columns)
 

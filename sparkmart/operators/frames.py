@@ -30,6 +30,9 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several actions. Their lineage is kept, so lost blocks are redone."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -189,7 +189,7 @@ class Sequences:
         return rows.withColumns({name: f.within(window) for name, f in functions.items()})
 
     def _inheritance(self, functions: dict[str, SequenceFunction]) -> DataFrame:
-        """What each slice of a hot key takes over: at most twice ``max_pieces`` rows."""
+        """What each slice of a hot key takes over: at most twice ``piece_limit`` rows."""
         position = _position(self.order_by)
         summaries = self.sliced.groupBy(*self.key, "_slice").agg(
             *[f.summary(position).alias(name) for name, f in functions.items()]

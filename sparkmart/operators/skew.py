@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 class Splitting:
     """How finely hot keys are divided.
 
-    A piece holds about ``rows_per_piece`` rows until the input has ``max_pieces`` of them; beyond
-    that the pieces grow instead. So ``max_pieces`` bounds all that is collected or broadcast,
-    whatever the size of the data. Keys with fewer than ``min_pieces`` are left whole.
+    A piece holds about ``rows_per_piece`` rows until the input has ``piece_limit`` of them; beyond
+    that the pieces grow instead. So that limit bounds all that is collected or broadcast, whatever
+    the size of the data. Keys with fewer than ``min_pieces`` are left whole.
     """
 
     rows_per_piece: int = 10_000
     min_pieces: int = 4
     max_pieces: int = 20_000
+    pieces_per_partition: int = 16
+
+    def piece_limit(self, spark: SparkSession) -> int:
+        """``max_pieces``, or more where it takes more for a key left whole to fit a partition."""
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(self.max_pieces, self.pieces_per_partition * n_partitions)
 
 
 DEFAULT_SPLITTING = Splitting()
@@ -63,7 +69,8 @@ class HotKeys:
             (draw if position is None else position).alias("_position"),
         )
         # Packed into full partitions, the markers are thinned out before they meet in one task.
-        bounded = markers.repartition("_draw").orderBy("_draw").limit(splitting.max_pieces)
+        limit = splitting.piece_limit(rows.sparkSession)
+        bounded = markers.repartition("_draw").orderBy("_draw").limit(limit)
         probe = (
             bounded.groupBy("_key_hash")
             .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))

@@ -16,7 +16,6 @@ def upsert(
     key: Sequence[str],
     newer_by: Sequence[str] = (),
     compared: Sequence[str] = (),
-    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key of either side, each of which has a key at most once. Null matches null.
 
@@ -24,16 +23,11 @@ def upsert(
     batch lacks keep their values. The added ``merge_action`` is ``inserted``, ``updated`` if a
     ``compared`` column (by default, any) changed, else ``unchanged``, and ``untouched`` for keys
     that the batch does not name. It costs nothing when it is dropped.
-
-    There is one shuffle. ``shuffle_by`` may name coarser columns that the key determines, such as
-    its output folder, so that the same shuffle also arranges the rows for writing.
     """
     contenders = stored.withColumn("_is_new", F.lit(False)).unionByName(
         batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
-    if shuffle_by:
-        contenders = contenders.repartition(*shuffle_by)
-    best_first = Window.partitionBy(*shuffle_by, *key).orderBy(*map(F.desc, [*newer_by, "_is_new"]))
+    best_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*newer_by, "_is_new"]))
     is_new, loser = F.col("_is_new"), F.col("_loser")
     values = F.struct(*(compared or batch.columns))
     retained = {

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from sparkmart.models.facts import (
     with_deal_keys,
 )
 from sparkmart.models.marts import MRT_COUNTRY_SUMMARY
-from sparkmart.models.model import documented
-from sparkmart.models.staging import STG_DEALS
+from sparkmart.models.model import documented, merged_by_id
+from sparkmart.models.staging import STG_CONTACTS, STG_DEALS
 from sparkmart.operators.frames import cached, literal_frame, union_all
 from sparkmart.plans.history.snapshots import SNAP_PATIENTS, snapshot_patients
 from sparkmart.plans.schedule import JULY, NEW_YEAR, OCTOBER, loaded_until
 from sparkmart.session import in_parallel
+from sparkmart.sinks.batch_keys import BatchKeys
 from sparkmart.sinks.incremental import merge
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.table import Table
@@ -42,10 +44,13 @@ PATIENTS = replace(
 )
 DEALS = replace(FCT_DEAL.spec, partitioning=Partitioning.by_id_range("deal_id"))
 PARKED_DEALS = documented(
-    "int_deal_parked",
-    "One row per deal that waits for its patient or stage, or that is not counted and must not be"
-    " revived by a late, older state.",
-    ["deal_id"],
+    "int_deal_parked", "One row per counted deal that waits for its patient or stage.", ["deal_id"]
+)
+DROPPED_DEALS = merged_by_id(
+    "int_deal_dropped",
+    "When each deal was last edited to an amount that is not counted, so that no older state that"
+    " loads late can revive it.",
+    "deal_id",
 )
 # A batch was loaded after the stored rows and so rightly wins ties; no load time need be stored.
 _EDITED = ("updated_at",)
@@ -72,7 +77,8 @@ class NightlyRun:
         """Returns the mart as this run published it. Stale sources raise before any change."""
         with self.warehouse.audit.record(self.run_at.isoformat(), "nightly_run") as entry:
             require_recent_loads(self.sources, ["raw_contacts", "raw_deals"], self.run_at)
-            mart, _ = in_parallel(self.sources.spark, self._refresh_star, self._snapshot)
+            patients = self._merge_contacts()
+            mart = self._replace_mart(patients, self._merge_deals(patients))
             entry.row_count = mart.count()
         return mart
 
@@ -84,24 +90,23 @@ class NightlyRun:
     def _seen(self) -> Sources:
         return self.sources.loaded_between(None, self.run_at)
 
-    def _new_to(self, table: Table) -> Sources:
-        return self.sources.loaded_between(loaded_until(table), self.run_at)
-
-    def _refresh_star(self) -> DataFrame:
-        patients = self._merge_patients()
-        return self._replace_mart(patients, self._merge_deals(patients))
-
-    def _merge_patients(self) -> DataFrame:
-        table = self.warehouse.table(PATIENTS)
-        if table.version.last_run is None:
-            table.start_over()
-        batch = DIM_PATIENT.compute(self._new_to(table))
-        merge(table, batch, order_by=None, newer_by=_EDITED, run=self._mark)
-        return table.read()
-
-    def _snapshot(self) -> None:
-        table = self.warehouse.table(SNAP_PATIENTS)
-        snapshot_patients(table, self._new_to(table), self._mark)
+    def _new_to(self, *tables: Table) -> Sources:
+        marks = [loaded_until(table) for table in tables]
+        return self.sources.loaded_between(None if None in marks else min(marks), self.run_at)
+
+    def _merge_contacts(self) -> DataFrame:
+        """One batch serves dimension and snapshot. Loads that one of them has had are harmless."""
+        dimension, snapshot = self.warehouse.table(PATIENTS), self.warehouse.table(SNAP_PATIENTS)
+        if dimension.version.last_run is None:
+            dimension.start_over()
+        with cached(STG_CONTACTS.current(self._new_to(dimension, snapshot))) as contacts:
+            patients = DIM_PATIENT.transform(contacts)
+            in_parallel(
+                self.sources.spark,
+                partial(merge, dimension, patients, None, newer_by=_EDITED, run=self._mark),
+                partial(snapshot_patients, snapshot, contacts, self._mark),
+            )
+        return dimension.read()
 
     def _merge_deals(self, patients: DataFrame) -> DataFrame:
         """Merge the edited deals, and the parked ones whose patient or stage has now arrived.
@@ -109,26 +114,30 @@ class NightlyRun:
         The parked deals are stored last and decide what is new. If a run stops just before, the
         next one merges the same loads into the fact again, which is harmless.
         """
-        fact, parked = self.warehouse.table(DEALS), self.warehouse.table(PARKED_DEALS)
-        if not fact.has_run(parked.version.last_run):
+        fact, dropped, parked = map(self.warehouse.table, (DEALS, DROPPED_DEALS, PARKED_DEALS))
+        if not all(table.has_run(parked.version.last_run) for table in (fact, dropped)):
             # The fact is new, was rolled back or comes from a full build.
-            fact.start_over()
-            parked.start_over()
+            for table in (fact, dropped, parked):
+                table.start_over()
         if parked.has_run(self._mark):
             return fact.read()
-        log = STG_DEALS.compute(self._new_to(parked)).drop("amount_or_zero")
-        # Parked rows bring along how many parents they awaited. New rows differ from any number.
-        log = log.withColumn("awaited", F.lit(None).cast("int"))
-        if parked.exists:
-            log = log.unionByName(parked.read())
-        deals = with_deal_keys(STG_DEALS.latest(log), patients, DIM_STAGE.compute(self._seen))
         awaited = awaited_parents(patient_key="contact_id", pipeline_stage_key="pipeline_stage_id")
         drops_out = ~is_counted(self.min_deal_amount).eqNullSafe(True)
-        with cached(deals):
+        merging = partial(merge, order_by=None, newer_by=_EDITED, run=self._mark)
+        stages = DIM_STAGE.compute(self._seen)
+        with (
+            cached(STG_DEALS.current(self._new_to(parked)).drop("amount_or_zero")) as edited,
+            cached(with_deal_keys(_undecided(edited, dropped, parked), patients, stages)) as deals,
+        ):
             changed = deals.where(~awaited.eqNullSafe(F.col("awaited"))).select(*DEAL_COLUMNS)
-            merge(fact, changed, None, newer_by=_EDITED, delete_where=drops_out, run=self._mark)
-            to_park = deals.where(drops_out | (awaited > 0)).withColumn("awaited", awaited)
-            parked.replace(to_park[log.columns].hint("rebalance", "deal_id"), run=self._mark)
+            in_parallel(
+                self.sources.spark,
+                partial(merging, fact, changed, delete_where=drops_out),
+                partial(merging, dropped, deals.where(drops_out).select("deal_id", *_EDITED)),
+            )
+            waiting = deals.where(~drops_out & (awaited > 0))
+            to_park = waiting.select(*edited.columns, awaited.alias("awaited"))
+            parked.replace(to_park.hint("rebalance", "deal_id"), run=self._mark)
         return fact.read()
 
     def _replace_mart(self, patients: DataFrame, deals: DataFrame) -> DataFrame:
@@ -139,6 +148,20 @@ class NightlyRun:
         return table.read_run(self._mark)
 
 
+def _undecided(edited: DataFrame, dropped: Table, parked: Table) -> DataFrame:
+    """The edited and the parked deals, but none in a state older than one that was dropped.
+
+    Parked rows bring along how many parents they ``awaited``. New rows differ from any number.
+    """
+    log = edited.withColumn("awaited", F.lit(None).cast("int"))
+    if not parked.exists:
+        return log
+    # These have no load time, so they lose a tie and can be told from real rows.
+    last_dropped = BatchKeys.of(dropped, edited).stored_rows()
+    log = log.unionByName(parked.read()).unionByName(last_dropped, allowMissingColumns=True)
+    return STG_DEALS.latest(log).where("loaded_at IS NOT NULL")
+
+
 def warehouse_nightly_run(
     spark: SparkSession,
     source_dir: str,

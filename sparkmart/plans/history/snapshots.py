@@ -15,7 +15,6 @@ from sparkmart.sinks.spec import Partitioning, TableSpec
 from sparkmart.sinks.table import Table
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
-from sparkmart.sources.registry import Sources
 
 QUARTERLY = Schedule((APRIL, JULY, OCTOBER, NEW_YEAR))
 
@@ -26,7 +25,7 @@ def _snapshot(name: str, record: str, key: str) -> TableSpec:
         f"One row per version of a {record} that a snapshot run saw.",
         [key, "valid_from"],
         schema="snapshots",
-        partitioning=Partitioning.by_open_versions(),
+        partitioning=Partitioning.by_open_versions(key),
     )
 
 
@@ -35,13 +34,13 @@ SNAP_DEALS = _snapshot("snap_deals", "deal", "deal_id")
 SNAP_DOCTORS = _snapshot("snap_doctors", "doctor", "doctor_id")
 
 
-def snapshot_patients(table: Table, new_loads: Sources, run: int) -> None:
-    """One run of the patient snapshot.
+def snapshot_patients(table: Table, contacts: DataFrame, run: int) -> None:
+    """One run of the patient snapshot, given the latest staged row of each contact.
 
-    Only a newly loaded row can be newer than an open version, so earlier loads are not read again.
+    Only a newly loaded row can be newer than an open version, so earlier loads may be left out.
     """
-    contacts = STG_CONTACTS.current(new_loads).drop("loaded_at")
-    take_snapshot(table, contacts, ["contact_id"], ByTimestamp("updated_at"), run=run)
+    strategy = ByTimestamp("updated_at")
+    take_snapshot(table, contacts.drop("loaded_at"), ["contact_id"], strategy, run=run)
 
 
 def snap_patients(
@@ -53,7 +52,7 @@ def snap_patients(
     """Open a version of each patient whose ``updated_at`` has moved on since the last run."""
     table = (warehouse or Warehouse.scratch(spark)).table(SNAP_PATIENTS)
     for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_contacts"):
-        snapshot_patients(table, run.batch, run.mark)
+        snapshot_patients(table, STG_CONTACTS.current(run.batch), run.mark)
     return table.read()
 
 

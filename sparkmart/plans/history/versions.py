@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.keys import row_hash, surrogate_key
 from sparkmart.functions.utc import SECONDS_PER_DAY, instant, micros_between
-from sparkmart.models.model import documented, merged_by_id
+from sparkmart.models.model import documented
 from sparkmart.models.staging import EDIT_ORDER, STG_CONTACTS, deal_log
+from sparkmart.operators.frames import broadcast_if_small
 from sparkmart.operators.history import build_history, change_points, versions_per_key
 from sparkmart.operators.sequences import Sequences, next_row
 from sparkmart.plans.schedule import LOAD_RUNS, SNAPSHOT_RUNS, Schedule
-from sparkmart.sinks.incremental import delete_insert
+from sparkmart.sinks.histories import replace_versions
+from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
 
@@ -20,11 +22,11 @@ TRACKED_IN_CONTACTS = ("email", "pipeline_stage_id", "country_code")
 TRACKED_IN_DEALS = ("stage_id", "close_date", "amount")
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
-CONTACT_HISTORY = merged_by_id(
+CONTACT_HISTORY = documented(
     "dim_contact_history",
     "One row per version of a contact's e-mail, stage and country.",
-    "contact_id",
-    "valid_from",
+    ["contact_id", "valid_from"],
+    partitioning=Partitioning.by_open_versions("contact_id"),
 )
 DEAL_HISTORY = documented(
     "dim_deal_history",
@@ -62,9 +64,10 @@ def scd2_contact_merge(
     """
     table = (warehouse or Warehouse.scratch(spark)).table(CONTACT_HISTORY)
     for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_contacts"):
-        named = STG_CONTACTS.compute(run.batch)
-        versions = contact_history(STG_CONTACTS.compute(run.seen), named if table.exists else None)
-        delete_insert(table, versions, ["contact_id"], deleting=named, run=run.mark)
+        loaded = STG_CONTACTS.compute(run.batch).select("contact_id")
+        named = broadcast_if_small(loaded.distinct()) if table.exists else None
+        versions = contact_history(STG_CONTACTS.compute(run.seen), named)
+        replace_versions(table, versions, ["contact_id"], run=run.mark)
     return table.read()
 
 

@@ -13,6 +13,7 @@ from sparkmart.models.dimensions import key_maps
 from sparkmart.models.facts import awaited_parents, with_prescription_keys
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import LOAD_ORDER, STG_PRESCRIPTIONS
+from sparkmart.operators.frames import cached
 from sparkmart.plans.schedule import LOAD_RUNS, Schedule, loaded_until
 from sparkmart.sinks.incremental import merge, merge_by_partition, rebuild_days
 from sparkmart.sinks.spec import Partitioning
@@ -61,12 +62,13 @@ def inc_prescription_fact(
         loaded = STG_PRESCRIPTIONS.compute(run.batch).withColumn("awaited", F.lit(None).cast("int"))
         rows = loaded.select(*ids, *measures, "loaded_at", run.stamp("source_run"), "awaited")
         if table.exists:
-            waiting = table.read_all_layers().where(awaited > 0).withColumn("awaited", awaited)
+            waiting = table.read().where(awaited > 0).withColumn("awaited", awaited)
             rows = rows.unionByName(waiting[rows.columns])
         patients, doctors = key_maps(run.seen).values()
-        resolved = with_prescription_keys(STG_PRESCRIPTIONS.latest(rows), patients, doctors)
-        new_or_repaired = resolved.where(~awaited.eqNullSafe(F.col("awaited"))).drop("awaited")
-        merge(table, new_or_repaired, order_by=None, newer_by=LOAD_ORDER, run=run.mark)
+        with cached(STG_PRESCRIPTIONS.latest(rows)) as latest:
+            resolved = with_prescription_keys(latest, patients, doctors)
+            new_or_repaired = resolved.where(~awaited.eqNullSafe(F.col("awaited"))).drop("awaited")
+            merge(table, new_or_repaired, order_by=None, newer_by=LOAD_ORDER, run=run.mark)
     return table.read()[["prescription_key", "prescription_id", *keys, *measures, "source_run"]]
 
 

@@ -9,9 +9,9 @@ from sparkmart.functions.utc import instant, utc_date, utc_month
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import EDIT_ORDER, STG_TICKETS
 from sparkmart.plans.schedule import LOAD_RUNS, Schedule
-from sparkmart.sinks.incremental import delete_insert, merge_newest
+from sparkmart.sinks.incremental import delete_insert
 from sparkmart.sinks.spec import Partitioning
-from sparkmart.sinks.totals import refresh_totals
+from sparkmart.sinks.totals import Totals
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
 
@@ -72,8 +72,7 @@ def inc_ticket_bounded_merge(
         if run.batch.since:
             limit = F.add_months(utc_month(instant(run.batch.since)), -months_searched)
             recent = F.col("created_month") >= limit
-        named = STG_TICKETS.compute(run.batch)
-        delete_insert(table, batch, deleting=named, match_where=recent, run=run.mark)
+        delete_insert(table, batch, match_where=recent, run=run.mark)
     return table.read().drop("created_month")
 
 
@@ -85,12 +84,11 @@ def fct_daily_ticket_volume(
 ) -> DataFrame:
     """Count tickets per day of creation. Late rows update old days, and repeats count once."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    tickets, volume = warehouse.table(TICKET_DAYS), warehouse.table(DAILY_TICKET_VOLUME)
+    tickets = warehouse.table(TICKET_DAYS)
+    volume = Totals(warehouse.table(DAILY_TICKET_VOLUME), tickets, "ticket_count")
     ticket_date = utc_date("created_at").alias("ticket_date")
     for run in schedule.pending(tickets, crm_sources(spark, source_dir), "raw_tickets"):
         batch = STG_TICKETS.compute(run.batch).select("ticket_id", ticket_date, *EDIT_ORDER)
-        merge_newest(tickets, batch, EDIT_ORDER, run=run.mark)
-        refresh_totals(volume, tickets, "ticket_count")
-    # Does nothing, unless an earlier call stopped between its last merge and the refresh.
-    refresh_totals(volume, tickets, "ticket_count")
-    return volume.read()
+        volume.merge(STG_TICKETS.latest(batch), newer_by=EDIT_ORDER, run=run.mark)
+    volume.catch_up()
+    return volume.table.read()

@@ -12,6 +12,8 @@ from sparkmart.functions.sql_text import cast_list, column_definitions, identifi
 from sparkmart.sinks.files import Folder
 from sparkmart.sinks.spec import TableSpec
 
+Folders = Sequence[Mapping[str, str | None]]
+
 
 @dataclass(frozen=True)
 class Relation:
@@ -47,9 +49,7 @@ class Relation:
             f"{_comment(spec.description)}{properties} AS {query}"
         )
 
-    def query_folders(
-        self, columns: Mapping[str, str], path: str, folders: Sequence[Mapping[str, str | None]]
-    ) -> str:
+    def query_folders(self, columns: Mapping[str, str], path: str, folders: Folders) -> str:
         """A query for some Parquet partitions below ``path``, each given by its values.
 
         They are added to an external table with the declared columns, so no file is listed or
@@ -58,10 +58,10 @@ class Relation:
         if not folders:
             return f"SELECT {', '.join(cast_list(columns, present=()))} WHERE false"
         levels = list(folders[0])
-        layout = column_definitions({**dict.fromkeys(levels, "string"), **columns})
-        files = self.for_files(layout, *levels)
+        files, layout = self._files_table(columns, levels)
         files.define_external_table(layout, "parquet", path, partitioned_by=levels)
-        files._add_partitions(folders)
+        partitions = "".join(_clause("PARTITION", _assignments(values)) for values in folders)
+        self.spark.sql(f"ALTER TABLE {files.sql_name} ADD IF NOT EXISTS{partitions}")
 
         # The first condition is implied by the second, but a metastore can evaluate it.
         top = {values[levels[0]] for values in folders}
@@ -73,6 +73,13 @@ class Relation:
             f" AND concat_ws('/', {subpath}){_clause('IN', map(string_literal, shown))}"
         )
 
+    def forget_folders(self, columns: Mapping[str, str], folders: Folders) -> None:
+        """Take partitions that ``query_folders`` added out of the catalog. Their files stay."""
+        files, _ = self._files_table(columns, list(folders[0]))
+        if self.spark.catalog.tableExists(files.sql_name):
+            partitions = ",".join(_clause("PARTITION", _assignments(values)) for values in folders)
+            self.spark.sql(f"ALTER TABLE {files.sql_name} DROP IF EXISTS{partitions}")
+
     def define_external_table(
         self,
         columns: str,
@@ -93,15 +100,9 @@ class Relation:
             f"{_clause('PARTITIONED BY', map(identifier, partitioned_by))} LOCATION {location}"
         )
 
-    def _add_partitions(self, folders: Sequence[Mapping[str, str | None]]) -> None:
-        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()}
-        partitions = "".join(
-            _clause("PARTITION", _assignments(values))
-            for values in folders
-            if "/".join(f"{level}={value}" for level, value in values.items()) not in known
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS{partitions}")
+    def _files_table(self, columns: Mapping[str, str], levels: list[str]) -> tuple[Relation, str]:
+        layout = column_definitions({**dict.fromkeys(levels, "string"), **columns})
+        return self.for_files(layout, *levels), layout
 
     def _create_schema(self) -> None:
         name, location = identifier(self.schema), string_literal(f"{self.root}/{self.schema}")

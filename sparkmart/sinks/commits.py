@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from sparkmart.sinks.files import Folder
@@ -15,19 +14,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Write:
-    """The outcome of one Spark write: its layout, and those of its partitions that are in use.
-
-    A write with a ``key`` is a layer. Its rows hide the older rows of their keys, unless those are
-    greater in ``newer_by``. Ids sort by age.
-    """
+    """The outcome of one Spark write: its layout, and those of its partitions that are in use."""
 
     id: str
     columns: dict[str, str]
     partitions: Sequence[str] = (NULL_PARTITION,)
     partition_column: str | None = None
     partition_expression: str | None = None
-    key: Sequence[str] = ()
-    newer_by: Sequence[str] = ()
 
     @property
     def subfolders(self) -> list[str]:
@@ -74,9 +67,15 @@ class VersionFiles:
     folder: Folder
 
     def newest(self) -> Version:
-        """The version that readers see."""
-        names = [name for name in self.folder.names() if name.endswith(".json")]
-        return self.load(max((int(name.removesuffix(".json")) for name in names), default=0))
+        """The version that readers see. Numbers have no gaps, so it is found without a listing."""
+        beyond = 1
+        while self.folder.has(f"{beyond}.json"):
+            beyond *= 2
+        number, step = beyond // 2, beyond // 4
+        while step:
+            number += step * self.folder.has(f"{number + step}.json")
+            step //= 2
+        return self.load(number)
 
     def load(self, number: int) -> Version:
         """The version with a number."""
@@ -88,21 +87,3 @@ class VersionFiles:
     def add(self, version: Version) -> None:
         """Publish a version. Fails if another writer has taken its number."""
         self.folder.create_text(f"{version.number}.json", json.dumps(asdict(version)))
-
-
-def crowded_partitions(writes: Iterable[Write], max_writes: int) -> set[str]:
-    """The partitions whose rows are spread over more than ``max_writes`` of the writes."""
-    counts = Counter(partition for write in writes for partition in write.partitions)
-    return {partition for partition, count in counts.items() if count > max_writes}
-
-
-def any_layer(writes: Sequence[Write]) -> Write | None:
-    """One of the layers that share a partition with another write. They all follow one rule."""
-    crowded = crowded_partitions(writes, max_writes=1)
-    return next((w for w in writes if w.key and crowded.intersection(w.partitions)), None)
-
-
-def not_shared(writes: Iterable[Write], others: Iterable[Write]) -> list[Write]:
-    """The parts of ``writes`` that ``others`` do not use."""
-    shared = {write.id: set(write.partitions) for write in others}
-    return [write.without(shared.get(write.id, ())) for write in writes]

@@ -24,6 +24,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of this name."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def is_single_file(self) -> bool:
         """Whether the path turns out to be a file."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()

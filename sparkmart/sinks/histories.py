@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.frames import conform
+from sparkmart.operators.frames import cached, conform
 from sparkmart.operators.history import build_history, history_from_extracts
 from sparkmart.operators.schema_change import OnSchemaChange, reconcile_columns
 from sparkmart.operators.snapshots import (
@@ -17,12 +17,10 @@ from sparkmart.operators.snapshots import (
     advance_snapshot,
     first_versions,
 )
-from sparkmart.sinks.incremental import merge, once_per_run, partitions_holding
-from sparkmart.sinks.spec import Partitioning
+from sparkmart.sinks.batch_keys import BatchKeys
+from sparkmart.sinks.incremental import append, merge, once_per_run
 from sparkmart.sinks.table import Table
 
-_OPEN = frozenset({"true"})
-
 
 @once_per_run
 def take_snapshot(
@@ -37,23 +35,33 @@ def take_snapshot(
 ) -> None:
     """Compare the source, which has one row per key, with the open versions and record changes.
 
-    Only the open versions are read and rewritten; newly closed ones are appended to the rest. A
-    new table is protected against a full refresh, which would lose the states of earlier runs.
+    Only the open versions of the source's keys are joined, unless missing keys are to be closed,
+    and only their id ranges are rewritten. Newly closed versions are appended to the rest. A new
+    table is protected against a full refresh, which would lose the states of earlier runs.
 
     Changed columns are refused. With ``add_columns``, new ones are taken on and are null in older
     versions, and those that the source has lost are null in newer ones.
     """
-    open_versions, candidates = _open_versions(table), first_versions(source, key, strategy)
-    if open_versions is None:
+    touched, candidates = _open_partitions(table), first_versions(source, key, strategy)
+    if not table.exists:
         table.commit(table.stage(candidates), run=run)
         table.set_protected(True)
         return
     policy = OnSchemaChange.APPEND_NEW_COLUMNS if add_columns else OnSchemaChange.FAIL
     columns = reconcile_columns(table.version.columns, dict(candidates.dtypes), policy)
     attributes = {name: kind for name, kind in columns.items() if name not in SNAPSHOT_COLUMNS}
-    open_versions, source = conform(open_versions, columns), conform(source, attributes)
-    versions = advance_snapshot(open_versions, source, key, strategy, close_missing_at)
-    table.commit(table.stage(versions), _OPEN, run)
+    source = conform(source, attributes)
+    if close_missing_at:
+        stored = conform(table.read(touched), columns)
+        write = table.stage(advance_snapshot(stored, source, key, strategy, close_missing_at))
+    else:
+        with cached(source):
+            named = BatchKeys.of(table, first_versions(source, key, strategy), key)
+            touched &= named.partitions
+            stored = conform(table.read(touched), columns)
+            versions = advance_snapshot(named.within(stored), source, key, strategy)
+            write = named.stage_instead(versions, stored)
+    table.commit(write, touched, run)
 
 
 def apply_extracts(
@@ -72,10 +80,35 @@ def apply_extracts(
     if newest is None and table.exists:
         table.register()
         return
-    versions = history_from_extracts(extracts, key, taken_at, close_missing, _open_versions(table))
+    touched = _open_partitions(table)
+    open_versions = table.read(touched) if table.exists else None
+    versions = history_from_extracts(extracts, key, taken_at, close_missing, open_versions)
     if table.exists:
         reconcile_columns(table.version.columns, dict(versions.dtypes), OnSchemaChange.FAIL)
-    table.commit(table.stage(versions), _OPEN, newest)
+    table.commit(table.stage(versions), touched, newest)
+
+
+@once_per_run
+def replace_versions(
+    table: Table, versions: DataFrame, key: Sequence[str], *, run: int | None = None
+) -> None:
+    """Make ``versions`` the whole history of the keys that occur in it.
+
+    They are compared with the stored ones. Only those that differ are written, and only the
+    partitions that lose a version are rewritten.
+    """
+    if not table.partitions:
+        append(table, versions, run=run)
+        return
+    reconcile_columns(table.version.columns, dict(versions.dtypes), OnSchemaChange.FAIL)
+    with cached(versions):
+        stored = BatchKeys.of(table, versions, key).stored_rows().withColumn("_sign", F.lit(-1))
+        both = versions.withColumn("_sign", F.lit(1)).unionByName(stored)
+        net = both.groupBy(*versions.columns).agg(F.sum("_sign").alias("_sign"))
+        with cached(net.where("_sign != 0")) as changes:
+            lost, new = BatchKeys.of(table, changes.where("_sign < 0")), changes.where("_sign > 0")
+            write = lost.stage_instead(new.drop("_sign"), table.read(lost.partitions))
+    table.commit(write, lost.partitions, run)
 
 
 def fit_in_edits(
@@ -89,18 +122,18 @@ def fit_in_edits(
     """
     deliveries, order = batch.withColumnRenamed(changed_at, "valid_from"), ["valid_from", loaded_at]
     if table.exists:
-        # A hidden row can at worst cause its version to be merged once more.
-        stored = table.read_all_layers(partitions_holding(table, batch, key))
+        stored = BatchKeys.of(table, deliveries, key).stored_rows()
         neighbours = stored.select(*deliveries.columns, F.struct("valid_to").alias("_stored_end"))
         log = deliveries.unionByName(neighbours, allowMissingColumns=True)
         is_as_stored = F.struct("valid_to").eqNullSafe(F.col("_stored_end"))
-        versions = build_history(log, key, order, only=batch).where(~is_as_stored)
+        versions = build_history(log, key, order).where(~is_as_stored)
     else:
         versions = build_history(deliveries, key, order)
     merge(table, versions.drop("version_no", "_stored_end"), order_by=None)
 
 
-def _open_versions(table: Table) -> DataFrame | None:
-    if table.spec.partitioning != Partitioning.by_open_versions():
-        raise ValueError(f"{table.spec.name} must be declared with Partitioning.by_open_versions()")
-    return table.read(_OPEN) if table.exists else None
+def _open_partitions(table: Table) -> set[str]:
+    partitioning = table.spec.partitioning
+    if partitioning is None or partitioning.source != "valid_to":
+        raise ValueError(f"{table.spec.name} must be declared with Partitioning.by_open_versions")
+    return {partition for partition in table.partitions if not partition.startswith("-")}

@@ -1,14 +1,15 @@
 """Incremental strategies: changing a stored table by one batch.
 
 Each strategy rewrites at most the partitions that the batch affects, and shows it in one commit.
-Give it a ``run`` mark that grows from run to run, and repeating the run changes nothing. A batch
-may be evaluated more than once, so it must be deterministic.
+Only the batch and the stored rows of its keys are shuffled; the other rows of those partitions are
+copied as they lie. The batch is computed once. Give a strategy a ``run`` mark that grows from run
+to run, and repeating the run changes nothing. ``on_schema_change`` says what happens when the
+batch's columns differ from the stored ones; a refusal comes before any write.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 from functools import wraps
 from typing import Any
@@ -17,16 +18,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import micros
-from sparkmart.operators.frames import conform
-from sparkmart.operators.matching import with_keys, without_keys
+from sparkmart.operators.frames import cached, conform
 from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.schema_change import OnSchemaChange, reconcile_columns
-from sparkmart.operators.skew import DEFAULT_SPLITTING
 from sparkmart.operators.upsert import ACTION, upsert
+from sparkmart.sinks.batch_keys import BatchKeys
 from sparkmart.sinks.table import Table
 
-# A table with no more partitions than this is small enough to be simply rewritten.
-_FEW_PARTITIONS = 2
 _COUNTED_ACTIONS = ("inserted", "updated", "unchanged")
 
 
@@ -52,37 +50,25 @@ def after_high_water_mark(
     that it reaches the source scan as a constant, which a subquery would not.
     """
     newest = F.unix_micros(F.max(column))
-    mark = table.read_all_layers().agg(newest).first()[0] if table.exists else None
+    mark = table.read().agg(newest).first()[0] if table.exists else None
     if mark is None:
         return source
     first_taken = mark + 1 if lookback is None else mark - micros(lookback)
     return source.where(F.col(column) >= F.timestamp_micros(F.lit(first_taken)))
 
 
-def partitions_holding(
-    table: Table, keys: DataFrame, key: Sequence[str], among: Column | None = None
-) -> set[str]:
-    """The stored partitions in which rows with these keys, and that satisfy ``among``, can lie."""
-    stored = table.partitions
-    if not stored or table.spec.partitioning is None:
-        return stored
-    if not _key_decides_partition(table, key):
-        searched = table.read() if among is None else table.read().where(among)
-        return table.partitions_of(with_keys(searched, keys, key))
-    return stored if len(stored) <= _FEW_PARTITIONS else stored & table.partitions_of(keys)
-
-
-def stored_rows(table: Table, keys: DataFrame) -> DataFrame:
-    """The table's rows whose key occurs in ``keys``."""
-    key = table.spec.key
-    searched = partitions_holding(table, keys, key) if _key_decides_partition(table, key) else None
-    return with_keys(table.read(searched), keys, key)
-
-
 @once_per_run
-def append(table: Table, batch: DataFrame, *, run: int | None = None) -> None:
-    """Add rows. Stored files are neither read nor rewritten."""
-    table.commit(table.stage(conform(batch, _columns_after(table, batch))), run=run)
+def append(
+    table: Table,
+    batch: DataFrame,
+    *,
+    on_schema_change: OnSchemaChange = OnSchemaChange.FAIL,
+    run: int | None = None,
+) -> None:
+    """Add rows. Stored files are neither read nor rewritten, unless they lose a column."""
+    columns, outdated = _columns_after(table, batch, on_schema_change)
+    carried = conform(table.read(), columns) if outdated else None
+    table.commit(table.stage(conform(batch, columns), carried), outdated, run)
 
 
 @once_per_run
@@ -91,26 +77,25 @@ def delete_insert(
     batch: DataFrame,
     key: Sequence[str] | None = None,
     *,
-    deleting: DataFrame | None = None,
     match_where: Column | None = None,
+    on_schema_change: OnSchemaChange = OnSchemaChange.FAIL,
     run: int | None = None,
 ) -> None:
     """Delete all stored rows of the batch's keys and insert the batch, which is not deduplicated.
 
-    ``deleting`` lists the keys instead, where the batch is costly to compute or lacks some.
-
     Only stored rows that satisfy ``match_where`` are deleted. That saves reading the rest, at the
     price of a further row for a key that is stored outside it.
     """
-    key, keys = key or table.spec.key, batch if deleting is None else deleting
-    _require_key(table, key)
-    rows = conform(batch, _columns_after(table, batch))
-    touched = partitions_holding(table, keys, key, match_where)
-    if touched:
-        splitting = None if set(key) == set(table.spec.key) else DEFAULT_SPLITTING
-        survivors = without_keys(table.read(touched), keys, key, match_where, splitting)
-        rows = rows.unionByName(survivors)
-    table.commit(table.stage(rows), touched, run)
+    _require_key(table, key or table.spec.key)
+    columns, outdated = _columns_after(table, batch, on_schema_change)
+    if not table.partitions:
+        table.commit(table.stage(conform(batch, columns)), run=run)
+        return
+    with cached(conform(batch, columns)) as rows:
+        named = BatchKeys.of(table, rows, key)
+        touched = outdated or named.partitions_holding(match_where)
+        stored = conform(table.read(touched), columns)
+        table.commit(named.stage_instead(rows, stored, match_where), touched, run)
 
 
 @once_per_run
@@ -129,40 +114,36 @@ def merge(
 
     Passing ``None`` as the order vouches that the batch has each key once. A stored row that is
     greater in ``newer_by`` stays, and stored columns that the batch lacks keep their values. A key
-    whose resulting row satisfies ``delete_where`` is removed.
+    of the batch whose resulting row satisfies ``delete_where`` is removed.
 
     With ``audited`` columns, returns how many keys were inserted, updated in those columns, and
     unchanged. They are counted during the write.
-
-    Where the table allows layers, a merge that needs nothing from the stored rows only adds one.
     """
-    key, partitioning = table.spec.key, table.spec.partitioning
+    key, observation = table.spec.key, Observation()
     _require_key(table, key)
-    columns = _columns_after(table, batch, on_schema_change)
+    columns, outdated = _columns_after(table, batch, on_schema_change)
     rows = batch if order_by is None else latest_per_key(batch, key, order_by)
-    rows = rows.drop(*[name for name in batch.columns if name not in columns])
-    if delete_where is None and not audited and _can_add_layer(table, rows, newer_by):
-        table.compact(table.spec.max_layers - 1)
-        layer = replace(table.stage(conform(rows, columns)), key=key, newer_by=newer_by)
-        table.commit(layer, run=run)
-        return {}
-
-    # When a column is dropped or retyped, no live file may keep its old values.
-    keeps_columns = table.version.columns.items() <= columns.items()
-    touched = partitions_holding(table, batch, key) if keeps_columns else table.partitions
-    stored = conform(table.read(touched) if touched else rows.limit(0), columns)
-    gathered = _merge_can_arrange_files(table)
-    if gathered:
-        stored, rows = (partitioning.with_groups(side, key) for side in (stored, rows))
-    merged = upsert(stored, rows, key, newer_by, audited, partitioning.groups if gathered else ())
-
-    observation = Observation()
-    if audited:
-        counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in _COUNTED_ACTIONS]
-        merged = merged.observe(observation, *counts)
-    if delete_where is not None:
-        merged = merged.where(~delete_where.eqNullSafe(True))
-    table.commit(table.stage(merged.drop(ACTION), gathered), touched, run)
+    if ignored := [name for name in batch.columns if name not in columns]:
+        rows = rows.drop(*ignored)
+
+    def merged_with(stored: DataFrame) -> DataFrame:
+        merged = upsert(stored, rows, key, newer_by, audited)
+        if audited:
+            counts = [F.count_if(F.col(ACTION) == name).alias(name) for name in _COUNTED_ACTIONS]
+            merged = merged.observe(observation, *counts)
+        if delete_where is not None:
+            merged = merged.where(~delete_where.eqNullSafe(True))
+        return merged.drop(ACTION)
+
+    if table.partitions:
+        with cached(rows):
+            named = BatchKeys.of(table, rows)
+            touched = outdated or named.partitions_holding()
+            stored = conform(table.read(touched), columns)
+            write = named.stage_instead(merged_with(named.within(stored)), stored)
+    else:
+        touched, write = (), table.stage(merged_with(conform(rows.limit(0), columns)))
+    table.commit(write, touched, run)
     return observation.get if audited else {}
 
 
@@ -178,11 +159,22 @@ def merge_newest(
 
 @once_per_run
 def overwrite_partitions(
-    table: Table, rows: DataFrame, *, clear: Collection[str] = (), run: int | None = None
+    table: Table,
+    rows: DataFrame,
+    *,
+    clear: Collection[str] = (),
+    on_schema_change: OnSchemaChange = OnSchemaChange.FAIL,
+    run: int | None = None,
 ) -> None:
     """Replace whole the partitions that the rows fall in, and empty any others in ``clear``."""
-    write = table.stage(conform(rows, _columns_after(table, rows)))
-    table.commit(write, {*write.partitions, *clear}, run)
+    columns, outdated = _columns_after(table, rows, on_schema_change)
+    if outdated:
+        with cached(conform(rows, columns)) as new:
+            others = table.read(outdated - {*table.rows_per_partition(new), *clear})
+            write = table.stage(new, conform(others, columns))
+    else:
+        write = table.stage(conform(rows, columns))
+    table.commit(write, {*write.partitions, *clear, *outdated}, run)
 
 
 @once_per_run
@@ -198,14 +190,16 @@ def merge_by_partition(
 
     The ``stamp`` columns are set on every row of those partitions.
     """
-    key, stamp = table.spec.key, dict(stamp or {})
-    rows = latest_per_key(batch, key, order_by)
-    touched: set[str] = set()
-    if table.exists:
-        before = stored_rows(table, batch).drop(*stamp)
-        touched = table.partitions_of(rows.unionByName(before))
-        rows = rows.unionByName(without_keys(table.read(touched), batch, key).drop(*stamp))
-    overwrite_partitions(table, rows.withColumns(stamp), clear=touched, run=run)
+    stamp = dict(stamp or {})
+    rows = latest_per_key(batch, table.spec.key, order_by).withColumns(stamp)
+    columns, _ = _columns_after(table, rows, OnSchemaChange.FAIL)
+    if not table.partitions:
+        table.commit(table.stage(rows), run=run)
+        return
+    with cached(conform(rows, columns)) as new:
+        named = BatchKeys.of(table, new)
+        touched = named.partitions | named.partitions_holding()
+        table.commit(named.stage_instead(new, table.read(touched).withColumns(stamp)), touched, run)
 
 
 @once_per_run
@@ -219,31 +213,15 @@ def rebuild_days(
 
 
 def _columns_after(
-    table: Table, batch: DataFrame, policy: OnSchemaChange = OnSchemaChange.FAIL
-) -> dict[str, str]:
-    incoming = dict(batch.dtypes)
-    return reconcile_columns(table.version.columns, incoming, policy) if table.exists else incoming
+    table: Table, batch: DataFrame, policy: OnSchemaChange
+) -> tuple[dict[str, str], set[str]]:
+    """The table's next columns, and the partitions that must be rewritten because of them.
 
-
-def _key_decides_partition(table: Table, key: Sequence[str]) -> bool:
-    return table.spec.partitioning is None or table.spec.partitioning.source in key
-
-
-def _can_add_layer(table: Table, rows: DataFrame, newer_by: Sequence[str]) -> bool:
-    return (
-        table.spec.max_layers > 1
-        and len(table.partitions) > _FEW_PARTITIONS
-        and _key_decides_partition(table, table.spec.key)
-        and dict(rows.dtypes) == table.version.columns
-        and all(list(w.newer_by) == list(newer_by) for w in table.version.writes if w.key)
-    )
-
-
-def _merge_can_arrange_files(table: Table) -> bool:
-    """Id ranges fall into small, even groups, by which one shuffle serves both merge and write."""
-    spec = table.spec
-    is_by_id_range = spec.partitioning is not None and spec.partitioning.writers > 1
-    return is_by_id_range and not spec.cluster_by and _key_decides_partition(table, spec.key)
+    When a column is dropped or retyped, no live file may keep its old values.
+    """
+    stored, incoming = table.version.columns, dict(batch.dtypes)
+    columns = reconcile_columns(stored, incoming, policy) if table.exists else incoming
+    return columns, set() if stored.items() <= columns.items() else table.partitions
 
 
 def _require_key(table: Table, key: Sequence[str]) -> None:

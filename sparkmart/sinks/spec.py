@@ -41,10 +41,11 @@ class Partitioning:
         return cls(name, name, identifier(name), writers=int(gather))
 
     @classmethod
-    def by_id_range(cls, name: str, width: int = 2**24, folders: int = 127) -> Partitioning:
+    def by_id_range(cls, name: str, width: int = 2**20, folders: int = 127) -> Partitioning:
         """One folder per ``width`` consecutive ids, starting over after ``folders`` of them.
 
-        A row never changes its folder, so a merge knows from its batch alone what to rewrite.
+        A row never changes its folder, so a merge knows from its batch alone what to rewrite. The
+        default width makes a range about one file.
         Where ids are handed out in sequence, the ranges of records that are no longer edited are
         left alone; choose ``width`` so that the ids in use do not wrap around. Other ids degrade to
         hash buckets, which a prime number of folders keeps even.
@@ -53,9 +54,16 @@ class Partitioning:
         return cls("id_range", name, expression, writers=256)
 
     @classmethod
-    def by_open_versions(cls) -> Partitioning:
-        """Open versions apart from closed ones, which then need never be read or rewritten."""
-        return cls("is_open", "valid_to", "valid_to IS NULL", writers=0)
+    def by_open_versions(cls, id_column: str, width: int = 2**20) -> Partitioning:
+        """For histories: open versions by id range, and closed ones by the month of their end.
+
+        A run thus rewrites neither the ranges that it does not name nor the closed past. Folders of
+        closed versions have negative numbers, such as -202412.
+        """
+        day = "date_from_unix_date(int(unix_seconds(valid_to) DIV 86400))"
+        id_range = cls.by_id_range(id_column, width).expression
+        closed = f"-abs(100 * year({day}) + month({day}))"
+        return cls("part", "valid_to", f"nvl({closed}, {id_range})", writers=256)
 
     @property
     def groups(self) -> list[str]:
@@ -81,9 +89,6 @@ class TableSpec:
     target schema and ``alias`` the stored name. ``cluster_by`` gives each file a narrow range of
     those columns, so that filters skip files by their statistics. ``foreign_keys`` maps columns to
     the tables they point to; like ``personal_data`` it is recorded, not enforced.
-
-    With ``max_layers`` above 1, merges into a large table write only their batch, until a partition
-    has that many layers and is rewritten. Merges get cheaper, and each read pays for a shuffle.
     """
 
     name: str
@@ -93,7 +98,6 @@ class TableSpec:
     alias: str | None = None
     partitioning: Partitioning | None = None
     cluster_by: Sequence[str] = ()
-    max_layers: int = 1
     column_docs: Mapping[str, str] = field(default_factory=dict)
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     personal_data: Sequence[str] = ()

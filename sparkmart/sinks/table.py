@@ -14,7 +14,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -22,19 +22,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from sparkmart.functions.sql_text import column_definitions, identifier, latest_per_key_query
-from sparkmart.operators.matching import with_keys
-from sparkmart.operators.ranking import latest_per_key
+from sparkmart.functions.sql_text import column_definitions, identifier
 from sparkmart.sinks.catalog import Relation
-from sparkmart.sinks.commits import (
-    NULL_PARTITION,
-    Version,
-    VersionFiles,
-    Write,
-    any_layer,
-    crowded_partitions,
-    not_shared,
-)
+from sparkmart.sinks.commits import NULL_PARTITION, Version, VersionFiles, Write
 from sparkmart.sinks.files import Folder
 from sparkmart.sinks.spec import WRITER, TableSpec
 
@@ -78,10 +68,6 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows, or only those of some partitions."""
-        return self._rows(self._writes_in(partitions), self.version.columns)
-
-    def read_all_layers(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Like ``read``, but with the rows that layers hide. This never needs a shuffle."""
         return self._scan(self._writes_in(partitions), self.version.columns)
 
     def read_run(self, run: int) -> DataFrame:
@@ -91,42 +77,32 @@ class Table:
             if not version.previous:
                 raise LookupError(f"{self.spec.name} has no version from run {run}")
             version = self._versions.load(version.previous)
-        return self._rows(version.writes, version.columns)
+        return self._scan(version.writes, version.columns)
 
     def read_staged(self, write: Write) -> DataFrame:
         """The rows of one write, published or not."""
         return self._scan([write], write.columns)
 
-    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """Rows that were in a version, and what stands in their place now. Some are in both."""
-        then, now = self._versions.load(number).writes, self.version.writes
-        retired, added, columns = not_shared(then, now), not_shared(now, then), self.version.columns
-        layer = any_layer(then) or any_layer(now)
-        if layer is None:
-            return self._scan(retired, columns), self._scan(added, columns)
-        named = self._scan([*retired, *added], columns)
-        changed = {partition for write in (*retired, *added) for partition in write.partitions}
-        before, after = (self._rows([w.only(changed) for w in ws], columns) for ws in (then, now))
-        return with_keys(before, named, layer.key), with_keys(after, named, layer.key)
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which the rows belong; one value is collected per folder."""
-        if self.spec.partitioning is None:
-            return {NULL_PARTITION}
-        values = rows.selectExpr(f"CAST({self.spec.partitioning.expression} AS STRING)").distinct()
-        return {value or NULL_PARTITION for (value,) in values.collect()}
-
-    def stage(self, rows: DataFrame, gathered: bool = False) -> Write:
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows belong in each partition; one number is collected per folder."""
+        expression = self.spec.partitioning.expression if self.spec.partitioning else "NULL"
+        values = rows.selectExpr(f"CAST({expression} AS STRING) AS value")
+        return {value or NULL_PARTITION: n for value, n in values.groupBy("value").count().collect()}
+
+    def stage(self, rows: DataFrame, carried: DataFrame | None = None) -> Write:
         """Check the contract, then write rows where no reader sees them.
 
-        Rows that are already ``gathered`` by the groups of an id range bring those columns along.
+        ``carried`` rows come straight from the table's files, which are arranged already. They are
+        written by the tasks that read them, without a shuffle.
         """
         partitioning = self.spec.partitioning
-        content = rows.drop(*partitioning.groups) if gathered else rows
         if self.spec.contract:
-            self.spec.contract.enforce(content)
-        write = Write(f"w{self.version.number:09}_{uuid.uuid4().hex}", dict(content.dtypes))
-        folder, arranged = self._folder(write), rows if gathered else self._arrange(rows)
+            self.spec.contract.enforce(rows if carried is None else rows.unionByName(carried))
+        write = Write(f"w{self.version.number:09}_{uuid.uuid4().hex}", dict(rows.dtypes))
+        folder, arranged = self._folder(write), self._arrange(rows)
+        if carried is not None:
+            placed = partitioning.with_groups(carried, self.spec.key) if partitioning else carried
+            arranged = arranged.unionByName(placed)
         if partitioning is None:
             arranged.write.parquet(folder)
             return write
@@ -162,8 +138,9 @@ class Table:
         self.commit_whole(self.stage(rows), run)
 
     def compact(self, max_writes: int = 1) -> None:
-        """Rewrite the partitions that appends or layers have spread over too many writes."""
-        crowded = crowded_partitions(self.version.writes, max_writes)
+        """Rewrite the partitions that appends have spread over too many small writes."""
+        counts = Counter(part for write in self.version.writes for part in write.partitions)
+        crowded = {partition for partition, count in counts.items() if count > max_writes}
         if crowded:
             self.commit(self.stage(self.read(crowded)), crowded)
 
@@ -189,17 +166,14 @@ class Table:
         if not self.version.previous:
             return False
         previous = self._versions.load(self.version.previous)
-        self._save(replace(previous, protected=self.version.protected))
-        self.register()
+        self._publish(replace(previous, protected=self.version.protected))
         return True
 
     def register(self) -> None:
         """Point the table's view in the catalog at the current version."""
         folders = [values for write in self.version.writes for values in write.folder_values]
-        columns, layer = self.version.columns, any_layer(self.version.writes)
+        columns = self.version.columns
         rows = self.relation.query_folders(columns, self._data, folders)
-        if layer:
-            rows = latest_per_key_query(rows, layer.key, [*layer.newer_by, "_write"])
         shown = ", ".join(map(identifier, columns))
         self.relation.define_view(self.spec, columns, f"SELECT {shown} FROM ({rows})")
 
@@ -244,17 +218,10 @@ class Table:
         self._require_declared_partitioning(self.version.writes)
         return [write.only(partitions) for write in self.version.writes]
 
-    def _rows(self, writes: Sequence[Write], columns: dict[str, str]) -> DataFrame:
-        layer = any_layer(writes)
-        if layer is None:
-            return self._scan(writes, columns)
-        rows = self._scan(writes, columns, "_write")
-        return latest_per_key(rows, layer.key, [*layer.newer_by, "_write"]).drop("_write")
-
-    def _scan(self, writes: Iterable[Write], columns: dict[str, str], *also: str) -> DataFrame:
+    def _scan(self, writes: Iterable[Write], columns: dict[str, str]) -> DataFrame:
         paths = [self._folder(write) + part for write in writes for part in write.subfolders]
         reader = self.spark.read.schema(column_definitions(columns)).option("basePath", self._data)
-        return reader.parquet(*paths).selectExpr(*map(identifier, columns), *also)
+        return reader.parquet(*paths).selectExpr(*map(identifier, columns))
 
     def _save(self, version: Version) -> None:
         version = replace(version, number=self.version.number + 1)
@@ -266,8 +233,26 @@ class Table:
         self._require_declared_partitioning(live)
         if run is not None:
             base = replace(base, last_run=run, runs=base.runs + 1)
-        self._save(replace(base, previous=self.version.number, columns=write.columns, writes=live))
+        previous = self.version.number
+        self._publish(replace(base, previous=previous, columns=write.columns, writes=live))
+
+    def _publish(self, version: Version) -> None:
+        """Show a version, and leave in the catalog only its partitions and those before it."""
+        replaced = self._versions.load(self.version.number)
+        self._save(version)
         self.register()
+        kept = [version] + [replaced] * (version.previous == replaced.number)
+        for old in (replaced, self._versions.load(replaced.previous)):
+            alike = [v for v in kept if list(v.columns.items()) == list(old.columns.items())]
+            used = {(w.id, partition) for v in alike for w in v.writes for partition in w.partitions}
+            retired = [
+                values
+                for write in old.writes
+                for partition, values in zip(write.partitions, write.folder_values, strict=True)
+                if (write.id, partition) not in used
+            ]
+            if retired:
+                self.relation.forget_folders(old.columns, retired)
 
     def _require_built(self) -> None:
         if not self.exists:

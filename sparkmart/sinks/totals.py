@@ -3,48 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.operators.frames import any_of, conform
+from sparkmart.operators.frames import any_of, cached, conform
+from sparkmart.sinks.batch_keys import BatchKeys
 from sparkmart.sinks.incremental import merge
 from sparkmart.sinks.table import Table
 
 
-def refresh_totals(
-    totals: Table, details: Table, count: str, sums: Sequence[str] = (), where: str = "true"
-) -> None:
-    """Bring a row count and exact ``sums``, grouped by the key of ``totals``, up to date.
-
-    The totals remember which version of the details they reflect. What the folders retired since
-    then contributed is taken back, what the new ones contribute is added, and only the groups with
-    a net change are merged. So a corrected row moves between groups, a group that loses all rows
-    disappears, and a job that stops between the two tables is made good by the next call.
+@dataclass(frozen=True)
+class Totals:
+    """A row ``count`` and exact ``sums`` of the details, grouped by the key of ``table``.
 
     Only details that satisfy the SQL condition ``where`` count.
     """
-    version = details.version.number
-    if totals.has_run(version):
-        return
-    group, measures = totals.spec.key, [count, *sums]
-
-    def contributions(rows: DataFrame) -> DataFrame:
-        return rows.where(where).select(*group, F.lit(1).cast("bigint").alias(count), *sums)
-
-    if totals.version.last_run is None:
-        totals.replace(_add_up(contributions(details.read()), group, F.lit(True)), run=version)
-        return
-    retired, added = map(contributions, details.changes_since(totals.version.last_run))
-    taken_back = retired.withColumns({name: -F.col(name) for name in measures})
-    changes = added.unionByName(taken_back).withColumn("_is_change", F.lit(True))
-    differs = any_of(F.sum(F.when(F.col("_is_change"), F.col(name))) != 0 for name in measures)
-    changed = _add_up(totals.read().unionByName(changes, allowMissingColumns=True), group, differs)
-    merge(totals, changed, order_by=None, delete_where=F.col(count) == 0, run=version)
-
-
-def _add_up(rows: DataFrame, group: Sequence[str], having: Column) -> DataFrame:
-    """Sum the measures, keeping their types, of the groups for which an aggregate is true."""
-    columns = dict(rows.drop("_is_change").dtypes)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns if name not in group]
-    return conform(rows.groupBy(*group).agg(*sums, having.alias("_keep")).where("_keep"), columns)
+
+    table: Table
+    details: Table
+    count: str
+    sums: Sequence[str] = ()
+    where: str = "true"
+
+    def merge(self, batch: DataFrame, newer_by: Sequence[str], run: int | None = None) -> None:
+        """Merge a batch with one row per key into the details, and adjust the totals.
+
+        What its keys contributed before is taken back, what they contribute now is added, and only
+        the groups with a net change are merged. So a corrected row moves between groups, and a
+        group that loses all rows disappears.
+        """
+        if not self._are_current:
+            merge(self.details, batch, None, newer_by=newer_by, run=run)
+            self.catch_up()
+            return
+        with cached(batch):
+            named = BatchKeys.of(self.details, batch)
+            before = named.stored_rows()
+            merge(self.details, batch, None, newer_by=newer_by, run=run)
+            changed = self._changed_groups(before, named.stored_rows())
+            is_empty = F.col(self.count) == 0
+            merge(self.table, changed, None, delete_where=is_empty, run=self.details.version.number)
+
+    def catch_up(self) -> None:
+        """Add up all details if the totals are new, or a job has stopped between the two tables."""
+        if not self._are_current:
+            totals = self._added_up(self._contributions(self.details.read()), F.lit(True))
+            self.table.replace(totals, run=self.details.version.number)
+
+    @property
+    def _are_current(self) -> bool:
+        return self.details.exists and self.table.version.last_run == self.details.version.number
+
+    def _contributions(self, rows: DataFrame) -> DataFrame:
+        one = F.lit(1).cast("bigint").alias(self.count)
+        return rows.where(self.where).select(*self.table.spec.key, one, *self.sums)
+
+    def _changed_groups(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        measures, is_change = [self.count, *self.sums], F.col("_is_change")
+        taken_back = self._contributions(before).withColumns({n: -F.col(n) for n in measures})
+        changes = self._contributions(after).unionByName(taken_back)
+        changes = changes.withColumn("_is_change", F.lit(True))
+        differs = any_of(F.sum(F.when(is_change, F.col(name))) != 0 for name in measures)
+        return self._added_up(self.table.read().unionByName(changes, True), differs)
+
+    def _added_up(self, rows: DataFrame, having: Column) -> DataFrame:
+        """Sum the measures, keeping their types, of the groups for which an aggregate is true."""
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (self.count, *self.sums)]
+        groups = rows.groupBy(*self.table.spec.key).agg(*sums, having.alias("_keep"))
+        return conform(groups.where("_keep"), dict(rows.drop("_is_change").dtypes))

@@ -27,13 +27,17 @@ from sparkmart.models.staging import (
 )
 from sparkmart.operators.frames import cached, union_all
 from sparkmart.operators.ranking import earliest_per_key
+from sparkmart.sinks.batch_keys import BatchKeys
 from sparkmart.sinks.histories import fit_in_edits
-from sparkmart.sinks.incremental import append, merge, merge_newest, stored_rows
-from sparkmart.sinks.totals import refresh_totals
+from sparkmart.sinks.incremental import append, merge_newest
+from sparkmart.sinks.totals import Totals
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import CRM_TABLES
 from sparkmart.streaming.feed import Feed
 
+# An appended range is rewritten as one file once this many batches have each left a small one.
+_MAX_APPENDS = 16
+
 LIVE_DEALS = merged_by_id("live_deal", "One row per deal, in its latest state.", "deal_id")
 LIVE_CONTACT_HISTORY = merged_by_id(
     "live_contact_history", "One row per edit of a contact.", "contact_id", "valid_from"
@@ -85,19 +89,19 @@ def total_daily_revenue(feed: Feed, products: DataFrame, warehouse: Warehouse) -
 
     A correction takes back what its prescription added before, also from another day.
     """
-    details, totals = warehouse.table(LIVE_PRESCRIPTIONS), warehouse.table(LIVE_DAILY_REVENUE)
+    details, daily = warehouse.table(LIVE_PRESCRIPTIONS), warehouse.table(LIVE_DAILY_REVENUE)
+    dated = "prescription_date IS NOT NULL"
+    totals = Totals(daily, details, "prescription_count", ["revenue"], where=dated)
 
     def apply(batch: DataFrame) -> None:
         priced = with_revenue(STG_PRESCRIPTIONS.latest(batch), products)
         sales = priced.select("prescription_id", "prescription_date", "revenue", *LOAD_ORDER)
-        merge(details, sales, order_by=None, newer_by=LOAD_ORDER)
-        dated = "prescription_date IS NOT NULL"
-        refresh_totals(totals, details, "prescription_count", ["revenue"], where=dated)
+        totals.merge(sales, newer_by=LOAD_ORDER)
 
     prescriptions = _staged(STG_PRESCRIPTIONS, feed, warehouse).select(
         "prescription_id", "product_id", "quantity", "prescription_date", *LOAD_ORDER
     )
-    return feed.for_each_batch(prescriptions, apply, totals.relation)
+    return feed.for_each_batch(prescriptions, apply, daily.relation)
 
 
 def route_ticket_edits(feed: Feed, warehouse: Warehouse, lookback: timedelta) -> StreamingQuery:
@@ -110,15 +114,19 @@ def route_ticket_edits(feed: Feed, warehouse: Warehouse, lookback: timedelta) ->
     is_late = micros_between("updated_at", "loaded_at") > micros(lookback)
 
     def apply(batch: DataFrame) -> None:
-        stored = [stored_rows(table, batch) for table in (timely, late) if table.exists]
-        known = [rows.withColumn("_is_new", F.lit(False)) for rows in stored]
+        named = BatchKeys.of(timely, batch)
+        oldest = batch.agg(F.unix_micros(F.min("updated_at"))).first()[0]
+        could_repeat = F.col("updated_at") >= F.timestamp_micros(F.lit(oldest))
+        stored = [table.read(named.partitions) for table in (timely, late) if table.exists]
+        recent = [named.within(rows.where(could_repeat)) for rows in stored]
+        known = [rows.withColumn("_is_new", F.lit(False)) for rows in recent]
         deliveries = union_all([batch.withColumn("_is_new", F.lit(True)), *known])
         first = earliest_per_key(deliveries, edit, ["_is_new", *LOAD_ORDER])
         unseen = first.where("_is_new").drop("_is_new")
         with cached(unseen):
             for table, belongs in ((timely, ~is_late), (late, is_late)):
                 append(table, unseen.where(belongs))
-                table.compact(table.spec.max_layers)
+                table.compact(_MAX_APPENDS)
 
     tickets = _staged(STG_TICKETS, feed, warehouse)
     edits = tickets.select(*edit, "stage_id", "owner_id", "loaded_at")

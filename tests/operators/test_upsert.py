@@ -27,10 +27,9 @@ def test_columns_that_the_batch_lacks_keep_their_values(frame):
     assert rows_of(merged, *stored.columns) == [(1, 1, "kept"), (2, 5, "alone"), (3, 1, None)]
 
 
-def test_a_coarser_shuffle_also_serves_the_comparison(spark):
-    rows = spark.range(50).selectExpr("id", "id DIV 10 AS folder")
-    merged = upsert(rows, rows.where("id > 20"), ["id"], shuffle_by=["folder"])
-    assert final_plan(merged).count("Exchange ") == 1
+def test_both_sides_share_one_shuffle(spark):
+    rows = spark.range(50)
+    assert final_plan(upsert(rows, rows.where("id > 20"), ["id"])).count("Exchange ") == 1
 
 
 @pytest.mark.parametrize("policy", OnSchemaChange)

@@ -4,7 +4,7 @@ from sparkmart import Partitioning, TableSpec
 from sparkmart.operators.history import history_from_extracts
 from sparkmart.operators.schema_change import SchemaChangeError
 from sparkmart.operators.snapshots import ByColumns, ByTimestamp
-from sparkmart.sinks.histories import apply_extracts, fit_in_edits, take_snapshot
+from sparkmart.sinks.histories import apply_extracts, fit_in_edits, replace_versions, take_snapshot
 from tests.support import at, rows_of, visible_rows
 
 SOURCE = "id int, stage string, edited timestamp"
@@ -17,7 +17,8 @@ def day(number):
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.table(TableSpec("history", partitioning=Partitioning.by_open_versions()))
+    layout = Partitioning.by_open_versions("id", width=10)
+    return warehouse.table(TableSpec("history", key=["id", "valid_from"], partitioning=layout))
 
 
 def test_only_a_later_timestamp_opens_a_version_whatever_the_values(table, frame):
@@ -100,6 +101,21 @@ def test_extracts_applied_in_steps_equal_all_at_once(table, frame):
     assert table.version.number == 3
 
 
+def test_replacing_versions_rewrites_only_the_partitions_that_lose_one(table, frame):
+    columns = "id int, valid_from timestamp, valid_to timestamp"
+    march, april, may, june = (at(f"2024-0{month}-15") for month in (3, 4, 5, 6))
+    settled, other = (1, day(1), march), (11, day(1), None)
+    first = [settled, (1, march, may), (1, may, None)]
+    replace_versions(table, frame(columns, *first, other), ["id"])
+    files = set(table.read(["-202403", "1"]).inputFiles())
+    second = [settled, (1, march, april), (1, april, may), (1, may, june), (1, june, None)]
+    for _ in range(2):
+        replace_versions(table, frame(columns, *second), ["id"])
+    assert visible_rows(table) == [*second, other]
+    assert len(files) == 2 and files < set(table.read().inputFiles())
+    assert len(table.version.writes) == 2
+
+
 def test_a_late_edit_shortens_the_version_before_it(warehouse, frame):
     table = warehouse.table(TableSpec("history", key=["id", "valid_from"]))
     columns = f"{SOURCE}, loaded int"

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from sparkmart import Partitioning, TableSpec
 from sparkmart.operators.schema_change import OnSchemaChange, SchemaChangeError
 from sparkmart.sinks import incremental
-from sparkmart.sinks.totals import refresh_totals
-from tests.support import at, files_under, in_order, rows_of, visible_rows
+from sparkmart.sinks.batch_keys import MAX_BROADCAST_KEYS
+from sparkmart.sinks.totals import Totals
+from tests.support import at, configured, files_under, in_order, rows_of, visible_rows
 
 COLUMNS = "id int, edited int, day date"
 BY_RANGE = Partitioning.by_id_range("id", width=10)
@@ -43,6 +44,23 @@ def test_merging_batches_in_any_order_equals_one_full_build(warehouse, frame, pa
     assert visible_rows(table) == in_order({row[0]: row for row in log}.values())
 
 
+@pytest.mark.parametrize(("n_ranges", "max_keys"), [(1, 99), (3, 99), (40, 99), (3, 0)])
+def test_mixed_strategies_give_the_same_rows_at_any_size(spark, table_with, frame, n_ranges, max_keys):
+    columns, days = "id int, edited timestamp", [at(f"2024-01-0{n}") for n in range(1, 10)]
+    others = [(key, days[1]) for key in (None, *range(2, 119))]
+    layout = Partitioning.by_id_range("id", width=120 // n_ranges)
+    table = table_with(layout, (0, days[1]), (1, days[1]), *others, columns=columns)
+    with configured(spark, {MAX_BROADCAST_KEYS: str(max_keys)}):
+        incremental.merge(table, frame(columns, (119, days[8])), None)
+        incremental.merge(table, frame(columns, (119, days[2])), None)
+        newer = incremental.after_high_water_mark(frame(columns, (1, days[3])), table, "edited")
+        incremental.delete_insert(table, newer.union(newer))
+        incremental.append(table, frame(columns, (0, days[4])))
+    assert len(table.partitions) == n_ranges + 1
+    changed = [(0, days[1]), (0, days[4]), (1, days[3]), (1, days[3]), (119, days[2])]
+    assert visible_rows(table) == in_order(others + changed)
+
+
 def test_a_merge_rewrites_only_the_id_ranges_of_its_batch(table_with, frame):
     table = table_with(BY_RANGE, (1, 1, None), (11, 5, None), (12, 1, None), (21, 1, None))
     batch = frame(COLUMNS, (11, 2, None), (11, 3, None), (45, 1, None))
@@ -155,19 +173,49 @@ class TestChangedColumns:
         incremental.merge(table, frame("id int, name string", (2, "d")), None, **sync)
         assert visible_rows(table) == [(1, None), (2, "d"), (11, None), (21, None)]
 
-    def test_by_default_the_run_is_refused_before_any_write(self, table, batch):
+    @pytest.mark.parametrize(
+        ("strategy", "kept"),
+        [
+            (incremental.append, {1: "a", 11: "b", 21: "c"}),
+            (incremental.delete_insert, {11: "b", 21: "c"}),
+            (incremental.overwrite_partitions, {11: "b", 21: "c"}),
+        ],
+    )
+    def test_every_strategy_takes_every_policy(self, table, batch, strategy, kept):
+        rows = [*((key, name, None) for key, name in kept.items()), (1, None, 7), (2, None, 8)]
+        for policy, columns in [
+            (OnSchemaChange.IGNORE, [0, 1]),
+            (OnSchemaChange.APPEND_NEW_COLUMNS, [0, 1, 2]),
+            (OnSchemaChange.SYNC_ALL_COLUMNS, [0, 2]),
+        ]:
+            strategy(table, batch, on_schema_change=policy)
+            assert visible_rows(table) == in_order([row[n] for n in columns] for row in rows)
+            in_files = table.spark.read.parquet(*table.read().inputFiles(), mergeSchema=True)
+            assert ("name" in in_files.columns) == (1 in columns)
+            table.rollback()
+
+    @pytest.mark.parametrize("strategy", ["merge", "append", "delete_insert", "overwrite_partitions"])
+    def test_by_default_the_run_is_refused_before_any_write(self, table, batch, strategy):
         files = files_under(table.relation.location, "*")
         with pytest.raises(SchemaChangeError, match="new column code; missing column name"):
-            incremental.merge(table, batch, None)
+            getattr(incremental, strategy)(table, batch, *[None] * (strategy == "merge"))
         assert files_under(table.relation.location, "*") == files
 
 
-def test_totals_follow_rows_that_move_even_across_a_missed_refresh(table_with, warehouse, frame):
-    details = table_with(BY_RANGE, (1, 1, MONDAY), (11, 2, None), (21, 4, WEDNESDAY))
-    totals = warehouse.table(TableSpec("totals", key=["day"]))
-    refresh_totals(totals, details, "rows", ["edited"])
-    incremental.merge(details, frame(COLUMNS, (1, 8, TUESDAY)), None)
-    incremental.merge(details, frame(COLUMNS, (12, None, None)), None)
-    for _ in range(2):
-        refresh_totals(totals, details, "rows", ["edited"])
-    assert visible_rows(totals) == [(None, 2, 2), (TUESDAY, 1, 8), (WEDNESDAY, 1, 4)]
+@pytest.mark.parametrize("newer_by", [[], ["edited"]])
+def test_totals_follow_many_merges_even_after_a_stop_between_tables(warehouse, frame, newer_by):
+    rng, expected = random.Random(6), {}
+    details = warehouse.table(TableSpec("details", key=["id"], partitioning=BY_RANGE))
+    totals = Totals(warehouse.table(TableSpec("totals", key=["day"])), details, "rows", ["edited"])
+    for number, day in enumerate([MONDAY, None, TUESDAY, WEDNESDAY, None]):
+        batch = [(key, rng.randrange(4, 8), day) for key in rng.sample([None, *range(25)], 20)]
+        if number == 2:
+            incremental.merge(details, frame(COLUMNS, *batch), None, newer_by=newer_by)
+        else:
+            totals.merge(frame(COLUMNS, *batch), newer_by)
+            recounted = details.read().groupBy("day").agg(F.count("*"), F.sum("edited"))
+            assert visible_rows(totals.table) == rows_of(recounted)
+        for row in batch:
+            if not newer_by or row[1] >= expected.get(row[0], row)[1]:
+                expected[row[0]] = row
+    assert visible_rows(details) == in_order(expected.values())

@@ -174,9 +174,19 @@ def test_retention_also_finds_the_retired_part_of_a_write_that_is_still_in_use(f
     (unused,) = table.unused_folders()
     assert unused.endswith(f"{first.id}/part=2")
     shutil.rmtree(unused.removeprefix("file:"))
+    assert table.rollback()
+    assert visible_rows(table) == [(1, 0), (2, 1)]
+
+
+def test_after_fifty_commits_the_catalog_holds_the_partitions_of_two_versions(frame, warehouse):
+    table = warehouse.table(TableSpec("parts", partitioning=Partitioning.by_column("part", False)))
+    table.replace(frame("part int, n int", (1, 0), (None, 0)))
+    for n in range(1, 50):
+        overwrite_partitions(table, frame("part int, n int", (None, n)))
+        assert warehouse.table(table.spec).version.number == n + 1
     schema = table.relation.schema
     (files,) = table.spark.catalog.listTables(schema, "parts__files_*")
-    table.spark.sql(f"REPAIR TABLE {schema}.{files.name} DROP PARTITIONS")
     assert table.spark.sql(f"SHOW PARTITIONS {schema}.{files.name}").count() == 3
-    assert table.rollback()
-    assert visible_rows(table) == [(1, 0), (2, 1)]
+    for n in (48, 47):
+        assert table.rollback()
+        assert visible_rows(table) == [(None, n), (1, 0)]

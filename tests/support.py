@@ -83,14 +83,17 @@ def rows_scanned(frame: DataFrame) -> int:
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def files_under(location: str | Path, pattern: str = "*.parquet") -> set[Path]:
