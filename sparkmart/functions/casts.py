@@ -5,35 +5,39 @@ They take and return SQL text, so that one definition serves both ``selectExpr``
 
 from __future__ import annotations
 
-# An optional sign, digits, and optionally a point and more digits. A double holds 308 digits.
-PLAIN_DECIMAL = r"[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?"
+# An optional sign, digits, and optionally a point and more digits.
+PLAIN_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
 
-def safe_cast(expression: str, data_type: str, fallback: str | None = None) -> str:
+def safe_cast(
+    expression: str, data_type: str, fallback: str | None = None, spelling: str | None = None
+) -> str:
     """Cast without ever failing: bad values become null.
 
-    A ``fallback`` expression replaces both the bad values and the real nulls.
+    A ``fallback`` expression replaces both the bad values and the real nulls. With a ``spelling``,
+    a text is also bad unless that pattern matches all of it, or if it is too large for a double.
     """
+    if spelling:
+        expression = rf"CASE WHEN {expression} RLIKE r'\A(?:{spelling})\z' THEN {expression} END"
     cast = f"try_cast({expression} AS {data_type})"
+    if spelling and data_type == "double":
+        cast = f"nullif(nullif({cast}, double('Infinity')), double('-Infinity'))"
     return cast if fallback is None else f"coalesce({cast}, CAST({fallback} AS {data_type}))"
 
 
-def strict_cast(expression: str, data_type: str) -> str:
+def strict_cast(expression: str, data_type: str, spelling: str | None = None) -> str:
     """Cast and fail on a bad value, whether or not the session runs in ANSI mode."""
+    cast = safe_cast(expression, data_type, spelling=spelling)
     message = f"concat('cannot read as {data_type}: ', CAST({expression} AS STRING))"
-    return (
-        f"CASE WHEN ({expression}) IS NOT NULL"
-        f" THEN coalesce({safe_cast(expression, data_type)}, raise_error({message})) END"
-    )
+    return f"CASE WHEN ({expression}) IS NOT NULL THEN coalesce({cast}, raise_error({message})) END"
 
 
 def plain_decimal(expression: str, fallback: str | None = None) -> str:
     """Read typed-in money as a double, ignoring outer spaces.
 
-    Stricter than ``safe_cast``, which would also accept ``NaN``, ``1e3`` and ``12d``.
+    Stricter than a cast, which would also accept ``NaN``, ``1e3`` and ``12d``.
     """
-    readable = rf"CASE WHEN {expression} RLIKE r'^ *{PLAIN_DECIMAL} *\z' THEN {expression} END"
-    return safe_cast(readable, "double", fallback)
+    return safe_cast(expression, "double", fallback, spelling=f" *{PLAIN_DECIMAL} *")
 
 
 def tidy_code(expression: str) -> str:

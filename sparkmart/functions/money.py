@@ -12,9 +12,10 @@ def split_cents(amount: Column) -> tuple[Column, Column]:
     """Split a double into whole cents and what is left below a cent.
 
     Doubles add whole numbers exactly (up to 2**53), so sums of cents are the same in any order.
-    The remainder is zero for ordinary amounts, and keeps finer ones from being cut off.
+    The remainder is zero for ordinary amounts, and keeps finer ones from being cut off. An
+    amount too large to be counted in cents is all remainder.
     """
-    cents = F.rint(amount * 100)
+    cents = F.when(F.abs(amount) >= 2.0**53, 0.0).otherwise(F.rint(amount * 100))
     return cents, amount - cents / 100
 
 

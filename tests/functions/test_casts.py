@@ -36,7 +36,7 @@ def test_strict_cast_fails_on_a_bad_value_in_any_session(spark, evaluate, ansi):
 
 
 def test_plain_decimal_takes_signs_and_outer_spaces(evaluate):
-    expected = {"5": 5.0, "  +5.25 ": 5.25, "-0.5": -0.5, "007": 7.0}
+    expected = {"5": 5.0, "  +5.25 ": 5.25, "-0.5": -0.5, "007": 7.0, "1" + "0" * 308: 1e308}
     assert evaluate(plain_decimal("x"), expected) == expected
 
 

@@ -33,3 +33,8 @@ def test_the_sum_of_no_money_is_zero(frame):
 def test_division_by_zero_is_null(frame):
     rows = frame("a int, b int", (1, 0), (1, 4), (1, None))
     assert rows_of(rows.select(safe_divide(F.col("a"), F.col("b")))) == [(None,), (None,), (0.25,)]
+
+
+def test_an_amount_too_large_for_cents_is_still_summed(frame):
+    amounts = frame("amount double", (1e307,), (0.25,))
+    assert amounts.agg(sum_amount("amount")).first()[0] == 1e307
