@@ -15,7 +15,6 @@ from sparkmart.models.staging import STG_CONTACTS, STG_PRESCRIPTIONS, STG_PRODUC
 from sparkmart.operators.frames import literal_frame
 from sparkmart.operators.joins import lookup_join
 from sparkmart.operators.periods import date_spine
-from sparkmart.operators.pivot import discover_values
 from sparkmart.operators.ranking import top_per_group, top_rows
 from sparkmart.sources.crm import crm_sources
 from sparkmart.sources.registry import Sources
@@ -54,10 +53,12 @@ def revenue_by_region_category(spark: SparkSession, source_dir: str) -> DataFram
     sales = _totals(_regional_sales(sources), "region", "product_id")
     sold = sales.join(categories, "product_id", "left").fillna(FALLBACK_LABEL, cell)
 
-    labels = discover_values(PRODUCT_CATEGORIES.compute(sources), "category_label")
+    named = PRODUCT_CATEGORIES.compute(sources).agg(F.collect_set("category_label"))
     regions = COUNTRY_CODES.compute(sources).select("region").dropna()
-    every_cell = regions.union(literal_frame(spark, [(FALLBACK_LABEL,)], "region string")).select(
-        "region", F.explode(F.lit([*labels, FALLBACK_LABEL])).alias("category_label")
+    every_cell = (
+        regions.union(literal_frame(spark, [(FALLBACK_LABEL,)], "region string"))
+        .withColumn("labels", F.array_append(named.scalar(), FALLBACK_LABEL))
+        .select("region", F.explode("labels").alias("category_label"))
     )
     region_total = F.sum("revenue").over(Window.partitionBy("region"))
     return (
