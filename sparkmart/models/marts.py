@@ -50,7 +50,7 @@ MRT_DEALS_FUNNEL = Model(
         "One row per funnel step, also without deals.",
         FUNNEL_STEP,
         # Funnels may reuse a stage name, so a repeat is worth a look but must not block a build.
-        checks=[check.with_severity(Severity.WARN) for check in primary_key("stage_name")],
+        checks=[not_null("stage_name"), unique("stage_name").with_severity(Severity.WARN)],
     ),
     Layer.GOLD,
     [DIM_STAGE, FCT_DEAL],

@@ -11,4 +11,4 @@ results(model, column_name, test, failures) AS (
     UNION ALL SELECT 'mrt_patient_prescriptions', 'patient_key', unnest(['not_null', 'unique']), 0
     UNION ALL SELECT 'mrt_country_summary', 'country_code', unnest(['not_null', 'unique']), 0
 )
-SELECT *, if(failures = 0, 'pass', 'warn') AS status FROM results
+SELECT *, if(failures = 0, 'pass', if(test = 'unique', 'warn', 'error')) AS status FROM results
