@@ -74,6 +74,16 @@ def running_sum(value: Column) -> SequenceFunction:
     )
 
 
+def greatest_before(value: Column) -> SequenceFunction:
+    """The greatest value of the earlier rows; null on a key's first row."""
+    return SequenceFunction(
+        within=lambda window: F.max(value).over(window.rowsBetween(_FIRST, -1)),
+        summary=lambda position: F.max(value),
+        inherited=lambda greatest, slices: F.max(greatest).over(slices.rowsBetween(_FIRST, -1)),
+        combine=F.greatest,
+    )
+
+
 def row_number() -> SequenceFunction:
     """The position of the row within its key, from 1, as a ``bigint``."""
     return running_sum(F.lit(1))

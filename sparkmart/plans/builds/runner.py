@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from typing import Any
 
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.models.model import Layer, Model, with_ancestors
-from sparkmart.quality.checks import Tables
+from sparkmart.quality.checks import TableCheck, Tables
+from sparkmart.quality.suite import summarize
 from sparkmart.sinks.audit import AuditEntry, AuditLog
 from sparkmart.sinks.audited import store_failures
 from sparkmart.sinks.warehouse import Warehouse
@@ -33,8 +34,8 @@ class Build:
 
     ``parameters`` overrides the models' defaults. With ``max_fail_pct``, each table faces its
     error-level tests before its consumers start, and they are skipped if more than that percentage
-    of its rows fail. Parents that are not part of the run are read from ``defer_to``, by default
-    the warehouse itself, and inlined if they are not stored there.
+    of its rows fail, or the table as a whole does. Parents that are not part of the run are read
+    from ``defer_to``, by default the warehouse itself, and inlined if they are not stored there.
     """
 
     sources: Sources
@@ -120,10 +121,14 @@ class Build:
 
     def _test(self, model: Model, rows: DataFrame, parents: Tables, entry: AuditEntry) -> None:
         """Store what fails the model's error-level tests, and enter the verdict."""
-        suite, failing = model.suite(rows, parents).blocking(), 0
+        suite, failed = model.suite(rows, parents).blocking(), []
         if suite.checks:
             failures = store_failures(self.warehouse, model.name, suite.failures())
-            failing = failures.where(~F.col("is_repeat")).agg(F.sum("failures")).first()[0] or 0
-        tolerated = Fraction(str(self.max_fail_pct)) * entry.row_count / 100
-        entry.counts["failing_rows"] = failing
-        entry.status = "error" if failing > tolerated else "warn" if failing else "pass"
+            errors = summarize([suite], failures).where("status = 'error'").collect()
+            names = {(error.column_name, error.test) for error in errors}
+            failed = [check for check in suite.checks if (check.column, check.test) in names]
+        passing = replace(suite, checks=failed).passing_rows().count() if failed else entry.row_count
+        entry.counts["failing_rows"] = failing = entry.row_count - passing
+        fails_whole = any(isinstance(check, TableCheck) and not check.by for check in failed)
+        blocks = fails_whole or failing > Fraction(str(self.max_fail_pct)) * entry.row_count / 100
+        entry.status = "error" if blocks else "warn" if failed else "pass"

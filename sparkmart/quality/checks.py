@@ -18,6 +18,8 @@ from pyspark.sql.types import DataType
 
 from sparkmart.functions.utc import instant
 from sparkmart.operators.frames import any_of, literal_frame, union_all
+from sparkmart.operators.history import as_of
+from sparkmart.operators.matching import with_keys
 from sparkmart.quality.finders import (
     duplicates,
     interval_faults,
@@ -41,14 +43,14 @@ class Check:
     """What all tests share. Without a ``severity``, that of the suite applies.
 
     A test warns with more than ``warn_above`` failures. It is an error with more than
-    ``error_above``, if its severity allows.
+    ``error_above``, if its severity allows; ``None`` is no limit.
     """
 
     test: str
     column: str = ""
     severity: Severity | None = None
     warn_above: int = 0
-    error_above: int = 0
+    error_above: int | None = 0
 
     def named(self, test: str) -> Self:
         """The same test under another name."""
@@ -58,9 +60,9 @@ class Check:
         """The same test with a severity of its own."""
         return replace(self, severity=severity)
 
-    def tolerating(self, warn_above: int = 0, error_above: int = 0) -> Self:
+    def tolerating(self, warn_above: int = 0, error_above: int | None = 0) -> Self:
         """The same test with thresholds on its number of failures."""
-        return replace(self, warn_above=warn_above, error_above=max(error_above, warn_above))
+        return replace(self, warn_above=warn_above, error_above=error_above)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,11 +76,22 @@ class RowCheck(Check):
 class TableCheck(Check):
     """Looks across rows, and at other tables by name.
 
-    Each row that ``find`` returns is one failure, or as many as its ``weight`` column says.
+    Each row that ``find`` returns is one failure, or as many as its ``weight`` column says. The
+    table's rows behind it are those that agree with it in the ``by`` columns. Without such columns,
+    it is a failure of the table as a whole.
     """
 
     find: Callable[[DataFrame, Tables], DataFrame]
     weight: str | None = None
+    by: Sequence[str] = ()
+
+    def row_by_row(self) -> Self:
+        """The same test, with each row behind a failure as a failure of its own."""
+
+        def find(rows: DataFrame, tables: Tables) -> DataFrame:
+            return with_keys(rows, self.find(rows, tables), self.by)
+
+        return replace(self, find=find, weight=None)
 
 
 def not_null(column: str) -> RowCheck:
@@ -149,7 +162,10 @@ def not_in_future(column: str, checked_at: datetime) -> RowCheck:
 def unique(*columns: str) -> TableCheck:
     """Fails once for each value, or combination of values, that occurs in several rows."""
     return TableCheck(
-        test="unique", column=",".join(columns), find=lambda rows, _: duplicates(rows, columns)
+        test="unique",
+        column=",".join(columns),
+        find=lambda rows, _: duplicates(rows, columns),
+        by=columns,
     )
 
 
@@ -165,7 +181,9 @@ def relationships(
         missing = orphans(rows, column, tables[to], field or column)
         return missing.where(~F.col(column).isin(*exempt))
 
-    return TableCheck(test="relationships", column=column, find=find, weight="row_count")
+    return TableCheck(
+        test="relationships", column=column, find=find, weight="row_count", by=[column]
+    )
 
 
 def mostly_resolved(column: str, to: str, max_pct: float, field: str | None = None) -> TableCheck:
@@ -184,17 +202,28 @@ def one_current_row(*key: str, current: str = "is_current") -> TableCheck:
         test="one_current_row",
         column=",".join(key),
         find=lambda rows, _: duplicates(rows.where(current), key),
+        by=key,
+    )
+
+
+def one_version_at(moment: datetime, *key: str) -> TableCheck:
+    """Fails for each key of a history that a point-in-time query would return more than once."""
+    return TableCheck(
+        test="one_version_at",
+        column=",".join(key),
+        find=lambda rows, _: duplicates(as_of(rows, moment), key),
+        by=key,
     )
 
 
 def sound_intervals(*key: str, allow_gaps: bool = False) -> TableCheck:
-    """Fails for each version of a history that is empty, overlaps the next or leaves a gap."""
+    """Fails for each of the ``interval_faults`` of a history."""
 
     def find(rows: DataFrame, _: Tables) -> DataFrame:
         faults = interval_faults(rows, key)
         return faults.where(F.col("fault") != "gap") if allow_gaps else faults
 
-    return TableCheck(test="sound_intervals", column=",".join(key), find=find)
+    return TableCheck(test="sound_intervals", column=",".join(key), find=find, by=key)
 
 
 def group_rule(
@@ -206,7 +235,7 @@ def group_rule(
         aggregates = [F.expr(measure).alias(name) for name, measure in measures.items()]
         return violating_groups(rows, group, aggregates, F.expr(rule))
 
-    return TableCheck(test=test, column=",".join(group), find=find)
+    return TableCheck(test=test, column=",".join(group), find=find, by=group)
 
 
 def within_bounds(count: Column, minimum: Column, maximum: Column) -> Column:
@@ -259,3 +288,12 @@ def primary_key(column: str) -> tuple[Check, ...]:
 def foreign_key(column: str, to: str) -> tuple[Check, ...]:
     """The two tests that every foreign key needs."""
     return not_null(column), relationships(column, to)
+
+
+def history_checks(key: str, filled: str, current: str = "is_current") -> tuple[Check, ...]:
+    """The tests that every history needs. A ``current`` version that is not ``filled`` warns."""
+    return (
+        one_current_row(key, current=current),
+        unique(key, "valid_from").named("unique_version"),
+        not_null_where(filled, current).named("current_not_null").with_severity(Severity.WARN),
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.money import safe_divide
-from sparkmart.operators.sequences import Sequences, next_row
+from sparkmart.operators.sequences import Sequences, greatest_before
+from sparkmart.operators.skew import DEFAULT_SPLITTING, Splitting
 
 
 def violating_groups(
@@ -71,27 +72,31 @@ def orphan_share(
     )
 
 
-def interval_faults(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Where a version does not hand over cleanly to its key's next one.
+def interval_faults(
+    history: DataFrame, key: Sequence[str], splitting: Splitting = DEFAULT_SPLITTING
+) -> DataFrame:
+    """Where a key's versions do not hand over cleanly.
 
-    The ``fault`` from ``starts_at`` to ``ends_at`` is an ``empty`` version, a ``gap`` in which no
-    version is valid, or an ``overlap`` in which two are; one between open versions has no end.
+    The ``fault`` from ``starts_at`` to ``ends_at`` is a ``gap`` in which no version is valid, or an
+    ``overlap`` of a version with those that began before it; one of open versions has no end. A
+    version that is never valid, as it has no start or does not end after it, is ``empty``.
     """
-    begins, ends, following = F.col("valid_from"), F.col("valid_to"), F.col("_next.valid_from")
+    begins, ends, reach = F.col("valid_from"), F.col("valid_to"), F.col("_reach")
+    is_empty = begins.isNull() | (ends <= begins).eqNullSafe(True)
+    # In this form, an open end is greater than any other.
+    end = F.when(~is_empty, F.struct(ends.isNull().alias("is_open"), ends.alias("at")))
 
     def fault(name: str, starts_at: Column, ends_at: Column) -> Column:
         period = [starts_at.alias("starts_at"), ends_at.alias("ends_at")]
         return F.struct(F.lit(name).alias("fault"), *period)
 
-    overlap = fault("overlap", following, F.least(ends, "_next.valid_to"))
     found = (
-        F.when(ends <= begins, fault("empty", begins, ends))
-        .when(ends < following, fault("gap", ends, following))
-        .when(following.isNotNull() & ~ends.eqNullSafe(following), overlap)
+        F.when(is_empty, fault("empty", begins, ends))
+        .when(reach.is_open | (begins < reach.at), fault("overlap", begins, F.least(reach, end).at))
+        .when(reach.at < begins, fault("gap", reach.at, begins))
     )
-    validity = ["valid_from", "valid_to"]
-    versions = Sequences.of(history, key, validity).with_columns(_next=next_row(*validity)).rows
-    judged = versions.select(*key, found.alias("_fault"))
+    in_order = Sequences.of(history, key, ["valid_from", "valid_to"], splitting=splitting)
+    judged = in_order.with_columns(_reach=greatest_before(end)).rows.withColumn("_fault", found)
     return judged.where(F.col("_fault").isNotNull()).select(*key, "_fault.*")
 
 

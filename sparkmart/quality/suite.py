@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.frames import any_of, literal_frame, union_all
+from sparkmart.operators.matching import without_keys
 from sparkmart.quality.checks import Check, RowCheck, Severity, TableCheck, Tables
 
 _TEST_KEY = ["model", "column_name", "test"]
@@ -81,22 +82,29 @@ class Suite:
         """All failures in one shape, so that those of many models fit one table.
 
         ``record`` is the failing row or value as JSON, and ``failures`` the number it stands for.
-        ``is_repeat`` marks the further entries of a row that fails several row tests.
         """
         by_row = [check for check in self.checks if isinstance(check, RowCheck)]
         found = [self._row_failures(by_row)] if by_row else []
         found += [self._table_failures(c) for c in self.checks if isinstance(c, TableCheck)]
         return union_all(found).select(F.lit(self.model).alias("model"), "*")
 
+    def passing_rows(self) -> DataFrame:
+        """The rows that lie behind no failure. Tests of the table as a whole play no part."""
+        fails = any_of(check.fails() for check in self.checks if isinstance(check, RowCheck))
+        rows = self.rows.where(~fails.eqNullSafe(True))
+        for check in self.checks:
+            if isinstance(check, TableCheck) and check.by:
+                rows = without_keys(rows, check.find(self.rows, self.tables), check.by)
+        return rows
+
     def _row_failures(self, checks: Sequence[RowCheck]) -> DataFrame:
-        return _per_failure(self.rows, checks, _label).select(
-            "_failure.*", *_evidence(self.rows, F.lit(1), F.col("_failure_no") > 0)
-        )
+        failed = _per_failure(self.rows, checks, _label)
+        return failed.select("_failure.*", *_evidence(self.rows, F.lit(1)))
 
     def _table_failures(self, check: TableCheck) -> DataFrame:
         found = check.find(self.rows, self.tables)
         weight = F.col(check.weight) if check.weight else F.lit(1)
-        return found.select(*_label(check), *_evidence(found, weight, F.lit(False)))
+        return found.select(*_label(check), *_evidence(found, weight))
 
 
 def all_failures(suites: Sequence[Suite]) -> DataFrame:
@@ -136,20 +144,19 @@ def _label(check: Check) -> list[Column]:
     return [F.lit(check.column).alias("column_name"), F.lit(check.test).alias("test")]
 
 
-def _evidence(rows: DataFrame, weight: Column, is_repeat: Column) -> list[Column]:
+def _evidence(rows: DataFrame, weight: Column) -> list[Column]:
     options = {"timeZone": "UTC", "ignoreNullFields": "false"}
     return [
         F.to_json(F.struct(*rows.columns), options).alias("record"),
         weight.cast("bigint").alias("failures"),
-        is_repeat.alias("is_repeat"),
     ]
 
 
 def _per_failure(
     rows: DataFrame, checks: Sequence[RowCheck], describe: Callable[[RowCheck], list[Column]]
 ) -> DataFrame:
-    """Repeat each failing row per failed test, adding a ``_failure`` struct and its number."""
+    """Repeat each failing row per failed test, adding a ``_failure`` struct."""
     failed = F.array(*[F.when(check.fails(), F.struct(*describe(check))) for check in checks])
     return rows.where(any_of(check.fails() for check in checks)).select(
-        "*", F.posexplode(F.array_compact(failed)).alias("_failure_no", "_failure")
+        "*", F.explode(F.array_compact(failed)).alias("_failure")
     )

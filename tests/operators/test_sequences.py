@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmart.operators import sequences
 from sparkmart.operators.sequences import Sequences
 from sparkmart.operators.skew import DEFAULT_SPLITTING, HotKeys, Splitting
-from tests.support import FINE_SPLITTING, final_plan, in_order, rows_of
+from tests.support import FINE_SPLITTING, configured, final_plan, in_order, rows_of
 
 
 def skewed_rows(count=900):
@@ -83,3 +83,10 @@ def test_without_hot_keys_deduplication_and_all_windows_share_one_shuffle(frame)
     numbered = compared.where(F.col("before").isNotNull()).with_columns(n=sequences.row_number())
     assert rows_of(numbered.rows, "before.loaded", "n") == [(2, 1)]
     assert final_plan(numbered.rows).count("Exchange ") == 1
+
+
+def test_the_number_of_pieces_grows_with_the_shuffle_partitions(spark):
+    rows = spark.range(30_000).selectExpr("id", "id % 3 AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "20"}):
+        hot = HotKeys.find(rows, F.xxhash64("key"), ["id"], Splitting(10, 4, max_pieces=64))
+    assert sum(hot.pieces.values()) == 16 * 20

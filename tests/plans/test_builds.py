@@ -15,7 +15,7 @@ from sparkmart.plans.builds.project import warehouse_full_build, warehouse_parti
 from sparkmart.plans.builds.releases import release_prescriptions
 from sparkmart.plans.builds.runner import Build, BuildError
 from sparkmart.plans.expected import expected_sql
-from sparkmart.quality.checks import values_between
+from sparkmart.quality.checks import at_least_n_rows, relationships, unique, values_between
 from sparkmart.sinks.audited import failures_spec
 from sparkmart.sources.crm import crm_sources
 from sparkmart.sources.registry import UndeclaredSourceError
@@ -109,6 +109,24 @@ class TestRunner:
         assert warehouse.table(failures_spec("left")).read().count() == 3
         assert warehouse.table(models[-1].spec).exists == (status == "warn")
 
+    @pytest.mark.parametrize(
+        ("expression", "checks", "verdict"),
+        [
+            ("1", [unique("id")], ("error", 20)),
+            ("id", [at_least_n_rows(500)], ("error", 0)),
+            ("id - 1", [relationships("id", "root"), values_between("id", 0, 99)], ("warn", 1)),
+        ],
+    )
+    def test_the_gate_sees_the_rows_behind_table_tests(
+        self, build, models, warehouse, expression, checks, verdict
+    ):
+        root, left, _, leaf = models
+        gated = build(max_fail_pct=5, parameters={"expression": expression})
+        gated.run([root, replace(left, spec=TableSpec("left", checks=checks)), leaf])
+        logged = gated.results().where("model = 'left'")
+        assert rows_of(logged, "status", "counts.failing_rows") == [verdict]
+        assert warehouse.table(leaf.spec).exists == (verdict[0] == "warn")
+
     def test_mistakes_are_refused_before_any_work(self, build, models, warehouse):
         with pytest.raises(UndeclaredSourceError):
             build().run([*models[:-1], replace(models[-1], inputs=["raw_invoices"])])

@@ -1,5 +1,7 @@
 """Each test must find the faults planted in one made-up table, and nothing else."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from sparkmart.operators.frames import literal_frame
 from sparkmart.quality import checks
 from sparkmart.quality.finders import interval_faults, orphans_by_column
 from sparkmart.quality.suite import Suite, summarize
-from tests.support import at, final_plan, rows_of
+from tests.support import FINE_SPLITTING, at, final_plan, rows_of
 
 NOW = at("2025-01-01")
 COLUMNS = "id int, parent int, code string, n int, seen timestamp, is_current boolean"
@@ -94,3 +96,38 @@ def test_every_kind_of_broken_interval_is_found(frame):
         ("overlap", "overlap", 3, 5),
     ]
     assert checks.sound_intervals("id", allow_gaps=True).find(history, {}).count() == 3
+
+
+def test_a_version_is_compared_with_all_earlier_ones_that_are_not_empty(frame):
+    history = frame(
+        "id int, valid_from int, valid_to int",
+        *[(1, 1, None), (1, 2, 3), (1, 5, 6), (2, 1, 2), (2, 2, 2), (2, 9, None), (2, None, 4)],
+    )
+    assert rows_of(interval_faults(history, ["id"])) == [
+        (1, "overlap", 2, 3),
+        (1, "overlap", 5, 6),
+        (2, "empty", None, 4),
+        (2, "empty", 2, 2),
+        (2, "gap", 2, 9),
+    ]
+
+
+def test_random_histories_match_a_count_at_every_point_also_for_a_sliced_key(frame):
+    rng, versions = random.Random(3), []
+    for key in [0] * 200 + rng.choices(range(1, 20), k=150):
+        start = rng.randrange(40 if key else 900)
+        stays_open = rng.random() < 0.1 and (key or start > 800)
+        versions.append((key, start, None if stays_open else start + rng.randrange(-1, 12)))
+    history = frame("id int, valid_from int, valid_to int", *versions)
+    faults = interval_faults(history, ["id"], FINE_SPLITTING)
+    assert "_slice" in final_plan(faults)
+
+    expected = set()
+    for key in range(20):
+        own = [range(start, 999 if end is None else end) for k, start, end in versions if k == key]
+        valid = [sum(point in period for period in own) for point in range(999)]
+        for point, count in enumerate(valid):
+            if count > 1 or (count == 0 and any(valid[:point]) and any(valid[point:])):
+                expected.add((key, "overlap" if count else "gap", point))
+    found = rows_of(faults.where("fault != 'empty'"))
+    assert {(k, f, n) for k, f, start, end in found for n in range(start, end or 999)} == expected

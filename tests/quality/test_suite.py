@@ -12,7 +12,8 @@ def test_status_follows_severity_and_thresholds(frame):
     tests = {
         "default of the suite": (not_null("id"), "warn"),
         "own severity": (blocking, "error"),
-        "tolerated": (blocking.tolerating(warn_above=2), "pass"),
+        "tolerated": (blocking.tolerating(warn_above=2, error_above=2), "pass"),
+        "never an error": (blocking.tolerating(error_above=None), "warn"),
         "between the thresholds": (blocking.tolerating(warn_above=1, error_above=2), "warn"),
     }
     checks = [check.named(name) for name, (check, _) in tests.items()]
