@@ -8,6 +8,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
+from enum import EnumType
 from itertools import groupby
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -68,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = commands.add_parser("run", parents=[shared], help="run a job").add_argument
     add("job")
-    add("--source", required=True, metavar="DIR", help="folder of the raw tables")
+    add("--source", required=True, metavar="DIR", help="folder of the raw tables, or catalog:SCHEMA")
     add("--warehouse", metavar="DIR", help="folder for tables; without it, a new scratch folder")
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="as text or as JSON")
     add("--until", type=datetime.fromisoformat, help="take only loads before this UTC time")
@@ -133,6 +134,8 @@ def _convert(value: Any, hint: Any) -> Any:
     if is_dataclass(hint) and isinstance(value, dict):
         fields = get_type_hints(hint)
         return hint(**{name: _convert(item, fields.get(name, Any)) for name, item in value.items()})
+    if isinstance(hint, EnumType):
+        return hint(value)
     if hint in (date, datetime):
         return hint.fromisoformat(value)
     if origin is None and isinstance(value, (int, float) if hint is float else hint):

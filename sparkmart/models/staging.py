@@ -76,13 +76,16 @@ class StagingView(Model):
         self, sources: Sources, warehouse: Warehouse, built: Tables | None = None, **settings: Any
     ) -> DataFrame:
         """Define the view in the catalog, over the whole source. No data is stored."""
-        source, path = sources.table(self.source), sources.path(self.source)
-        raw = warehouse.relation(TableSpec(source.name, schema="raw")).for_files(
-            source.columns, source.file_format, repr(source.options)
-        )
-        raw.define_external_table(source.columns, source.file_format, path, source.options)
-        rows = self.compute(sources)
-        query = f"SELECT {', '.join(_select_list(self.columns))} FROM {raw.sql_name}"
+        source, rows = sources.table(self.source), self.compute(sources)
+        if sources.schema:
+            raw = f"({sources.catalog_query(source.name, source.columns)})"
+        else:
+            layout = source.columns, source.file_format
+            files = warehouse.relation(TableSpec(source.name, schema="raw"))
+            files = files.for_files(*layout, repr(source.options))
+            files.define_external_table(*layout, sources.path(source.name), source.options)
+            raw = files.sql_name
+        query = f"SELECT {', '.join(_select_list(self.columns))} FROM {raw}"
         warehouse.relation(self.spec).define_view(self.spec, rows.columns, query)
         return rows
 

@@ -7,10 +7,13 @@ Parquet reader take them as UTC instants, at no cost and whatever the session's
 
 from __future__ import annotations
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import SparkSession
 
 from sparkmart.sources.registry import FreshnessLimits, Sources, SourceTable
 
+CATALOG = "catalog:"
 DAILY_LOADS = FreshnessLimits(warn_after_hours=24, error_after_hours=48)
 ROSTER_LOADS = FreshnessLimits(warn_after_hours=14, error_after_hours=25)
 
@@ -74,10 +77,28 @@ _TABLES = (
         "product_categories",
         "category_code string, category_label string, is_prescription_required boolean",
     ),
+    SourceTable(
+        "legacy_deals",
+        "deal_id bigint, deal_name string, contact_id bigint, stage_id bigint, amount double,"
+        " close_date date, created_at timestamp_ltz, updated_at timestamp_ltz",
+    ),
+    SourceTable(
+        "legacy_contact_history",
+        "version_id bigint, contact_id bigint, email string, pipeline_stage_id bigint,"
+        " valid_from timestamp_ltz, valid_to timestamp_ltz, is_current boolean",
+    ),
 )
 CRM_TABLES = {table.name: table for table in _TABLES}
 
 
 def crm_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """The CRM tables in a folder."""
-    return Sources(spark, str(source_dir), CRM_TABLES)
+    """The CRM tables in a folder, or in the catalog schema named by ``catalog:<schema>``.
+
+    Aliases follow the schema, as in ``catalog:raw?raw_contacts=contacts_v2&raw_deals=deals``.
+    """
+    location = str(source_dir)
+    if not location.startswith(CATALOG):
+        return Sources(spark, location, CRM_TABLES)
+    schema, _, aliases = location.removeprefix(CATALOG).partition("?")
+    pointed = dict(parse_qsl(aliases, strict_parsing=True))
+    return Sources(spark, location, CRM_TABLES, schema=schema, aliases=pointed)

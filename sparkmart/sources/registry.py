@@ -8,8 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from sparkmart.functions.sql_text import string_literal
+from sparkmart.functions.casts import utc_instant
+from sparkmart.functions.sql_text import identifier, string_literal
 from sparkmart.functions.utc import as_utc, from_epoch_micros, instant
 from sparkmart.operators.frames import union_all
 
@@ -23,6 +25,10 @@ class UndeclaredSourceError(LookupError):
     """A job asked for a source that nobody declared."""
 
 
+class MissingSourceError(LookupError):
+    """The catalog lacks the table that a source points to."""
+
+
 @dataclass(frozen=True)
 class FreshnessLimits:
     """How old the newest load of a source may be."""
@@ -48,8 +54,9 @@ class SourceTable:
 
 @dataclass(frozen=True)
 class Sources:
-    """The declared tables in a folder, each at ``<name>.<format>``.
+    """The declared tables: in a folder, each at ``<name>.<format>``, or in a catalog ``schema``.
 
+    A source has its own name there, unless ``aliases`` points it to another table or file.
     Tables with a load time are limited to the rows loaded in ``[since, until)``.
     """
 
@@ -58,12 +65,17 @@ class Sources:
     declared: Mapping[str, SourceTable]
     since: datetime | None = None
     until: datetime | None = None
+    schema: str | None = None
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     def require(self, names: Iterable[str]) -> None:
-        """Fail on names that are not declared."""
-        unknown = sorted(set(names) - set(self.declared))
-        if unknown:
+        """Fail on names, also in the aliases, that are not declared, or that the catalog lacks."""
+        names = sorted(set(names))
+        if unknown := sorted({*names, *self.aliases} - set(self.declared)):
             raise UndeclaredSourceError(f"undeclared sources: {', '.join(unknown)}")
+        tables = map(self.catalog_name, names if self.schema else ())
+        if missing := [table for table in tables if not self.spark.catalog.tableExists(table)]:
+            raise MissingSourceError(f"missing source tables: {', '.join(missing)}")
 
     def table(self, name: str) -> SourceTable:
         """The declaration of a source."""
@@ -72,7 +84,26 @@ class Sources:
 
     def path(self, name: str) -> str:
         """The file or folder that holds a source."""
-        return f"{self.folder}/{name}.{self.table(name).file_format}"
+        return f"{self.folder}/{self.aliases.get(name, name)}.{self.table(name).file_format}"
+
+    def catalog_name(self, name: str) -> str:
+        """The quoted name of the catalog table that holds a source."""
+        return identifier(*self.schema.split("."), self.aliases.get(name, name))
+
+    def catalog_query(self, name: str, columns: str) -> str:
+        """A query for some columns (DDL) of a catalog source. Times without a zone are UTC."""
+        stored = self.spark.table(self.catalog_name(name)).schema
+        zoneless = {own.name.lower() for own in stored if own.dataType == TimestampNTZType()}
+
+        def typed(column: StructField) -> str:
+            if column.name.lower() in zoneless and column.dataType == TimestampType():
+                return utc_instant(identifier(column.name))
+            is_absent = column.name == LOAD_DATE and LOAD_DATE not in stored.names
+            value = "NULL" if is_absent else identifier(column.name)
+            return f"CAST({value} AS {column.dataType.simpleString()})"
+
+        listed = [f"{typed(c)} AS {identifier(c.name)}" for c in StructType.fromDDL(columns)]
+        return f"SELECT {', '.join(listed)} FROM {self.catalog_name(name)}"
 
     def read(self, name: str) -> DataFrame:
         """The rows of a source, within the load window.
@@ -83,8 +114,11 @@ class Sources:
         table = self.table(name)
         is_dated = bool(table.loaded_at) and table.file_format == "parquet"
         columns = f"{table.columns}, {LOAD_DATE} date" if is_dated else table.columns
-        reader = self.spark.read.format(table.file_format).options(**table.options)
-        rows = reader.schema(columns).load(self.path(name))
+        if self.schema:
+            rows = self.spark.sql(self.catalog_query(name, columns))
+        else:
+            reader = self.spark.read.format(table.file_format).options(**table.options)
+            rows = reader.schema(columns).load(self.path(name))
         if table.loaded_at and self.since:
             rows = rows.where(F.col(table.loaded_at) >= instant(self.since))
         if table.loaded_at and self.until:
@@ -92,7 +126,7 @@ class Sources:
         if not is_dated:
             return rows
         rows = self._on_load_days(rows).drop(LOAD_DATE)
-        return _from_own_files(rows) if self.since else rows
+        return _from_own_files(rows) if self.since and not self.schema else rows
 
     def loaded_between(self, since: datetime | None, until: datetime | None) -> Sources:
         """The same sources with another load window; ``None`` leaves that side open."""

@@ -134,6 +134,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         distinct = list(rows.values())
         return distinct + rng.choices(distinct, k=count // 5)
 
+    def unique(id_column: str, ids: Sequence[int], **values: Sequence) -> list[Record]:
+        return [log(1, {id_column: [number]}, **values)[0] for number in ids]
+
     def edits(id_column: str, ids: Sequence[int] = tuple(_IDS)) -> dict[str, Sequence]:
         return {id_column: ids, "updated_at": rng.sample(_TIMES, 25), "_loaded_at": _TIMES}
 
@@ -216,5 +219,25 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         raw_stages=fixed("raw_stages", _STAGES),
         country_codes=fixed("country_codes", _COUNTRIES),
         product_categories=fixed("product_categories", _CATEGORIES),
-        prescription_csv=fixed("prescription_csv", [(n, "a.csv", t) for n, t in enumerate(lines)]),
+        prescription_csv=fixed(
+            "prescription_csv", [(n, f"{n // 2}.csv", line) for n, line in enumerate(lines)]
+        ),
+        legacy_deals=unique(
+            "deal_id",
+            [*_IDS, *range(130, 200)],
+            deal_name=[None, "", "Refill"],
+            contact_id=_CONTACTS,
+            stage_id=_STAGE_IDS,
+            amount=[None, -1.0, 0.0, 50.0, 500.0],
+            close_date=_DAYS,
+        ),
+        legacy_contact_history=unique(
+            "version_id",
+            range(150),
+            contact_id=_CONTACTS[1:],
+            email=_EMAILS,
+            valid_from=[None, *_TIMES[::9]],
+            valid_to=[None, None, *_TIMES[::9]],
+            is_current=[None, True, False, False],
+        ),
     )
