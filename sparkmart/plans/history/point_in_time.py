@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.keys import surrogate_key
-from sparkmart.functions.utc import utc_date
+from sparkmart.functions.utc import instant, utc_date
 from sparkmart.models.model import documented
 from sparkmart.models.staging import (
     EDIT_ORDER,
@@ -20,9 +20,11 @@ from sparkmart.models.staging import (
     deal_log,
     with_stage_id,
 )
+from sparkmart.operators.frames import broadcast_if_small
 from sparkmart.operators.history import version_at
 from sparkmart.operators.joins import asof_join
-from sparkmart.operators.periods import daily_states, open_items_per_day, states_at
+from sparkmart.operators.matching import with_keys, without_keys
+from sparkmart.operators.periods import daily_states, date_series, open_items_per_day, states_at
 from sparkmart.sinks.incremental import rebuild_days
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.warehouse import Warehouse
@@ -108,19 +110,19 @@ def fct_deal_daily(
     """Record every deal's state at the end of each day, with one run per first and last day.
 
     A run replaces its own days and leaves all others as they are, unless it is a ``full_refresh``.
+    If the day before them is stored, it starts from that day instead of the whole change log.
     """
     table = (warehouse or Warehouse.scratch(spark)).table(DEAL_DAILY)
     if full_refresh:
         table.start_over()
-    log = deal_log(crm_sources(spark, source_dir))
+    state = ["stage_id", "amount", "close_date", *EDIT_ORDER]
+    log = deal_log(crm_sources(spark, source_dir)).select("deal_id", *state)
     key = surrogate_key(*DEAL_DAILY.key).alias("fct_deal_key")
     for first_day, last_day in day_ranges:
-        states = daily_states(log, ["deal_id"], EDIT_ORDER, first_day, last_day)
         # The writer needs the rows in order of day; they are half as wide before they get a key.
-        by_day = states.sortWithinPartitions("snapshot_date")
-        rows = by_day.select(key, *DEAL_DAILY.key, "stage_id", "amount", "close_date")
-        rebuild_days(table, rows, first_day, last_day)
-    return table.read()
+        by_day = _deal_days(table, log, first_day, last_day).sortWithinPartitions("snapshot_date")
+        rebuild_days(table, by_day.select(key, *DEAL_DAILY.key, *state), first_day, last_day)
+    return table.read().drop(*EDIT_ORDER)
 
 
 def open_ticket_backlog_daily(
@@ -140,3 +142,19 @@ def open_ticket_backlog_daily(
     daily = open_items_per_day(edits, ["ticket_id"], "updated_at", "is_closed", first_day, last_day)
     rows = daily.toDF("backlog_date", "open_tickets", "reopened_tickets")
     return (warehouse or Warehouse.scratch(spark)).publish(TICKET_BACKLOG, rows)
+
+
+def _deal_days(table: Table, log: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The daily states. A stored deal without newer edits or loads is repeated, not ranked."""
+    eve = (first_day - timedelta(days=1)).isoformat()
+    if eve not in table.partitions:
+        return daily_states(log, ["deal_id"], EDIT_ORDER, first_day, last_day)
+    stored = table.read([eve]).select(*log.columns)
+    last_load = stored.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    is_edited = F.col("updated_at") >= instant(datetime.combine(first_day, time.min))
+    newer = log.where(is_edited | (F.col("loaded_at") >= F.timestamp_micros(F.lit(last_load))))
+    named = broadcast_if_small(newer.select("deal_id").distinct(), max_rows=2_000_000)
+    edits = newer.unionByName(with_keys(stored, named, ["deal_id"]))
+    days = date_series(F.lit(first_day), F.lit(last_day))
+    repeated = without_keys(stored, named, ["deal_id"]).withColumn("snapshot_date", days)
+    return daily_states(edits, ["deal_id"], EDIT_ORDER, first_day, last_day).unionByName(repeated)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from contextlib import nullcontext
 from datetime import date, timedelta
 from functools import partial
@@ -14,6 +13,7 @@ from sparkmart.functions.keys import surrogate_key
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import EDIT_ORDER, STG_DEALS, deal_log
 from sparkmart.operators.diff import table_diff
+from sparkmart.operators.frames import literal_frame
 from sparkmart.plans.schedule import LOAD_RUNS, Schedule, loaded_until
 from sparkmart.session import in_parallel
 from sparkmart.sinks.incremental import after_high_water_mark, append, merge
@@ -32,6 +32,7 @@ DEAL_ARCHIVE = documented("inc_deal_archive", "One row per delivered deal row, c
 CLOSING_DEALS = merged_by_id(
     "inc_deal_closing", "One row per deal; frozen if it closed before the start date.", "deal_id"
 )
+LAST_START_DATE = documented("int_deal_closing_start", "The start date of the last run.")
 LOOKBACK_DEALS = merged_by_id("inc_deal_lookback", "One row per deal, as last merged.", "deal_id")
 AUDITED_DEALS = merged_by_id("inc_deal_audited", "One row per deal, as last edited.", "deal_id")
 PROTECTED_DEALS = merged_by_id(
@@ -44,19 +45,13 @@ def inc_deal_append(
     source_dir: str,
     warehouse: Warehouse | None = None,
     schedule: Schedule = LOAD_RUNS,
-    retried: Collection[int] = (2,),
 ) -> DataFrame:
-    """Append each load of deal rows once. The table records its runs, so a repeat adds nothing.
-
-    The ``retried`` runs are submitted a second time, as a scheduler does after a crash.
-    """
+    """Append each load of deal rows once; the table records its runs, so a repeat adds none."""
     table = (warehouse or Warehouse.scratch(spark)).table(DEAL_ARCHIVE)
     columns = ["deal_id", "contact_id", "stage_id", "amount", "updated_at", "loaded_at"]
     for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
         batch = deal_log(run.batch).select(*columns, run.stamp("run_no"))
         append(table, batch, run=run.mark)
-        if run.number in retried:
-            append(table, batch, run=run.mark)
     return table.read()
 
 
@@ -67,15 +62,23 @@ def inc_deal_start_date(
     schedule: Schedule = LOAD_RUNS,
     start_date: date = START_DATE,
 ) -> DataFrame:
-    """Store all deals at first, then reprocess only those that close on or after ``start_date``."""
-    table = (warehouse or Warehouse.scratch(spark)).table(CLOSING_DEALS)
+    """Store all deals at first, then reprocess only those that close on or after ``start_date``.
+
+    While that date stays the same, only the deals with new loads can have changed.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table, last_start = warehouse.table(CLOSING_DEALS), warehouse.table(LAST_START_DATE)
     columns = ["deal_id", "deal_name", "amount", "close_date", "updated_at"]
+    started = last_start.read().first().start_date if last_start.exists else None
     for run in schedule.pending(table, crm_sources(spark, source_dir), "raw_deals"):
-        deals = STG_DEALS.current(run.seen)
+        is_unchanged = started == start_date and loaded_until(last_start) == loaded_until(table)
+        deals = STG_DEALS.changed_in(run.batch if is_unchanged else run.seen, columns)
         if table.exists:
             deals = deals.where(F.col("close_date") >= start_date)
         batch = deals.select(surrogate_key("deal_id").alias("deal_key"), *columns)
         merge(table, batch, order_by=None, run=run.mark)
+        last_start.replace(literal_frame(spark, [(start_date,)], "start_date date"), run=run.mark)
+        started = start_date
     return table.read()
 
 
@@ -124,7 +127,7 @@ def inc_full_refresh_repair(
     source_dir: str,
     warehouse: Warehouse | None = None,
     schedule: Schedule = LOAD_RUNS,
-    lift_protection: bool = True,
+    lift_protection: bool = False,
 ) -> DataFrame:
     """Maintain deals by high-water mark, then rebuild them and list the late rows this repaired.
 

@@ -96,22 +96,24 @@ def inc_microbatch_backfill(
     warehouse: Warehouse | None = None,
     schedule: Schedule = LOAD_RUNS,
     begin: date = date(2024, 1, 1),
-    end: date = date(2024, 12, 31),
+    end: date | None = None,
     lookback_days: int = 3,
-    backfill: Sequence[date] | None = (date(2024, 6, 1), date(2024, 6, 15)),
+    backfill: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Build prescriptions in independent slices, one per day of creation from ``begin`` to ``end``.
+    """Build prescriptions in independent slices, one per day of creation from ``begin`` on.
 
     A run builds the days up to its cutoff, starting ``lookback_days`` before the previous cutoff.
-    The ``backfill`` range, a first and a last day, is then rebuilt as one more run.
+    A run without a cutoff builds up to ``end``, by default the day of its newest load. If a
+    ``backfill`` range is given, a first and a last day, it is then rebuilt as one more run.
     """
     sources = crm_sources(spark, source_dir)
     table = (warehouse or Warehouse.scratch(spark)).table(DAILY_PRESCRIPTIONS)
     for run in schedule.pending(table, sources, "raw_prescriptions"):
         since = run.batch.since
         first = since.date() - timedelta(days=lookback_days) if since else begin
-        last = (run.cutoff - timedelta(microseconds=1)).date() if run.cutoff else end
-        _build_days(table, run.seen, max(first, begin), min(last, end), run.mark)
+        last = (run.batch.until - timedelta(microseconds=1)).date()
+        last = end if end and not run.cutoff else last
+        _build_days(table, run.seen, max(first, begin), last, run.mark)
     if backfill:
         _build_days(table, sources.loaded_between(None, loaded_until(table)), *backfill, mark=None)
     return table.read()

@@ -8,7 +8,7 @@ import pytest
 
 from sparkmart.plans.catalog import all_jobs
 from sparkmart.plans.expected import expected_sql, stated_jobs
-from tests.support import assert_matches_sql
+from tests.support import STATED_ARGUMENTS, assert_matches_sql
 
 JOBS = all_jobs()
 FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
@@ -19,7 +19,7 @@ def results(request, spark):
     """Runs the selected jobs side by side, since each leaves most cores idle on so few rows."""
 
     def run(name, folder):
-        return JOBS[name](spark, folder).toArrow()
+        return JOBS[name](spark, folder, **STATED_ARGUMENTS.get(name, {})).toArrow()
 
     selected = [i.callspec.params for i in request.session.items if "results" in i.fixturenames]
     pool = ThreadPoolExecutor(6)
@@ -39,6 +39,7 @@ def test_job_returns_what_its_sql_states(request, results, name, tables):
     assert_matches_sql(results[name, tables].result(), folder, expected_sql(name))
 
 
-def test_only_estimates_streams_and_file_loads_lack_sql():
+def test_only_estimates_streams_and_jobs_on_other_sources_lack_sql():
     unstated = {name for name in JOBS if not name.startswith("stream_")} - set(stated_jobs())
-    assert unstated == {"quality_distinct_estimates", "quality_dominant_values", "load_lookups"}
+    estimates = {"quality_distinct_estimates", "quality_dominant_values"}
+    assert unstated == {*estimates, "load_lookups", "refresh_patient_mart"}

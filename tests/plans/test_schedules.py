@@ -8,7 +8,7 @@ import pytest
 
 from sparkmart import Warehouse
 from sparkmart.plans.catalog import all_jobs
-from sparkmart.plans.expected import expected_sql
+from sparkmart.plans.expected import expected_sql, stated_jobs
 from sparkmart.plans.history.snapshots import SNAP_PATIENTS, snap_doctors_roster, snap_patients
 from sparkmart.plans.history.versions import scd2_contact_merge
 from sparkmart.plans.incremental.contacts import inc_contact_merge
@@ -16,7 +16,7 @@ from sparkmart.plans.incremental.deals import inc_deal_append, inc_full_refresh_
 from sparkmart.plans.schedule import JULY, OCTOBER, Schedule
 from sparkmart.sinks.table import ProtectedTableError
 from tests.raw_tables import contact, deal, write_raw_file, write_raw_tables
-from tests.support import assert_matches_sql, files_under, rows_of
+from tests.support import STATED_ARGUMENTS, assert_matches_sql, files_under, rows_of
 
 FULL_REFRESH = Schedule(full_refresh=True)
 SCHEDULED = {
@@ -24,6 +24,7 @@ SCHEDULED = {
     for name, job in all_jobs().items()
     if {"warehouse", "schedule"} <= set(signature(job).parameters)
     and job is not inc_full_refresh_repair
+    and name in stated_jobs()
 }
 
 
@@ -35,7 +36,7 @@ def outcomes(spark, awkward_dir):
         warehouse = Warehouse.scratch(spark)
         schedule = signature(job).parameters["schedule"].default
         job(spark, awkward_dir, warehouse, replace(schedule, cutoffs=schedule.cutoffs[:1]))
-        job(spark, awkward_dir, warehouse)
+        job(spark, awkward_dir, warehouse, **STATED_ARGUMENTS.get(job.__name__, {}))
         files = files_under(warehouse.root)
         return job(spark, awkward_dir, warehouse).toArrow(), files_under(warehouse.root) - files
 
@@ -48,8 +49,7 @@ def outcomes(spark, awkward_dir):
 def test_a_job_continues_from_its_table_and_a_repeat_changes_nothing(outcomes, awkward_dir, name):
     result, new_files = outcomes[name].result()
     assert_matches_sql(result, awkward_dir, expected_sql(name))
-    rebuilds_on_request = "backfill" in signature(SCHEDULED[name]).parameters
-    assert bool(new_files) == rebuilds_on_request
+    assert not new_files
 
 
 def test_an_open_schedule_takes_whatever_has_arrived_since(spark, tmp_path, warehouse):
@@ -75,7 +75,7 @@ def test_version_keys_survive_a_full_refresh(spark, awkward_dir, warehouse):
 
 def test_a_protected_table_refuses_every_unintended_refresh(spark, empty_dir, warehouse):
     with pytest.raises(ProtectedTableError):
-        inc_full_refresh_repair(spark, empty_dir, warehouse, Schedule(), lift_protection=False)
+        inc_full_refresh_repair(spark, empty_dir, warehouse, Schedule())
     with pytest.raises(ProtectedTableError):
         inc_full_refresh_repair(spark, empty_dir, warehouse, FULL_REFRESH)
 

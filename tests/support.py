@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Any
 
@@ -25,6 +25,14 @@ SIXTEEN_TASKS = {
 }
 # Makes a key with a few dozen rows hot.
 FINE_SPLITTING = Splitting(rows_per_piece=10, min_pieces=3)
+# The arguments, other than the defaults, for which a job's SQL states the result.
+STATED_ARGUMENTS = {
+    "inc_full_refresh_repair": {"lift_protection": True},
+    "inc_microbatch_backfill": {
+        "end": date(2024, 12, 31),
+        "backfill": (date(2024, 6, 1), date(2024, 6, 15)),
+    },
+}
 
 
 def at(text: str) -> datetime:
@@ -80,6 +88,22 @@ def rows_scanned(frame: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run a frame and return how many rows its shuffles wrote."""
+
+    def below(node: Any) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""
