@@ -1,15 +1,22 @@
-"""Incremental tickets: delete and insert, a bounded merge, and a daily count that follows edits."""
+"""Incremental tickets: delete and insert, a bounded merge, changed columns and daily counts."""
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import instant, utc_date, utc_month
 from sparkmart.models.model import documented, merged_by_id
 from sparkmart.models.staging import EDIT_ORDER, STG_TICKETS
-from sparkmart.plans.schedule import LOAD_RUNS, Schedule
-from sparkmart.sinks.incremental import delete_insert
+from sparkmart.operators.frames import broadcast_if_small, conform, labelled, union_all
+from sparkmart.operators.matching import with_keys
+from sparkmart.operators.schema_change import OnSchemaChange
+from sparkmart.plans.schedule import LOAD_RUNS, OCTOBER, Run, Schedule
+from sparkmart.session import in_parallel
+from sparkmart.sinks.incremental import append, delete_insert, overwrite_partitions
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.totals import Totals
 from sparkmart.sinks.warehouse import Warehouse
@@ -32,6 +39,19 @@ TICKET_DAYS = merged_by_id(
 DAILY_TICKET_VOLUME = documented(
     "fct_daily_ticket_volume", "One row per day on which tickets were created.", ["ticket_date"]
 )
+TICKETS_BY_STRATEGY = {
+    "append": documented("inc_ticket_appended", "One row per delivered ticket row."),
+    "delete_insert": documented(
+        "inc_ticket_replaced",
+        "All rows of each ticket from the last batch that named it.",
+        partitioning=Partitioning.by_id_range("ticket_id"),
+    ),
+    "partition_overwrite": documented(
+        "inc_ticket_by_day",
+        "One row per delivered ticket row, in the partition of the day of its edit.",
+        partitioning=Partitioning.by_day("updated_at"),
+    ),
+}
 
 
 def inc_ticket_delete_insert(
@@ -92,3 +112,52 @@ def fct_daily_ticket_volume(
         volume.merge(STG_TICKETS.latest(batch), newer_by=EDIT_ORDER, run=run.mark)
     volume.catch_up()
     return volume.table.read()
+
+
+def inc_schema_strategies(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    changed_at: datetime = OCTOBER,
+    on_append: OnSchemaChange = OnSchemaChange.APPEND_NEW_COLUMNS,
+    on_delete_insert: OnSchemaChange = OnSchemaChange.IGNORE,
+    on_overwrite: OnSchemaChange = OnSchemaChange.SYNC_ALL_COLUMNS,
+) -> DataFrame:
+    """Follow a ticket model that swaps ``priority`` for ``owner_id`` with three strategies.
+
+    Each has a table and a schema-change policy of its own. Returns the rows of all three tables,
+    with the strategy and with which of the two columns its table has.
+    """
+    sources, warehouse = crm_sources(spark, source_dir), warehouse or Warehouse.scratch(spark)
+    by_ticket = partial(delete_insert, key=["ticket_id"])
+    strategies = {
+        "append": (append, _loaded_rows, on_append),
+        "delete_insert": (by_ticket, _loaded_rows, on_delete_insert),
+        "partition_overwrite": (overwrite_partitions, _rows_of_edited_days, on_overwrite),
+    }
+    changing = {"priority": "string", "owner_id": "bigint"}
+    columns = {"ticket_id": "bigint", "updated_at": "timestamp_ltz", **changing, "run_no": "int"}
+
+    def maintain(name: str) -> DataFrame:
+        table, (write, rows_of, policy) = warehouse.table(TICKETS_BY_STRATEGY[name]), strategies[name]
+        for run in Schedule((changed_at, None)).pending(table, sources, "raw_tickets"):
+            released = "priority" if run.cutoff else "owner_id"
+            batch = rows_of(run).select("ticket_id", "updated_at", released, run.stamp("run_no"))
+            write(table, batch, on_schema_change=policy, run=run.mark)
+        has = {f"has_{column}": F.lit(column in table.version.columns) for column in changing}
+        return labelled(conform(table.read(), columns), strategy=name).withColumns(has)
+
+    return union_all(in_parallel(spark, *[partial(maintain, name) for name in strategies]))
+
+
+def _loaded_rows(run: Run) -> DataFrame:
+    return STG_TICKETS.compute(run.batch)
+
+
+def _rows_of_edited_days(run: Run) -> DataFrame:
+    """All rows, whenever loaded, of the days on which the rows of the batch were edited."""
+    if run.batch.since is None:
+        return _loaded_rows(run)
+    day = utc_date("updated_at").alias("day")
+    days = broadcast_if_small(_loaded_rows(run).select(day).distinct())
+    return with_keys(STG_TICKETS.compute(run.seen).select("*", day), days, ["day"])

@@ -40,6 +40,12 @@ class Partitioning:
         """
         return cls(name, name, identifier(name), writers=int(gather))
 
+    @classmethod
+    def by_day(cls, name: str) -> Partitioning:
+        """One folder per UTC day of a timestamp column, without a column for that day."""
+        day = f"date_from_unix_date(int(floor(unix_seconds({identifier(name)}) / 86400)))"
+        return cls("utc_day", name, day, writers=1)
+
     @classmethod
     def by_id_range(cls, name: str, width: int = 2**20, folders: int = 127) -> Partitioning:
         """One folder per ``width`` consecutive ids, starting over after ``folders`` of them.
@@ -60,7 +66,7 @@ class Partitioning:
         A run thus rewrites neither the ranges that it does not name nor the closed past. Folders of
         closed versions have negative numbers, such as -202412.
         """
-        day = "date_from_unix_date(int(unix_seconds(valid_to) DIV 86400))"
+        day = cls.by_day("valid_to").expression
         id_range = cls.by_id_range(id_column, width).expression
         closed = f"-abs(100 * year({day}) + month({day}))"
         return cls("part", "valid_to", f"nvl({closed}, {id_range})", writers=256)
