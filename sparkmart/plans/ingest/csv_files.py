@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from sparkmart.models.lookups import COUNTRY_CODES, PRODUCT_CATEGORIES
 from sparkmart.models.model import Model, documented
 from sparkmart.operators.frames import cached, labelled
+from sparkmart.operators.matching import without_keys
 from sparkmart.session import in_parallel
 from sparkmart.sinks.audited import QUALITY_SCHEMA
+from sparkmart.sinks.spec import TableSpec
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import CRM_TABLES, PRESCRIPTION_FIELDS, crm_sources
-from sparkmart.sources.csv_lines import parse_lines
+from sparkmart.sources.csv_lines import first_unfit_field, parse_lines, split_lines, strictly_typed
 from sparkmart.sources.seeds import load_seed
 
 BRANCH_PRESCRIPTIONS = documented(
@@ -28,6 +30,19 @@ REJECTED_LINES = documented(
     ["line_id"],
     schema=QUALITY_SCHEMA,
 )
+STAGED_FILES = documented(
+    "stg_prescription_files",
+    "One row per record of the branch files in which every field fits its type.",
+    ["line_id"],
+    schema="staging",
+)
+FILE_VERDICTS = TableSpec(
+    "prescription_file_verdicts",
+    "One row per branch file, with its first unfit field if it has one.",
+    ["file_name"],
+    schema=QUALITY_SCHEMA,
+    personal_data=["bad_value"],
+)
 
 
 def load_lookups(
@@ -72,3 +87,40 @@ def prescription_csv_load(
     with cached(parsed.withColumn("line", F.when(~is_valid, F.col("line")))) as rows:
         warehouse.publish(REJECTED_LINES, rows.where(~is_valid).select("line_id", *evidence))
         return warehouse.publish(BRANCH_PRESCRIPTIONS, rows.where(is_valid).drop(*evidence))
+
+
+def stg_prescription_files(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stage the branches' files with strict casts, each whole or not at all, and report on each.
+
+    A strict cast would fail the job for all files. So those with an unfit field are found first and
+    kept from the casts. Lines that do not split into the declared fields are only counted.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    lines = crm_sources(spark, source_dir).read("prescription_csv")
+    split = split_lines(lines, "line", PRESCRIPTION_FIELDS)
+    split, is_record = split.withColumn("is_record", F.isnull("reject_reason")), F.col("is_record")
+    probed = split.withColumn("unfit", F.when(is_record, first_unfit_field(PRESCRIPTION_FIELDS)))
+    every_file = lines.select("file_name")
+    first = F.min(F.when(F.isnotnull("unfit"), F.struct("line_id", "unfit.name", "unfit.text")))
+    by_file = probed.unionByName(every_file, allowMissingColumns=True).groupBy("file_name").agg(
+        F.count_if(is_record).alias("record_count"),
+        F.count_if(~is_record).alias("unsplit_lines"),
+        F.when(first.isNull(), "success").otherwise("error").alias("status"),
+        first["line_id"].alias("bad_line_id"),
+        first["name"].alias("bad_column"),
+        first["text"].alias("bad_value"),
+    )
+    verdicts = warehouse.publish(FILE_VERDICTS, by_file)
+
+    records = without_keys(split.where(is_record), verdicts.where("status = 'error'"), ["file_name"])
+    typed = records.select("file_name", "line_id", *strictly_typed(PRESCRIPTION_FIELDS))
+    staged = warehouse.publish(STAGED_FILES, typed).groupBy("file_name")
+    figures = staged.agg(
+        F.count("*").alias("staged_rows"),
+        F.sum("quantity").alias("total_quantity"),
+        F.max("prescription_date").alias("max_prescription_date"),
+        F.max("created_at").alias("max_created_at"),
+    )
+    return verdicts.join(figures, "file_name", "left").fillna(0, ["staged_rows"])

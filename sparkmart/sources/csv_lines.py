@@ -6,13 +6,15 @@ from outside, a line that is not exactly right should be set aside with a reason
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sparkmart.functions.casts import PLAIN_DECIMAL
+from sparkmart.functions.casts import PLAIN_DECIMAL, safe_cast, strict_cast, utc_instant
+
+TEXTS = "_texts"
 
 # A field and its comma; group 2 is its content. Possessive quantifiers keep long fields off the
 # regex engine's stack.
@@ -30,32 +32,59 @@ _SPELLINGS = {
 }
 
 
+def split_lines(lines: DataFrame, line: str, columns: str) -> DataFrame:
+    """Add each line's fields as ``_texts``, and a ``reject_reason`` unless there is one per column.
+
+    Empty lines and headers are dropped. An empty field, quoted or not, will be read as null.
+    """
+    names, text = StructType.fromDDL(columns).names, F.col(line)
+    records = lines.where((text != "") & ~text.startswith(f"{names[0]},"))
+    reason = F.when(F.col(TEXTS).isNull(), "misplaced or open quote").when(
+        F.size(TEXTS) != len(names), f"not {len(names)} fields"
+    )
+    # Splitting through a generator keeps later filters from repeating the regular expressions.
+    split = records.withColumn(TEXTS, F.explode(F.array(_split(text))))
+    return split.withColumn("reject_reason", reason)
+
+
+def first_unfit_field(columns: str) -> Column:
+    """The ``name`` and ``text`` of the leftmost field that does not fit its type; else null."""
+    unfit = [
+        F.when(
+            F.expr(_text(index)).isNotNull() & _typed(index, field, safe_cast).isNull(),
+            F.struct(F.lit(field.name).alias("name"), F.expr(_text(index)).alias("text")),
+        )
+        for index, field in enumerate(StructType.fromDDL(columns))
+    ]
+    return F.coalesce(*unfit)
+
+
+def strictly_typed(columns: str) -> list[Column]:
+    """The typed ``columns`` (DDL) of split lines. An unfit text fails the job. Times are UTC."""
+    fields = enumerate(StructType.fromDDL(columns))
+    return [_typed(index, field, strict_cast).alias(field.name) for index, field in fields]
+
+
 def parse_lines(
     lines: DataFrame, line: str, columns: str, required: Sequence[str] = ()
 ) -> DataFrame:
     """Add the typed ``columns`` (DDL) of each line, and a ``reject_reason`` that is null if valid.
 
-    Empty lines and headers are dropped. An empty field, quoted or not, is null. Times are UTC.
+    Lines are split as in ``split_lines``. Times are UTC.
     """
     fields = StructType.fromDDL(columns).fields
-    text = F.col(line)
-    records = lines.where((text != "") & ~text.startswith(f"{fields[0].name},"))
-    # Splitting through a generator keeps later filters from repeating the regular expressions.
-    split = records.withColumn("_texts", F.explode(F.array(_split(text))))
-    texts = {field.name: F.get("_texts", index) for index, field in enumerate(fields)}
-
-    reason = F.when(F.col("_texts").isNull(), "misplaced or open quote").when(
-        F.size("_texts") != len(fields), f"not {len(fields)} fields"
-    )
+    texts = {field.name: F.expr(_text(index)) for index, field in enumerate(fields)}
+    reason = F.when(F.isnotnull("reject_reason"), F.col("reject_reason"))
     for name in required:
-        reason = reason.when(texts[name] == "", f"{name} is missing")
+        reason = reason.when(texts[name].isNull(), f"{name} is missing")
     for field in fields:
-        unreadable = F.col(field.name).isNull() & (texts[field.name] != "")
+        unreadable = F.col(field.name).isNull() & texts[field.name].isNotNull()
         reason = reason.when(unreadable, f"{field.name} is no {field.dataType.simpleString()}")
     return (
-        split.withColumns({field.name: _typed(texts[field.name], field) for field in fields})
+        split_lines(lines, line, columns)
+        .withColumns({field.name: _typed(n, field, safe_cast) for n, field in enumerate(fields)})
         .withColumn("reject_reason", reason)
-        .drop("_texts")
+        .drop(TEXTS)
     )
 
 
@@ -67,9 +96,12 @@ def _split(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, contents)
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    kind = field.dataType.simpleString()
-    if kind == "string":
-        return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
-    zoned = F.concat(text, F.lit("Z")) if kind == "timestamp" else text
-    return F.when(text.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), zoned.try_cast(field.dataType))
+def _text(index: int) -> str:
+    return f"""nullif(replace(get({TEXTS}, {index}), '""', '"'), '')"""
+
+
+def _typed(index: int, field: StructField, cast: Callable[..., str]) -> Column:
+    kind, text = field.dataType.simpleString(), _text(index)
+    if kind == "timestamp":
+        return F.expr(utc_instant(cast(text, "timestamp_ntz", spelling=_SPELLINGS[kind])))
+    return F.expr(text if kind == "string" else cast(text, kind, spelling=_SPELLINGS[kind]))

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from sparkmart.plans.ingest.csv_files import REJECTED_LINES, prescription_csv_load
-from sparkmart.sources.csv_lines import parse_lines
+from sparkmart.sources.csv_lines import parse_lines, split_lines, strictly_typed
 from tests.support import at, rows_of, run_sql
 
 
@@ -90,3 +90,15 @@ def test_every_record_is_accepted_or_set_aside_also_on_a_reload(spark, awkward_d
     records = "FROM prescription_csv WHERE line <> '' AND line NOT LIKE 'prescription_id,%'"
     stored = sorted(rows_of(accepted, "line_id") + rows_of(rejected, "line_id"))
     assert [n for (n,) in stored] == run_sql(awkward_dir, records)["line_id"].to_pylist()
+
+
+@pytest.mark.parametrize("line", ["1e3,2024-03-10 02:30:00", "1,2024-03-10T02:30:00"])
+def test_strict_typing_fails_on_text_that_a_plain_cast_would_take(frame, line):
+    def typed(text):
+        columns = "dose double, at timestamp_ltz"
+        lines = split_lines(frame("line string", (text,)), "line", columns)
+        return rows_of(lines.select(*strictly_typed(columns)))
+
+    assert typed('"",2024-03-10 02:30:00') == [(None, at("2024-03-10 02:30"))]
+    with pytest.raises(Exception, match="cannot read as"):
+        typed(line)
