@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 
 
 def with_current_records(query: str) -> str:
-    """Make the common table expressions of ``current_records.sql`` available to a query."""
+    """Make the common table expressions of ``current_records.sql`` available to a query.
+
+    A job's name in braces is replaced by that job's statement.
+    """
+    query = re.sub(r"\{([a-z]\w+)\}", lambda name: _statement(name[1]), query)
     return f"{(_FOLDER / 'current_records.sql').read_text()}SELECT * FROM (\n{query})"
 
 
 def expected_sql(name: str) -> str:
     """The statement in ``<name>.sql``, for DuckDB with each raw table as a view of its name."""
-    (path,) = _FOLDER.glob(f"*/{name}.sql")
-    return with_current_records(path.read_text())
+    return with_current_records(_statement(name))
 
 
 def stated_jobs() -> list[str]:
     """The names of the jobs that have a statement."""
     return sorted(path.stem for path in _FOLDER.glob("*/*.sql"))
+
+
+def _statement(name: str) -> str:
+    (path,) = _FOLDER.glob(f"*/{name}.sql")
+    return path.read_text()

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmart.models.model import documented
 from sparkmart.models.staging import STG_CONTACTS, STG_DEALS, STG_OWNERS, with_stage_id
+from sparkmart.operators.joins import asof_join, lookup_join
 from sparkmart.operators.snapshots import ByColumns, ByTimestamp
 from sparkmart.plans.schedule import APRIL, JULY, NEW_YEAR, OCTOBER, SNAPSHOT_RUNS, Schedule
+from sparkmart.quality.checks import history_checks
 from sparkmart.sinks.histories import apply_extracts, take_snapshot
 from sparkmart.sinks.spec import Partitioning, TableSpec
 from sparkmart.sinks.table import Table
@@ -19,19 +22,26 @@ from sparkmart.sources.crm import crm_sources
 QUARTERLY = Schedule((APRIL, JULY, OCTOBER, NEW_YEAR))
 
 
-def _snapshot(name: str, record: str, key: str) -> TableSpec:
+def _snapshot(name: str, record: str, key: str, filled: str) -> TableSpec:
     return documented(
         name,
         f"One row per version of a {record} that a snapshot run saw.",
         [key, "valid_from"],
         schema="snapshots",
         partitioning=Partitioning.by_open_versions(key),
+        checks=history_checks(key, filled, current="valid_to IS NULL"),
     )
 
 
-SNAP_PATIENTS = _snapshot("snap_patients", "patient", "contact_id")
-SNAP_DEALS = _snapshot("snap_deals", "deal", "deal_id")
-SNAP_DOCTORS = _snapshot("snap_doctors", "doctor", "doctor_id")
+SNAP_PATIENTS = _snapshot("snap_patients", "patient", "contact_id", "email")
+SNAP_DEALS = _snapshot("snap_deals", "deal", "deal_id", "stage_id")
+SNAP_DOCTORS = _snapshot("snap_doctors", "doctor", "doctor_id", "email")
+VERSIONED_DEALS = documented(
+    "fct_deal_patient_version",
+    "One row per deal, with the key of its patient's snapshot version when it was created.",
+    ["deal_id"],
+    foreign_keys={"version_id": SNAP_PATIENTS.name},
+)
 
 
 def snapshot_patients(table: Table, contacts: DataFrame, run: int) -> None:
@@ -90,3 +100,34 @@ def snap_doctors_roster(
     doctors = rosters.withColumnRenamed("owner_id", "doctor_id")
     apply_extracts(table, doctors, ["doctor_id"], "loaded_at", close_missing=True)
     return table.read()
+
+
+def snap_refresh_impact(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Try a full refresh of the patient snapshot aside, and list the deals whose key it would lose.
+
+    The snapshot and the fact with its version keys are built first if they do not exist. The
+    trial writes only to schemas of its own.
+    """
+    sources, warehouse = crm_sources(spark, source_dir), warehouse or Warehouse.scratch(spark)
+    if not warehouse.table(SNAP_PATIENTS).exists:
+        snap_patients(spark, source_dir, warehouse)
+    version, fact = ["contact_id", "valid_from", "version_id"], warehouse.table(VERSIONED_DEALS)
+    if not fact.exists:
+        deals = STG_DEALS.current(sources).select("deal_id", "contact_id", "created_at")
+        versions = warehouse.table(SNAP_PATIENTS).read().select(*version)
+        fact.replace(asof_join(deals, versions, ["contact_id"], "created_at", ["deal_id"]))
+
+    trial = warehouse.sandbox("trial")
+    if trial.table(SNAP_PATIENTS).exists:
+        trial.table(SNAP_PATIENTS).set_protected(False)
+    refreshed = snap_patients(spark, source_dir, trial, Schedule(full_refresh=True))
+    refreshed = refreshed.select(*version).toDF("contact_id", "new_valid_from", "new_version_id")
+    keyed = fact.read().where(F.isnotnull("version_id"))
+    return (
+        lookup_join(keyed, ["deal_id"], {"contact_id": refreshed})
+        .where(~F.col("version_id").eqNullSafe(F.col("new_version_id")))
+        .withColumnRenamed("valid_from", "old_valid_from")
+        .select("deal_id", "contact_id", "created_at", "old_valid_from", "new_valid_from")
+    )

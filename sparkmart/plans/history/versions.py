@@ -13,6 +13,7 @@ from sparkmart.operators.frames import broadcast_if_small
 from sparkmart.operators.history import build_history, change_points, versions_per_key
 from sparkmart.operators.sequences import Sequences, next_row
 from sparkmart.plans.schedule import LOAD_RUNS, SNAPSHOT_RUNS, Schedule
+from sparkmart.quality.checks import history_checks
 from sparkmart.sinks.histories import replace_versions
 from sparkmart.sinks.spec import Partitioning
 from sparkmart.sinks.warehouse import Warehouse
@@ -27,11 +28,13 @@ CONTACT_HISTORY = documented(
     "One row per version of a contact's e-mail, stage and country.",
     ["contact_id", "valid_from"],
     partitioning=Partitioning.by_open_versions("contact_id"),
+    checks=history_checks("contact_id", "email"),
 )
 DEAL_HISTORY = documented(
     "dim_deal_history",
     "One row per version of a deal's stage, close date and amount.",
     ["deal_id", "version_no"],
+    checks=history_checks("deal_id", "stage_id"),
 )
 
 

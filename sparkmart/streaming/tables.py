@@ -27,6 +27,7 @@ from sparkmart.models.staging import (
 )
 from sparkmart.operators.frames import cached, union_all
 from sparkmart.operators.ranking import earliest_per_key
+from sparkmart.quality.checks import history_checks
 from sparkmart.sinks.batch_keys import BatchKeys
 from sparkmart.sinks.histories import fit_in_edits
 from sparkmart.sinks.incremental import append, merge_newest
@@ -40,7 +41,11 @@ _MAX_APPENDS = 16
 
 LIVE_DEALS = merged_by_id("live_deal", "One row per deal, in its latest state.", "deal_id")
 LIVE_CONTACT_HISTORY = merged_by_id(
-    "live_contact_history", "One row per edit of a contact.", "contact_id", "valid_from"
+    "live_contact_history",
+    "One row per edit of a contact.",
+    "contact_id",
+    "valid_from",
+    checks=history_checks("contact_id", "email"),
 )
 LIVE_PRESCRIPTIONS = merged_by_id(
     "live_prescription_revenue",
