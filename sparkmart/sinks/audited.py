@@ -16,7 +16,7 @@ QUALITY_SCHEMA = "quality"
 
 
 class DataTestError(RuntimeError):
-    """A table failed an error-level test and was not published."""
+    """A table failed an error-level test, so what depends on that was not done."""
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,13 @@ def store_results(warehouse: Warehouse, name: str, results: DataFrame) -> DataFr
     return warehouse.publish(results_spec(name), results)
 
 
+def require_no_errors(results: DataFrame) -> None:
+    """The gate before a build: raise if a test's status is error. A warning passes."""
+    errors = results.where("status = 'error'").select("test", "column_name").collect()
+    if errors:
+        raise DataTestError(f"failed {', '.join(sorted(f'{test}({on})' for test, on in errors))}")
+
+
 def publish_if_clean(table: Table, candidate: DataFrame, tables: Tables | None = None) -> Verdict:
     """Write a candidate aside, test the written files, and switch readers over unless one errs.
 
