@@ -1,8 +1,4 @@
-WITH legacy AS (
-    SELECT * FROM deal_log
-    QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY loaded_at DESC, updated_at DESC) = 1
-),
-cells AS (
+WITH cells AS (
     SELECT o.deal_id AS old_id, n.deal_id AS new_id, unnest([
         {'column_name': 'amount', 'was': (o.amount + 0)::VARCHAR, 'now': (n.amount + 0)::VARCHAR},
         {'column_name': 'close_date', 'was': o.close_date::VARCHAR, 'now': n.close_date::VARCHAR},
@@ -10,7 +6,7 @@ cells AS (
         {'column_name': 'deal_name', 'was': o.deal_name, 'now': n.deal_name},
         {'column_name': 'stage_id', 'was': o.stage_id::VARCHAR, 'now': n.stage_id::VARCHAR}
     ], recursive := true), old_id = new_id AS in_both
-    FROM (FROM legacy WHERE amount >= 0) o FULL JOIN counted_deals n ON o.deal_id = n.deal_id
+    FROM legacy_deals o FULL JOIN deals n ON o.deal_id = n.deal_id
 )
 SELECT column_name,
     count(*) FILTER (in_both AND was IS NOT DISTINCT FROM now) AS equal_rows,

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.money import join_cents, safe_divide, split_cents, sum_amount
 from sparkmart.models.dimensions import DIM_FUNNEL
-from sparkmart.models.facts import counted_deals, is_counted
+from sparkmart.models.facts import counted_deals
 from sparkmart.models.marts import deal_totals
-from sparkmart.models.staging import STG_DEALS, STG_STAGES, deal_log, with_stage_id
+from sparkmart.models.staging import STG_DEALS, STG_STAGES, with_stage_id
 from sparkmart.operators.diff import column_agreement, table_diff
 from sparkmart.operators.frames import all_columns_except
 from sparkmart.operators.history import current_versions
-from sparkmart.operators.ranking import latest_per_key
 from sparkmart.operators.sequences import (
     Sequences,
     key_total,
@@ -91,18 +90,13 @@ def deal_table_diff(
 def deal_migration_audit(
     spark: SparkSession, source_dir: str, legacy_table: str | None = None
 ) -> DataFrame:
-    """Show column by column how far the counted deals agree with the table that they replace.
+    """Show column by column how far the current deals agree with the table that they replace.
 
-    Without the name of a ``legacy_table``, the old side is what a loader leaves that overwrites
-    each deal with its last delivery. That shows how much late, older states would have spoilt.
+    That is the source ``legacy_deals``, unless ``legacy_table`` names a catalog table.
     """
     sources = crm_sources(spark, source_dir)
-    if legacy_table:
-        old = spark.table(legacy_table)
-    else:
-        last_loaded = latest_per_key(deal_log(sources), ["deal_id"], ["loaded_at", "updated_at"])
-        old = last_loaded.where(is_counted())
-    new = with_stage_id(counted_deals(sources))
+    old = spark.table(legacy_table) if legacy_table else sources.read("legacy_deals")
+    new = with_stage_id(STG_DEALS.current(sources))
     return column_agreement(old, new, ["deal_id"], COMPARED_COLUMNS)
 
 
