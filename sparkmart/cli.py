@@ -69,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = commands.add_parser("run", parents=[shared], help="run a job").add_argument
     add("job")
-    add("--source", required=True, metavar="DIR", help="folder of the raw tables, or catalog:SCHEMA")
+    add("--source", required=True, metavar="DIR", help="folder of raw tables, or catalog:SCHEMA")
     add("--warehouse", metavar="DIR", help="folder for tables; without it, a new scratch folder")
     add("--set", action="append", default=[], metavar="NAME=VALUE", help="as text or as JSON")
     add("--until", type=datetime.fromisoformat, help="take only loads before this UTC time")

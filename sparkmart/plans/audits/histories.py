@@ -73,7 +73,9 @@ def legacy_test_suite(
         checks.has_type("amount", "double"),
         checks.equal_row_count("deals"),
         checks.mostly_resolved("contact_id", "contacts", max_orphan_pct),
-        checks.group_rule("no_negative_total", ["contact_id"], {"net": "sum(amount)"}, "net > -0.005"),
+        checks.group_rule(
+            "no_negative_total", ["contact_id"], {"net": "sum(amount)"}, "round(net, 2) >= 0"
+        ),
     ]
     of_history = [
         checks.sound_intervals("contact_id"),

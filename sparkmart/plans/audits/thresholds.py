@@ -61,7 +61,8 @@ def ticket_test_suite(
     report = (
         summarize([suite], failures)
         .join(literal_frame(spark, declared, ddl), "column_name")
-        .select("column_name", "test", "failures", *limits, "status", allowed.alias("build_allowed"))
+        .withColumn("build_allowed", allowed)
+        .select("column_name", "test", "failures", *limits, "status", "build_allowed")
     )
     results = store_results(warehouse, suite.model, report)
     if stop_on_error:

@@ -127,8 +127,8 @@ class Build:
             errors = summarize([suite], failures).where("status = 'error'").collect()
             names = {(error.column_name, error.test) for error in errors}
             failed = [check for check in suite.checks if (check.column, check.test) in names]
-        passing = replace(suite, checks=failed).passing_rows().count() if failed else entry.row_count
-        entry.counts["failing_rows"] = failing = entry.row_count - passing
+        passing = replace(suite, checks=failed).passing_rows()
+        entry.counts["failing_rows"] = failing = entry.row_count - passing.count() if failed else 0
         fails_whole = any(isinstance(check, TableCheck) and not check.by for check in failed)
         blocks = fails_whole or failing > Fraction(str(self.max_fail_pct)) * entry.row_count / 100
         entry.status = "error" if blocks else "warn" if failed else "pass"

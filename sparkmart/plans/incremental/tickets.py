@@ -139,7 +139,8 @@ def inc_schema_strategies(
     columns = {"ticket_id": "bigint", "updated_at": "timestamp_ltz", **changing, "run_no": "int"}
 
     def maintain(name: str) -> DataFrame:
-        table, (write, rows_of, policy) = warehouse.table(TICKETS_BY_STRATEGY[name]), strategies[name]
+        table = warehouse.table(TICKETS_BY_STRATEGY[name])
+        write, rows_of, policy = strategies[name]
         for run in Schedule((changed_at, None)).pending(table, sources, "raw_tickets"):
             released = "priority" if run.cutoff else "owner_id"
             batch = rows_of(run).select("ticket_id", "updated_at", released, run.stamp("run_no"))

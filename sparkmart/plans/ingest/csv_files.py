@@ -114,7 +114,8 @@ def stg_prescription_files(
     )
     verdicts = warehouse.publish(FILE_VERDICTS, by_file)
 
-    records = without_keys(split.where(is_record), verdicts.where("status = 'error'"), ["file_name"])
+    failed = verdicts.where("status = 'error'")
+    records = without_keys(split.where(is_record), failed, ["file_name"])
     typed = records.select("file_name", "line_id", *strictly_typed(PRESCRIPTION_FIELDS))
     staged = warehouse.publish(STAGED_FILES, typed).groupBy("file_name")
     figures = staged.agg(

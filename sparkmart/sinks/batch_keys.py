@@ -56,8 +56,10 @@ class BatchKeys:
         """The rows with these keys."""
         return with_keys(stored, self.keys, self.key)
 
-    def stage_instead(self, rows: DataFrame, stored: DataFrame, among: Column | None = None) -> Write:
-        """Stage ``stored``, with ``rows`` in place of those with these keys that satisfy ``among``."""
+    def stage_instead(
+        self, rows: DataFrame, stored: DataFrame, among: Column | None = None
+    ) -> Write:
+        """Stage ``stored``, with ``rows`` for those that have these keys and satisfy ``among``."""
         if self.are_few:
             return self.table.stage(rows, without_keys(stored, self.keys, self.key, among))
         splitting = None if set(self.key) == set(self.table.spec.key) else DEFAULT_SPLITTING

@@ -86,8 +86,8 @@ class Table:
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         """How many of the rows belong in each partition; one number is collected per folder."""
         expression = self.spec.partitioning.expression if self.spec.partitioning else "NULL"
-        values = rows.selectExpr(f"CAST({expression} AS STRING) AS value")
-        return {value or NULL_PARTITION: n for value, n in values.groupBy("value").count().collect()}
+        values = rows.selectExpr(f"CAST({expression} AS STRING) AS value").groupBy("value")
+        return {value or NULL_PARTITION: count for value, count in values.count().collect()}
 
     def stage(self, rows: DataFrame, carried: DataFrame | None = None) -> Write:
         """Check the contract, then write rows where no reader sees them.
@@ -244,7 +244,7 @@ class Table:
         kept = [version] + [replaced] * (version.previous == replaced.number)
         for old in (replaced, self._versions.load(replaced.previous)):
             alike = [v for v in kept if list(v.columns.items()) == list(old.columns.items())]
-            used = {(w.id, partition) for v in alike for w in v.writes for partition in w.partitions}
+            used = {(w.id, part) for v in alike for w in v.writes for part in w.partitions}
             retired = [
                 values
                 for write in old.writes

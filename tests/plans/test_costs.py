@@ -30,7 +30,7 @@ STRATEGIES = {
 
 
 @pytest.mark.parametrize("name", STRATEGIES)
-def test_a_small_batch_shuffles_few_rows_and_leaves_other_ranges(spark, warehouse, monkeypatch, name):
+def test_a_small_batch_shuffles_little_and_leaves_other_ranges(spark, warehouse, monkeypatch, name):
     def measured(writer, *arguments, write=DataFrameWriter.parquet):
         shuffled.append(rows_shuffled(writer._df))
         write(writer, *arguments)
@@ -53,7 +53,9 @@ def folder(tmp_path):
         raw_contacts=[contact(n, day) for n, day in enumerate(DAYS)],
         raw_deals=[deal(1, day, contact_id=1, amount="5") for day in DAYS],
         raw_tickets=[ticket(1, day, created_at=DAYS[0]) for day in DAYS],
-        raw_prescriptions=[prescription(n, d, contact_id=1, created_at=d) for n, d in enumerate(DAYS)],
+        raw_prescriptions=[
+            prescription(n, day, contact_id=1, created_at=day) for n, day in enumerate(DAYS)
+        ],
     )
 
 
@@ -100,5 +102,6 @@ def test_a_night_scans_once_for_freshness_and_once_for_its_batch(spark, folder,
 def test_a_run_without_new_loads_or_arrivals_writes_no_rows(spark, folder, warehouse):
     fact = prescriptions.inc_prescription_fact(spark, folder, warehouse, Schedule(NIGHTS))
     assert rows_of(fact.where("patient_key IS NOT NULL"), "source_run") == [(1,), (2,)]
-    idle = prescriptions.inc_prescription_fact(spark, folder, warehouse, Schedule([at("2025-01-01")]))
+    later = Schedule([at("2025-01-01")])
+    idle = prescriptions.inc_prescription_fact(spark, folder, warehouse, later)
     assert set(idle.inputFiles()) == set(fact.inputFiles())

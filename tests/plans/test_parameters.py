@@ -63,7 +63,7 @@ def test_daily_slices_follow_begin_lookback_and_backfill_in_any_year(spark, tmp_
 
 def test_new_days_start_from_the_stored_day_and_take_late_loads(spark, tmp_path, warehouse):
     loads = [
-        [deal(1, "2024-01-05", stage_id=1), deal(2, "2024-01-05", stage_id=1), deal(3, "2024-01-01")],
+        [*(deal(n, "2024-01-05", stage_id=1) for n in (1, 2)), deal(3, "2024-01-01")],
         [deal(1, "2024-01-06", "2024-01-11", stage_id=2), deal(2, "2024-01-04", "2024-01-11")],
     ]
     for day, rows in zip([date(2024, 1, 10), date(2024, 1, 11)], loads):
@@ -74,7 +74,8 @@ def test_new_days_start_from_the_stored_day_and_take_late_loads(spark, tmp_path,
 
 
 def test_an_export_goes_where_it_is_told_without_the_excluded_columns(spark, tmp_path):
-    folder = write_raw_tables(tmp_path, raw_deals=[deal(n, "2024-01-01", amount="2") for n in (1, 2)])
+    deals = [deal(n, "2024-01-01", amount="2") for n in (1, 2)]
+    folder = write_raw_tables(tmp_path, raw_deals=deals)
     excluded = ["contact_id", "stage_id", "close_date", "created_at", "updated_at", "_loaded_at"]
     deal_filtered_export(spark, folder, str(tmp_path / "out"), "deal_id = 2", excluded)
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(2, None, 2.0)]
@@ -99,7 +100,10 @@ def test_the_pivot_legend_and_a_marts_test_results_are_stored(spark, tmp_path, w
     folder = write_raw_tables(
         tmp_path,
         raw_prescriptions=[prescription(1, "2024-01-01", owner_id=1, medication_type="Eye drops")],
-        raw_stages=[{"stage_id": n, "sort_order": n, "stage_name": n and "x" or None} for n in range(3)],
+        raw_stages=[
+            {"stage_id": n, "sort_order": n, "stage_name": name}
+            for n, name in enumerate([None, "demo", "demo"])
+        ],
     )
     pivot_discovered_values(spark, folder, warehouse)
     assert rows_of(warehouse.table(MEDICATION_LEGEND).read()) == [("v1_eye_drops", "Eye drops")]
@@ -126,7 +130,7 @@ def test_a_trial_refresh_can_be_repeated_and_leaves_production(spark, tmp_path,
     versions = []
     for _ in range(2):
         assert rows_of(snap_refresh_impact(spark, folder, warehouse), "deal_id") == [(2,)]
-        versions.append([warehouse.table(spec).version for spec in (SNAP_PATIENTS, VERSIONED_DEALS)])
+        versions.append([warehouse.table(s).version for s in (SNAP_PATIENTS, VERSIONED_DEALS)])
     assert versions[0] == versions[1]
     assert warehouse.table(SNAP_PATIENTS).read().count() == 2
 
@@ -141,7 +145,7 @@ def test_a_strategy_that_refuses_a_changed_model_keeps_its_table(spark, tmp_path
 
 def test_a_catalog_source_is_repointed_by_its_alias(spark, tmp_path, warehouse):
     old = [contact(1, "2024-03-10 02:30"), contact(2, "2024-03-10 02:30")]
-    new = [contact(1, "2024-01-01", "2024-05-01"), contact(2, "2024-05-01"), contact(3, "2024-05-01")]
+    new = [contact(1, "2024-01-01", "2024-05-01"), *(contact(n, "2024-05-01") for n in (2, 3))]
     schema = f"{warehouse.prefix}landing"
     spark.sql(f"CREATE SCHEMA {schema}")
     for table, source, rows in [

@@ -45,7 +45,7 @@ def test_merging_batches_in_any_order_equals_one_full_build(warehouse, frame, pa
 
 
 @pytest.mark.parametrize(("n_ranges", "max_keys"), [(1, 99), (3, 99), (40, 99), (3, 0)])
-def test_mixed_strategies_give_the_same_rows_at_any_size(spark, table_with, frame, n_ranges, max_keys):
+def test_mixed_strategies_give_equal_rows_at_any_size(spark, table_with, frame, n_ranges, max_keys):
     columns, days = "id int, edited timestamp", [at(f"2024-01-0{n}") for n in range(1, 10)]
     others = [(key, days[1]) for key in (None, *range(2, 119))]
     layout = Partitioning.by_id_range("id", width=120 // n_ranges)
@@ -194,7 +194,9 @@ class TestChangedColumns:
             assert ("name" in in_files.columns) == (1 in columns)
             table.rollback()
 
-    @pytest.mark.parametrize("strategy", ["merge", "append", "delete_insert", "overwrite_partitions"])
+    @pytest.mark.parametrize(
+        "strategy", ["merge", "append", "delete_insert", "overwrite_partitions"]
+    )
     def test_by_default_the_run_is_refused_before_any_write(self, table, batch, strategy):
         files = files_under(table.relation.location, "*")
         with pytest.raises(SchemaChangeError, match="new column code; missing column name"):
