@@ -29,8 +29,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents for which one learned language is likelier than all others together.
 
-    The languages are learned from the documents whose ``lang`` is set. Null texts and texts
-    without a letter go. If no document has a ``lang``, all others stay.
+    The languages are learned from the documents whose ``lang`` is set. Texts that are null, have
+    no letter or are unlike all those languages go. If no ``lang`` is set, all with a letter stay.
     """
     models = train_language_models(docs, read_pieces(tokenizer_file(PIECE_VOCABULARY)))
     if not models.languages:

@@ -101,19 +101,24 @@ def train_language_models(
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Every row with a new or replaced column ``language``: ``(lang, score)`` for its ``text``.
 
-    The score is the posterior probability of that language under equal priors. Ties go to the
-    language that sorts first. A text that is null or has no letter gets ``und`` with score 0, as
-    does every text when no language was learned.
+    The score is the posterior probability of that language under equal priors. A model in which
+    all pieces are equally likely competes too, so a text unlike any learned language scores near 0.
+    Ties go to the language that sorts first. A text that is null or has no letter gets ``und`` with
+    score 0, as does every text when no language was learned.
     """
+    n_pieces = len(models.log_probabilities)
+    table = np.pad(models.log_probabilities, [(0, 0), (0, 1)], constant_values=-np.log(n_pieces))
+    rivals = LanguageModels([*models.languages, UNDETERMINED], models.trie, table)
 
     def likeliest_language(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
-        if models.languages:
+        best, score = np.full(len(texts), len(rivals.languages) - 1), np.zeros(len(texts))
+        if len(rivals.languages) > 1:
             known = texts.is_valid().to_numpy(zero_copy_only=False)
-            likelihoods = models.log_likelihoods(texts)[known]
-            best[known] = likelihoods.argmax(axis=1)
-            score[known] = 1 / np.exp(likelihoods - likelihoods.max(1, keepdims=True)).sum(1)
-        names = pa.array([*models.languages, UNDETERMINED]).take(best)
+            likelihoods = rivals.log_likelihoods(texts)[known]
+            odds = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
+            best[known] = likelihoods[:, :-1].argmax(axis=1)
+            score[known] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+        names = pa.array(rivals.languages).take(best)
         return pa.StructArray.from_arrays([names, score], ["lang", "score"])
 
     text = F.when(F.col("text").rlike(r"\p{L}"), readable("text"))

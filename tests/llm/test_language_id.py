@@ -64,16 +64,19 @@ def test_held_out_texts_are_identified_and_odd_ones_have_a_defined_result(frame)
     identified = identify_languages(frame(LABELLED, *unseen), models)
     assert identified.where("language.lang != lang").count() == 0
 
+    foreign = identify_languages(frame(DOCS, (1, "это совсем другой язык")), models).first()
+    assert foreign.language.lang in SYLLABLES and foreign.language.score < 0.01
+
     odd = frame(DOCS, *ODD_ROWS).withColumn("language", F.lit("clash"))
     found = rows_of(identify_languages(odd, models), "doc_id", "language.lang", "language.score")
     assert len(found) == len(ODD_ROWS)
     assert [row for row in found if row[1] == "und"] == [(n, "und", 0) for n in (-3, -2, -1)]
-    assert all(1 / 3 <= score <= 1 for _, language, score in found if language != "und")
+    assert all(0 <= score <= 1 for _, _, score in found)
 
 
 def test_a_tie_goes_to_the_first_language(frame):
     models = train_language_models(frame(LABELLED, ("ab", "y"), ("ab", "x")), LONGER, iterations=1)
-    language, score = identify_languages(frame(DOCS, (1, "ab")), models).first().language
+    language, score = identify_languages(frame(DOCS, (1, "ab " * 9)), models).first().language
     assert language == "x" and math.isclose(score, 0.5)
 
 
