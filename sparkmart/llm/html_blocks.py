@@ -112,7 +112,8 @@ class _Reader:
             self._end_block()
             self._tags.append(f"<{tag}>")
         innermost = (self._open_blocks if is_block else self._open)[-1].tag
-        if innermost == tag and tag in _SELF_ENDING or innermost == "p" and is_block and tag != "br":
+        ends_paragraph = innermost == "p" and is_block and tag != "br"
+        if ends_paragraph or (innermost == tag and tag in _SELF_ENDING):
             self._close(innermost)
         if tag in _VOID:
             return
@@ -148,7 +149,7 @@ class _Reader:
     def _end_block(self) -> None:
         if not self._texts:
             return
-        if text := b" ".join("".join(self._texts).encode().split()).decode().strip():
+        if text := " ".join("".join(self._texts).split()):
             is_mostly_links = 2 * self._link_size > len(text)
             block = Block(text, " ".join(self._tags), self._open_blocks[-1], is_mostly_links)
             self._page.blocks.append(block)
@@ -177,5 +178,5 @@ def _element(tag: str, attributes: str, parent: Element, first: int) -> Element:
         is_content=is_content,
         in_content=is_content or parent.in_content,
         in_link=tag == "a" or parent.in_link,
-        is_silent=is_hidden or parent.is_silent or bool(words) and tag in _INLINE,
+        is_silent=is_hidden or parent.is_silent or (bool(words) and tag in _INLINE),
     )

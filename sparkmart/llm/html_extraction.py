@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from sparkmart.operators.frames import broadcast_if_small
 
 _ROW_BYTES = 256
 _COPIED = 0.6
+_PLAIN_TAGS = ("article", "div", "form", "main", "section")
 
 
 @dataclass(frozen=True)
@@ -124,15 +126,21 @@ def pages_sharing(
 
 
 def _furniture(page: Page) -> np.ndarray:
-    """The blocks that the markup sets apart. A wrapper around the whole story is no furniture."""
+    """The blocks that the markup sets apart.
+
+    A wrapper is no furniture, whatever its class says: an element that holds a headline and most
+    of the text, or a plain one that holds the headline of an article.
+    """
+    elements = [block.element for block in page.blocks]
     size = bounds_of([len(block.text) for block in page.blocks])
-    headlines = bounds_of([block.element.tag == "h1" for block in page.blocks])
+    headlines = bounds_of([element.tag == "h1" for element in elements])
+    titles = bounds_of([element.tag == "h1" and element.in_content for element in elements])
     depth = np.zeros(len(size), np.int64)
-    for element in page.elements:
+    for element in filter(attrgetter("is_furniture"), page.elements):
         first, end = element.first, element.end
-        if element.is_furniture and (
-            headlines[first] == headlines[end] or 2 * (size[end] - size[first]) <= size[-1]
-        ):
+        wraps_page = headlines[first] < headlines[end] and 2 * (size[end] - size[first]) > size[-1]
+        wraps_article = titles[first] < titles[end] and element.tag in _PLAIN_TAGS
+        if not (wraps_page or wraps_article):
             depth[first] += 1
             depth[end] -= 1
     return np.cumsum(depth[:-1]) > 0

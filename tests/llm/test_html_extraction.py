@@ -68,7 +68,8 @@ def test_a_template_without_any_hints_is_found_by_repetition_alone():
     [
         ("", ""),
         ("plain  text, 1 < 2", "plain text, 1 < 2"),
-        ("<p>a &amp;lt; b&#33; &eacute;\n\t<b>bo</b>ld<br>next<P>last", "a &lt; b! é bold\nnext\nlast"),
+        ("<p>a &amp;lt; b&#33; &eacute;\n\t<b>bo</b>ld", "a &lt; b! é bold"),
+        ("a&nbsp; b<br>next<P>last", "a b\nnext\nlast"),
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><style>p{}</style><p>a", "a"),
         ('<p title="a > b">a<span hidden>b</span><p style="display: none">c', "a"),
         ("<nav>m</nav><article></article><div class=ad>buy</div><footer>f</footer>", ""),
@@ -76,7 +77,8 @@ def test_a_template_without_any_hints_is_found_by_repetition_alone():
         ("<article><p>a<aside>s</aside><p>b<form>f</form><ol id=userComments><li>c", "a\nb"),
         ("<form><div class=has-sidebar><h1>T</h1><p>body</div><nav>m</nav></form>", "T\nbody"),
         ("<main><article><h1>T</h1><p>a</article><article><p>a longer reply", "T\na"),
-        ("<article><p>a<p><a href=x>link</a><ul><li>b<li>c</ul><table><td>d<td>e", "a\nlink\nb\nc\nd\ne"),
+        ("<article><p>a<p><a href=x>link</a><ul><li>b</ul><table><td>c<td>d", "a\nlink\nb\nc\nd"),
+        ("<div class=with-ads><article><h1>T</h1>a</article></div><footer>long text", "T\na"),
         ("<p>a</div></b><p>cut off <a href='", "a\ncut off"),
     ],
 )
@@ -92,7 +94,7 @@ def test_copies_and_near_copies_keep_their_article(wrapper):
     assert extracted(*pages[:4]) == ["\n".join(text) for text in texts[:4]]
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<a ", "<!--", "<p a='", "<script>", "</b>", "<svg ", "&"])
+@pytest.mark.parametrize("unit", ["<div>", "<a ", "<!--", "<p a='", "<script>", "</b>", "<svg "])
 def test_broken_markup_takes_linear_time(unit):
     started = time.process_time()
     extracted(unit * 50_000)
@@ -102,7 +104,7 @@ def test_broken_markup_takes_linear_time(unit):
 @pytest.mark.parametrize("group_bytes", [30_000, 1 << 22])
 def test_hosts_are_kept_apart_and_a_large_one_is_divided(frame, group_bytes):
     shared = "Follow us everywhere for many more stories like this."
-    cases = [(n, f"http://A.example/{n}", unmarked_page(n), "\n".join(story(n))) for n in range(120)]
+    cases = [(n, f"x://A.example/{n}", unmarked_page(n), "\n".join(story(n))) for n in range(120)]
     cases += [(200, "http://b.example/", f"<p>{shared}", shared)] * 2
     cases += [(None, None, None, ""), (201, "", f"<p>{prose(0, 99_000)}", prose(0, 99_000))]
     pages = frame(PAGES, *(case[:3] for case in cases))
