@@ -36,7 +36,7 @@ def remainder(word: int) -> int:
 
 
 def _syndrome(word: Column) -> Column:
-    """``remainder`` as an expression. It is linear, so each bit is the parity of some input bits."""
+    """``remainder`` as an expression. Being linear, each of its bits is a parity of the word."""
     syndrome = F.lit(0)
     for check in range(CHECK_BITS):
         mask = sum(1 << bit for bit in range(WORD_BITS) if remainder(1 << bit) >> check & 1)

@@ -116,7 +116,7 @@ def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shape_hashes = hash_strings(shapes)[words.codes] * differs_from_previous(text, words.codes)
 
     keys = []
-    for half, (hashes, order) in enumerate([(word_hashes, _WORD_ORDER), (shape_hashes, _SHAPE_ORDER)]):
+    for half, hashes, order in ((0, word_hashes, _WORD_ORDER), (1, shape_hashes, _SHAPE_ORDER)):
         base = text << _FEATURE_BITS | half << _FEATURE_BITS - 1
         grams = np.zeros(len(hashes) + 1, np.uint64)
         for last in range(order):

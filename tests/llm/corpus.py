@@ -1,10 +1,15 @@
-"""Made-up prose and odd rows for the tests of the corpus operators."""
+"""Made-up prose and odd rows for the corpus tests, and brute-force versions that they share."""
 
 from __future__ import annotations
 
 import random
 import re
 import string
+from collections import Counter
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import xxhash
 
 DOCS = "doc_id bigint, text string"
 # Null, empty and blank texts, a repeated row, a null id, and text without ASCII or spaces.
@@ -42,3 +47,21 @@ def shingles(text: str | None, size: int) -> list[str]:
     """Each ``size`` consecutive words; all words of a shorter text."""
     words = lowered_words(text)
     return [" ".join(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))]
+
+
+def simhash(text: str | None) -> int:
+    """The unsigned SimHash of the three-word shingles."""
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles(text, 3)]
+    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
+
+
+def covered_bytes(contents: Sequence[bytes], size: int) -> Iterator[np.ndarray]:
+    """For each text, which bytes lie in a string of ``size`` bytes that occurs twice."""
+    windows = Counter(c[n : n + size] for c in contents for n in range(len(c) - size + 1))
+    for content in contents:
+        covered = np.zeros(len(content), bool)
+        for n in range(len(content) - size + 1):
+            if windows[content[n : n + size]] > 1:
+                covered[n : n + size] = True
+        yield covered

@@ -39,7 +39,8 @@ def test_a_sketch_holds_the_least_hashes_of_the_whole_text(frame):
 
 
 def test_estimates_are_exact_for_short_texts(frame):
-    pairs = [(prose(1, 40), prose(1, 60)), (prose(1, 60), prose(1, 40)), ("a b", "c"), ("A b", "a B")]
+    part, whole = prose(1, 40), prose(1, 60)
+    pairs = [(part, whole), (whole, part), ("a b", "c"), ("A b", "a B")]
     assert [tuple(row) for row in estimates(frame, *pairs).collect()] == [exact(*p) for p in pairs]
     empty = estimates(frame, (None, " "), ("", "word"), ("word", None)).collect()
     assert [tuple(row) for row in empty] == [(1, 1, 0), (0, 1, 0), (0, 0, 1)]

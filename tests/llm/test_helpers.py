@@ -31,7 +31,8 @@ def test_dense_ranks_follow_the_order_of_tuples(rows):
 @given(st.lists(st.none() | st.text("ab é\t\n\x0b\x1c\u00a0"), min_size=2))
 def test_words_are_split_at_ascii_white_space_only(texts):
     words = split_words(pa.array(texts, pa.string())[1:])
-    found = [words.vocabulary.take(c).to_pylist() for c in np.split(words.codes, words.bounds[1:-1])]
+    by_text = np.split(words.codes, words.bounds[1:-1])
+    found = [words.vocabulary.take(codes).to_pylist() for codes in by_text]
     assert found == [[w.decode() for w in (text or "").encode().split()] for text in texts[1:]]
 
 

@@ -71,7 +71,8 @@ def test_packing_is_as_tight_as_sequential_best_fit_on_any_partitioning(spark, f
 )
 def test_ties_repeated_rows_and_clashing_columns_pack_optimally(frame, lengths, fewest):
     rows = [(None, length) for length in lengths]
-    pieces = frame(PIECES, *rows).withColumns(dict.fromkeys(["offset", "size", "piece"], F.lit("x")))
+    clashing = dict.fromkeys(["offset", "size", "piece"], F.lit("x"))
+    pieces = frame(PIECES, *rows).withColumns(clashing)
     assert n_sequences(pack_best_fit(pieces, 100), rows, 100) == fewest
 
 

@@ -2,14 +2,13 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from sparkmart.llm.components import connected_components
 from sparkmart.llm.golay import remainder, with_golay_keys
 from sparkmart.llm.scratch import Scratch
 from sparkmart.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.llm.corpus import DOCS, ODD_ROWS, prose, shingles
+from tests.llm.corpus import DOCS, ODD_ROWS, prose, simhash
 from tests.support import in_order, rows_of
 
 
@@ -21,11 +20,6 @@ def distance(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
-def simhash(text):
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles(text, 3)]
-    return signed(sum(1 << n for n in range(64) if 2 * sum(h >> n & 1 for h in hashes) > len(hashes)))
-
-
 def groups_of(values, max_distance):
     groups = {value: {value} for value in values}
     for a, b in combinations(groups, 2):
@@ -51,7 +45,9 @@ def test_words_within_two_bits_share_a_golay_key(frame):
     assert all(set(keys[a]) & set(keys[b]) for a, b in pairs)
 
 
-@pytest.mark.parametrize(("max_distance", "max_bucket"), [(2, 10**6), (2, 4), (1, 1), (3, 8), (4, 64)])
+@pytest.mark.parametrize(
+    ("max_distance", "max_bucket"), [(2, 10**6), (2, 4), (1, 1), (3, 8), (4, 64)]
+)
 def test_links_connect_exactly_the_close_fingerprints(spark, frame, max_distance, max_bucket):
     rng, values = random.Random(max_bucket), {0, -1}
     for size in (2, 2, 3, 5, 20, 20, 20, 150):
@@ -79,7 +75,7 @@ def test_documents_are_grouped_and_thinned_as_by_brute_force(frame):
     texts = [f"{prose(n % 3, 600)} {prose(n + 10, n // 3)}" for n in range(30)]
     texts += [texts[0].upper().replace(" ", "\t\n"), prose(9, 20_000), *["copy of a text"] * 15]
     rows = [*enumerate(texts), *ODD_ROWS, (None, "copy of a text"), (-6, "same id, other text")]
-    prints = {text: simhash(text) for _, text in rows}
+    prints = {text: signed(simhash(text)) for _, text in rows}
     groups, expected, staying = groups_of(prints.values(), 2), [], set()
     for doc_id, text in rows:
         members = [row for row in rows if prints[row[1]] in groups[prints[text]]]

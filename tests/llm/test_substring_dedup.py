@@ -11,19 +11,14 @@ from sparkmart.llm.difference_cover import rank_suffixes
 from sparkmart.llm.sample_sort import SampleSort, Strings
 from sparkmart.llm.scratch import Scratch
 from sparkmart.llm.substring_dedup import remove_repeated_substrings
-from tests.llm.corpus import DOCS, ODD_ROWS, prose
+from tests.llm.corpus import DOCS, ODD_ROWS, covered_bytes, prose
 
 
 def assert_equals_brute_force(result, rows, size):
-    contents = [(text or "").encode() for _, text in rows]
-    windows = Counter(c[n : n + size] for c in contents for n in range(len(c) - size + 1))
     found = result.collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
-    for row in found:
-        content = (row.text or "").encode()
-        covered = np.zeros(len(content), bool)
-        for n in range(len(content) - size + 1):
-            covered[n : n + size] |= windows[content[n : n + size]] > 1
+    contents = [(row.text or "").encode() for row in found]
+    for row, content, covered in zip(found, contents, covered_bytes(contents, size), strict=True):
         spans = [match.span() for match in re.finditer(b"\1+", covered.tobytes())]
         parts = [content[slice(*m.span())] for m in re.finditer(b"\0+", covered.tobytes())]
         assert [tuple(span) for span in row.removed] == spans, row.doc_id

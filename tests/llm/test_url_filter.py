@@ -54,7 +54,8 @@ def test_features_describe_the_spelling(frame):
 
 
 def test_a_stump_takes_the_newton_step(frame):
-    rows = frame("x int, y boolean", *[(1, False), (2, False), (3, True), (None, True)] * 5, (1, None))
+    labelled = [(1, False), (2, False), (3, True), (None, True)]
+    rows = frame("x int, y boolean", *labelled * 5, (1, None))
     boosting = Boosting(n_trees=1, depth=1, learning_rate=1)
     (tree,) = train_boosted_trees(rows, ["x"], F.col("y"), boosting).trees
     assert tree.splits == {1: ("x", 2)}
