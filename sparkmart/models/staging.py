@@ -13,7 +13,7 @@ from sparkmart.functions.casts import plain_decimal, tidy_code
 from sparkmart.functions.utc import instant
 from sparkmart.models.model import Layer, Model, documented
 from sparkmart.operators.frames import broadcast_if_small
-from sparkmart.operators.matching import with_keys
+from sparkmart.operators.matching import match_few
 from sparkmart.operators.ranking import latest_of_flagged_keys, latest_per_key
 from sparkmart.quality.checks import Tables, not_null, primary_key
 from sparkmart.sinks.spec import TableSpec
@@ -64,7 +64,7 @@ class StagingView(Model):
         oldest = held.agg(F.min(edited_at)).first()[0]
         recent = self.compute(batch.loaded_between(None, batch.until)).where(edited_at >= oldest)
         if held is not named:
-            recent = with_keys(recent, held, self.spec.key)
+            recent = match_few(recent, held, self.spec.key, "left_semi")
         is_new = F.col("loaded_at") >= instant(batch.since)
         return latest_of_flagged_keys(recent, self.spec.key, self.order_by, is_new, columns)
 

@@ -49,6 +49,13 @@ def hot_keys_in(other: DataFrame, hot: HotKeys, probed: DataFrame) -> DataFrame:
     return F.broadcast(keys.where(hot.contains(F.xxhash64(*keys.columns))).distinct())
 
 
+def match_few(
+    rows: DataFrame, few: DataFrame, key: Sequence[str], how: str, among: Column | None = None
+) -> DataFrame:
+    """A semi or anti join without any shuffle, against keys whose number the caller has checked."""
+    return _join(rows, F.broadcast(_keys_of(few, key)), key, how, among)
+
+
 def _match(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, among: Column | None = None
 ) -> DataFrame:
@@ -57,6 +64,15 @@ def _match(
     The null-safe comparison gives the distinct keys a shuffle of their own. Adaptive execution
     needs that to split a skewed partition of ``rows``, which it cannot do next to an aggregate.
     """
-    keys = other.select(*[F.col(name).alias(f"_other_{name}") for name in key]).distinct()
+    return _join(rows, _keys_of(other, key).distinct(), key, how, among)
+
+
+def _keys_of(other: DataFrame, key: Sequence[str]) -> DataFrame:
+    return other.select(*[F.col(name).alias(f"_other_{name}") for name in key])
+
+
+def _join(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str, among: Column | None
+) -> DataFrame:
     same_key = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key)
     return rows.join(keys, same_key if among is None else same_key & among, how)

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from sparkmart.operators.matching import with_keys, without_keys
+from sparkmart.operators.matching import match_few, with_keys, without_keys
 from sparkmart.operators.skew import DEFAULT_SPLITTING
 from sparkmart.sinks.commits import Write
 from sparkmart.sinks.table import Table
@@ -37,8 +36,7 @@ class BatchKeys:
         """Count a batch, which should be cached. The key defaults to the table's."""
         key, sizes = key or table.spec.key, table.rows_per_partition(batch)
         limit = int(table.spark.conf.get(MAX_BROADCAST_KEYS, str(_DEFAULT_MAX_KEYS)))
-        keys, are_few = batch.select(*key), sum(sizes.values()) <= limit
-        return cls(table, key, F.broadcast(keys) if are_few else keys, set(sizes), are_few)
+        return cls(table, key, batch.select(*key), set(sizes), sum(sizes.values()) <= limit)
 
     def stored_rows(self) -> DataFrame:
         """The rows with these keys that the table holds now."""
@@ -54,6 +52,8 @@ class BatchKeys:
 
     def within(self, stored: DataFrame) -> DataFrame:
         """The rows with these keys."""
+        if self.are_few:
+            return match_few(stored, self.keys, self.key, "left_semi")
         return with_keys(stored, self.keys, self.key)
 
     def stage_instead(
@@ -61,7 +61,8 @@ class BatchKeys:
     ) -> Write:
         """Stage ``stored``, with ``rows`` for those that have these keys and satisfy ``among``."""
         if self.are_few:
-            return self.table.stage(rows, without_keys(stored, self.keys, self.key, among))
+            carried = match_few(stored, self.keys, self.key, "left_anti", among)
+            return self.table.stage(rows, carried)
         splitting = None if set(self.key) == set(self.table.spec.key) else DEFAULT_SPLITTING
         others = without_keys(stored, self.keys, self.key, among, splitting)
         return self.table.stage(rows.unionByName(others))

@@ -125,9 +125,13 @@ def merge(
     rows = batch if order_by is None else latest_per_key(batch, key, order_by)
     if ignored := [name for name in batch.columns if name not in columns]:
         rows = rows.drop(*ignored)
+    needs_stored_rows = audited or (table.partitions and (newer_by or {*columns} - {*rows.columns}))
 
     def merged_with(stored: DataFrame) -> DataFrame:
-        merged = upsert(stored, rows, key, newer_by, audited)
+        if needs_stored_rows:
+            merged = upsert(stored, rows, key, newer_by, audited)
+        else:
+            merged = conform(rows, columns)
         if audited:
             counts = [F.count_if(F.col(ACTION) == name).alias(name) for name in _COUNTED_ACTIONS]
             merged = merged.observe(observation, *counts)
