@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns that they were given. An empty table stays
 empty throughout.
+
+    spark-submit corpus_pipeline.py SOURCE_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from sparkmart.llm.queries import (
 from sparkmart.llm.scratch import Scratch
 from sparkmart.llm.simhash import drop_near_duplicates
 from sparkmart.llm.substring_dedup import remove_repeated_substrings
+from sparkmart.session import get_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -88,6 +93,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.source).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole ``row``, whose columns no operator can then replace."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -100,6 +100,21 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select("piece.*", "sequence_id", "offset")
 
 
+def build_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Pack the rows of ``token_pieces``, and put the training sequences together.
+
+    Each has its ``sequence_id``, its ``ids`` end to end, and the ``doc_id``, ``piece`` and
+    ``offset`` of its ``members``. The ids move only when their place is known.
+    """
+    numbered = pieces.select("doc_id", "piece", "length", "ids")
+    numbered = numbered.withColumn("number", F.monotonically_increasing_id())
+    stored = Scratch(pieces.sparkSession).store(numbered)
+    placed = pack_best_fit(stored.select("number", "length"), capacity).join(stored, "number")
+    members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece")))
+    ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)")
+    return placed.groupBy("sequence_id").agg(ids.alias("ids"), members.alias("members"))
+
+
 def _range_sorted(state: DataFrame, seats: Column) -> DataFrame:
     """Pieces and seats by descending size, seats first, with their ``range`` and ``rank``."""
     is_piece = F.isnotnull("piece")

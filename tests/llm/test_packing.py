@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkmart.llm.packing import pack_best_fit
+from sparkmart.llm.packing import build_sequences, pack_best_fit
 from sparkmart.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from sparkmart.llm.token_pieces import token_pieces
 from tests.llm.corpus import DOCS, ODD_ROWS, prose
@@ -80,3 +80,14 @@ def test_ties_repeated_rows_and_clashing_columns_pack_optimally(frame, lengths,
 def test_a_piece_that_cannot_be_placed_is_refused(frame, length):
     with pytest.raises(Exception, match="length must be from 1 to 100"):
         pack_best_fit(frame(PIECES, (1, length)), 100)
+
+
+def test_sequences_hold_the_ids_of_their_members_at_their_offsets(frame):
+    docs = frame(DOCS, *[(n, prose(n, 5 * n)) for n in range(12)], *ODD_ROWS)
+    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 64, 1)
+    unpacked = []
+    for _, ids, members in build_sequences(pieces, 64).collect():
+        assert len(ids) <= 4 * 64
+        parts = np.split(np.frombuffer(ids, "<u4"), [member.offset for member in members[1:]])
+        unpacked += [(m.doc_id, m.piece, part.tobytes()) for m, part in zip(members, parts)]
+    assert in_order(unpacked) == rows_of(pieces, "doc_id", "piece", "ids")
