@@ -38,11 +38,13 @@ class _Sizes:
     def sequences_lacking(self) -> int:
         """A lower bound on the sequences still to be opened, so opening them wastes nothing.
 
-        The pieces from any size upwards need room by their total length, and by their number.
+        The pieces from any size upwards need room by their total length, and by their number. Those
+        under half the longest are left out: they are worth more as fillers of what that leaves.
         """
         sizes = np.arange(len(self.pieces))
         capacity, lacking = sizes[-1], 0
-        for size in np.flatnonzero(self.pieces):
+        waiting = np.flatnonzero(self.pieces)
+        for size in waiting[2 * waiting >= waiting[-1]]:
             pieces, gaps = self.pieces[size:], self.gaps[size:]
             by_length = -((gaps - pieces) @ sizes[size:] // capacity)
             by_number = -((gaps @ (sizes[size:] // size) - pieces.sum()) // (capacity // size))

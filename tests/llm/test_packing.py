@@ -54,7 +54,7 @@ def test_packing_is_as_tight_as_sequential_best_fit_on_any_partitioning(spark, f
     lengths = np.random.default_rng(0).lognormal(4.5, 0.9, 3000).clip(1, 512).astype(int).tolist()
     rows = list(enumerate(lengths))
     packed = pack_best_fit(frame(PIECES, *rows), 512)
-    assert n_sequences(packed, rows, 512) <= 1.005 * best_fit_decreasing(lengths, 512)
+    assert n_sequences(packed, rows, 512) <= best_fit_decreasing(lengths, 512) + 1
     with configured(spark, SIXTEEN_TASKS):
         assert rows_of(pack_best_fit(frame(PIECES, *reversed(rows)), 512)) == rows_of(packed)
 
