@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
     " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
     " social sponsor sponsored subscribe widget".split()
 )
+_STORY_WORDS = frozenset("article entry post story".split())
 
 
 @dataclass(eq=False)
@@ -46,12 +47,18 @@ class Element:
     parent: Element | None
     first: int
     end: int = 0
+    classes: str = ""
     is_furniture: bool = False
     is_content: bool = False
     in_content: bool = False
     in_link: bool = False
     is_silent: bool = False
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What the elements that play one part in a template have in common."""
+        return self.tag, self.classes
+
     def lineage(self) -> Iterator[Element]:
         """The element and then its ancestors."""
         element = self
@@ -158,25 +165,25 @@ class _Reader:
 
 
 def _element(tag: str, attributes: str, parent: Element, first: int) -> Element:
-    words, is_hidden, is_content = set(), False, tag in ("article", "main")
+    values, words = {}, set()
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _LABEL_WORD.findall(labels)} & _FURNITURE_WORDS
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_content = is_content or values.get("role") == "main"
-    if tag in _FURNITURE_TAGS:
-        words.add(tag)
-    if parent.in_content:
+        words = {word.lower() for word in _LABEL_WORD.findall(labels)}
+    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+    if parent.in_content or words & _STORY_WORDS:
         # The header of an article holds its headline.
-        words.discard("header")
+        marks.discard("header")
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_content = tag in ("article", "main") or values.get("role") == "main"
     return Element(
         tag,
         parent,
         first,
-        is_furniture=bool(words),
+        classes=values.get("class", ""),
+        is_furniture=bool(marks),
         is_content=is_content,
         in_content=is_content or parent.in_content,
         in_link=tag == "a" or parent.in_link,
-        is_silent=is_hidden or parent.is_silent or (bool(words) and tag in _INLINE),
+        is_silent=is_hidden or parent.is_silent or (bool(marks) and tag in _INLINE),
     )

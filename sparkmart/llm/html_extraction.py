@@ -11,30 +11,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.arrays import (
-    bounds_of,
-    dense_ranks,
-    owners,
-    run_sums,
-    sliding,
-    sorted_distinct,
-)
+from sparkmart.llm.arrays import bounds_of, dense_ranks, owners, run_sums, sliding, sorted_distinct
 from sparkmart.llm.batches import definition
-from sparkmart.llm.html_blocks import Element, Page, read_page
+from sparkmart.llm.html_articles import JudgedPage, article_texts, furniture
+from sparkmart.llm.html_blocks import Page, read_page
 from sparkmart.llm.urls import host_of
 from sparkmart.llm.words import readable, split_words
 from sparkmart.operators.frames import broadcast_if_small
 
 _ROW_BYTES = 256
-_COPIED = 0.6
-_PLAIN_TAGS = ("article", "div", "form", "main", "section")
 
 
 @dataclass(frozen=True)
@@ -82,10 +73,10 @@ def extract_main_text(
 
 def main_texts(pages: Sequence[Page], rule: TemplateRule) -> list[str]:
     """The main text of each page of one host."""
-    furniture = [_furniture(page) for page in pages]
+    marked = [furniture(page) for page in pages]
     numbers: dict[tuple[str, ...], int] = {}
     identities = []
-    for page, is_furniture in zip(pages, furniture):
+    for page, is_furniture in zip(pages, marked):
         story = tuple(block.text for block in compress(page.blocks, ~is_furniture))
         identities.append(numbers.setdefault(story, len(numbers)))
     page_bounds = bounds_of([len(page.blocks) for page in pages])
@@ -102,7 +93,7 @@ def main_texts(pages: Sequence[Page], rule: TemplateRule) -> list[str]:
 
     repeated = blocks_on(2, rule.repeated_share)
     template = blocks_on(rule.template_pages, rule.template_share)
-    return list(map(_article, pages, furniture, repeated, template))
+    return article_texts(list(map(JudgedPage, pages, marked, repeated, template)))
 
 
 def pages_sharing(
@@ -123,79 +114,3 @@ def pages_sharing(
     n_holders = np.bincount(sorted_distinct(holders) // len(identities))
     support[starts + run_tokens - 1] = n_holders[intervals[starts]]
     return sliding(np.maximum, support, run_tokens)
-
-
-def _furniture(page: Page) -> np.ndarray:
-    """The blocks that the markup sets apart.
-
-    A wrapper is no furniture, whatever its class says: an element that holds a headline and most
-    of the text, or a plain one that holds the headline of an article.
-    """
-    elements = [block.element for block in page.blocks]
-    size = bounds_of([len(block.text) for block in page.blocks])
-    headlines = bounds_of([element.tag == "h1" for element in elements])
-    titles = bounds_of([element.tag == "h1" and element.in_content for element in elements])
-    depth = np.zeros(len(size), np.int64)
-    for element in filter(attrgetter("is_furniture"), page.elements):
-        first, end = element.first, element.end
-        wraps_page = headlines[first] < headlines[end] and 2 * (size[end] - size[first]) > size[-1]
-        wraps_article = titles[first] < titles[end] and element.tag in _PLAIN_TAGS
-        if not (wraps_page or wraps_article):
-            depth[first] += 1
-            depth[end] -= 1
-    return np.cumsum(depth[:-1]) > 0
-
-
-def _article(
-    page: Page, is_furniture: np.ndarray, is_repeated: np.ndarray, is_template: np.ndarray
-) -> str:
-    blocks = page.blocks
-    sizes = np.array([len(block.text) for block in blocks], np.int64) * ~is_furniture
-    is_prose = ~np.array([block.is_mostly_links for block in blocks], bool) & ~is_furniture
-    is_own = is_prose & ~is_repeated
-    if not is_own.any():
-        is_own = is_prose & ~is_template
-    scope = _scope(page, sizes * is_own, sizes)
-    inside = [n for n in range(scope.first, scope.end) if not is_furniture[n]]
-
-    is_headline = np.array([block.element.tag == "h1" for block in blocks], bool)
-    kept = is_prose if scope.is_content else is_own | is_headline & is_prose & ~is_template
-    homes = {blocks[n].element.parent for n in inside if kept[n]}
-    story = [n for n in inside if kept[n] or _stands_among(blocks[n].element, homes)]
-
-    # Where the headline and most of the text are on nearly all pages, those are copies.
-    shared = [n for n in story if is_template[n]]
-    if not (is_headline[shared].any() and sizes[shared].sum() > _COPIED * sizes[story].sum()):
-        story = [n for n in story if not is_template[n]]
-    return "\n".join(blocks[n].text for n in story)
-
-
-def _stands_among(element: Element, homes: set[Element | None]) -> bool:
-    """Whether a repeated or linked block is a paragraph or heading beside the article's own."""
-    return element.parent in homes and element.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
-
-
-def _scope(page: Page, own_sizes: np.ndarray, sizes: np.ndarray) -> Element:
-    """The element that holds the article.
-
-    That is the article or main element with the most unique text, or the one within it that has
-    the headline. Without any, it is the closest element around the headline that has most of the
-    page's unique text.
-    """
-    own, every = bounds_of(own_sizes), bounds_of(sizes)
-    marked = [e for e in page.elements if e.is_content and every[e.end] > every[e.first]]
-    headlines = [e for e in page.elements if e.tag == "h1" and own[e.end] > own[e.first]]
-    if marked:
-        weights = {e: (own[e.end] - own[e.first], every[e.end] - every[e.first]) for e in marked}
-        largest = max(marked, key=weights.get)
-        for headline in headlines[:1]:
-            around = [e for e in headline.lineage() if e.is_content]
-            if largest in around:
-                return next((e for e in around if e.end > headline.end), largest)
-        return largest
-    for headline in headlines[:1]:
-        title = own[headline.end] - own[headline.first]
-        for element in headline.lineage():
-            if 2 * (own[element.end] - own[element.first] - title) > own[-1] - title:
-                return element
-    return page.elements[0]

@@ -31,15 +31,16 @@ def story(n):
 
 
 def unmarked_page(n):
-    """A page whose tags and classes give nothing away."""
+    """A page whose tags and classes give nothing away. Some have a long reader comment."""
     headline, *paragraphs = story(n)
     return (
         f"<div><a href='/'>Home</a> <a href='/{n}'>Topic {n}</a></div>"
-        f"<div>We use biscuits to improve your stay on this site.</div>"
+        "<div>We use biscuits to improve your stay on this site.</div>"
         f"<div><div>{prose(n % 2, 12, 'bb')}</div>"
         f"<div><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}"
-        f"<p>Follow us everywhere for many more stories like this.</div>"
-        f"<div><div>{prose(n, 9, 'cc')}</div></div></div><div>All rights reserved</div>"
+        "<p>Follow us everywhere for many more stories like this.</div>"
+        f"<div><div>{prose(n, 9 if n % 4 else 300, 'cc')}</div></div></div>"
+        "<div>All rights reserved</div>"
     )
 
 
@@ -79,6 +80,7 @@ def test_a_template_without_any_hints_is_found_by_repetition_alone():
         ("<main><article><h1>T</h1><p>a</article><article><p>a longer reply", "T\na"),
         ("<article><p>a<p><a href=x>link</a><ul><li>b</ul><table><td>c<td>d", "a\nlink\nb\nc\nd"),
         ("<div class=with-ads><article><h1>T</h1>a</article></div><footer>long text", "T\na"),
+        ("<div class=post-header><h1>T</h1></div><div>a</div><div>long b</div>", "T\na\nlong b"),
         ("<p>a</div></b><p>cut off <a href='", "a\ncut off"),
     ],
 )
