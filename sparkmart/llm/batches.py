@@ -78,6 +78,19 @@ def map_blocks(rows: DataFrame, function: Callable[..., Iterable[Columns]], ddl:
     return map_batches(rows, run, ddl)
 
 
+def map_groups(
+    rows: DataFrame, others: DataFrame, key: str, function: Callable[..., Columns], ddl: str
+) -> DataFrame:
+    """Apply a function to the two Arrow tables that hold each key's rows of both frames."""
+    schema = arrow_schema(ddl)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.table(function(left, right), schema)
+
+    run.__name__ = function.__name__
+    return rows.groupBy(key).cogroup(others.groupBy(key)).applyInArrow(run, ddl)
+
+
 def definition(rows: DataFrame, name: str) -> str:
     """The DDL of a column that is passed through, whatever its type."""
     return f"{name} {rows.schema[name].dataType.simpleString()}"

@@ -94,8 +94,8 @@ def token_chunks(docs: DataFrame, is_training: Column) -> DataFrame:
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def pair_shards(chunks: DataFrame, n_shards: int) -> DataFrame:
-    """One row per shard, with the pairs that training has seen at least twice.
+def pair_shards(chunks: DataFrame, n_shards: int, wanted: range) -> DataFrame:
+    """One row per wanted shard, with the pairs that training has seen at least twice.
 
     ``contexts`` and ``followers`` are places in the ascending ``words``. The requests of
     ``chunks[i]`` are ``slots[bounds[i]:bounds[i + 1]]``: a pair's training count if that is 0 or
@@ -108,8 +108,13 @@ def pair_shards(chunks: DataFrame, n_shards: int) -> DataFrame:
         pairs = ChunkPairs.of(words.to_numpy(), unpack(tokens), n_shards)
         counted = np.repeat(is_training.to_numpy(zero_copy_only=False), sizes.to_numpy())
         counts = np.bincount(pairs.of_token[counted], minlength=len(pairs.shards))
-        fields = {"contexts": pairs.contexts, "followers": pairs.followers}
-        sent = parcels(pairs.shards, counts=counts.astype(np.uint32), **fields)
+        part = slice(*np.searchsorted(pairs.shards, [wanted.start, wanted.stop]))
+        sent = parcels(
+            pairs.shards[part],
+            contexts=pairs.contexts[part],
+            followers=pairs.followers[part],
+            counts=counts[part].astype(np.uint32),
+        )
         yield {**sent, "chunk": np.full(len(sent["address"]), chunk)}
 
     schema = arrow_schema(_SHARD)

@@ -12,8 +12,6 @@ The model is never collected, pruned or broadcast. Words are 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -23,58 +21,21 @@ from pyspark.sql import functions as F
 from sparkmart.llm.arrays import bounds_of, mixed_hash, run_sums
 from sparkmart.llm.batches import (
     Columns,
-    arrow_schema,
     as_cells,
     as_lists,
     from_cells,
-    map_batches,
     map_blocks,
+    map_groups,
     pack,
     unpack,
 )
 from sparkmart.llm.bigrams import ChunkPairs, pair_shards, token_chunks
 from sparkmart.llm.scratch import Scratch
-from sparkmart.llm.seating import draw_tables, uniforms
+from sparkmart.llm.seating import PitmanYor, draw_tables, uniforms
+from sparkmart.llm.word_totals import WordTotals, look_up, open_answers
 from sparkmart.operators.frames import union_all
 
 
-@dataclass(frozen=True)
-class PitmanYor:
-    """The prior of every restaurant, and how many sweeps are discarded and averaged."""
-
-    discount: float = 0.85
-    strength: float = 10.0
-    burn_in: int = 2
-    samples: int = 3
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 < self.discount < 1 and self.strength > 0 and self.samples > 0):
-            raise ValueError("need 0 < discount < 1, strength > 0 and samples > 0")
-
-
-@dataclass(frozen=True)
-class _Corpus:
-    """Each distinct training ``word`` with its ``count``, and the totals of both."""
-
-    vocabulary: DataFrame
-    n_words: int
-    n_tokens: int
-
-
-@dataclass(frozen=True)
-class _Totals:
-    """One state of the sampler, as seen from the words that training has seen at least twice.
-
-    ``words`` has each one's ``context_tables``, and its ``customers`` and ``tables`` in the parent.
-    A word seen once has one of each. The two numbers cover all words.
-    """
-
-    words: DataFrame
-    parent_customers: int
-    parent_tables: int
-
-
 def score_documents(
     docs: DataFrame,
     is_training: Column,
@@ -98,157 +59,75 @@ def score_documents(
     chunks = scratch.store(token_chunks(docs, is_training))
     n_scored = chunks.select(F.explode("sizes")).agg(F.sum("col")).first()[0] or 0
     n_shards = n_scored // shard_tokens + 1
-    shards = scratch.store(pair_shards(chunks, n_shards))
-    corpus = _count_words(chunks, scratch)
+    # Counting pairs is by far the largest shuffle, so only half of it is on disk at a time.
+    halves = range(n_shards // 2), range(n_shards // 2, n_shards)
+    parts = [scratch.store(pair_shards(chunks, n_shards, half)) for half in halves if half]
+    shards = union_all(parts)
 
-    seatings, samples = _run_sampler(shards, corpus, model, scratch)
-    averaged = _word_probabilities(corpus, samples, model)
-    by_word = scratch.store(_values_by_block(chunks, "chunk", averaged))
+    start = WordTotals.counted(chunks, n_shards, scratch)
+    seatings, samples = _run_sampler(shards, start, model, scratch)
     by_pair = scratch.store(_pair_weights(shards, seatings, model))
-    scratch.drop(shards, corpus.vocabulary, *seatings, *[sample.words for sample in samples])
+    scratch.drop(*parts, *seatings)
+    by_word = scratch.store(look_up(chunks, "chunk", samples, model))
+    scratch.drop(*[sample.ranges for sample in samples])
 
-    unseen = fmean(_base_share(sample, corpus, model) for sample in samples)
-    blocks = chunks.drop("counts").hint("merge").join(by_word, "chunk")
-    scores = scratch.store(_score_chunks(blocks, by_pair, n_shards, corpus, unseen, model))
+    answers = by_word.unionByName(by_pair, allowMissingColumns=True)
+    scores = scratch.store(_score_chunks(chunks.drop("counts"), answers, n_shards, start, model))
     scratch.drop(chunks, by_word, by_pair)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _count_words(chunks: DataFrame, scratch: Scratch) -> _Corpus:
-    counts = chunks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    summed = counts.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
-    vocabulary = scratch.store(summed)
-    n_words, n_tokens = vocabulary.agg(F.count("*"), F.sum("count")).first()
-    return _Corpus(vocabulary, n_words, n_tokens or 0)
-
-
 def _run_sampler(
-    shards: DataFrame, corpus: _Corpus, model: PitmanYor, scratch: Scratch
-) -> tuple[list[DataFrame], list[_Totals]]:
-    """The seatings and totals of the sweeps after the burn-in. All customers start alone."""
-    alone = dict.fromkeys(["context_tables", "customers"], F.col("count")) | {"tables": F.lit(1)}
-    recurring = corpus.vocabulary.where("count > 1")
-    totals = _Totals(recurring.withColumns(alone), corpus.n_tokens, corpus.n_words)
+    shards: DataFrame, totals: WordTotals, model: PitmanYor, scratch: Scratch
+) -> tuple[list[DataFrame], list[WordTotals]]:
+    """The seatings and totals of the sweeps after the burn-in."""
     seatings, samples = [], []
     for sweep in range(model.burn_in + model.samples):
-        seed = model.seed << 16 | sweep
-        seatings.append(scratch.store(_reseat_contexts(shards, totals, corpus, model, seed)))
-        if 0 < sweep <= model.burn_in:
-            scratch.drop(seatings.pop(0), samples.pop(0).words)
-        totals = _reseat_parent(seatings[-1], totals, corpus, model, seed, scratch)
-        samples.append(totals)
+        seed, before = model.seed << 16 | sweep, totals
+        seating = scratch.store(_reseat_contexts(shards, before, model, seed))
+        totals = before.reseated(seating, model, seed, scratch)
+        if not samples:
+            scratch.drop(before.ranges)
+        if sweep < model.burn_in:
+            scratch.drop(seating)
+        else:
+            seatings.append(seating)
+            samples.append(totals)
     return seatings, samples
 
 
-def _base_share(totals: _Totals, corpus: _Corpus, model: PitmanYor) -> float:
-    """The probability that the parent opens a table and the base gives it a certain word."""
-    opening = model.strength + model.discount * totals.parent_tables
-    return opening / (model.strength + totals.parent_customers) / (corpus.n_words + 1)
-
-
-def _predictions(totals: _Totals, corpus: _Corpus, model: PitmanYor) -> DataFrame:
-    """Per word, the weight of ``opening`` a table after it, and its probability in the parent."""
-    seated = F.col("customers") - model.discount * F.col("tables")
-    parent = seated / (model.strength + totals.parent_customers)
-    return totals.words.select(
-        "word",
-        (model.strength + model.discount * F.col("context_tables")).alias("opening"),
-        (parent + _base_share(totals, corpus, model)).alias("parent"),
-    )
-
-
-def _values_by_block(blocks: DataFrame, key: str, by_word: DataFrame) -> DataFrame:
-    """For each block, ``values``: the other columns of ``by_word`` for each of its ``words``."""
-    asked = blocks.select(key, F.posexplode("words").alias("place", "word"))
-    answered = asked.join(by_word, "word", "left").drop("word")
-    names = by_word.drop("word").columns
-    ordered = answered.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", *names))))
-    without_place = F.transform("values", lambda value: value.dropFields("place"))
-    return ordered.toDF(key, "values").withColumn("values", without_place)
-
-
 def _reseat_contexts(
-    shards: DataFrame, totals: _Totals, corpus: _Corpus, model: PitmanYor, seed: int
+    shards: DataFrame, totals: WordTotals, model: PitmanYor, seed: int
 ) -> DataFrame:
     """Per shard, the new ``tables`` of each pair, and per word how many customers joined one.
 
     A pair seen once always has one table, so the shards do not hold it.
     """
 
-    def reseat_shard(
-        shard: int, values: pa.Array, words: pa.Array, *packed: bytes
-    ) -> Iterator[Columns]:
-        opening, parent = (field.to_numpy() for field in values.flatten())
-        contexts, followers, customers = (unpack(cell).astype(np.int64) for cell in packed)
-        hashes = words.to_numpy()
-        chance = uniforms(mixed_hash(hashes[contexts], hashes[followers]), seed)
+    def reseat_shard(shard: pa.Table, answers: pa.Table) -> Columns:
+        _, opening, parent = open_answers(answers)
+        words = shard["words"][0].values.to_numpy()
+        contexts, followers, customers = (
+            unpack(cells[0].as_py()).astype(np.int64) for cells in shard.columns[2:]
+        )
+        chance = uniforms(mixed_hash(words[contexts], words[followers]), seed)
         pressure = opening[contexts] * parent[followers]
         tables = draw_tables(customers, pressure, model.discount, chance)
         joined = [np.bincount(end, customers - tables, len(words)) for end in (contexts, followers)]
-        yield {
-            "shard": [shard],
+        return {
+            "shard": shard["shard"],
             "tables": [pack(tables)],
-            "word": as_lists(words),
+            "words": shard["words"],
             "joined_after": as_lists(joined[0].astype(np.int64)),
             "joined_for": as_lists(joined[1].astype(np.int64)),
         }
 
-    values = _values_by_block(shards, "shard", _predictions(totals, corpus, model))
     pairs = shards.select("shard", "words", "contexts", "followers", "counts")
     ddl = (
-        "shard bigint, tables binary, word array<bigint>, joined_after array<bigint>,"
+        "shard bigint, tables binary, words array<bigint>, joined_after array<bigint>,"
         " joined_for array<bigint>"
     )
-    return map_blocks(values.hint("merge").join(pairs, "shard"), reseat_shard, ddl)
-
-
-def _reseat_parent(
-    seating: DataFrame,
-    before: _Totals,
-    corpus: _Corpus,
-    model: PitmanYor,
-    seed: int,
-    scratch: Scratch,
-) -> _Totals:
-    """Sum the new tables by word, and reseat the customers that they send to the parent.
-
-    Each training token is a customer once and a context once, so a word's count less the
-    customers who joined a table gives its tables in either role.
-    """
-    pressure = (model.strength + model.discount * before.parent_tables) / (corpus.n_words + 1)
-
-    def reseat_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-        chance = uniforms(batch["word"].to_numpy(), seed)
-        customers, pressures = batch["customers"].to_numpy(), np.full(len(batch), pressure)
-        tables = draw_tables(customers, pressures, model.discount, chance)
-        yield dict(zip(batch.column_names, batch.columns), tables=tables)
-
-    joined = seating.select(F.inline(F.arrays_zip("word", "joined_after", "joined_for")))
-    counts = corpus.vocabulary.where("count > 1").select("word", "count", "count")
-    changes = counts.toDF("word", "context_tables", "customers").union(
-        joined.select("word", -F.col("joined_after"), -F.col("joined_for"))
-    )
-    summed = changes.groupBy("word").agg(*[F.sum(name).alias(name) for name in changes.columns[1:]])
-    ddl = "word bigint, context_tables bigint, customers bigint, tables bigint"
-    words = scratch.store(map_batches(summed, reseat_words, ddl))
-    n_recurring, customers, tables = words.agg(
-        F.count("*"), F.sum("customers"), F.sum("tables")
-    ).first()
-    n_single = corpus.n_words - n_recurring
-    return _Totals(words, n_single + (customers or 0), n_single + (tables or 0))
-
-
-def _word_probabilities(corpus: _Corpus, samples: list[_Totals], model: PitmanYor) -> DataFrame:
-    """Each training word's ``count``, and its ``_predictions`` averaged over the samples."""
-    drawn = union_all(_predictions(sample, corpus, model) for sample in samples)
-    means = drawn.groupBy("word").agg(*[F.avg(name).alias(name) for name in ("opening", "parent")])
-    single = fmean(
-        (1 - model.discount) / (model.strength + sample.parent_customers)
-        + _base_share(sample, corpus, model)
-        for sample in samples
-    )
-    defaults = {"opening": model.strength + model.discount, "parent": single}
-    return corpus.vocabulary.join(means, "word", "left").fillna(defaults)
+    return map_groups(pairs, look_up(shards, "shard", [totals], model), "shard", reseat_shard, ddl)
 
 
 def _pair_weights(shards: DataFrame, seatings: list[DataFrame], model: PitmanYor) -> DataFrame:
@@ -257,7 +136,7 @@ def _pair_weights(shards: DataFrame, seatings: list[DataFrame], model: PitmanYor
     def answer_chunks(
         shard: int, chunks: pa.Array, bounds: pa.Array, slots: bytes, counts: bytes, drawn: pa.Array
     ) -> Iterator[Columns]:
-        tables = sum(unpack(cell.as_py()).astype(np.int64) for cell in drawn or ()) / model.samples
+        tables = sum(unpack(cell.as_py()).astype(np.int64) for cell in drawn) / model.samples
         weights = np.append([0, 1 - model.discount], unpack(counts) - model.discount * tables)
         yield {
             "chunk": chunks,
@@ -268,16 +147,11 @@ def _pair_weights(shards: DataFrame, seatings: list[DataFrame], model: PitmanYor
     drawn = union_all(seatings).groupBy("shard").agg(F.collect_list("tables").alias("drawn"))
     asked = shards.select("shard", "chunks", "bounds", "slots", "counts").hint("merge")
     ddl = "chunk bigint, shard bigint, weights binary"
-    return map_blocks(asked.join(drawn, "shard", "left"), answer_chunks, ddl)
+    return map_blocks(asked.join(drawn, "shard"), answer_chunks, ddl)
 
 
 def _score_chunks(
-    blocks: DataFrame,
-    by_pair: DataFrame,
-    n_shards: int,
-    corpus: _Corpus,
-    unseen: float,
-    model: PitmanYor,
+    blocks: DataFrame, answers: DataFrame, n_shards: int, corpus: WordTotals, model: PitmanYor
 ) -> DataFrame:
     n_tokens, n_outcomes = corpus.n_tokens, corpus.n_words + 1
     ddl = (
@@ -285,22 +159,19 @@ def _score_chunks(
         " is_training boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
         " base_score double, score double"
     )
-    schema = arrow_schema(ddl)
 
-    def score_chunk(block: pa.Table, answers: pa.Table) -> pa.Table:
-        doc_ids, is_training, sizes, words, values = (
-            block[name][0].values for name in ("doc_ids", "is_training", "sizes", "words", "values")
-        )
-        count, opening, parent = (
-            field.fill_null(default).to_numpy()
-            for field, default in zip(values.flatten(), (0, model.strength, unseen))
+    def score_chunk(block: pa.Table, received: pa.Table) -> Columns:
+        doc_ids, is_training, sizes, words = (
+            block[name][0].values for name in ("doc_ids", "is_training", "sizes", "words")
         )
         tokens, bounds = unpack(block["tokens"][0].as_py()), bounds_of(sizes.to_numpy())
-        weights, _ = from_cells(answers.sort_by("shard")["weights"], np.float32)
+        count, opening, parent = open_answers(received.filter(received["shard"].is_null()))
+        by_pair = received.filter(received["shard"].is_valid()).sort_by("shard")
+        weights, _ = from_cells(by_pair["weights"], np.float32)
         seated = weights[ChunkPairs.of(words.to_numpy(), tokens, n_shards).of_token]
         contexts = np.roll(tokens, 1)
         chance = (seated + opening[contexts] * parent[tokens]) / (model.strength + count[contexts])
-        scores = {
+        return {
             "doc_id": doc_ids,
             "is_training": is_training,
             "n_tokens": sizes,
@@ -309,6 +180,5 @@ def _score_chunks(
             "base_score": run_sums(np.log10((count + 1) / (n_tokens + n_outcomes))[tokens], bounds),
             "score": run_sums(np.log10(chance), bounds),
         }
-        return pa.table(scores, schema)
 
-    return blocks.groupBy("chunk").cogroup(by_pair.groupBy("chunk")).applyInArrow(score_chunk, ddl)
+    return map_groups(blocks, answers, "chunk", score_chunk, ddl)

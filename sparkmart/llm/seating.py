@@ -8,6 +8,7 @@ Predictions depend on a seating only through ``t``, so nothing else is kept.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
@@ -17,6 +18,21 @@ from sparkmart.llm.arrays import bounds_of, mixed_hash
 _MAX_EXACT = 128
 
 
+@dataclass(frozen=True)
+class PitmanYor:
+    """The prior of every restaurant, and how many sweeps are discarded and averaged."""
+
+    discount: float = 0.85
+    strength: float = 10.0
+    burn_in: int = 2
+    samples: int = 3
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not (0 < self.discount < 1 and self.strength > 0 and self.samples > 0):
+            raise ValueError("need 0 < discount < 1, strength > 0 and samples > 0")
+
+
 def uniforms(keys: np.ndarray, seed: int) -> np.ndarray:
     """A random number in (0, 1) per key. A task that is run again draws the same ones."""
     return ((mixed_hash(keys, seed=seed) >> 12) + 0.5) / 2.0**52
@@ -41,7 +57,7 @@ def draw_tables(
         below = np.exp(log_weights - log_weights.max(axis=0)).cumsum(axis=0)
         tables[dishes] = 1 + (below < uniform[dishes] * below[-1]).sum(axis=0)
     many = customers > _MAX_EXACT
-    tables[many] = _draw_many(customers[many].astype(float), pressure[many], discount, uniform[many])
+    tables[many] = _draw_many(customers[many], pressure[many], discount, uniform[many])
     return tables
 
 

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart.llm.language_model import PitmanYor, score_documents
-from sparkmart.llm.seating import draw_tables, uniforms
+from sparkmart.llm.language_model import score_documents
+from sparkmart.llm.seating import PitmanYor, draw_tables, uniforms
 from tests.llm.corpus import DOCS, ODD_ROWS, lowered_words, prose
 from tests.support import rows_of
 
