@@ -84,7 +84,8 @@ def version_contacts(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     )
 
     def apply(batch: DataFrame) -> None:
-        fit_in_edits(table, batch, ["contact_id"], *EDIT_ORDER)
+        with cached(batch):
+            fit_in_edits(table, batch, ["contact_id"], *EDIT_ORDER)
 
     return feed.for_each_batch(contacts, apply, table.relation)
 
@@ -118,7 +119,7 @@ def route_ticket_edits(feed: Feed, warehouse: Warehouse, lookback: timedelta) ->
     edit = timely.spec.key
     is_late = micros_between("updated_at", "loaded_at") > micros(lookback)
 
-    def apply(batch: DataFrame) -> None:
+    def first_deliveries(batch: DataFrame) -> DataFrame:
         named = BatchKeys.of(timely, batch)
         oldest = batch.agg(F.unix_micros(F.min("updated_at"))).first()[0]
         could_repeat = F.col("updated_at") >= F.timestamp_micros(F.lit(oldest))
@@ -127,8 +128,10 @@ def route_ticket_edits(feed: Feed, warehouse: Warehouse, lookback: timedelta) ->
         known = [rows.withColumn("_is_new", F.lit(False)) for rows in recent]
         deliveries = union_all([batch.withColumn("_is_new", F.lit(True)), *known])
         first = earliest_per_key(deliveries, edit, ["_is_new", *LOAD_ORDER])
-        unseen = first.where("_is_new").drop("_is_new")
-        with cached(unseen):
+        return first.where("_is_new").drop("_is_new")
+
+    def apply(batch: DataFrame) -> None:
+        with cached(batch), cached(first_deliveries(batch)) as unseen:
             for table, belongs in ((timely, ~is_late), (late, is_late)):
                 append(table, unseen.where(belongs))
                 table.compact(_MAX_APPENDS)
