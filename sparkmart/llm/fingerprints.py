@@ -55,9 +55,14 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     Only hashes up to the last of a full ``whole`` can be looked up in it. The result is null when
     the part has none of those, which happens when it is many times smaller.
     """
-    comparable = F.filter(part, lambda value: (F.size(whole) < k) | (value <= F.get(whole, k - 1)))
-    is_known = (F.size(part) == 0) | (F.size(comparable) > 0)
-    return F.when(is_known & whole.isNotNull(), _share(F.array_intersect(part, whole), comparable))
+
+    def share(both: Column) -> Column:
+        own, other = both[0], both[1]
+        comparable = F.filter(own, lambda h: (F.size(other) < k) | (h <= F.get(other, k - 1)))
+        is_known = other.isNotNull() & ((F.size(own) == 0) | (F.size(comparable) > 0))
+        return F.when(is_known, _share(F.array_intersect(own, other), comparable))
+
+    return with_value(F.array(part, whole), share)
 
 
 def distinct_shingles(hashes: Column, k: int = SKETCH_SIZE) -> Column:
