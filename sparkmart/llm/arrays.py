@@ -62,15 +62,34 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[differs_from_previous(values)]
 
 
+def sorted_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of non-negative values in ascending order, and those values as 64-bit numbers."""
+    index_bits = len(values).bit_length()
+    if _bits(values) + index_bits > 64:
+        order = np.argsort(values)
+        return order, values[order].astype(np.uint64, copy=False)
+    # Sorting values that carry their own index is several times faster than an indirect sort.
+    tagged = values.astype(np.uint64)
+    tagged <<= index_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    return (tagged & (1 << index_bits) - 1).view(np.int64), tagged >> index_bits
+
+
 def dense_ranks(*columns: np.ndarray) -> np.ndarray:
     """Ranks from 0 of the rows of non-negative columns in lexicographic order; ties share one."""
-    key = np.zeros(len(columns[0]), np.uint64)
+    key, key_bits = np.zeros(len(columns[0]), np.uint64), 0
     for column in columns:
-        if _bits(key) + _bits(column) > 64:
-            key = _ranks(key).astype(np.uint64)
-        if _bits(key) + _bits(column) > 64:
+        bits = _bits(column)
+        if key_bits + bits > 64:
+            key = _ranks(key).view(np.uint64)
+            key_bits = _bits(key)
+        if key_bits + bits > 64:
             column = _ranks(column)
-        key = key << _bits(column) | column.astype(np.uint64, copy=False)
+            bits = _bits(column)
+        key <<= bits
+        key |= column.astype(np.uint64, copy=False)
+        key_bits += bits
     return _ranks(key)
 
 
@@ -85,15 +104,9 @@ def sliding(combine: Callable[..., np.ndarray], values: np.ndarray, width: int)
 
 
 def _ranks(values: np.ndarray) -> np.ndarray:
-    index_bits = len(values).bit_length()
-    if _bits(values) + index_bits > 64:
-        return np.unique(values, return_inverse=True)[1]
-    # Sorting values that carry their own index is several times faster than an indirect sort.
-    tagged = values.astype(np.uint64) << index_bits | np.arange(len(values), dtype=np.uint64)
-    tagged.sort()
-    ranks = np.empty(len(values), np.int64)
-    order = (tagged & (1 << index_bits) - 1).view(np.int64)
-    ranks[order] = np.cumsum(differs_from_previous(tagged >> index_bits)) - 1
+    order, in_order = sorted_order(values)
+    ranks = np.zeros(len(values), np.int64)
+    ranks[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1])
     return ranks
 
 

@@ -20,17 +20,18 @@ _DIRECT_DEPTH = 7
 
 
 def rank_suffixes(
-    strings: Strings, depth: int, sorter: SampleSort, ties_only: bool = False
+    strings: Strings, depth: int, sorter: SampleSort, mark_ties: bool = False
 ) -> Strings:
     """For each position, the rank from 1 of its suffix by the first ``depth`` symbols.
 
     This is the inverse suffix array of all blocks together. A suffix shorter than ``depth`` gets
-    0, and with ``ties_only`` so does one whose prefix neither neighbour in the array shares.
+    0. With ``mark_ties``, adjacent prefixes of the array are compared: a suffix gets 1 if a
+    neighbour has the same prefix, and otherwise 0.
     """
     if depth <= _DIRECT_DEPTH:
         prefixes = partial(_shifted, shifts=range(depth))
         records = Records(prefixes, [strings.largest] * depth, dense_ranks)
-        return sorter.rank(strings.blocks, records, ties_only)
+        return sorter.rank(strings.blocks, records, mark_ties)
 
     triples = Records(_sampled_triples, [strings.largest] * 3, dense_ranks)
     names = sorter.rank(strings.blocks, triples)
@@ -44,7 +45,7 @@ def rank_suffixes(
     largest = [3, sample.largest, sample.largest, *[strings.largest] * (2 + len(tail))]
     suffixes = Records(partial(_suffix_records, tail=tail), largest, _merged_ranks)
     both = strings.blocks.join(sample.blocks.toDF("block", "ranks").hint("merge"), "block")
-    ranks = sorter.rank(both, suffixes, ties_only)
+    ranks = sorter.rank(both, suffixes, mark_ties)
     sorter.scratch.drop(sample.blocks)
     return ranks
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkmart.llm.arrays import bounds_of, differs_from_previous, mixed_hash
+from sparkmart.llm.arrays import bounds_of, differs_from_previous, mixed_hash, sorted_order
 from sparkmart.llm.batches import (
     Columns,
     arrow_schema,
@@ -30,7 +30,7 @@ Fields = Sequence[np.ndarray]
 
 _SAMPLES_PER_BUCKET = 64
 _MAX_SAMPLES = 2_000_000
-_REPLY = "block bigint, bucket bigint, n_ranks bigint, slots binary, ranks binary"
+_REPLY = "block bigint, bucket bigint, places binary, n_ranks bigint, ranks binary"
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,9 @@ class Records:
         """The column name and the narrowest type of each field."""
         return {f"field_{n}": np.min_scalar_type(top) for n, top in enumerate(self.largest)}
 
-    def present(self, cells: Sequence[bytes]) -> tuple[np.ndarray, Fields]:
-        """Which records of a block are not void, and their fields."""
-        fields = self.of_block(*map(unpack, cells))
+    def at(self, fields: Fields, places: np.ndarray | slice) -> tuple[np.ndarray, Fields]:
+        """Which of the records at some places of a block are not void, and their fields."""
+        fields = [field[places] for field in fields]
         is_present = np.logical_and.reduce([field != 0 for field in fields])
         kinds = self.types.values()
         return is_present, [f[is_present].astype(t, copy=False) for f, t in zip(fields, kinds)]
@@ -77,29 +77,29 @@ class SampleSort:
     n_records: int
     bucket_size: int
 
-    def rank(self, blocks: DataFrame, records: Records, ties_only: bool = False) -> Strings:
+    def rank(self, blocks: DataFrame, records: Records, mark_ties: bool = False) -> Strings:
         """Each block as the string of its records' ranks, from 1; a void record gives 0.
 
-        ``blocks`` has the column ``block``, followed by packed arrays. With ``ties_only``, a
-        record that equals neither of its neighbours in the sorted order gives 0 too.
+        ``blocks`` has the column ``block``, followed by packed arrays. With ``mark_ties``, a
+        record gives 1 if it equals a neighbour in the sorted order, and otherwise 0.
         """
         requests = _send_to_buckets(blocks, records, self._splitters(blocks, records))
-        replies = self.scratch.store(_rank_buckets(requests, records, ties_only))
-        sizes = dict(replies.select("bucket", "n_ranks").distinct().collect())
+        replies = self.scratch.store(_rank_buckets(requests, records, mark_ties))
+        sizes = dict(replies.where("bucket >= 0").select("bucket", "n_ranks").distinct().collect())
         offsets = bounds_of([sizes.get(bucket, 0) for bucket in range(max(sizes, default=0) + 1)])
-        ranked = self.scratch.store(_return_to_blocks(blocks, records, replies, offsets))
+        ranked = self.scratch.store(_return_to_blocks(replies, offsets))
         self.scratch.drop(replies)
-        return Strings(ranked, int(offsets[-1]))
+        return Strings(ranked, max(int(offsets[-1]), 1))
 
     def _splitters(self, blocks: DataFrame, records: Records) -> Fields:
         """Evenly spaced records of a sample of at most about ``_MAX_SAMPLES``."""
         stride = max(self.bucket_size // _SAMPLES_PER_BUCKET, self.n_records // _MAX_SAMPLES, 1)
 
         def draw_sample(block: int, *cells: bytes) -> Iterator[Columns]:
-            _, fields = records.present(cells)
+            fields = records.of_block(*map(unpack, cells))
             random, size = np.random.default_rng(block), len(fields[0])
-            drawn = random.integers(max(size, 1), size=random.binomial(size, 1 / stride))
-            yield {name: field[drawn] for name, field in zip(records.types, fields)}
+            drawn = random.integers(size, size=random.binomial(size, 1 / stride))
+            yield dict(zip(records.types, records.at(fields, drawn)[1]))
 
         ddl = ", ".join(f"{name} bigint" for name in records.types)
         table = map_blocks(blocks, draw_sample, ddl).toArrow()
@@ -111,9 +111,7 @@ class SampleSort:
 def _slots(fields: Fields) -> tuple[np.ndarray, np.ndarray]:
     """A slot for each record that only equal records share, and one record of each slot."""
     size = len(fields[0])
-    index_bits = size.bit_length()
-    tagged = mixed_hash(*fields) >> index_bits << index_bits | np.arange(size, dtype=np.uint64)
-    order = (np.sort(tagged) & (1 << index_bits) - 1).view(np.int64)
+    order, _ = sorted_order(mixed_hash(*fields) >> size.bit_length())
     opens_slot = differs_from_previous(*[field[order] for field in fields])
     slots = np.empty(size, np.int64)
     slots[order] = np.cumsum(opens_slot) - 1
@@ -121,61 +119,63 @@ def _slots(fields: Fields) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _send_to_buckets(blocks: DataFrame, records: Records, splitters: Fields) -> DataFrame:
+    """Each block's parcels of records, and one to itself, at a negative address.
+
+    That one has the ``places``, from 1, at which the record of each position was sent.
+    """
     n_splitters = len(splitters[0])
 
     def send_records(block: int, *cells: bytes) -> Iterator[Columns]:
-        _, fields = records.present(cells)
+        is_present, fields = records.at(records.of_block(*map(unpack, cells)), slice(None))
         slots, firsts = _slots(fields)
         fields = [field[firsts] for field in fields]
         ranks = records.ranks(*map(np.concatenate, zip(splitters, fields)))
-        order = np.argsort(ranks[n_splitters:])
+        order, in_order = sorted_order(ranks[n_splitters:])
         sent = parcels(
-            np.searchsorted(ranks[:n_splitters], ranks[n_splitters:][order]),
-            slots=order.astype(np.uint32),
+            np.searchsorted(ranks[:n_splitters], in_order.view(np.int64)),
             is_repeated=(np.bincount(slots) > 1)[order],
             **{name: field[order] for name, field in zip(records.types, fields)},
         )
-        yield {**sent, "block": np.full(len(sent["address"]), block)}
+        n_parcels = len(sent["address"])
+        yield sent | {"block": np.full(n_parcels, block), "places": pa.nulls(n_parcels)}
+
+        place_of_slot = np.empty(len(order), np.uint32)
+        place_of_slot[order] = np.arange(1, len(order) + 1)
+        places = np.zeros(len(is_present), np.uint32)
+        places[is_present] = place_of_slot[slots]
+        to_itself = {"address": [-1 - block], "block": [block], "places": [pack(places)]}
+        yield dict.fromkeys(sent, [None]) | to_itself
 
-    cells = ", ".join(f"{name} binary" for name in ["slots", "is_repeated", *records.types])
+    cells = ", ".join(f"{name} binary" for name in ["places", "is_repeated", *records.types])
     return map_blocks(blocks, send_records, f"address bigint, block bigint, {cells}")
 
 
-def _rank_buckets(requests: DataFrame, records: Records, ties_only: bool) -> DataFrame:
+def _rank_buckets(requests: DataFrame, records: Records, mark_ties: bool) -> DataFrame:
     schema = arrow_schema(_REPLY)
 
     def rank_bucket(bucket: pa.Table) -> pa.Table:
+        reply = {"block": bucket["block"], "bucket": bucket["address"], "places": bucket["places"]}
+        if bucket["address"][0].as_py() < 0:
+            return pa.table(reply | {"n_ranks": [None], "ranks": [None]}, schema)
         fields = [from_cells(bucket[name], kind)[0] for name, kind in records.types.items()]
         is_repeated, bounds = from_cells(bucket["is_repeated"], bool)
         ranks = records.ranks(*fields) + 1
-        n_ranks = ranks.max()
-        if ties_only:
-            ranks *= is_repeated | (np.bincount(ranks) > 1)[ranks]
-        reply = {
-            "block": bucket["block"],
-            "bucket": bucket["address"],
-            "n_ranks": np.full(len(bucket), n_ranks),
-            "slots": bucket["slots"],
-            "ranks": as_cells(ranks.astype(np.uint32), bounds),
-        }
-        return pa.table(reply, schema)
+        n_ranks = np.full(len(bucket), 0 if mark_ties else ranks.max())
+        if mark_ties:
+            ranks = is_repeated | (np.bincount(ranks) > 1)[ranks]
+        cells = as_cells(ranks.astype(np.uint32), bounds)
+        return pa.table(reply | {"n_ranks": n_ranks, "ranks": cells}, schema)
 
     return requests.groupBy("address").applyInArrow(rank_bucket, _REPLY)
 
 
-def _return_to_blocks(
-    blocks: DataFrame, records: Records, replies: DataFrame, offsets: np.ndarray
-) -> DataFrame:
-    def place_ranks(block: pa.Table, received: pa.Table) -> pa.Table:
-        is_present, fields = records.present([cell[0].as_py() for cell in block.columns[1:]])
-        slots, firsts = _slots(fields)
-        local, bounds = from_cells(received["ranks"], np.uint32)
-        before = np.repeat(offsets[received["bucket"].to_numpy()], np.diff(bounds))
-        by_slot = np.zeros(len(firsts), np.int64)
-        by_slot[from_cells(received["slots"], np.uint32)[0]] = np.where(local, before + local, 0)
-        symbols = np.zeros(len(is_present), np.int64)
-        symbols[is_present] = by_slot[slots]
-        return pa.table({"block": block["block"], "symbols": [pack(symbols)]})
-
-    both = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    return both.applyInArrow(place_ranks, "block bigint, symbols binary")
+def _return_to_blocks(replies: DataFrame, offsets: np.ndarray) -> DataFrame:
+    def place_ranks(received: pa.Table) -> pa.Table:
+        received = received.sort_by("bucket")
+        local, bounds = from_cells(received["ranks"][1:], np.uint32)
+        before = np.repeat(offsets[received["bucket"][1:].to_numpy()], np.diff(bounds))
+        ranks = np.append(0, before + local).astype(np.min_scalar_type(offsets[-1]))
+        symbols = ranks[unpack(received["places"][0].as_py())]
+        return pa.table({"block": received["block"][:1], "symbols": [pack(symbols)]})
+
+    return replies.groupBy("block").applyInArrow(place_ranks, "block bigint, symbols binary")

@@ -32,6 +32,7 @@ from sparkmart.llm.batches import (
     unpack,
 )
 from sparkmart.llm.difference_cover import rank_suffixes
+from sparkmart.llm.joins import join_aggregate
 from sparkmart.llm.sample_sort import SampleSort, Strings
 from sparkmart.llm.scratch import Scratch
 
@@ -67,7 +68,8 @@ def remove_repeated_substrings(
     numbers = scratch.store(distinct.drop("anchors"))
     suspects = scratch.store(_runs_with_shared_anchor(distinct).join(numbers, "text_number"))
     scratch.drop(distinct)
-    passages = scratch.store(_passages(suspects.join(texts, "digest"), min_bytes, block_bytes))
+    with_text = suspects.join(texts.dropDuplicates(["digest"]), "digest")
+    passages = scratch.store(_passages(with_text, min_bytes, block_bytes))
     scratch.drop(suspects)
 
     repeats = _repeated_spans(passages, min_bytes, block_bytes, scratch)
@@ -164,7 +166,7 @@ def _runs_with_shared_anchor(distinct: DataFrame) -> DataFrame:
     places = F.sum(F.col("recurs").cast("int") + 1)
     shared = runs.groupBy("anchor").agg(places.alias("places")).where("places > 1")
     run = F.struct("first", "windows", "anchor", "place")
-    suspects = runs.join(shared, "anchor", "left_semi")
+    suspects = join_aggregate(runs, shared, "anchor", "left_semi")
     return suspects.groupBy("text_number").agg(F.sort_array(F.collect_list(run)).alias("runs"))
 
 
@@ -189,9 +191,8 @@ def _passages(suspects: DataFrame, min_bytes: int, block_bytes: int) -> DataFram
             "content": [data[begin:end].tobytes() for begin, end in zip(begins, ends)],
         }
 
-    once = suspects.dropDuplicates(["digest"]).select("text_number", "runs", "content")
     ddl = "anchor bigint, text_number bigint, start int, place int, content binary"
-    return map_batches(once, cut_passages, ddl)
+    return map_batches(suspects.select("text_number", "runs", "content"), cut_passages, ddl)
 
 
 def _blocks(passages: DataFrame, n_bytes: int, block_bytes: int) -> DataFrame:
@@ -253,7 +254,7 @@ def _repeated_spans(
     scratch.drop(passages)
     sorter = SampleSort(scratch, n_bytes, bucket_size=block_bytes // 2)
     strings = Strings(blocks.select("block", "symbols"), largest=256)
-    tied = rank_suffixes(strings, min_bytes, sorter, ties_only=True).blocks
+    tied = rank_suffixes(strings, min_bytes, sorter, mark_ties=True).blocks
     located = tied.hint("merge").join(blocks.drop("symbols"), "block").drop("block")
     spans = scratch.store(map_blocks(located, read_spans, "text_number bigint, start int, end int"))
     scratch.drop(blocks, tied)
