@@ -2,6 +2,9 @@
 
 Blocks send their distinct records to buckets between splitters, each bucket is sorted in one
 task, and the ranks travel back. However often a record occurs, it leaves each block once.
+
+Every task gets all splitters, so their number is bounded. Where that makes the buckets too large
+for a task, each is cut into parts by splitters of its own, which no other bucket sees.
 """
 
 from __future__ import annotations
@@ -11,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparkmart.llm.arrays import bounds_of, differs_from_previous, mixed_hash, sorted_order
+from sparkmart.llm.arrays import bounds_of, differs_from_previous, mixed_hash, owners, sorted_order
 from sparkmart.llm.batches import (
     Columns,
     arrow_schema,
     as_cells,
     from_cells,
+    map_batches,
     map_blocks,
+    map_groups,
     pack,
     parcels,
     unpack,
@@ -29,8 +35,7 @@ from sparkmart.llm.scratch import Scratch
 Fields = Sequence[np.ndarray]
 
 _SAMPLES_PER_BUCKET = 64
-_MAX_SAMPLES = 2_000_000
-_REPLY = "block bigint, bucket bigint, places binary, n_ranks bigint, ranks binary"
+_REPLY = "block bigint, bucket bigint, part bigint, places binary, n_ranks bigint, ranks binary"
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,24 @@ class Records:
         """The column name and the narrowest type of each field."""
         return {f"field_{n}": np.min_scalar_type(top) for n, top in enumerate(self.largest)}
 
+    @property
+    def ddl(self) -> str:
+        """The fields as columns, for tables with one record per row."""
+        return ", ".join(f"{name} bigint" for name in self.types)
+
+    def in_rows(self, table: pa.Table) -> Fields:
+        """The fields of a table with one record per row."""
+        return [table[name].to_numpy().astype(kind) for name, kind in self.types.items()]
+
+    def in_parcels(self, table: pa.Table | pa.RecordBatch) -> Fields:
+        """The fields of all records in some parcels."""
+        return [from_cells(table[name], kind)[0] for name, kind in self.types.items()]
+
+    def splitters(self, sample: pa.Table) -> pa.Table:
+        """Evenly spaced rows of a sample, in order."""
+        order = np.argsort(self.ranks(*self.in_rows(sample)))
+        return sample.take(order[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET])
+
     def at(self, fields: Fields, places: np.ndarray | slice) -> tuple[np.ndarray, Fields]:
         """Which of the records at some places of a block are not void, and their fields."""
         fields = [field[places] for field in fields]
@@ -71,11 +94,12 @@ class Records:
 
 @dataclass(frozen=True)
 class SampleSort:
-    """Sorts up to ``n_records`` records in buckets of about ``bucket_size``."""
+    """Sorts up to ``n_records`` records, about ``bucket_size`` of them in one task."""
 
     scratch: Scratch
     n_records: int
     bucket_size: int
+    max_buckets: int = 30_000
 
     def rank(self, blocks: DataFrame, records: Records, mark_ties: bool = False) -> Strings:
         """Each block as the string of its records' ranks, from 1; a void record gives 0.
@@ -83,29 +107,34 @@ class SampleSort:
         ``blocks`` has the column ``block``, followed by packed arrays. With ``mark_ties``, a
         record gives 1 if it equals a neighbour in the sorted order, and otherwise 0.
         """
-        requests = _send_to_buckets(blocks, records, self._splitters(blocks, records))
-        replies = self.scratch.store(_rank_buckets(requests, records, mark_ties))
+        n_parts = self.n_records // (self.bucket_size * self.max_buckets) + 1
+        stride = max(self.bucket_size // _SAMPLES_PER_BUCKET, 1)
+        requests = _send_to_buckets(blocks, records, _splitters(blocks, records, stride * n_parts))
+        stored = []
+        if n_parts > 1:
+            stored.append(self.scratch.store(requests))
+            requests = _cut_into_parts(stored[0], records, stride, n_parts)
+        stored.append(self.scratch.store(_rank_buckets(requests, records, mark_ties)))
+        replies = stored[-1]
+        replies = _joined_parts(replies) if n_parts > 1 else replies.withColumn("base", F.lit(0))
         sizes = dict(replies.where("bucket >= 0").select("bucket", "n_ranks").distinct().collect())
         offsets = bounds_of([sizes.get(bucket, 0) for bucket in range(max(sizes, default=0) + 1)])
         ranked = self.scratch.store(_return_to_blocks(replies, offsets))
-        self.scratch.drop(replies)
+        self.scratch.drop(*stored)
         return Strings(ranked, max(int(offsets[-1]), 1))
 
-    def _splitters(self, blocks: DataFrame, records: Records) -> Fields:
-        """Evenly spaced records of a sample of at most about ``_MAX_SAMPLES``."""
-        stride = max(self.bucket_size // _SAMPLES_PER_BUCKET, self.n_records // _MAX_SAMPLES, 1)
 
-        def draw_sample(block: int, *cells: bytes) -> Iterator[Columns]:
-            fields = records.of_block(*map(unpack, cells))
-            random, size = np.random.default_rng(block), len(fields[0])
-            drawn = random.integers(size, size=random.binomial(size, 1 / stride))
-            yield dict(zip(records.types, records.at(fields, drawn)[1]))
+def _splitters(blocks: DataFrame, records: Records, stride: int) -> Fields:
+    """The bounds of the buckets, from one record in ``stride``."""
+
+    def draw_sample(block: int, *cells: bytes) -> Iterator[Columns]:
+        fields = records.of_block(*map(unpack, cells))
+        random, size = np.random.default_rng(block), len(fields[0])
+        drawn = random.integers(size, size=random.binomial(size, 1 / stride))
+        yield dict(zip(records.types, records.at(fields, drawn)[1]))
 
-        ddl = ", ".join(f"{name} bigint" for name in records.types)
-        table = map_blocks(blocks, draw_sample, ddl).toArrow()
-        sample = [table[name].to_numpy().astype(kind) for name, kind in records.types.items()]
-        chosen = np.argsort(records.ranks(*sample))[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]
-        return [field[chosen] for field in sample]
+    sample = map_blocks(blocks, draw_sample, records.ddl).toArrow()
+    return records.in_rows(records.splitters(sample))
 
 
 def _slots(fields: Fields) -> tuple[np.ndarray, np.ndarray]:
@@ -147,33 +176,78 @@ def _send_to_buckets(blocks: DataFrame, records: Records, splitters: Fields) ->
         yield dict.fromkeys(sent, [None]) | to_itself
 
     cells = ", ".join(f"{name} binary" for name in ["places", "is_repeated", *records.types])
-    return map_blocks(blocks, send_records, f"address bigint, block bigint, {cells}")
+    requests = map_blocks(blocks, send_records, f"address bigint, block bigint, {cells}")
+    return requests.withColumn("part", F.lit(0).cast("bigint"))
+
+
+def _cut_into_parts(requests: DataFrame, records: Records, stride: int, n_parts: int) -> DataFrame:
+    """Cut each parcel, whose records are in order, at the bounds between its bucket's parts."""
+
+    def draw_sample(batch: pa.RecordBatch) -> Iterator[Columns]:
+        _, bounds = from_cells(batch["is_repeated"], bool)
+        fields, parcel = records.in_parcels(batch), owners(bounds)
+        drawn = mixed_hash(batch["block"].to_numpy()[parcel], *fields) % stride == 0
+        sample = {name: field[drawn] for name, field in zip(records.types, fields)}
+        yield sample | {"address": batch["address"].take(parcel[drawn])}
+
+    def cut_parcels(received: pa.Table, splitters: pa.Table) -> Columns:
+        is_repeated, bounds = from_cells(received["is_repeated"], bool)
+        fields, parcel = records.in_parcels(received), owners(bounds)
+        ranks = records.ranks(*map(np.concatenate, zip(records.in_rows(splitters), fields)))
+        part = np.searchsorted(np.sort(ranks[: len(splitters)]), ranks[len(splitters) :])
+        starts = np.flatnonzero(differs_from_previous(parcel, part))
+        contents = zip(["is_repeated", *records.types], [is_repeated, *fields])
+        return {
+            **{n: received[n].take(parcel[starts]) for n in ("address", "block", "places")},
+            **{name: as_cells(values, np.append(starts, len(part))) for name, values in contents},
+            "part": part[starts],
+        }
+
+    sent, ddl = requests.where("address >= 0"), f"address bigint, {records.ddl}"
+    samples = map_batches(sent, draw_sample, ddl).groupBy("address")
+    chosen = samples.applyInArrow(lambda sample: records.splitters(sample), ddl)
+    first_task = F.col("address") * n_parts
+    dealt = sent.withColumn("task", first_task + F.pmod(F.xxhash64("block"), F.lit(n_parts)))
+    copied = chosen.withColumn("task", F.explode(F.sequence(first_task, first_task + n_parts - 1)))
+    cut = map_groups(dealt, copied, "task", cut_parcels, requests.schema.toNullable().toDDL())
+    return cut.unionByName(requests.where("address < 0"))
+
+
+def _joined_parts(replies: DataFrame) -> DataFrame:
+    """The replies with the ``n_ranks`` of their whole bucket, and as ``base`` those before them."""
+    bucket, size = Window.partitionBy("bucket"), F.col("n_ranks")
+    sums = {
+        "base": F.sum(size).over(bucket.orderBy("part")) - size,
+        "n_ranks": F.sum(size).over(bucket),
+    }
+    parts = replies.select("bucket", "part", size).distinct().withColumns(sums)
+    return replies.drop("n_ranks").join(parts, ["bucket", "part"])
 
 
 def _rank_buckets(requests: DataFrame, records: Records, mark_ties: bool) -> DataFrame:
     schema = arrow_schema(_REPLY)
 
     def rank_bucket(bucket: pa.Table) -> pa.Table:
-        reply = {"block": bucket["block"], "bucket": bucket["address"], "places": bucket["places"]}
+        reply = {"bucket": bucket["address"], **{n: bucket[n] for n in ("block", "part", "places")}}
         if bucket["address"][0].as_py() < 0:
             return pa.table(reply | {"n_ranks": [None], "ranks": [None]}, schema)
-        fields = [from_cells(bucket[name], kind)[0] for name, kind in records.types.items()]
         is_repeated, bounds = from_cells(bucket["is_repeated"], bool)
-        ranks = records.ranks(*fields) + 1
+        ranks = records.ranks(*records.in_parcels(bucket)) + 1
         n_ranks = np.full(len(bucket), 0 if mark_ties else ranks.max())
         if mark_ties:
             ranks = is_repeated | (np.bincount(ranks) > 1)[ranks]
         cells = as_cells(ranks.astype(np.uint32), bounds)
         return pa.table(reply | {"n_ranks": n_ranks, "ranks": cells}, schema)
 
-    return requests.groupBy("address").applyInArrow(rank_bucket, _REPLY)
+    return requests.groupBy("address", "part").applyInArrow(rank_bucket, _REPLY)
 
 
 def _return_to_blocks(replies: DataFrame, offsets: np.ndarray) -> DataFrame:
     def place_ranks(received: pa.Table) -> pa.Table:
-        received = received.sort_by("bucket")
+        received = received.sort_by([("bucket", "ascending"), ("part", "ascending")])
         local, bounds = from_cells(received["ranks"][1:], np.uint32)
-        before = np.repeat(offsets[received["bucket"][1:].to_numpy()], np.diff(bounds))
+        buckets, bases = (received[name][1:].to_numpy() for name in ("bucket", "base"))
+        before = np.repeat(offsets[buckets] + bases, np.diff(bounds))
         ranks = np.append(0, before + local).astype(np.min_scalar_type(offsets[-1]))
         symbols = ranks[unpack(received["places"][0].as_py())]
         return pa.table({"block": received["block"][:1], "symbols": [pack(symbols)]})

@@ -26,15 +26,15 @@ def assert_equals_brute_force(result, rows, size):
         assert row.kept_text == "".join(part.decode(errors="ignore") for part in parts)
 
 
-@pytest.mark.parametrize("depth", [9, 28])
-def test_suffix_ranks_follow_the_sorted_prefixes_across_blocks_and_buckets(spark, frame, depth):
+@pytest.mark.parametrize(("depth", "max_buckets"), [(9, 1000), (28, 1000), (10, 3)])
+def test_suffix_ranks_follow_the_sorted_prefixes_across_blocks(spark, frame, depth, max_buckets):
     rng = random.Random(depth)
     motif = rng.choices([1, 2, 300], k=50)
     blocks = [rng.choices([1, 2], k=200 + n) + motif + [0] + motif[n:] for n in range(3)]
     blocks += [[1] * 90, [2, 1], [0]]
     cells = [(n, pack(np.array(block))) for n, block in enumerate(blocks)]
     strings = Strings(frame("block bigint, symbols binary", *cells), largest=300)
-    ranked = rank_suffixes(strings, depth, SampleSort(Scratch(spark), 1000, bucket_size=64))
+    ranked = rank_suffixes(strings, depth, SampleSort(Scratch(spark), 1000, 64, max_buckets))
 
     prefixes = [[tuple(block[n : n + depth]) for n in range(len(block))] for block in blocks]
     whole = sorted({p for row in prefixes for p in row if len(p) == depth and 0 not in p})
