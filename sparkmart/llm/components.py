@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.llm.joins import join_aggregate
 from sparkmart.llm.scratch import Scratch
 
 
@@ -25,13 +26,13 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least of it and its neighbours."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min(edges.root).alias("least"))
-    joined = edges.join(least, "root", "left")
+    joined = join_aggregate(edges, least, "root", "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
+    joined = join_aggregate(edges, edges.groupBy("node").agg(F.min("root").alias("least")), "node")
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()
 

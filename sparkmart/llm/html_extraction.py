@@ -25,8 +25,6 @@ from sparkmart.llm.urls import host_of
 from sparkmart.llm.words import readable, split_words
 from sparkmart.operators.frames import broadcast_if_small
 
-_ROW_BYTES = 256
-
 
 @dataclass(frozen=True)
 class TemplateRule:
@@ -46,15 +44,18 @@ class TemplateRule:
 
 
 def extract_main_text(
-    pages: DataFrame, rule: TemplateRule = TemplateRule(), group_bytes: int = 4 << 20
+    pages: DataFrame,
+    rule: TemplateRule = TemplateRule(),
+    group_pages: int = 400,
+    group_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row's ``html``, one block per line.
 
     Null or empty markup gives an empty text. Pages with equal text count as one, so repeated rows
     and copies keep their article. Pages without a host form one host. Other columns are ignored.
 
-    A host with more than ``group_bytes`` of markup is dealt at random into groups of about that
-    size, which each get their own suffix array. The rule's shares then apply within a group.
+    A host with more than ``group_pages`` or ``group_bytes`` is dealt at random into groups of about
+    that size, which each get their own suffix array. The rule's shares then apply within a group.
     """
 
     def extract_host(group: pa.Table) -> pa.Table:
@@ -63,7 +64,8 @@ def extract_main_text(
 
     rows = pages.select("page_id", F.col("url").cast("string"), readable("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
-    n_groups = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / group_bytes)
+    n_bytes = F.sum(F.octet_length("html"))
+    n_groups = F.ceil(F.greatest(F.count("*") / group_pages, n_bytes / group_bytes))
     large = rows.groupBy("host").agg(n_groups.alias("n_groups")).where("n_groups > 1")
     group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_groups", F.lit(1)))
     dealt = rows.join(broadcast_if_small(large), "host", "left").withColumn("group", group)

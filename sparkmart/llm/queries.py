@@ -21,6 +21,7 @@ from sparkmart.llm.simhash import near_duplicate_groups
 from sparkmart.llm.substring_dedup import remove_repeated_substrings
 from sparkmart.llm.token_pieces import token_pieces
 from sparkmart.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, train_url_model
+from sparkmart.operators.frames import broadcast_if_small
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -92,7 +93,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document. The labels of a third are held out from training."""
     docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), in_fold(1, 3)
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = train_quality_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    labels = broadcast_if_small(labels.where(~held_out), max_rows=2_000_000)
+    model = train_quality_model(docs.where(~held_out).join(labels, "doc_id"))
     return score_quality(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -117,7 +117,7 @@ class SampleSort:
         stored.append(self.scratch.store(_rank_buckets(requests, records, mark_ties)))
         replies = stored[-1]
         replies = _joined_parts(replies) if n_parts > 1 else replies.withColumn("base", F.lit(0))
-        sizes = dict(replies.where("bucket >= 0").select("bucket", "n_ranks").distinct().collect())
+        sizes = dict(replies.select("bucket", "n_ranks").distinct().collect())
         offsets = bounds_of([sizes.get(bucket, 0) for bucket in range(max(sizes, default=0) + 1)])
         ranked = self.scratch.store(_return_to_blocks(replies, offsets))
         self.scratch.drop(*stored)
@@ -148,7 +148,7 @@ def _slots(fields: Fields) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _send_to_buckets(blocks: DataFrame, records: Records, splitters: Fields) -> DataFrame:
-    """Each block's parcels of records, and one to itself, at a negative address.
+    """Each block's parcels of records, and one without records that any bucket sends back.
 
     That one has the ``places``, from 1, at which the record of each position was sent.
     """
@@ -172,8 +172,8 @@ def _send_to_buckets(blocks: DataFrame, records: Records, splitters: Fields) ->
         place_of_slot[order] = np.arange(1, len(order) + 1)
         places = np.zeros(len(is_present), np.uint32)
         places[is_present] = place_of_slot[slots]
-        to_itself = {"address": [-1 - block], "block": [block], "places": [pack(places)]}
-        yield dict.fromkeys(sent, [None]) | to_itself
+        note = {"address": [block % (n_splitters + 1)], "block": [block], "places": [pack(places)]}
+        yield dict.fromkeys(sent, [b""]) | note
 
     cells = ", ".join(f"{name} binary" for name in ["places", "is_repeated", *records.types])
     requests = map_blocks(blocks, send_records, f"address bigint, block bigint, {cells}")
@@ -203,14 +203,14 @@ def _cut_into_parts(requests: DataFrame, records: Records, stride: int, n_parts:
             "part": part[starts],
         }
 
-    sent, ddl = requests.where("address >= 0"), f"address bigint, {records.ddl}"
+    sent, ddl = requests.where("places IS NULL"), f"address bigint, {records.ddl}"
     samples = map_batches(sent, draw_sample, ddl).groupBy("address")
     chosen = samples.applyInArrow(lambda sample: records.splitters(sample), ddl)
     first_task = F.col("address") * n_parts
     dealt = sent.withColumn("task", first_task + F.pmod(F.xxhash64("block"), F.lit(n_parts)))
     copied = chosen.withColumn("task", F.explode(F.sequence(first_task, first_task + n_parts - 1)))
     cut = map_groups(dealt, copied, "task", cut_parcels, requests.schema.toNullable().toDDL())
-    return cut.unionByName(requests.where("address < 0"))
+    return cut.unionByName(requests.where("places IS NOT NULL"))
 
 
 def _joined_parts(replies: DataFrame) -> DataFrame:
@@ -229,11 +229,9 @@ def _rank_buckets(requests: DataFrame, records: Records, mark_ties: bool) -> Dat
 
     def rank_bucket(bucket: pa.Table) -> pa.Table:
         reply = {"bucket": bucket["address"], **{n: bucket[n] for n in ("block", "part", "places")}}
-        if bucket["address"][0].as_py() < 0:
-            return pa.table(reply | {"n_ranks": [None], "ranks": [None]}, schema)
         is_repeated, bounds = from_cells(bucket["is_repeated"], bool)
         ranks = records.ranks(*records.in_parcels(bucket)) + 1
-        n_ranks = np.full(len(bucket), 0 if mark_ties else ranks.max())
+        n_ranks = np.full(len(bucket), 0 if mark_ties else ranks.max(initial=0))
         if mark_ties:
             ranks = is_repeated | (np.bincount(ranks) > 1)[ranks]
         cells = as_cells(ranks.astype(np.uint32), bounds)
@@ -245,11 +243,11 @@ def _rank_buckets(requests: DataFrame, records: Records, mark_ties: bool) -> Dat
 def _return_to_blocks(replies: DataFrame, offsets: np.ndarray) -> DataFrame:
     def place_ranks(received: pa.Table) -> pa.Table:
         received = received.sort_by([("bucket", "ascending"), ("part", "ascending")])
-        local, bounds = from_cells(received["ranks"][1:], np.uint32)
-        buckets, bases = (received[name][1:].to_numpy() for name in ("bucket", "base"))
+        local, bounds = from_cells(received["ranks"], np.uint32)
+        buckets, bases = (received[name].to_numpy() for name in ("bucket", "base"))
         before = np.repeat(offsets[buckets] + bases, np.diff(bounds))
         ranks = np.append(0, before + local).astype(np.min_scalar_type(offsets[-1]))
-        symbols = ranks[unpack(received["places"][0].as_py())]
+        symbols = ranks[unpack(received["places"].drop_null()[0].as_py())]
         return pa.table({"block": received["block"][:1], "symbols": [pack(symbols)]})
 
     return replies.groupBy("block").applyInArrow(place_ranks, "block bigint, symbols binary")

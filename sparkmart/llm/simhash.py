@@ -19,6 +19,7 @@ from sparkmart.llm.arrays import bounds_of, run_sums
 from sparkmart.llm.batches import Columns, definition, map_batches
 from sparkmart.llm.components import connected_components
 from sparkmart.llm.golay import with_golay_keys
+from sparkmart.llm.joins import join_aggregate
 from sparkmart.llm.scratch import Scratch
 from sparkmart.llm.words import shingle_hashes
 
@@ -63,7 +64,7 @@ def near_duplicate_groups(
     """
     members = _members(docs, shingle_words, max_distance)
     least = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return members.join(least, "root").select("doc_id", "fingerprint", "component_id")
+    return join_aggregate(members, least, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -94,7 +95,7 @@ def fingerprint_links(
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     keys = _fuzzy_keys(fingerprints, max_distance)
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = scratch.store(keys.join(sizes, "key"))
+    shared = scratch.store(join_aggregate(keys, sizes, "key"))
 
     few = shared.where(F.col("size") <= max_bucket).select("key", "fingerprint")
     pairs = few.join(few.toDF("key", "other"), "key").drop("key")
