@@ -21,7 +21,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, frame, folder
     texts = {n: prose(n, 300) for n in range(8)}
     texts |= {10: "12 34", 11: texts[1], 12: texts[2].upper(), 13: f"{prose(13, 200)} {ITEM}"}
     texts |= {14: f"{prose(14, 200)}<{PASSAGE}>", 15: f"[{PASSAGE}]{prose(15, 200)}", 16: PASSAGE}
-    rows = [(n, text, "aa" if n else None, None, -1) for n, text in [*texts.items(), *ODD_ROWS]]
+    texts |= {17: "это совсем другой язык"}
+    labels = dict.fromkeys([0, 17])
+    rows = [(n, text, labels.get(n, "aa"), None, -1) for n, text in [*texts.items(), *ODD_ROWS]]
     clashing = dict.fromkeys(["language", "row", "kept_text", "fingerprint"], F.lit("own"))
     docs, scratch = frame(DOCUMENTS, *rows).withColumns(clashing), Scratch(spark)
 
@@ -31,7 +33,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, frame, folder
         assert kept.dtypes == docs.dtypes
         lost.append([n for (n,) in rows_of(docs[["doc_id"]].exceptAll(kept[["doc_id"]]))])
         docs = kept
-    assert lost == [[-3, -2, -1, 10], [-4, 11, 12], [16], [13]]
+    assert lost == [[-3, -2, -1, 10, 17], [-4, 11, 12], [16], [13]]
     assert set(rows_of(docs, *clashing)) == {("own",) * 4}
 
     cut = {14: f"{prose(14, 200)}<>", 15: f"[]{prose(15, 200)}"}
