@@ -33,8 +33,8 @@ UNDETERMINED = "und"
 
 # The model goes to every task, at four bytes per piece and language.
 _MAX_LANGUAGES = 1000
-# A longer run without white space is scored in parts of this size, which no piece then spans.
-_PART_BYTES = 256
+# A longer run without white space is scored in parts, each given the bytes before it.
+_PART_BYTES, _CONTEXT_BYTES = 256, 128
 _LATTICE_CELLS = 1 << 20
 
 
@@ -54,10 +54,10 @@ class LanguageModels:
 
         words = split_words(pc.utf8_lower(texts))
         by_word = np.zeros((len(self.languages), len(words.vocabulary)))
-        for word_numbers, lattice in _lattices(self.trie, words.vocabulary, len(self.languages)):
+        for numbers, signs, lattice in _lattices(self.trie, words.vocabulary, len(self.languages)):
             parts = lattice.log_likelihoods(weights, len(self.languages))
             for totals, addends in zip(by_word, parts.T):
-                np.add.at(totals, word_numbers, addends)
+                np.add.at(totals, numbers, signs * addends)
         return np.stack([run_sums(row[words.codes], words.bounds) for row in by_word], axis=1)
 
 
@@ -128,17 +128,27 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 def _lattices(
     trie: PieceTrie, words: pa.Array, n_models: int
-) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of bounded size over the words, and the word that each of their strings is from."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, Lattice]]:
+    """Lattices of bounded size, and for each of their strings its word and its sign in that word.
+
+    A later part of a long word adds the log likelihood of itself with its context, less that of
+    the context, so pieces across the cut count too. That is exact if the context has a place that
+    no piece spans. Otherwise the error shrinks geometrically with the length of the context.
+    """
     data, bounds = bytes_and_bounds(pc.utf8_replace_slice(words, 0, 0, " "))
     n_parts = -(-np.diff(bounds) // _PART_BYTES)
     word = owners(bounds_of(n_parts))
-    starts = bounds[word] + _PART_BYTES * ranges(np.zeros_like(n_parts), n_parts)
-    sizes = np.minimum(bounds[word + 1] - starts, _PART_BYTES)
+    cuts = bounds[word] + _PART_BYTES * ranges(np.zeros_like(n_parts), n_parts)
+    later = np.flatnonzero(cuts > bounds[word])
+    signs = np.repeat([1, -1], [len(word), len(later)])
+    ends = np.append(np.minimum(cuts + _PART_BYTES, bounds[word + 1]), cuts[later])
+    word = np.append(word, word[later])
+    starts = np.maximum(np.append(cuts, cuts[later]) - _CONTEXT_BYTES, bounds[word])
+    sizes = ends - starts
     order = np.argsort(-sizes, kind="stable")
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes[order]) * n_models // _LATTICE_CELLS)) + 1
-    for group in filter(len, np.split(order, cuts)):
-        yield word[group], Lattice(trie, data, starts[group], sizes[group])
+    is_full = np.diff(np.cumsum(sizes[order]) * n_models // _LATTICE_CELLS)
+    for group in filter(len, np.split(order, np.flatnonzero(is_full) + 1)):
+        yield word[group], signs[group], Lattice(trie, data, starts[group], sizes[group])
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
@@ -163,8 +173,8 @@ def _expected_piece_counts(word_counts: DataFrame, models: LanguageModels) -> np
 
     def add_batch(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         languages = pc.index_in(batch["lang"], pa.array(models.languages)).to_numpy()
-        for rows, lattice in _lattices(models.trie, batch["word"], 1):
-            add_lattice(lattice, languages[rows], batch["n"].to_numpy()[rows], totals)
+        for rows, signs, lattice in _lattices(models.trie, batch["word"], 1):
+            add_lattice(lattice, languages[rows], signs * batch["n"].to_numpy()[rows], totals)
 
     def add_lattice(
         lattice: Lattice, languages: np.ndarray, counts: np.ndarray, totals: np.ndarray
@@ -184,4 +194,4 @@ def _expected_piece_counts(word_counts: DataFrame, models: LanguageModels) -> np
     parts = map_partitions(word_counts, expect_pieces, "cell bigint, n double")
     summed = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells, counts = summed["cell"].to_numpy(), summed["n"].to_numpy()
-    return np.bincount(cells, counts, table.size).reshape(table.shape)
+    return np.bincount(cells, counts.clip(0), table.size).reshape(table.shape)

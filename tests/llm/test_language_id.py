@@ -38,6 +38,18 @@ def test_the_forward_algorithm_sums_all_segmentations():
     assert models.log_likelihoods(pa.array(texts)) == pytest.approx(np.log(expected))
 
 
+@pytest.mark.parametrize("word", ["ab" * 128, "ab" * 700, "b" * 1500, "abbbbbé" * 300], ids=len)
+def test_pieces_are_summed_across_the_parts_of_a_long_word(word):
+    chances = np.random.default_rng(1).dirichlet(np.ones(len(PIECES)))
+    chances[[PIECES.index(b"a"), PIECES.index(b"b")]] += 0.1
+    table, spelled, forward = np.log(chances / chances.sum()), f" {word}".encode(), [0.0]
+    for end in range(1, len(spelled) + 1):
+        last = [n for n, piece in enumerate(PIECES) if spelled.endswith(piece, 0, end)]
+        forward.append(np.logaddexp.reduce([forward[-len(PIECES[n])] + table[n] for n in last]))
+    models = LanguageModels(["x"], PieceTrie.of(PIECES), table[:, None])
+    assert models.log_likelihoods(pa.array([word]))[0, 0] == pytest.approx(forward[-1], abs=1e-6)
+
+
 def test_a_training_step_counts_pieces_by_their_posterior(frame):
     expected = Counter()
     for word in (b" ababa", b" ababa", b" bbbbb"):
