@@ -83,8 +83,9 @@ def parse_lines(
     return (
         split_lines(lines, line, columns)
         .withColumns({field.name: _typed(n, field, safe_cast) for n, field in enumerate(fields)})
-        .withColumn("reject_reason", reason)
-        .drop(TEXTS)
+        .withColumn("_reason", reason)
+        .drop(TEXTS, "reject_reason")
+        .withColumnRenamed("_reason", "reject_reason")
     )
 
 
