@@ -10,11 +10,12 @@ batch's columns differ from the stored ones; a refusal comes before any write.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date, timedelta
-from functools import wraps
+from functools import partial, wraps
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.utc import micros
@@ -117,9 +118,9 @@ def merge(
     of the batch whose resulting row satisfies ``delete_where`` is removed.
 
     With ``audited`` columns, returns how many keys were inserted, updated in those columns, and
-    unchanged. They are counted during the write.
+    unchanged, before any is removed.
     """
-    key, observation = table.spec.key, Observation()
+    key = table.spec.key
     _require_key(table, key)
     columns, outdated = _columns_after(table, batch, on_schema_change)
     rows = batch if order_by is None else latest_per_key(batch, key, order_by)
@@ -127,28 +128,24 @@ def merge(
         rows = rows.drop(*ignored)
     needs_stored_rows = audited or (table.partitions and (newer_by or {*columns} - {*rows.columns}))
 
-    def merged_with(stored: DataFrame) -> DataFrame:
+    with ExitStack() as caches:
+        if table.partitions:
+            named = BatchKeys.of(table, caches.enter_context(cached(rows)))
+            touched = outdated or named.partitions_holding()
+            stored = conform(table.read(touched), columns)
+            matched, stage = named.within(stored), partial(named.stage_instead, stored=stored)
+        else:
+            touched, matched, stage = (), conform(rows.limit(0), columns), table.stage
         if needs_stored_rows:
-            merged = upsert(stored, rows, key, newer_by, audited)
+            merged = upsert(matched, rows, key, newer_by, audited)
         else:
             merged = conform(rows, columns)
-        if audited:
-            counts = [F.count_if(F.col(ACTION) == name).alias(name) for name in _COUNTED_ACTIONS]
-            merged = merged.observe(observation, *counts)
+        counts = _count_actions(caches.enter_context(cached(merged))) if audited else {}
         if delete_where is not None:
             merged = merged.where(~delete_where.eqNullSafe(True))
-        return merged.drop(ACTION)
-
-    if table.partitions:
-        with cached(rows):
-            named = BatchKeys.of(table, rows)
-            touched = outdated or named.partitions_holding()
-            stored = conform(table.read(touched), columns)
-            write = named.stage_instead(merged_with(named.within(stored)), stored)
-    else:
-        touched, write = (), table.stage(merged_with(conform(rows.limit(0), columns)))
+        write = stage(merged.drop(ACTION))
     table.commit(write, touched, run)
-    return observation.get if audited else {}
+    return counts
 
 
 def merge_newest(
@@ -228,6 +225,12 @@ def _columns_after(
     return columns, set() if stored.items() <= columns.items() else table.partitions
 
 
+def _count_actions(merged: DataFrame) -> dict[str, int]:
+    """Metrics observed during the write would be lost whenever it turns out to have no rows."""
+    counts = [F.count_if(F.col(ACTION) == name).alias(name) for name in _COUNTED_ACTIONS]
+    return merged.agg(*counts).first().asDict()
+
+
 def _require_key(table: Table, key: Sequence[str]) -> None:
     if not key:
         raise ValueError(f"{table.spec.name} has no key to match rows by")

@@ -221,3 +221,17 @@ def test_totals_follow_many_merges_even_after_a_stop_between_tables(warehouse, f
             if not newer_by or row[1] >= expected.get(row[0], row)[1]:
                 expected[row[0]] = row
     assert visible_rows(details) == in_order(expected.values())
+
+
+def test_an_audited_merge_counts_also_when_it_writes_no_rows(warehouse, frame):
+    layout = Partitioning.by_id_range("id")
+    table = warehouse.table(TableSpec("audited", key=["id"], partitioning=layout))
+
+    def counts(*rows):
+        batch, is_gone = frame("id bigint, value string", *rows), F.col("value") == "gone"
+        return incremental.merge(table, batch, None, audited=["value"], delete_where=is_gone)
+
+    assert counts((1, "a")) == {"inserted": 1, "updated": 0, "unchanged": 0}
+    assert counts() == {"inserted": 0, "updated": 0, "unchanged": 0}
+    assert counts((1, "gone")) == {"inserted": 0, "updated": 1, "unchanged": 0}
+    assert table.read().count() == 0
