@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from sparkmart.llm.arrays import bounds_of, owners, ranges
-from sparkmart.llm.batches import Columns, as_cells, definition, map_partitions
+from sparkmart.llm.batches import Columns, as_cells, definition, map_batches
 from sparkmart.llm.words import readable, split_words
 
 _CACHED_WORDS = 1_000_000
@@ -29,27 +29,29 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     and its ``ids`` as little-endian unsigned 32-bit numbers. Only a last piece is shorter. A null
     or empty text gives one piece of ``end_id``. Repeated rows and null ids are passed on.
     """
+    # A Python worker keeps its copy between tasks, and with it the words that it has encoded.
     serialised = Path(tokenizer_file).read_text(encoding="utf-8")
-
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or _Encoder(serialised)
-            ids, bounds = encoder.encode(batch["text"])
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            n_pieces = -(-np.diff(bounds) // max_length)
-            doc, piece = owners(bounds_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
-            cuts = np.append(bounds[doc] + piece * max_length, len(ids))
-            yield {
-                "doc_id": batch["doc_id"].take(doc),
-                "piece": piece,
-                "start": piece * max_length,
-                "length": np.diff(cuts),
-                "ids": as_cells(ids, cuts),
-            }
+    per_worker = docs.sparkSession.sparkContext.broadcast({"serialised": serialised})
+
+    def tokenise(batch: pa.RecordBatch) -> Iterator[Columns]:
+        own = per_worker.value
+        if "encoder" not in own:
+            own["encoder"] = _Encoder(own["serialised"])
+        ids, bounds = own["encoder"].encode(batch["text"])
+        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        n_pieces = -(-np.diff(bounds) // max_length)
+        doc, piece = owners(bounds_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
+        cuts = np.append(bounds[doc] + piece * max_length, len(ids))
+        yield {
+            "doc_id": batch["doc_id"].take(doc),
+            "piece": piece,
+            "start": piece * max_length,
+            "length": np.diff(cuts),
+            "ids": as_cells(ids, cuts),
+        }
 
     ddl = f"{definition(docs, 'doc_id')}, piece int, start bigint, length bigint, ids binary"
-    return map_partitions(docs.select("doc_id", readable("text")), tokenise, ddl)
+    return map_batches(docs.select("doc_id", readable("text")), tokenise, ddl)
 
 
 class _Encoder:
