@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import cached_property
 from operator import attrgetter
 
 import numpy as np
@@ -52,7 +53,19 @@ class JudgedPage:
         self._own_before = bounds_of(self._sizes * self._is_own)
         headline = next((e for e in page.elements if e.tag == "h1" and self._own_text(e)), None)
         self.around_headline = list(headline.lineage()) if headline else []
+        self.layout = tuple(element.kind for element in self.around_headline)
 
+    @property
+    def vote(self) -> int | None:
+        """Which of the elements around the headline seems to hold the article, if any does."""
+        around = self.around_headline
+        return around.index(self.scope) if self.scope in around else None
+
+    def article(self, winner: int | None) -> str:
+        """The article, given the vote that has won among the pages of this layout."""
+        return self.text(self.scope if self.vote is None else self.around_headline[winner])
+
+    @cached_property
     def scope(self) -> Element:
         """The element that seems to hold the article.
 
@@ -98,21 +111,13 @@ class JudgedPage:
         return self._own_before[element.end] - self._own_before[element.first]
 
 
-def article_texts(pages: Sequence[JudgedPage]) -> list[str]:
+def article_texts(pages: Sequence[JudgedPage], identities: Sequence[int]) -> list[str]:
     """The article of each page of one host.
 
     Pages whose headline lies in the same elements vote on which of those holds the article. So a
-    short article is still told from the long comments beside it.
+    short article is still told from the long comments beside it. Copies vote once.
     """
-    scopes = [page.scope() for page in pages]
-    layouts = [tuple(element.kind for element in page.around_headline) for page in pages]
-    votes = Counter(
-        (layout, page.around_headline.index(scope))
-        for page, scope, layout in zip(pages, scopes, layouts)
-        if scope in page.around_headline
-    )
+    ballots = {(page.layout, page.vote, identity) for page, identity in zip(pages, identities)}
+    votes = Counter((layout, vote) for layout, vote, _ in ballots if vote is not None)
     winners = dict(sorted(votes, key=lambda choice: (votes[choice], choice[1])))
-    return [
-        page.text(page.around_headline[winners[layout]] if scope in page.around_headline else scope)
-        for page, scope, layout in zip(pages, scopes, layouts)
-    ]
+    return [page.article(winners.get(page.layout)) for page in pages]

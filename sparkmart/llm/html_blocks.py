@@ -6,7 +6,8 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
+from operator import attrgetter
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -67,6 +68,9 @@ class Element:
             element = element.parent
 
 
+_PLAIN_FIELDS = attrgetter(*(plain.name for plain in fields(Element)[2:]))
+
+
 @dataclass(frozen=True)
 class Block:
     """Text between block boundaries, the tags that led to it, and its innermost block element."""
@@ -84,6 +88,22 @@ class Page:
     elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    def flattened(self) -> tuple[list[tuple], list[tuple]]:
+        """The elements and the blocks as plain values, which refer to elements by number."""
+        numbers = {element: n for n, element in enumerate(self.elements)}
+        elements = [(e.tag, numbers.get(e.parent), *_PLAIN_FIELDS(e)) for e in self.elements]
+        return elements, [
+            (b.text, b.tags_before, numbers[b.element], b.is_mostly_links) for b in self.blocks
+        ]
+
+    @classmethod
+    def restored(cls, elements: list[tuple], blocks: list[tuple]) -> Page:
+        """The page that was ``flattened``."""
+        made = []
+        for tag, parent, *plain in elements:
+            made.append(Element(tag, None if parent is None else made[parent], *plain))
+        return cls(made, [Block(text, tags, made[n], links) for text, tags, n, links in blocks])
+
 
 def read_page(markup: str) -> Page:
     """Decode character references and reduce white space; skip scripts, styles and hidden text."""

@@ -8,41 +8,31 @@ a menu, advert or comment goes as well, since that is often unique, and a host m
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.arrays import bounds_of, dense_ranks, owners, run_sums, sliding, sorted_distinct
 from sparkmart.llm.batches import definition
 from sparkmart.llm.html_articles import JudgedPage, article_texts, furniture
 from sparkmart.llm.html_blocks import Page, read_page
+from sparkmart.llm.html_groups import extract_groups
+from sparkmart.llm.html_runs import (
+    PageRuns,
+    TemplateRule,
+    identity_of,
+    pages_sharing,
+    sections_of,
+    variant_of,
+)
 from sparkmart.llm.urls import host_of
-from sparkmart.llm.words import readable, split_words
+from sparkmart.llm.words import readable
 from sparkmart.operators.frames import broadcast_if_small
 
 
-@dataclass(frozen=True)
-class TemplateRule:
-    """When repeated text is boilerplate.
-
-    A block is repeated on some pages if runs of ``run_tokens`` that they all have make up
-    ``min_coverage`` of it. It goes if that holds for two pages and ``repeated_share`` of the
-    host's. Articles quote and copy each other, so within the article's own text it goes only if
-    it holds for ``template_pages`` and ``template_share`` of the host's.
-    """
-
-    run_tokens: int = 6
-    min_coverage: float = 0.8
-    repeated_share: float = 0.02
-    template_pages: int = 5
-    template_share: float = 0.8
-
-
 def extract_main_text(
     pages: DataFrame,
     rule: TemplateRule = TemplateRule(),
@@ -54,65 +44,46 @@ def extract_main_text(
     Null or empty markup gives an empty text. Pages with equal text count as one, so repeated rows
     and copies keep their article. Pages without a host form one host. Other columns are ignored.
 
-    A host with more than ``group_pages`` or ``group_bytes`` is dealt at random into groups of about
-    that size, which each get their own suffix array. The rule's shares then apply within a group.
+    A host with more than ``group_pages`` or ``group_bytes`` is dealt into groups of about that
+    size. Their counts and votes are summed by host, so neither size changes the result.
     """
 
-    def extract_host(group: pa.Table) -> pa.Table:
-        texts = main_texts([read_page(markup) for markup in group["html"].to_pylist()], rule)
-        return group.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    def extract_host(host: pa.Table) -> pa.Table:
+        parsed = [read_page(markup) for markup in host["html"].to_pylist()]
+        texts = main_texts(parsed, rule)
+        return host.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select("page_id", F.col("url").cast("string"), readable("html"))
-    rows = rows.withColumn("host", host_of(F.col("url")))
+    url = F.make_valid_utf8("url")
+    rows = rows.withColumn("host", host_of(url))
     n_bytes = F.sum(F.octet_length("html"))
     n_groups = F.ceil(F.greatest(F.count("*") / group_pages, n_bytes / group_bytes))
     large = rows.groupBy("host").agg(n_groups.alias("n_groups")).where("n_groups > 1")
-    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_groups", F.lit(1)))
-    dealt = rows.join(broadcast_if_small(large), "host", "left").withColumn("group", group)
+    large = broadcast_if_small(large)
     ddl = f"{definition(pages, 'page_id')}, url string, text string"
-    return dealt.drop("n_groups").groupBy("host", "group").applyInArrow(extract_host, ddl)
+    texts = rows.join(large, "host", "left_anti").groupBy("host").applyInArrow(extract_host, ddl)
+    if large.isEmpty():
+        return texts
+    group = F.concat_ws("/", "host", F.pmod(F.xxhash64("page_id", "url"), F.col("n_groups")))
+    dealt = rows.join(large, "host").withColumn("group", group).drop("n_groups")
+    return texts.unionByName(extract_groups(dealt, rule, ddl))
 
 
 def main_texts(pages: Sequence[Page], rule: TemplateRule) -> list[str]:
     """The main text of each page of one host."""
     marked = [furniture(page) for page in pages]
-    numbers: dict[tuple[str, ...], int] = {}
-    identities = []
-    for page, is_furniture in zip(pages, marked):
-        story = tuple(block.text for block in compress(page.blocks, ~is_furniture))
-        identities.append(numbers.setdefault(story, len(numbers)))
-    page_bounds = bounds_of([len(page.blocks) for page in pages])
-    parts = [part for page in pages for b in page.blocks for part in (b.tags_before, b.text)]
-    tokens = split_words(pa.array(parts, pa.string()))
-    support = pages_sharing(
-        tokens.codes, tokens.bounds[2 * page_bounds], np.array(identities), rule.run_tokens
-    )
-
-    def blocks_on(n_pages: int, share: float) -> list[np.ndarray]:
-        covered = run_sums(support >= max(n_pages, share * len(numbers)), tokens.bounds)
-        is_covered = covered >= rule.min_coverage * np.diff(tokens.bounds)
-        return np.split(is_covered[1::2], page_bounds[1:-1])
-
-    repeated = blocks_on(2, rule.repeated_share)
-    template = blocks_on(rule.template_pages, rule.template_share)
-    return article_texts(list(map(JudgedPage, pages, marked, repeated, template)))
-
-
-def pages_sharing(
-    tokens: np.ndarray, bounds: np.ndarray, identities: np.ndarray, run_tokens: int
-) -> np.ndarray:
-    """For each token, the most distinct pages that share a run of ``run_tokens`` which covers it.
-
-    The suffixes are sorted by prefix doubling, as deep as a run is long. Those that begin with the
-    same run then form one interval of the suffix array.
-    """
-    if len(tokens) < run_tokens:
-        return np.zeros(len(tokens), np.int64)
-    intervals = sliding(dense_ranks, tokens, run_tokens)
-    page = owners(bounds)
-    starts = np.flatnonzero(page[: len(intervals)] == page[run_tokens - 1 :])
-    holders = intervals[starts].astype(np.int64) * len(identities) + identities[page[starts]]
-    support = np.zeros(len(tokens) + run_tokens - 1, np.int64)
-    n_holders = np.bincount(sorted_distinct(holders) // len(identities))
-    support[starts + run_tokens - 1] = n_holders[intervals[starts]]
-    return sliding(np.maximum, support, run_tokens)
+    identities, variants = list(map(identity_of, pages, marked)), list(map(variant_of, pages))
+    sections = defaultdict(list)
+    for n in range(len(pages)):
+        for section in sections_of(""):
+            sections[section].append(n)
+
+    tokens, verdicts = PageRuns(pages, rule), [[is_furniture] for is_furniture in marked]
+    for members in map(np.array, sections.values()):
+        counted = {identities[n]: n for n in sorted(members, key=lambda n: -variants[n])}
+        numbers = np.where(np.isin(members, list(counted.values())), np.arange(len(members)), -1)
+        support = pages_sharing(*tokens.of_pages(members), numbers, rule.run_tokens)
+        for needed in rule.thresholds(len(counted)):
+            for n, blocks in zip(members, tokens.covered_blocks(members, support >= needed)):
+                verdicts[n].append(blocks)
+    return article_texts([JudgedPage(page, *own) for page, own in zip(pages, verdicts)], identities)

@@ -117,3 +117,26 @@ def test_hosts_are_kept_apart_and_a_large_one_is_divided(frame, group_bytes):
 
 def test_an_empty_table_stays_empty(frame):
     assert extract_main_text(frame(PAGES)).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [{}, {"group_pages": 3}, {"group_bytes": 50_000}], ids=str)
+def test_texts_are_those_of_the_whole_host_however_it_is_divided(frame, sizes):
+    """Copies outnumber the 40 articles; one line is on 80 % of those and one on a page less."""
+    goes, stays = prose(1, 30, "bb"), prose(2, 30, "cc")
+
+    def case(page_id, n):
+        lines = [goes] * (n < 32) + [stays] * (n > 8)
+        extra = "".join(f"<p>{line}" for line in lines)
+        markup = unmarked_page(n).replace("<p>Follow", f"{extra}<p>Follow")
+        text = "\n".join(story(n) + [stays] * (n > 8))
+        return page_id, f"x://a.example/{page_id}", f"<nav>{page_id}</nav>{markup}", text
+
+    cases = [case(page_id, n) for page_id, n in enumerate([*range(40), *[1] * 100])]
+    texts = extract_main_text(frame(PAGES, *(case[:3] for case in cases)), **sizes)
+    assert rows_of(texts, "page_id", "text") == [(case[0], case[3]) for case in cases]
+
+
+def test_empty_and_short_pages_of_a_divided_host_are_kept(frame):
+    pages = frame(PAGES, (None, None, None), (1, "", ""), (2, "", "a"), *[(3, None, "<p>b")] * 2)
+    texts = rows_of(extract_main_text(pages, group_pages=1), "page_id", "text")
+    assert texts == in_order([(None, ""), (1, ""), (2, "a"), (3, "b"), (3, "b")])
