@@ -39,12 +39,20 @@ def furniture(page: Page) -> np.ndarray:
 
 
 class JudgedPage:
-    """A page, and for each block whether it is furniture, repeated, or on nearly all pages."""
+    """A page, and for each block whether it is furniture, repeated, or on nearly all pages.
+
+    The last is given for the host, and then for each section that the page belongs to.
+    """
 
     def __init__(
-        self, page: Page, is_furniture: np.ndarray, is_repeated: np.ndarray, is_template: np.ndarray
+        self,
+        page: Page,
+        is_furniture: np.ndarray,
+        is_repeated: np.ndarray,
+        is_template: np.ndarray,
+        *in_sections: np.ndarray,
     ) -> None:
-        self._page, self._is_template = page, is_template
+        self._page, self._is_template, self._in_sections = page, is_template, in_sections
         self._sizes = np.array([len(block.text) for block in page.blocks], np.int64) * ~is_furniture
         is_links = np.array([block.is_mostly_links for block in page.blocks], bool)
         self._is_prose = ~is_links & ~is_furniture
@@ -100,12 +108,22 @@ class JudgedPage:
             )
 
         story = [n for n, element in inside.items() if stands_among_core(n, element)]
-        shared = [n for n in story if self._is_template[n]]
+        headlines = [n for n in story if inside[n].tag == "h1"]
+        story = self._without(self._is_template, story, headlines)
+        # A folder may hold only the versions of one text, whose opening stands in for a headline.
+        opening = [n for n in story if inside[n].tag == "h1"] or story[:1]
+        kept = set(story).intersection(
+            *(self._without(is_template, story, opening) for is_template in self._in_sections)
+        )
+        return "\n".join(blocks[n].text for n in story if n in kept)
+
+    def _without(self, is_template: np.ndarray, story: list[int], opening: list[int]) -> list[int]:
+        shared = [n for n in story if is_template[n]]
         # Where the headline and most of the text are on nearly all pages, those are copies.
-        is_copy = any(inside[n].tag == "h1" for n in shared) and (
+        is_copy = any(is_template[n] for n in opening) and (
             self._sizes[shared].sum() > _COPIED_SHARE * self._sizes[story].sum()
         )
-        return "\n".join(blocks[n].text for n in story if is_copy or not self._is_template[n])
+        return story if is_copy else [n for n in story if not is_template[n]]
 
     def _own_text(self, element: Element) -> int:
         return self._own_before[element.end] - self._own_before[element.first]

@@ -83,26 +83,29 @@ class Block:
 
 @dataclass
 class Page:
-    """The elements in the order of their start tags, and the blocks that have text."""
+    """The elements in the order of their start tags, the blocks with text, and any ``lang``."""
 
     elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    language: str = ""
 
-    def flattened(self) -> tuple[list[tuple], list[tuple]]:
-        """The elements and the blocks as plain values, which refer to elements by number."""
+    def flattened(self) -> tuple[list[tuple], list[tuple], str]:
+        """The page as plain values, which refer to elements by number."""
         numbers = {element: n for n, element in enumerate(self.elements)}
         elements = [(e.tag, numbers.get(e.parent), *_PLAIN_FIELDS(e)) for e in self.elements]
-        return elements, [
+        blocks = [
             (b.text, b.tags_before, numbers[b.element], b.is_mostly_links) for b in self.blocks
         ]
+        return elements, blocks, self.language
 
     @classmethod
-    def restored(cls, elements: list[tuple], blocks: list[tuple]) -> Page:
+    def restored(cls, elements: list[tuple], blocks: list[tuple], language: str) -> Page:
         """The page that was ``flattened``."""
         made = []
         for tag, parent, *plain in elements:
             made.append(Element(tag, None if parent is None else made[parent], *plain))
-        return cls(made, [Block(text, tags, made[n], links) for text, tags, n, links in blocks])
+        texts = [Block(text, tags, made[n], is_links) for text, tags, n, is_links in blocks]
+        return cls(made, texts, language)
 
 
 def read_page(markup: str) -> Page:
@@ -134,6 +137,8 @@ class _Reader:
             self._link_size += element.in_link and len(self._texts[-1].strip())
 
     def start_tag(self, tag: str, attributes: str) -> None:
+        if tag == "html" and not self._page.language:
+            self._page.language = _attribute_values(attributes).get("lang", "").lower()
         is_block = tag not in _INLINE
         if is_block:
             self._end_block()
@@ -184,10 +189,14 @@ class _Reader:
         self._texts, self._link_size = [], 0
 
 
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
 def _element(tag: str, attributes: str, parent: Element, first: int) -> Element:
     values, words = {}, set()
     if attributes and tag not in ("html", "body"):
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        values = _attribute_values(attributes)
         labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = {word.lower() for word in _LABEL_WORD.findall(labels)}
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS

@@ -28,7 +28,7 @@ from sparkmart.llm.html_runs import (
     sections_of,
     variant_of,
 )
-from sparkmart.llm.urls import host_of
+from sparkmart.llm.urls import host_of, path_of
 from sparkmart.llm.words import readable
 from sparkmart.operators.frames import broadcast_if_small
 
@@ -50,12 +50,12 @@ def extract_main_text(
 
     def extract_host(host: pa.Table) -> pa.Table:
         parsed = [read_page(markup) for markup in host["html"].to_pylist()]
-        texts = main_texts(parsed, rule)
+        texts = main_texts(parsed, rule, host["path"].to_pylist())
         return host.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select("page_id", F.col("url").cast("string"), readable("html"))
     url = F.make_valid_utf8("url")
-    rows = rows.withColumn("host", host_of(url))
+    rows = rows.withColumns({"host": host_of(url), "path": path_of(url)})
     n_bytes = F.sum(F.octet_length("html"))
     n_groups = F.ceil(F.greatest(F.count("*") / group_pages, n_bytes / group_bytes))
     large = rows.groupBy("host").agg(n_groups.alias("n_groups")).where("n_groups > 1")
@@ -69,21 +69,24 @@ def extract_main_text(
     return texts.unionByName(extract_groups(dealt, rule, ddl))
 
 
-def main_texts(pages: Sequence[Page], rule: TemplateRule) -> list[str]:
-    """The main text of each page of one host."""
+def main_texts(pages: Sequence[Page], rule: TemplateRule, paths: Sequence[str] = ()) -> list[str]:
+    """The main text of each page of one host, given the paths of their URLs if those are known."""
     marked = [furniture(page) for page in pages]
     identities, variants = list(map(identity_of, pages, marked)), list(map(variant_of, pages))
     sections = defaultdict(list)
-    for n in range(len(pages)):
-        for section in sections_of(""):
+    for n, page in enumerate(pages):
+        for section in sections_of("", paths[n] if paths else "", page.language):
             sections[section].append(n)
 
     tokens, verdicts = PageRuns(pages, rule), [[is_furniture] for is_furniture in marked]
-    for members in map(np.array, sections.values()):
+    for number, members in enumerate(map(np.array, sections.values())):
         counted = {identities[n]: n for n in sorted(members, key=lambda n: -variants[n])}
+        is_host = number == 0
+        if not is_host and len(counted) < rule.template_pages:
+            continue
         numbers = np.where(np.isin(members, list(counted.values())), np.arange(len(members)), -1)
         support = pages_sharing(*tokens.of_pages(members), numbers, rule.run_tokens)
-        for needed in rule.thresholds(len(counted)):
+        for needed in rule.thresholds(len(counted), is_host):
             for n, blocks in zip(members, tokens.covered_blocks(members, support >= needed)):
                 verdicts[n].append(blocks)
     return article_texts([JudgedPage(page, *own) for page, own in zip(pages, verdicts)], identities)

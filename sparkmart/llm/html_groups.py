@@ -65,7 +65,7 @@ def _parsed(rows: DataFrame) -> DataFrame:
             is_furniture = furniture(page).tolist()
             pages.append((page.flattened(), is_furniture))
             copy = identity_of(page, is_furniture), variant_of(page), place
-            sections = sections_of(row["host"])
+            sections = sections_of(row["host"], row["path"], page.language)
             memberships += [(section, n == 0, *copy) for n, section in enumerate(sections)]
         ids, urls = (as_lists(group[name].combine_chunks()) for name in ("page_id", "url"))
         cells = group["group"][:1], group["host"][:1], ids, urls, [_packed(pages)], [memberships]
@@ -85,7 +85,8 @@ def _sections(groups: DataFrame, rule: TemplateRule) -> DataFrame:
         places.alias("members"), F.max("is_host").alias("is_host")
     )
     sizes = counted.groupBy("section").agg(F.sum(F.size("counted")).alias("n_pages"))
-    return join_aggregate(members.join(counted, ["section", "group"], "left"), sizes, "section")
+    sections = join_aggregate(members.join(counted, ["section", "group"], "left"), sizes, "section")
+    return sections.where(F.col("is_host") | (F.col("n_pages") >= rule.template_pages))
 
 
 def _proposed_runs(pages: DataFrame, sections: DataFrame, rule: TemplateRule) -> DataFrame:
@@ -126,7 +127,7 @@ def _summed(
         found = [np.empty((4, 0), np.int64)]
         tokens = PageRuns([page for page, _ in _pages_of(group)], rule)
         for section in _rows(received):
-            needed = max(min(rule.thresholds(section["n_pages"])), 1)
+            needed = max(min(rule.thresholds(section["n_pages"], section["is_host"])), 1)
             runs, counts = tally(tokens, section, needed)
             found.append(np.stack(np.broadcast_arrays(section["section"], needed, runs, counts)))
         return dict(zip(("section", "needed", "run", "count"), np.hstack(found)))
@@ -145,7 +146,7 @@ def _judged(pages: DataFrame, sections: DataFrame, rule: TemplateRule) -> DataFr
         for section in _rows(received.sort_by([("is_host", "descending")])):
             members, (runs, counts) = section["members"].to_numpy(), section["frequent"].flatten()
             support = tokens.support(members, runs, counts.to_numpy())
-            for needed in rule.thresholds(section["n_pages"]):
+            for needed in rule.thresholds(section["n_pages"], section["is_host"]):
                 for n, blocks in zip(members, tokens.covered_blocks(members, support >= needed)):
                     verdicts[n].append(blocks.tolist())
         votes = [

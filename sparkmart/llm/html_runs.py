@@ -34,7 +34,8 @@ class TemplateRule:
     A block is repeated on some pages if runs of ``run_tokens`` that they all have make up
     ``min_coverage`` of it. It goes if that holds for two pages and ``repeated_share`` of the
     host's. Articles quote and copy each other, so within the article's own text it goes only if
-    it holds for ``template_pages`` and ``template_share`` of the host's.
+    it holds for ``template_pages`` and ``template_share`` of the host's, or of one of the page's
+    sections: the pages below a folder of its path, or those that declare its language.
     """
 
     run_tokens: int = 6
@@ -43,10 +44,11 @@ class TemplateRule:
     template_pages: int = 5
     template_share: float = 0.8
 
-    def thresholds(self, n_pages: int) -> list[int]:
-        """How many of so many distinct pages make a run repeated, and part of the template."""
+    def thresholds(self, n_pages: int, is_host: bool) -> list[int]:
+        """How many distinct pages make a run repeated, for a host only, and part of a template."""
         template = max(self.template_pages, math.ceil(self.template_share * n_pages))
-        return [max(2, math.ceil(self.repeated_share * n_pages)), template]
+        repeated = max(2, math.ceil(self.repeated_share * n_pages))
+        return [repeated, template] if is_host else [template]
 
 
 def key_of(texts: Iterable[str]) -> int:
@@ -54,9 +56,12 @@ def key_of(texts: Iterable[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(texts).encode()) - 2**63
 
 
-def sections_of(host: str) -> list[int]:
-    """The keys of the sets of pages among which a page is judged."""
-    return [key_of([host])]
+def sections_of(host: str, path: str, language: str) -> list[int]:
+    """The keys of a page's host, of each folder that it lies below, and of its language."""
+    keys = [key_of([host])]
+    for folder in filter(None, path.split("/")[:-1]):
+        keys.append(key_of([str(keys[-1]), "/", folder]))
+    return [*keys, key_of([host, "?", language])] if language else keys
 
 
 def identity_of(page: Page, is_furniture: Sequence[bool]) -> int:

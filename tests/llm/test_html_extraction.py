@@ -140,3 +140,19 @@ def test_empty_and_short_pages_of_a_divided_host_are_kept(frame):
     pages = frame(PAGES, (None, None, None), (1, "", ""), (2, "", "a"), *[(3, None, "<p>b")] * 2)
     texts = rows_of(extract_main_text(pages, group_pages=1), "page_id", "text")
     assert texts == in_order([(None, ""), (1, ""), (2, "a"), (3, "b"), (3, "b")])
+
+
+@pytest.mark.parametrize("group_pages", [30, 1000])
+def test_a_notice_of_one_language_or_folder_goes_and_quotes_and_copies_stay(frame, group_pages):
+    notices = [prose(n, 25, "bb") for n in range(3)]
+    sections = [("en", "", [])] * 300 + [("de", "", notices[:1])] * 30
+    sections += [("en/a/b", "", notices[1:2])] * 6 + [("en", "fr", notices[2:])] * 12
+    stories = [(*section, story(n)) for n, section in enumerate(sections)]
+    stories += [("en", "", [], [*story(400), notices[0]])]
+    stories += [("en/versions", "", [], [*story(401), f"Edition {n}"]) for n in range(6)]
+    rows = []
+    for n, (folder, language, notice, (headline, *rest)) in enumerate(stories):
+        body = f"<article><h1>{headline}</h1><p>{'<p>'.join(rest + notice)}"
+        rows.append((n, f"x://a.example/{folder}/{n}", f"<html lang='{language}'>{body}"))
+    texts = extract_main_text(frame(PAGES, *rows), group_pages=group_pages)
+    assert rows_of(texts, "page_id", "text") == list(enumerate("\n".join(s[3]) for s in stories))
