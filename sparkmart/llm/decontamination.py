@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +38,16 @@ class LeakRule:
 
     Retrieval: passages have ``passage_words`` and overlap by half. A passage must score
     ``min_score_share`` of what the item scores against itself, or else as much as the item's
-    weakest run of ``run_words``, so that no such run is ever missed. ``k1`` and ``b`` are BM25's.
+    weakest run of ``run_words`` or the short part that would make a leak, so that neither is ever
+    missed. ``k1`` and ``b`` are BM25's.
 
     Verification: a word of the item is shared if it lies in ``ngram_words`` consecutive words that
     the document has too. At least ``run_words`` must be shared, or all of a shorter item, and they
-    must form one run or cover ``min_overlap`` of the question or of the answer. Items with fewer
-    than ``ngram_words`` are too short to tell from chance, and match nothing.
+    must form one run or cover ``min_overlap`` of the question or of the answer.
+
+    A whole question is a leak as well. If it has fewer than ``ngram_words``, its whole answer must
+    stand within ``gap_words`` of it. Items with fewer than ``ngram_words`` in all are too short to
+    tell from chance, and match nothing.
     """
 
     passage_words: int = 64
@@ -53,6 +57,7 @@ class LeakRule:
     min_overlap: float = 0.6
     k1: float = 1.2
     b: float = 0.75
+    gap_words: int = 32
 
     def __post_init__(self) -> None:
         if not 2 <= self.ngram_words <= self.run_words <= self.passage_words // 2:
@@ -159,7 +164,7 @@ def _indexed(
 ) -> _Shard:
     vocabulary, holders = frequencies["term"].to_numpy(), frequencies["count"].to_numpy()
     rarity = np.log1p((n_items - holders + 0.5) / (holders + 0.5))
-    postings, thresholds = [], []
+    postings, thresholds, question_sizes = [], [], items["question_size"].to_numpy()
     for number, cell in enumerate(items["terms"]):
         sequence = np.searchsorted(vocabulary, cell.values.to_numpy())
         terms, places, counts = np.unique(sequence, return_inverse=True, return_counts=True)
@@ -167,14 +172,19 @@ def _indexed(
         impacts = rarity[terms] * counts * (rule.k1 + 1) / (counts + damping)
         runs = np.sort(sliding_window_view(places, min(rule.run_words - 1, len(places))))
         weakest_run = (impacts[runs] * (np.diff(runs, prepend=-1) > 0)).sum(axis=1).min()
-        thresholds.append(min(rule.min_score_share * impacts.sum(), weakest_run) * (1 - 1e-9))
+        size = question_sizes[number]
+        question, answer = places[: max(size - 1, 0)], places[size:]
+        parts = [question] if size >= rule.ngram_words else [question, answer]
+        whole_part = max(impacts[np.unique(part)].sum() for part in parts) or np.inf
+        least = min(rule.min_score_share * impacts.sum(), weakest_run, whole_part)
+        thresholds.append(least * (1 - 1e-9))
         postings.append((terms, np.full(len(terms), number), impacts / thresholds[-1]))
     words = items["words"].combine_chunks()
     return _Shard(
         items["item_id"].combine_chunks(),
         words.flatten().to_numpy(),
         bounds_of(words.value_lengths().to_numpy()),
-        items["question_size"].to_numpy(),
+        question_sizes,
         np.array(thresholds),
         vocabulary,
         BlockMaxIndex.of(*map(np.concatenate, zip(*postings))),
@@ -202,22 +212,53 @@ def _retrieve(
     return {(text, item): score for text, item, score in sorted(hits)}
 
 
-def _verify(ngrams: np.ndarray, shard: _Shard, item: int, rule: LeakRule) -> tuple | None:
-    """The overlap of an item with the sorted n-grams of a document, if it makes a leak."""
-    words = shard.words[shard.bounds[item] : shard.bounds[item + 1]]
-    wanted = _ngrams(words, rule.ngram_words)
+def _occurrences(part: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The places at which a text has all words of a part in a row; none for an empty part."""
+    places = np.arange(len(text) - len(part) + 1 if len(part) else 0)
+    for n, word in enumerate(part):
+        places = places[text[places + n] == word]
+        if not len(places):
+            break
+    return places
+
+
+def _whole_parts(
+    text: np.ndarray, question: np.ndarray, answer: np.ndarray, rule: LeakRule
+) -> tuple[bool, bool]:
+    """Whether a text quotes the whole question, and whether the whole answer stands near it."""
+    asked = _occurrences(question, text)
+    if not len(asked):
+        return False, False
+    answered = _occurrences(answer, text)
+    firsts = np.append(asked + len(question), asked - len(answer) - rule.gap_words)
+    before, up_to = np.searchsorted(answered, [firsts, firsts + rule.gap_words + 1])
+    is_answered = bool((before < up_to).any())
+    return is_answered or len(question) >= rule.ngram_words, is_answered
+
+
+def _verify(
+    text: np.ndarray, ngrams: np.ndarray, shard: _Shard, item: int, rule: LeakRule
+) -> tuple | None:
+    """The overlap of an item with the words and sorted n-grams of a text, if it makes a leak."""
+    words, size = shard.words[shard.bounds[item] : shard.bounds[item + 1]], rule.ngram_words
+    wanted = _ngrams(words, size)
     is_found = np.searchsorted(ngrams, wanted, "right") > np.searchsorted(ngrams, wanted)
-    is_shared = np.convolve(is_found, np.ones(rule.ngram_words, bool))
-    needed = min(rule.run_words, len(words))
-    if is_shared.sum() < needed:
-        return None
-    parts = np.split(is_shared, [shard.question_sizes[item]])
-    overlaps = [part.sum() / max(len(part), 1) for part in parts]
+    is_shared = np.convolve(is_found, np.ones(size, bool))
     edges = np.flatnonzero(np.diff(is_found, prepend=False, append=False))
-    longest_run = np.diff(edges)[::2].max() + rule.ngram_words - 1
-    if longest_run < needed and max(overlaps) < rule.min_overlap:
-        return None
-    return *overlaps, is_shared.sum(), longest_run
+    longest_run = (np.diff(edges)[::2] + size - 1).max(initial=0)
+
+    cut = shard.question_sizes[item]
+    parts = is_shared[:cut], is_shared[cut:]
+    is_whole = _whole_parts(text, words[:cut], words[cut:], rule)
+    for part in compress(parts, is_whole):
+        part[:] = True
+        longest_run = max(longest_run, len(part))
+    overlaps = [part.sum() / max(len(part), 1) for part in parts]
+    needed = min(rule.run_words, len(words))
+    is_covered = is_shared.sum() >= needed and max(overlaps) >= rule.min_overlap
+    if any(is_whole) or is_covered or longest_run >= needed:
+        return *overlaps, is_shared.sum(), longest_run
+    return None
 
 
 def _search(texts: DataFrame, shard: _Shard, rule: LeakRule, ddl: str) -> DataFrame:
@@ -228,9 +269,10 @@ def _search(texts: DataFrame, shard: _Shard, rule: LeakRule, ddl: str) -> DataFr
         candidates = _retrieve(words, bounds, shard, rule)
         leaks = []
         for text, pairs in groupby(candidates, key=lambda pair: pair[0]):
-            ngrams = np.sort(_ngrams(words[bounds[text] : bounds[text + 1]], rule.ngram_words))
+            own = words[bounds[text] : bounds[text + 1]]
+            ngrams = np.sort(_ngrams(own, rule.ngram_words))
             for _, item in pairs:
-                if overlap := _verify(ngrams, shard, item, rule):
+                if overlap := _verify(own, ngrams, shard, item, rule):
                     leaks.append((text, item, candidates[text, item], *overlap))
         if leaks:
             rows, items, *measures = map(np.array, zip(*leaks))

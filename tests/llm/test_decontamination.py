@@ -110,3 +110,25 @@ def test_the_last_sentence_is_the_answer(frame):
 def test_passages_must_be_able_to_hold_a_run():
     with pytest.raises(ValueError, match="passage_words"):
         LeakRule(passage_words=20)
+
+
+def test_a_short_question_is_found_alone_or_apart_from_its_answer(frame):
+    # These test items are made up for the test.
+    question, filler = "which river runs through old Kato", prose(5, 70, "bb")
+    items = frame(ITEMS, (1, question, "the Mira"), (2, "who won", "Su of Noki"))
+    items = items.union(frame(ITEMS, (3, "why is the sky so green", ESSAY)))
+    texts = [
+        f"{question}? Answer: the Mira.",
+        f"{question}?",
+        "Who won? Answer: Su of Noki.",
+        "Why is the sky so green?",
+        f"Who won? {filler} Su of Noki.",
+        "Su of Noki saw the Mira, which river runs through old",
+    ]
+    docs = frame(DOCS, *((n, f"{filler} {text} {filler}") for n, text in enumerate(texts)))
+    assert rows_of(find_leaks(docs, items).drop("bm25")) == [
+        (0, 1, 1, 1, 8, 6),
+        (1, 1, 1, 0, 6, 6),
+        (2, 2, 1, 1, 5, 3),
+        (3, 3, 1, 0, 6, 6),
+    ]
