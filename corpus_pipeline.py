@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.decontamination import decontaminate
 from sparkmart.llm.language_id import identify_languages, read_pieces, train_language_models
+from sparkmart.llm.packing import pack_with_ids
 from sparkmart.llm.queries import (
+    END_OF_DOCUMENT,
+    PACKING_TOKENIZER,
     PIECE_VOCABULARY,
-    pack_documents,
+    SEQUENCE_TOKENS,
     read_table,
     read_test_items,
     tokenizer_file,
@@ -26,6 +29,7 @@ from sparkmart.llm.queries import (
 from sparkmart.llm.scratch import Scratch
 from sparkmart.llm.simhash import drop_near_duplicates
 from sparkmart.llm.substring_dedup import remove_repeated_substrings
+from sparkmart.llm.token_pieces import token_pieces
 from sparkmart.session import get_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -69,8 +73,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 4,096 tokens. A null text is empty."""
-    return pack_documents(docs)
+    """Place every piece of every row in a sequence of 4,096 tokens. A null text is empty.
+
+    A sequence is the ``ids`` of the pieces with its ``sequence_id``, in the order of ``offset``.
+    """
+    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_with_ids(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -102,6 +102,14 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select("piece.*", "sequence_id", "offset")
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pack_best_fit`` for rows with ``ids``, which move only when their place is known."""
+    keyed = pieces.withColumn("ids_key", F.unhex(F.sha2("ids", 256)))
+    stored = Scratch(pieces.sparkSession).store(keyed)
+    ids = stored.select("ids_key", "ids").dropDuplicates(["ids_key"])
+    return pack_best_fit(stored.drop("ids"), capacity).join(ids, "ids_key").drop("ids_key")
+
+
 def build_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Pack the rows of ``token_pieces``, and put the training sequences together.
 

@@ -1,10 +1,13 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sparkmart.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from sparkmart.llm.scratch import Scratch
 from tests.llm.corpus import ODD_ROWS, prose
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM, PASSAGE = f"{prose(90, 25)}? {prose(91, 6)}.", prose(92, 70, "cc")
@@ -51,3 +54,20 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark, frame, fo
 def test_an_empty_corpus_passes_through_all_stages(spark, frame, folder):
     frame(DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_the_sequences_can_be_built_from_the_last_stage_alone(spark, frame, folder):
+    rows = [(1, prose(1, 5000)), *ODD_ROWS]
+    packed = corpus_pipeline.pack_sequences(spark, frame("doc_id int, text string", *rows), folder)
+    sequences, found = {}, []
+    for row in sorted(packed.collect(), key=lambda row: row.offset):
+        ids, sequence = np.frombuffer(row.ids, "<u4"), sequences.setdefault(row.sequence_id, [])
+        assert row.offset == len(sequence) <= 4096 - len(ids)
+        sequence += ids.tolist()
+        found.append((row.doc_id, row.start, tuple(ids.tolist())))
+
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), []
+    for doc_id, text in rows:
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
+        expected += [(doc_id, n, ids[n : n + 4096]) for n in range(0, len(ids), 4096)]
+    assert in_order(found) == in_order(expected)
