@@ -8,23 +8,25 @@ spacing play no part. The corpus is only scanned, never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.llm.arrays import bounds_of, mixed_hash, owners, sorted_distinct
-from sparkmart.llm.batches import Columns, as_lists, definition, map_batches
+from sparkmart.llm.batches import Columns, as_lists, definition, map_batches, map_groups
 from sparkmart.llm.scratch import Scratch
 from sparkmart.llm.wand import BlockMaxIndex
 from sparkmart.llm.words import readable, split_words
-from sparkmart.operators.frames import broadcast_if_small, union_all
+from sparkmart.operators.frames import broadcast_if_small
 
 _MEASURES = (
     "bm25 double, question_overlap double, answer_overlap double, shared_words bigint,"
@@ -95,8 +97,9 @@ def find_leaks(
     ``shared_words`` and ``longest_run``. Null texts are empty, null ids are passed on, repeated
     items count once, and other columns are ignored.
 
-    The index is cut into shards of about ``shard_words``, which bounds what a task receives. The
-    corpus is scanned once per shard. BM25 statistics cover all items, so results do not change.
+    The index is cut into shards of about ``shard_words``, which bounds what a task holds. The
+    executors build them, and the corpus is scanned once. BM25 statistics cover all items, so
+    results do not change. Tasks read several shards from ``spark.checkpoint.dir`` with PyArrow.
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.select("doc_id", readable("text"))
@@ -108,15 +111,16 @@ def find_leaks(
     postings = sharded.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
     frequencies = scratch.store(postings.distinct().join(postings.groupBy("term").count(), "term"))
 
-    leaks = [docs.sparkSession.createDataFrame([], ddl).limit(0)]
-    for number in range(n_shards):
-        members = sharded.where(F.col("shard") == number).toArrow()
-        if members.num_rows:
-            counts = frequencies.where(F.col("shard") == number).toArrow().sort_by("term")
-            shard = _indexed(members, counts, n_items, n_terms / n_items, rule)
-            leaks.append(scratch.store(_search(texts, shard, rule, ddl)))
+    def index_shard(members: pa.Table, counts: pa.Table) -> Columns:
+        shard = _indexed(members, counts.sort_by("term"), n_items, n_terms / n_items, rule)
+        return {"shard": [pickle.dumps(vars(shard) | {"index": vars(shard.index)})]}
+
+    shards = scratch.store(map_groups(sharded, frequencies, "shard", index_shard, "shard binary"))
     scratch.drop(analysed, frequencies)
-    return union_all(leaks)
+    searched = texts if n_shards else texts.limit(0)
+    leaks = scratch.store(_search(searched, _shard_reader(shards, n_shards), rule, ddl))
+    scratch.drop(shards)
+    return leaks
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -191,6 +195,27 @@ def _indexed(
     )
 
 
+def _shard_reader(shards: DataFrame, n_shards: int) -> Callable[[], Iterable[_Shard]]:
+    """What gives a task the stored shards one at a time. A lone shard travels with the task."""
+
+    def opened(cell: bytes) -> _Shard:
+        fields = pickle.loads(cell)
+        return _Shard(**fields | {"index": BlockMaxIndex(**fields["index"])})
+
+    if n_shards <= 1:
+        held = [opened(row.shard) for row in shards.collect()]
+        return lambda: held
+    files = shards.inputFiles()
+
+    def read_shards() -> Iterator[_Shard]:
+        for uri in files:
+            with pq.ParquetFile(uri) as file:
+                for number in range(file.num_row_groups):
+                    yield from map(opened, file.read_row_group(number)["shard"].to_pylist())
+
+    return read_shards
+
+
 def _retrieve(
     words: np.ndarray, bounds: np.ndarray, shard: _Shard, rule: LeakRule
 ) -> dict[tuple[int, int], float]:
@@ -261,22 +286,25 @@ def _verify(
     return None
 
 
-def _search(texts: DataFrame, shard: _Shard, rule: LeakRule, ddl: str) -> DataFrame:
+def _search(
+    texts: DataFrame, read_shards: Callable[[], Iterable[_Shard]], rule: LeakRule, ddl: str
+) -> DataFrame:
     names = [column.split()[0] for column in _MEASURES.split(",")]
 
     def search_passages(batch: pa.RecordBatch) -> Iterator[Columns]:
         words, bounds = _word_hashes(batch["text"])
-        candidates = _retrieve(words, bounds, shard, rule)
-        leaks = []
-        for text, pairs in groupby(candidates, key=lambda pair: pair[0]):
-            own = words[bounds[text] : bounds[text + 1]]
-            ngrams = np.sort(_ngrams(own, rule.ngram_words))
-            for _, item in pairs:
-                if overlap := _verify(own, ngrams, shard, item, rule):
-                    leaks.append((text, item, candidates[text, item], *overlap))
-        if leaks:
-            rows, items, *measures = map(np.array, zip(*leaks))
-            ids = {"doc_id": batch["doc_id"].take(rows), "item_id": shard.item_ids.take(items)}
-            yield ids | dict(zip(names, measures))
+        for shard in read_shards():
+            candidates = _retrieve(words, bounds, shard, rule)
+            leaks = []
+            for text, pairs in groupby(candidates, key=lambda pair: pair[0]):
+                own = words[bounds[text] : bounds[text + 1]]
+                ngrams = np.sort(_ngrams(own, rule.ngram_words))
+                for _, item in pairs:
+                    if overlap := _verify(own, ngrams, shard, item, rule):
+                        leaks.append((text, item, candidates[text, item], *overlap))
+            if leaks:
+                rows, items, *measures = map(np.array, zip(*leaks))
+                ids = {"doc_id": batch["doc_id"].take(rows), "item_id": shard.item_ids.take(items)}
+                yield ids | dict(zip(names, measures))
 
     return map_batches(texts, search_passages, ddl)

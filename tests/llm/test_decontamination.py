@@ -132,3 +132,17 @@ def test_a_short_question_is_found_alone_or_apart_from_its_answer(frame):
         (2, 2, 1, 1, 5, 3),
         (3, 3, 1, 0, 6, 6),
     ]
+
+
+def test_the_corpus_is_read_once_for_all_shards(spark, frame, items):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    docs = frame(DOCS, (1, QUESTION), (2, ESSAY)).mapInArrow(counted, DOCS)
+    leaks = find_leaks(docs, items, shard_words=300)
+    assert rows_of(leaks, "doc_id", "item_id") == [(1, 1), (2, 2)]
+    assert n_read.value == 2
