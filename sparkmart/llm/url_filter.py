@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.sql_text import string_literal
 from sparkmart.llm.boosted_trees import BoostedTrees, Boosting, train_boosted_trees
+from sparkmart.llm.scratch import Scratch
 from sparkmart.llm.urls import host_of, path_of, query_of
+from sparkmart.operators.frames import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -41,19 +42,20 @@ class SuffixStatistics:
 
     n_urls: int
     n_blocked: int
-    counts: Mapping[str, Mapping[str, tuple[int, int]]]
+    counts: Mapping[str, DataFrame]
 
-    def features(self, url: Column) -> dict[str, Column]:
-        """How common each suffix of a URL is, and how often it was blocked."""
+    def joined(self, rows: DataFrame, url: Column) -> DataFrame:
+        """Every row with the counts of its URL's suffixes, which are null for an unseen one."""
+        for kind, suffix in _suffixes(url).items():
+            rows = rows.withColumn(kind, suffix).join(self.counts[kind], kind, "left")
+        return rows
+
+    def features(self) -> dict[str, Column]:
+        """How common each suffix of a ``joined`` row is, and how often it was blocked."""
         overall = (self.n_blocked + 1) / (self.n_urls + 2)
         features = {}
-        for kind, suffix in _suffixes(url).items():
-            entries = [
-                f"{string_literal(value)}, array({urls}L, {blocked}L)"
-                for value, (urls, blocked) in (self.counts[kind] or {"": (0, 0)}).items()
-            ]
-            known = F.try_element_at(F.expr(f"map({', '.join(entries)})"), suffix)
-            urls, blocked = (F.coalesce(known[n], F.lit(0)) for n in range(2))
+        for kind in self.counts:
+            urls, blocked = (F.coalesce(F.col(f"{kind}_counts")[n], F.lit(0)) for n in range(2))
             features[f"{kind}_share"] = urls / max(self.n_urls, 1)
             features[f"{kind}_blocked"] = (blocked + _PRIOR_URLS * overall) / (urls + _PRIOR_URLS)
         return features
@@ -90,24 +92,23 @@ def lexical_features(url: Column) -> dict[str, Column]:
     }
 
 
-def train_url_model(
-    labelled: DataFrame, boosting: Boosting = Boosting(), max_suffixes: int = 256
-) -> UrlModel:
+def train_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from the ``url`` of all rows whose ``verdict`` is allow or block, repeats included.
 
-    Suffixes are counted over all those rows. The model holds the ``max_suffixes`` most common of
-    each kind, and treats the others as unseen. Without labelled rows it allows everything.
+    Suffixes are counted over all those rows. The counts of every suffix are kept in tables below
+    ``spark.checkpoint.dir``. Without labelled rows it allows everything.
     """
     is_blocked = F.col("verdict") == BLOCK
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
-    tally = F.count("*").alias("urls"), F.count_if(is_blocked)
-    counts = {}
+    tally = F.count("*"), F.count_if(is_blocked)
+    scratch, counts = Scratch(labelled.sparkSession), {}
     for kind, suffix in _suffixes(F.col("url")).items():
-        by_value = rows.groupBy(suffix.alias("value")).agg(*tally).orderBy(F.desc("urls"), "value")
-        counts[kind] = {value: (n, blocked) for value, n, blocked in by_value.take(max_suffixes)}
+        by_value = rows.groupBy(suffix.alias(kind)).agg(F.array(*tally).alias(f"{kind}_counts"))
+        counts[kind] = broadcast_if_small(scratch.store(by_value))
     suffixes = SuffixStatistics(*rows.agg(*tally).first(), counts)
     features = _features(F.col("url"), suffixes)
-    trees = train_boosted_trees(rows.withColumns(features), list(features), is_blocked, boosting)
+    examples = suffixes.joined(rows, F.col("url")).withColumns(features)
+    trees = train_boosted_trees(examples, list(features), is_blocked, boosting)
     return UrlModel(suffixes, trees)
 
 
@@ -136,14 +137,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Dat
     Where no rule fits, the verdict is block if that probability is above one half, else allow.
     """
     wrapped = pages.drop("block_probability").select(F.struct("*").alias("row"))
-    described = wrapped.withColumns(_features(F.col("row.url"), model.suffixes))
+    counted = model.suffixes.joined(wrapped, F.col("row.url"))
+    described = counted.withColumns(_features(F.col("row.url"), model.suffixes))
     scored = described.select("row.*", model.trees.probability().alias("block_probability"))
     learned = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
     return apply_rules(scored, rules).withColumn("verdict", F.coalesce("verdict", learned))
 
 
 def _features(url: Column, suffixes: SuffixStatistics) -> dict[str, Column]:
-    return lexical_features(url) | suffixes.features(url)
+    return lexical_features(url) | suffixes.features()
 
 
 def _suffixes(url: Column) -> dict[str, Column]:

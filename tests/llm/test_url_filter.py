@@ -89,3 +89,14 @@ def test_without_labels_everything_is_allowed(frame):
     model = train_url_model(frame(LABELLED))
     assert filter_urls(frame("url string", ("http://a.b/",)), [], model).first().verdict == "allow"
     assert filter_urls(frame("url string"), URL_RULES, model).count() == 0
+
+
+def test_rare_suffixes_keep_their_own_block_rate(frame):
+    def url(n):
+        return f"http://a.{chr(0x4E00 + n)}/"
+
+    common = [(url(n), verdict) for n in range(300) for verdict in ("allow", "block")] * 2
+    rare = [(url(n), ("allow", "block")[n % 2]) for n in range(300, 400)]
+    model = train_url_model(frame(LABELLED, *common, *rare * 3), Boosting(n_trees=1, depth=2))
+    judged = filter_urls(frame(LABELLED, *rare).drop("verdict"), [], model)
+    assert rows_of(judged, "url", "verdict") == in_order(rare)
