@@ -6,6 +6,7 @@ most as many rows per key as there are periods, however often the key was edited
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -22,6 +23,8 @@ _STEPS = {
     "quarter": "INTERVAL 3 MONTH",
     "year": "INTERVAL 1 YEAR",
 }
+# A task that writes daily rows sorts them by day. So many narrow ones take some 150 MB of memory.
+DAILY_ROWS_PER_TASK = 1_500_000
 
 
 def date_series(first: Column, last: Column, grain: str = "day") -> Column:
@@ -38,18 +41,38 @@ def date_spine(
 
 
 def daily_states(
-    log: DataFrame, key: Sequence[str], order_by: Sequence[str], first_day: date, last_day: date
+    log: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    first_day: date,
+    last_day: date,
+    n_keys: int = 0,
 ) -> DataFrame:
     """Each key's latest row at the end of every UTC day of a range, as ``snapshot_date``.
 
-    The first of the ``order_by`` columns is the time of the edit.
+    The first of the ``order_by`` columns is the time of the edit. Given an estimate of ``n_keys``,
+    tasks are sized by the rows that they make. It does not change the result.
     """
-    days = (last_day - first_day).days + 1
-    states = _states_per_period(log, key, order_by, _day_number(order_by[0], first_day), days)
+    days, first_seen = (last_day - first_day).days + 1, _day_number(order_by[0], first_day)
+    states = _states_per_period(log, key, order_by, first_seen, days, n_keys)
     snapshot_date = F.date_add(F.lit(first_day), F.col("_period"))
     return states.withColumn("snapshot_date", snapshot_date).drop("_period")
 
 
+def spread_for_periods(
+    states: DataFrame, key: Sequence[str], n_keys: int, periods: int
+) -> DataFrame:
+    """Deal states that are about to be repeated for each period over enough tasks for the result.
+
+    Spark sizes tasks by the bytes that they read, and cannot foresee that those will multiply.
+    """
+    n_tasks = math.ceil(n_keys * periods / DAILY_ROWS_PER_TASK)
+    if periods == 1 or n_tasks <= 1:
+        return states
+    n_cores = states.sparkSession.sparkContext.defaultParallelism
+    return states.repartition(max(n_tasks, n_cores), *key)
+
+
 def states_at(
     log: DataFrame, key: Sequence[str], order_by: Sequence[str], moments: Sequence[datetime]
 ) -> DataFrame:
@@ -119,13 +142,19 @@ def _day_number(changed_at: str, first_day: date) -> Column:
 
 
 def _states_per_period(
-    log: DataFrame, key: Sequence[str], order_by: Sequence[str], first_seen: Column, periods: int
+    log: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    first_seen: Column,
+    periods: int,
+    n_keys: int = 0,
 ) -> DataFrame:
     """Repeat each state for the ``_period`` numbers from ``first_seen`` until it is replaced."""
     in_range = log.withColumn("_first", first_seen).where(F.col("_first") < periods)
     replaced_in = F.lead("_first", 1, periods).over(Window.partitionBy(*key).orderBy("_first"))
+    states = latest_per_key(in_range, [*key, "_first"], order_by)
     return (
-        latest_per_key(in_range, [*key, "_first"], order_by)
+        spread_for_periods(states, key, n_keys, periods)
         .withColumn("_last", replaced_in - 1)
         .withColumn("_period", F.explode(F.sequence("_first", "_last")))
         .drop("_first", "_last")

@@ -24,9 +24,16 @@ from sparkmart.operators.frames import broadcast_if_small
 from sparkmart.operators.history import version_at
 from sparkmart.operators.joins import asof_join
 from sparkmart.operators.matching import with_keys, without_keys
-from sparkmart.operators.periods import daily_states, date_series, open_items_per_day, states_at
+from sparkmart.operators.periods import (
+    daily_states,
+    date_series,
+    open_items_per_day,
+    spread_for_periods,
+    states_at,
+)
 from sparkmart.sinks.incremental import rebuild_days
 from sparkmart.sinks.spec import Partitioning
+from sparkmart.sinks.table import Table
 from sparkmart.sinks.warehouse import Warehouse
 from sparkmart.sources.crm import crm_sources
 
@@ -52,6 +59,8 @@ DEAL_DAILY = documented(
     "One row per deal and day, in the state in which the day left it.",
     ["deal_id", "snapshot_date"],
     partitioning=Partitioning.by_column("snapshot_date", gather=False),
+    # Most of a row is its key in hex digits, which zstd halves and Snappy leaves as they are.
+    compression="zstd",
 )
 TICKET_BACKLOG = documented(
     "ticket_backlog_daily", "One row per day, with the tickets open at its end.", ["backlog_date"]
@@ -148,13 +157,16 @@ def _deal_days(table: Table, log: DataFrame, first_day: date, last_day: date) ->
     """The daily states. A stored deal without newer edits or loads is repeated, not ranked."""
     eve = (first_day - timedelta(days=1)).isoformat()
     if eve not in table.partitions:
-        return daily_states(log, ["deal_id"], EDIT_ORDER, first_day, last_day)
+        n_deals = log.agg(F.approx_count_distinct("deal_id")).first()[0]
+        return daily_states(log, ["deal_id"], EDIT_ORDER, first_day, last_day, n_deals)
     stored = table.read([eve]).select(*log.columns)
-    last_load = stored.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    last_load, n_stored = stored.agg(F.unix_micros(F.max("loaded_at")), F.count("*")).first()
     is_edited = F.col("updated_at") >= instant(datetime.combine(first_day, time.min))
     newer = log.where(is_edited | (F.col("loaded_at") >= F.timestamp_micros(F.lit(last_load))))
     named = broadcast_if_small(newer.select("deal_id").distinct(), max_rows=2_000_000)
     edits = newer.unionByName(with_keys(stored, named, ["deal_id"]))
-    days = date_series(F.lit(first_day), F.lit(last_day))
-    repeated = without_keys(stored, named, ["deal_id"]).withColumn("snapshot_date", days)
-    return daily_states(edits, ["deal_id"], EDIT_ORDER, first_day, last_day).unionByName(repeated)
+    ranked = daily_states(edits, ["deal_id"], EDIT_ORDER, first_day, last_day, named.count())
+    days, n_days = date_series(F.lit(first_day), F.lit(last_day)), (last_day - first_day).days + 1
+    unchanged = without_keys(stored, named, ["deal_id"])
+    unchanged = spread_for_periods(unchanged, ["deal_id"], n_stored, n_days)
+    return ranked.unionByName(unchanged.withColumn("snapshot_date", days))

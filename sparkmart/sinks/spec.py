@@ -95,6 +95,7 @@ class TableSpec:
     target schema and ``alias`` the stored name. ``cluster_by`` gives each file a narrow range of
     those columns, so that filters skip files by their statistics. ``foreign_keys`` maps columns to
     the tables they point to; like ``personal_data`` it is recorded, not enforced.
+    ``compression`` is a Parquet codec to use in place of the session's.
     """
 
     name: str
@@ -109,6 +110,7 @@ class TableSpec:
     personal_data: Sequence[str] = ()
     checks: Sequence[Check] = ()
     contract: Contract | None = None
+    compression: str | None = None
 
     @property
     def stored_name(self) -> str:

@@ -20,7 +20,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from sparkmart.functions.sql_text import column_definitions, identifier
 from sparkmart.sinks.catalog import Relation
@@ -104,9 +104,9 @@ class Table:
             placed = partitioning.with_groups(carried, self.spec.key) if partitioning else carried
             arranged = arranged.unionByName(placed)
         if partitioning is None:
-            arranged.write.parquet(folder)
+            self._writer(arranged).parquet(folder)
             return write
-        arranged.drop(WRITER).write.partitionBy(partitioning.column).parquet(folder)
+        self._writer(arranged.drop(WRITER)).partitionBy(partitioning.column).parquet(folder)
         names = [name.partition("=") for name in Folder(self.spark, folder).names()]
         values = sorted(unquote(value) for name, _, value in names if name == partitioning.column)
         return Write(write.id, write.columns, values, partitioning.column, partitioning.expression)
@@ -208,6 +208,10 @@ class Table:
             return rows.hint("rebalance", *groups)
         return rows
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        codec = self.spec.compression
+        return rows.write.option("compression", codec) if codec else rows.write
+
     def _folder(self, write: Write) -> str:
         return f"{self._data}/_write={write.id}"
 

@@ -4,17 +4,21 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from sparkmart import Partitioning, TableSpec
+from sparkmart.operators import periods
 from sparkmart.operators.snapshots import ByTimestamp
 from sparkmart.plans.builds.nightly import warehouse_nightly_run
+from sparkmart.plans.expected import expected_sql
+from sparkmart.plans.history.point_in_time import fct_deal_daily
 from sparkmart.plans.incremental import prescriptions, tickets
 from sparkmart.plans.schedule import Schedule
 from sparkmart.sinks.histories import take_snapshot
 from sparkmart.sinks.incremental import delete_insert, merge_newest
 from sparkmart.sources.registry import Sources
 from tests.raw_tables import contact, deal, prescription, ticket, write_raw_tables
-from tests.support import at, rows_of, rows_shuffled
+from tests.support import assert_matches_sql, at, files_under, rows_of, rows_shuffled
 
 DAYS = ["2024-03-01", "2024-03-02"]
 NIGHTS = [at("2024-03-02"), at("2024-03-03")]
@@ -105,3 +109,26 @@ def test_a_run_without_new_loads_or_arrivals_writes_no_rows(spark, folder, wareh
     later = Schedule([at("2025-01-01")])
     idle = prescriptions.inc_prescription_fact(spark, folder, warehouse, later)
     assert set(idle.inputFiles()) == set(fact.inputFiles())
+
+
+def test_a_task_sorts_a_bounded_number_of_daily_states(spark, tmp_path, warehouse, monkeypatch):
+    def measured(writer, *arguments, write=DataFrameWriter.parquet):
+        per_task = writer._df.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        largest.append(per_task.agg(F.max("count")).first()[0])
+        write(writer, *arguments)
+
+    deals, largest = [deal(n, DAYS[0], stage_id=1) for n in range(1000)], []
+    for day in (10, 27):
+        deals += [deal(n, f"2024-12-{day}", stage_id=day) for n in range(0, 1000 + day, 9)]
+    folder = write_raw_tables(tmp_path, raw_deals=deals)
+    monkeypatch.setattr(periods, "DAILY_ROWS_PER_TASK", 3000, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    table = fct_deal_daily(spark, folder, warehouse)
+    assert len(largest) == 2 and max(largest) < 4500
+    assert_matches_sql(table.toArrow(), folder, expected_sql("fct_deal_daily"))
+
+
+def test_a_stored_daily_state_is_smaller_than_the_text_of_its_key(spark, tmp_path, warehouse):
+    folder = write_raw_tables(tmp_path, raw_deals=[deal(n, DAYS[0]) for n in range(5000)])
+    assert fct_deal_daily(spark, folder, warehouse).count() == 31 * 5000
+    assert sum(path.stat().st_size for path in files_under(warehouse.root)) < 31 * 5000 * 32
