@@ -89,22 +89,29 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
     language: str = ""
 
-    def flattened(self) -> tuple[list[tuple], list[tuple], str]:
-        """The page as plain values, which refer to elements by number."""
+    def parts(self) -> list[str]:
+        """For each block, the tags before it and then its text."""
+        return [part for block in self.blocks for part in (block.tags_before, block.text)]
+
+    def flattened(self) -> tuple[list[str], list[tuple], list[tuple], str]:
+        """The page's ``parts`` and the rest as plain values, which refer to elements by number."""
         numbers = {element: n for n, element in enumerate(self.elements)}
         elements = [(e.tag, numbers.get(e.parent), *_PLAIN_FIELDS(e)) for e in self.elements]
-        blocks = [
-            (b.text, b.tags_before, numbers[b.element], b.is_mostly_links) for b in self.blocks
-        ]
-        return elements, blocks, self.language
+        blocks = [(numbers[block.element], block.is_mostly_links) for block in self.blocks]
+        return self.parts(), elements, blocks, self.language
 
     @classmethod
-    def restored(cls, elements: list[tuple], blocks: list[tuple], language: str) -> Page:
+    def restored(
+        cls, parts: list[str], elements: list[tuple], blocks: list[tuple], language: str
+    ) -> Page:
         """The page that was ``flattened``."""
         made = []
         for tag, parent, *plain in elements:
             made.append(Element(tag, None if parent is None else made[parent], *plain))
-        texts = [Block(text, tags, made[n], is_links) for text, tags, n, is_links in blocks]
+        texts = [
+            Block(text, tags, made[n], is_links)
+            for tags, text, (n, is_links) in zip(parts[::2], parts[1::2], blocks)
+        ]
         return cls(made, texts, language)
 
 

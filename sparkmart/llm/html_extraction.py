@@ -62,11 +62,12 @@ def extract_main_text(
     large = broadcast_if_small(large)
     ddl = f"{definition(pages, 'page_id')}, url string, text string"
     texts = rows.join(large, "host", "left_anti").groupBy("host").applyInArrow(extract_host, ddl)
-    if large.isEmpty():
+    total_groups = large.agg(F.sum("n_groups")).first()[0]
+    if not total_groups:
         return texts
     group = F.concat_ws("/", "host", F.pmod(F.xxhash64("page_id", "url"), F.col("n_groups")))
     dealt = rows.join(large, "host").withColumn("group", group).drop("n_groups")
-    return texts.unionByName(extract_groups(dealt, rule, ddl))
+    return texts.unionByName(extract_groups(dealt, total_groups, rule, ddl))
 
 
 def main_texts(pages: Sequence[Page], rule: TemplateRule, paths: Sequence[str] = ()) -> list[str]:
@@ -78,7 +79,8 @@ def main_texts(pages: Sequence[Page], rule: TemplateRule, paths: Sequence[str] =
         for section in sections_of("", paths[n] if paths else "", page.language):
             sections[section].append(n)
 
-    tokens, verdicts = PageRuns(pages, rule), [[is_furniture] for is_furniture in marked]
+    tokens = PageRuns([page.parts() for page in pages], rule)
+    verdicts = [[is_furniture] for is_furniture in marked]
     for number, members in enumerate(map(np.array, sections.values())):
         counted = {identities[n]: n for n in sorted(members, key=lambda n: -variants[n])}
         is_host = number == 0

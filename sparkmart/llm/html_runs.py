@@ -71,17 +71,17 @@ def identity_of(page: Page, is_furniture: Sequence[bool]) -> int:
 
 def variant_of(page: Page) -> int:
     """What tells copies apart. The one with the least variant is counted for them all."""
-    return key_of(_parts(page))
+    return key_of(page.parts())
 
 
 class PageRuns:
-    """The tags and words of some pages end to end. ``members`` are places among those pages."""
+    """The tags and words in some pages' ``parts``. ``members`` are places among those pages."""
 
-    def __init__(self, pages: Sequence[Page], rule: TemplateRule) -> None:
+    def __init__(self, pages: Sequence[Sequence[str]], rule: TemplateRule) -> None:
         self._rule, self._width = rule, rule.run_tokens
-        parts = [part for page in pages for part in _parts(page)]
+        parts = [part for page in pages for part in page]
         self._tokens = split_words(pa.array(parts, pa.string()))
-        self._part_bounds = bounds_of([2 * len(page.blocks) for page in pages])
+        self._part_bounds = bounds_of([len(page) for page in pages])
         self._bounds = self._tokens.bounds[self._part_bounds]
         self._sizes = np.diff(self._bounds)
 
@@ -161,7 +161,3 @@ def pages_sharing(
 def _n_holders(runs: np.ndarray, pages: np.ndarray, n_pages: int, n_runs: int = 0) -> np.ndarray:
     pairs = sorted_distinct(runs.astype(np.int64) * n_pages + pages)
     return np.bincount(pairs // n_pages, minlength=n_runs)
-
-
-def _parts(page: Page) -> list[str]:
-    return [part for block in page.blocks for part in (block.tags_before, block.text)]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,19 +32,41 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back. The shuffle files that led to them are released."""
         path = f"{self._folder}/{next(self._numbers)}"
-        before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with self._releasing_shuffles():
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        finally:
-            self._spark.conf.set(_RELEASE_SHUFFLES, before)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
 
+    def store_bucketed(self, parts: Iterable[DataFrame], key: str, n_buckets: int) -> DataFrame:
+        """Write frames in turn into one table, which can be grouped by ``key`` without a shuffle.
+
+        Spark learns of buckets only from the catalog, so the table is listed until it is read back.
+        """
+        path, name = f"{self._folder}/{next(self._numbers)}", f"scratch_{uuid.uuid4().hex}"
+        try:
+            with self._releasing_shuffles():
+                for rows in parts:
+                    writer = rows.write.bucketBy(n_buckets, key).options(**_PARQUET_OPTIONS)
+                    writer.saveAsTable(name, "parquet", "append", path=path)
+            table = self._spark.table(name)
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._paths[table] = path
+        return table
+
     def drop(self, *tables: DataFrame) -> None:
-        """Remove tables that ``store`` has returned and that nothing will read again."""
+        """Remove tables that were stored here and that nothing will read again."""
         hadoop = self._spark._jsparkSession.sessionState().newHadoopConf()
         for table in tables:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
             path.getFileSystem(hadoop).delete(path, True)
+
+    @contextmanager
+    def _releasing_shuffles(self) -> Iterator[None]:
+        before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            self._spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sparkmart.llm.arrays import bounds_of
@@ -16,7 +17,7 @@ from sparkmart.llm.html_extraction import (
     pages_sharing,
 )
 from tests.llm.corpus import prose
-from tests.support import in_order, rows_of
+from tests.support import SIXTEEN_TASKS, configured, in_order, rows_of, shuffled_columns
 
 PAGES = "page_id bigint, url string, html string"
 QUOTE = "A sentence that several of the articles quote in full."
@@ -156,3 +157,20 @@ def test_a_notice_of_one_language_or_folder_goes_and_quotes_and_copies_stay(fram
         rows.append((n, f"x://a.example/{folder}/{n}", f"<html lang='{language}'>{body}"))
     texts = extract_main_text(frame(PAGES, *rows), group_pages=group_pages)
     assert rows_of(texts, "page_id", "text") == list(enumerate("\n".join(s[3]) for s in stories))
+
+
+@pytest.mark.parametrize("group_pages", [1, 10])
+def test_parsed_pages_of_a_divided_host_are_not_shuffled(spark, frame, monkeypatch, group_pages):
+    def watched(writer, *arguments, write=DataFrameWriter.parquet):
+        shuffled.update(shuffled_columns(writer._df))
+        write(writer, *arguments)
+
+    pages = frame(PAGES, *((n, f"x://a.example/{n}", unmarked_page(n)) for n in range(24)))
+    shuffled, tables = set(), rows_of(spark.sql("SHOW TABLES"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with configured(spark, SIXTEEN_TASKS):
+        texts = extract_main_text(pages, group_pages=group_pages)
+        shuffled |= shuffled_columns(texts)
+    assert {"run", "verdicts"} <= shuffled and "pages" not in shuffled
+    assert rows_of(texts, "page_id", "text") == [(n, "\n".join(story(n))) for n in range(24)]
+    assert rows_of(spark.sql("SHOW TABLES")) == tables

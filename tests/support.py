@@ -104,6 +104,22 @@ def rows_shuffled(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """Run a frame and return the names of the columns that passed through its shuffles."""
+
+    def below(node: Any) -> set[str]:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = set(node.schema().fieldNames()) if name == "Exchange" else set()
+        return own.union(*(below(children.apply(n)) for n in range(children.size())))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""
