@@ -21,7 +21,8 @@ def results(request, spark):
     def run(name, folder):
         return JOBS[name](spark, folder, **STATED_ARGUMENTS.get(name, {})).toArrow()
 
-    selected = [i.callspec.params for i in request.session.items if "results" in i.fixturenames]
+    own = [item for item in request.session.items if item.path == request.path]
+    selected = [item.callspec.params for item in own if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(
